@@ -1,0 +1,108 @@
+"""Page text in reading order, for reports that are set in columns or hold tables.
+
+Python only says where each string stands. Lines, cells, columns and tables are found by windows
+within each page, after one shuffle by page, so a long report is shared among many tasks.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from larderline.plans.reports.search import PAGE
+from larderline.sources.pdf_positions import RUN_TYPE, page_runs
+from larderline.sources.reports import extract_pages, read_archived_reports
+
+# Distances, in font sizes, that part two lines, two words, two cells of a line, and two sections.
+_LINE_GAP = 0.5
+_WORD_GAP = 0.15
+_CELL_GAP = 1.2
+_SECTION_GAP = 2.5
+# A cell wider than this share of the page's text spans all columns.
+_SPANNING_SHARE = 0.6
+# Columns whose cells average at least this many characters are prose; others are a table.
+_PROSE_CHARACTERS = 20
+
+
+def positioned_runs(reports: DataFrame) -> DataFrame:
+    """One row per string shown in a readable report, with its page and place."""
+    files = extract_pages(reports.select("filename", "content"), page_runs, f"array<{RUN_TYPE}>")
+    pages = files.selectExpr("filename", "posexplode(pages) AS (position, runs)")
+    runs = pages.selectExpr("filename", "position + 1 AS page_number", "posexplode(runs)")
+    return runs.selectExpr(*PAGE, "pos AS drawn", "col.*").where("text != ''")
+
+
+def reading_order(runs: DataFrame) -> DataFrame:
+    """Per page: its ``page_text``, its number of prose ``columns`` and of ``table_rows``.
+
+    Sections are read from top to bottom: prose column by column, tables row by row with a tab
+    between cells.
+    """
+    cells = _with_columns(_with_sections(_cells(runs.repartition(*PAGE))))
+    section = Window.partitionBy(*PAGE, "section")
+    usual_length = F.avg(F.length("text")).over(Window.partitionBy(*PAGE, "section", "column"))
+    is_table = (F.max("column").over(section) > 1) & (
+        F.min("usual_length").over(section) < _PROSE_CHARACTERS
+    )
+    lines = (
+        cells.withColumn("usual_length", usual_length)
+        .withColumn("is_table", is_table)
+        .groupBy(*PAGE, "section", "is_table", F.expr("IF(is_table, 1, column) AS column"), "line")
+        .agg(_joined("text", "start", F.expr(r"IF(is_table, '\t', ' ')")).alias("text"))
+    )
+    return lines.groupBy(*PAGE).agg(
+        _joined("text", "section, column, line", F.lit("\n")).alias("page_text"),
+        F.expr("int(max(column)) AS columns"),
+        F.expr("int(count_if(is_table)) AS table_rows"),
+    )
+
+
+def report_layout_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each report page's text in reading order, whatever order it was drawn in."""
+    return reading_order(positioned_runs(read_archived_reports(spark, data_dir)))
+
+
+def _cells(runs: DataFrame) -> DataFrame:
+    """Join the runs that stand close together on one line."""
+    downward = Window.partitionBy(*PAGE).orderBy(F.desc("y"), "drawn")
+    drop = F.lag("y").over(downward) - F.col("y")
+    lines = _number(runs, "line", downward, drop > F.col("size") * _LINE_GAP)
+    rightward = Window.partitionBy(*PAGE, "line").orderBy("x", "drawn")
+    spaced = lines.withColumn("gap", F.col("x") - F.lag(F.expr("x + width")).over(rightward))
+    numbered = _number(spaced, "cell", rightward, F.expr(f"gap > size * {_CELL_GAP}"))
+    text = _joined(f"IF(gap > size * {_WORD_GAP}, ' ', '') || text", "x, drawn", F.lit(""))
+    cells = numbered.groupBy(*PAGE, "line", "cell").agg(
+        F.expr("min(x) AS start"),
+        F.expr("max(x + width) AS stop"),
+        F.expr("max(y) AS y"),
+        F.expr("max(size) AS size"),
+        F.trim(F.regexp_replace(text, " {2,}", " ")).alias("text"),
+    )
+    return cells.where("text != ''")
+
+
+def _with_sections(cells: DataFrame) -> DataFrame:
+    """Cut the page at wide vertical gaps, and above and below lines that span it."""
+    page = Window.partitionBy(*PAGE)
+    page_width = F.max("stop").over(page) - F.min("start").over(page)
+    widest = F.max(F.expr("stop - start")).over(page.orderBy("line").rangeBetween(0, 0))
+    marked = cells.withColumn("spans", widest > page_width * _SPANNING_SHARE)
+    onward = page.orderBy("line", "cell")
+    far_below = F.lag("y").over(onward) - F.col("y") > F.col("size") * _SECTION_GAP
+    return _number(marked, "section", onward, far_below | (F.lag("spans").over(onward) != F.col("spans")))
+
+
+def _with_columns(cells: DataFrame) -> DataFrame:
+    """A section's columns are parted by gutters that none of its cells crosses."""
+    rightward = Window.partitionBy(*PAGE, "section").orderBy("start", "line")
+    reached = F.max("stop").over(rightward.rowsBetween(Window.unboundedPreceding, -1))
+    return _number(cells, "column", rightward, F.col("start") > reached)
+
+
+def _number(rows: DataFrame, name: str, order: WindowSpec, starts_next: Column) -> DataFrame:
+    """Number stretches of rows from 1; a new one begins wherever ``starts_next`` holds."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(name, starts_next).withColumn(name, F.count_if(name).over(so_far) + 1)
+
+
+def _joined(text: str, order: str, separator: Column) -> Column:
+    pieces = F.expr(f"sort_array(collect_list(struct({order}, {text} AS piece))).piece")
+    return F.call_function("array_join", pieces, separator)

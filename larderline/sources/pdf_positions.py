@@ -1,0 +1,76 @@
+"""Where the strings of one PDF file stand on their pages. Runs inside tasks."""
+
+import sys
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+from pyspark import cloudpickle
+
+from larderline.sources.pdf import SHOWS_TEXT, Document, Font, shown_parts
+
+# Tasks receive this module's code with the job, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RUN_TYPE = "struct<x: double, y: double, width: double, size: double, text: string>"
+
+# Glyph widths are in thousandths of the font size. This stands in where a font lists none.
+_USUAL_WIDTH = 500
+
+
+def page_runs(content: bytes) -> list[list[dict]]:
+    """For each page, its shown strings as ``RUN_TYPE``, in points from the lower left corner."""
+    document = Document(content)
+    return [list(_runs(document, page)) for page in document.pages()]
+
+
+def _runs(document: Document, page: dict) -> Iterator[dict]:
+    widths = cache(lambda font: _glyph_widths(document, font))
+    canvas = line = np.eye(3)
+    saved, size, leading, advance = [], 1.0, 0.0, 0.0
+    for operator, operands, font in document.drawing_steps(page):
+        match operator:
+            case "q":
+                saved.append(canvas)
+            case "Q" if saved:
+                canvas = saved.pop()
+            case "cm":
+                canvas = _matrix(*operands) @ canvas
+            case "Tf":
+                size = operands[1]
+            case "TL":
+                leading = operands[0]
+            case "BT" | "Tm":
+                line, advance = _matrix(*operands), 0.0
+            case "Td" | "TD":
+                leading = -operands[1] if operator == "TD" else leading
+                line, advance = _matrix(x=operands[0], y=operands[1]) @ line, 0.0
+            case "T*" | "'" | '"':
+                line, advance = _matrix(y=-leading) @ line, 0.0
+        for part in shown_parts(operands) if operator in SHOWS_TEXT else ():
+            if not isinstance(part, bytes):
+                advance -= part * size / 1000
+                continue
+            known = widths(font)
+            width = sum(known.get(code, _USUAL_WIDTH) for code in font.codes(part)) * size / 1000
+            (across, _, _), (_, up, _), (x, y, _) = (line @ canvas).tolist()
+            place = {"x": x + advance * across, "y": y, "width": width * across}
+            yield {**place, "size": abs(size * up), "text": font.text(part)}
+            advance += width
+
+
+def _matrix(a=1.0, b=0.0, c=0.0, d=1.0, x=0.0, y=0.0) -> np.ndarray:
+    return np.array([[a, b, 0.0], [c, d, 0.0], [x, y, 1.0]])
+
+
+def _glyph_widths(document: Document, font: Font) -> dict[int, float]:
+    follow = document.follow
+    if "DescendantFonts" not in font.entry:
+        first = int(follow(font.entry.get("FirstChar", 0.0)))
+        return dict(enumerate(follow(font.entry.get("Widths", [])), first))
+    widths = {}
+    items = iter(follow(follow(follow(font.entry["DescendantFonts"])[0]).get("W", [])))
+    for first, rest in zip(items, items):
+        listed = rest if isinstance(rest, list) else [next(items)] * int(rest - first + 1)
+        widths.update(enumerate(listed, int(first)))
+    return widths
