@@ -20,7 +20,10 @@ def spread(documents: DataFrame, unique_key: str) -> DataFrame:
 
 
 def parse_column(rows: DataFrame, column: str, parse: Callable[[Any], Any], kind: str) -> DataFrame:
-    """Replace each non-null value of a column by ``parse(value)``, of SQL type ``kind``.
+    """Replace each value of a column by ``parse(value)``, of SQL type ``kind``.
+
+    Null stays null, and a value on which the parser fails becomes null, so that no damaged document
+    stops a job. A missing library or a lack of memory does: taking those for damage would lose data.
 
     Rows travel in Arrow batches and the raw values do not travel back. Unlike with a scalar UDF,
     a later filter on the result cannot make Spark run the parser twice.
@@ -28,10 +31,18 @@ def parse_column(rows: DataFrame, column: str, parse: Callable[[Any], Any], kind
     result = StructField(column, DataType.fromDDL(kind))
     arrow_type = to_arrow_type(result.dataType)
 
+    def parse_or_null(value: pa.Scalar) -> Any:
+        try:
+            return parse(value.as_py()) if value.is_valid else None
+        except (ImportError, MemoryError):
+            raise
+        except Exception:
+            return None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = [parse(value.as_py()) if value.is_valid else None for value in batch[column]]
-            yield batch.drop_columns(column).append_column(column, pa.array(parsed, arrow_type))
+            parsed = pa.array([parse_or_null(value) for value in batch[column]], arrow_type)
+            yield batch.drop_columns(column).append_column(column, parsed)
 
     others = [field for field in rows.schema if field.name != column]
     return rows.mapInArrow(run, StructType([*others, result]))

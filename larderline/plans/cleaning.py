@@ -35,29 +35,34 @@ class Cleaning:
 
     def clean(self, observations: DataFrame) -> DataFrame:
         """The keys and values. Repeats are reduced in each task, before the shuffle."""
-        return self._reduce(observations.withColumns(self.parsed()))
+        return self._reduce(observations.withColumns(self.parsed())).drop("usable_rows")
 
     def store(self, warehouse: Warehouse, observations: DataFrame) -> DataFrame:
         """Store the clean rows, the quarantined rows, and counts that add up to the rows taken."""
         parsed = observations.withColumns(self.parsed())
-        taken, kept, quarantined = Observation(), Observation(), Observation()
-        clean = warehouse.replace(self.table, _counted(self._reduce(_counted(parsed, taken)), kept))
-        unusable = rejects(parsed, self.rules, observations.columns)
-        warehouse.replace(self.quarantine_table, _counted(unusable, quarantined))
-        counts = warehouse.spark.sql(
-            "SELECT bigint(:taken) AS taken, bigint(:kept) AS kept, "
-            "bigint(:taken - :kept - :bad) AS superseded, bigint(:bad) AS quarantined",
-            {"taken": taken.get["rows"], "kept": kept.get["rows"], "bad": quarantined.get["rows"]},
+        taken, usable, unusable = Observation(), Observation(), Observation()
+        reduced = self._reduce(parsed).observe(
+            usable,
+            F.expr("count(*) AS kept"),
+            F.expr("coalesce(sum(usable_rows - 1), 0) AS superseded"),
         )
-        warehouse.replace(self.counts_table, counts)
+        clean = warehouse.replace(self.table, reduced.drop("usable_rows"))
+
+        counted = parsed.observe(taken, F.expr("count(*) AS taken"))
+        quarantined = rejects(counted, self.rules, observations.columns).observe(
+            unusable, F.expr("count(*) AS quarantined")
+        )
+        warehouse.replace(self.quarantine_table, quarantined)
+
+        counts = taken.get | usable.get | unusable.get
+        columns = ", ".join(f"{count}L AS {name}" for name, count in counts.items())
+        warehouse.replace(self.counts_table, warehouse.spark.sql(f"SELECT {columns}"))
         return clean
 
     def _reduce(self, parsed: DataFrame) -> DataFrame:
         # Filtering first would make Spark parse every row twice: in the filter and in the output.
-        usable = F.when(passes(self.rules), F.col(self.value))
-        reduced = parsed.groupBy(*self.keys).agg(F.max(usable).alias(self.value))
+        judged = parsed.withColumn(self.value, F.when(passes(self.rules), F.col(self.value)))
+        reduced = judged.groupBy(*self.keys).agg(
+            F.max(self.value).alias(self.value), F.count(self.value).alias("usable_rows")
+        )
         return reduced.where(F.isnotnull(self.value))
-
-
-def _counted(rows: DataFrame, observation: Observation) -> DataFrame:
-    return rows.observe(observation, F.expr("count(*) AS rows"))

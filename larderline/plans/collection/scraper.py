@@ -69,9 +69,11 @@ class Scraper:
     site: RecallSite = RecallSite()
 
     @classmethod
-    def of_archive(cls, spark: SparkSession, data_dir: str) -> "Scraper":
+    def of_archive(
+        cls, spark: SparkSession, data_dir: str, site: RecallSite = RecallSite()
+    ) -> "Scraper":
         listings = read_documents(spark, data_dir, "listing_pages")
-        return cls(listings, read_table(spark, data_dir, "notice_pages"))
+        return cls(listings, read_table(spark, data_dir, "notice_pages"), site)
 
     def land(self, warehouse: Warehouse, folder: str | None = None) -> str:
         """Write the notices and ``_manifest.json`` to a folder, by default in the namespace.

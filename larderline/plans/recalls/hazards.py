@@ -3,8 +3,8 @@
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +16,8 @@ from larderline.storage.warehouse import Table, Warehouse
 HAZARD_MODEL_ACCURACY = Table(
     "hazard_model_accuracy", "Where the latest hazard model is saved, and how it does on the test fold"
 )
-_FEATURES = 2**14
+# The end of a text counts as a word, so that the vocabulary is never empty.
+_WORD_OR_END = r"\p{L}+|\z"
 
 
 def labelled_texts(notices: DataFrame, labels: DataFrame) -> DataFrame:
@@ -26,16 +27,21 @@ def labelled_texts(notices: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_hazard_model(examples: DataFrame) -> PipelineModel:
-    """Logistic regression on the words that a ``text`` has. It adds ``predicted_hazard``."""
-    classes = StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc")
-    indexer = classes.fit(examples)
+    """Learn ``predicted_hazard`` from which words a ``text`` has.
+
+    Complement naive Bayes (Rennie et al., 2003) copes with uneven classes, and it only counts, so
+    training takes a fixed number of passes and does not depend on how rows are partitioned.
+    """
+    classes = StringIndexer(inputCol="label", outputCol="target").fit(examples)
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(labelCol="target", regParam=0.01, standardization=False, maxIter=30),
-        IndexToString(inputCol="prediction", outputCol="predicted_hazard", labels=indexer.labels),
+        RegexTokenizer(
+            inputCol="text", outputCol="words", pattern=_WORD_OR_END, gaps=False, minTokenLength=0
+        ),
+        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        NaiveBayes(labelCol="target", modelType="complement", probabilityCol=""),
+        IndexToString(inputCol="prediction", outputCol="predicted_hazard", labels=classes.labels),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+    return Pipeline(stages=stages).fit(classes.transform(examples))
 
 
 def classify_hazards(warehouse: Warehouse, notices: DataFrame, labels: DataFrame) -> DataFrame:

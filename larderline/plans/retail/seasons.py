@@ -75,11 +75,12 @@ def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assign_clusters(profiles: Snapshot, segments: int) -> DataFrame:
-    if profiles.count == 0:
+    k = profiles.rows.select("profile").distinct().limit(segments).count()
+    if k < 2:
         return profiles.rows.withColumn("cluster", F.lit(0))
     points = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
     # The seeded start samples by position, so the layout must depend on nothing but the data.
     tasks = math.ceil(profiles.count / _PROFILES_PER_TASK)
     in_fixed_order = points.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES)
-    k_means = KMeans(k=segments, seed=_SEED, maxIter=100, tol=1e-6, predictionCol="cluster")
+    k_means = KMeans(k=k, seed=_SEED, maxIter=100, tol=1e-6, predictionCol="cluster")
     return k_means.fit(in_fixed_order).transform(points).drop("features")

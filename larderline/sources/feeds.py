@@ -147,7 +147,7 @@ def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
         {
             "positions": F.transform(declared, lambda name: _position("header", name)),
             "other_names": F.array_except("header", declared),
-            "file_id": F.expr("try_cast(regexp_extract(filename, '^([0-9]+).csv$') AS BIGINT)"),
+            "file_id": F.expr("try_cast(regexp_extract(filename, '^(-?[0-9]+).csv$') AS BIGINT)"),
         }
     )
     records = chunks.withColumn("record", F.explode("records"))

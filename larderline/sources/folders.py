@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderline.functions.text import last_segment
-from larderline.storage.files import COLON_STAND_IN, qualify
-
-_SCHEME_AND_HOST = r"[^:]+:(?://[^/]*)?"
+from larderline.storage.files import COLON_STAND_IN, SCHEME_AND_HOST, qualify
 
 # A file stream forgets, and skips, files that are this much older than its newest one.
 ANY_FILE_AGE = "36500d"
@@ -32,8 +30,8 @@ def read_folder(spark: SparkSession, folder: str, suffix: str, stream: bool = Fa
     The columns are ``path``, ``filename``, ``length``, ``modified_at`` and ``content``.
     """
     uri = qualify(spark, folder)
-    depth = len(re.findall("/[^/]+", re.sub(_SCHEME_AND_HOST, "", uri, count=1))) + 1
-    directly_inside = rf"\A(?>{_SCHEME_AND_HOST})(?:/[^/]+){{{depth}}}\z"
+    depth = re.sub(SCHEME_AND_HOST, "", uri, count=1).count("/") + 1
+    directly_inside = rf"\A{SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}\z"
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if stream else spark.read
     # Without the recursive lookup, a subfolder named like "year=2024" would pass for a partition.
     files = reader.load(

@@ -56,12 +56,16 @@ def fetch_failure() -> Column:
 def extract_details(fetches: DataFrame) -> DataFrame:
     """Replace the raw answer of each fetch by ``full_text``, ``publication_date`` and ``error``.
 
-    A failed fetch keeps its row, with empty text; its page is not parsed.
+    A fetch that failed, or whose page cannot be parsed, keeps its row, with empty text.
     """
-    judged = fetches.withColumn("error", fetch_failure()).drop("http_status", "fetch_error")
-    pages = judged.withColumn("html", F.expr("IF(error IS NULL, html, NULL)"))
+    copied = [name for name in fetches.columns if name not in ("http_status", "html", "fetch_error")]
+    pages = fetches.withColumn("error", fetch_failure()).selectExpr(
+        *copied, "error", "IF(error IS NULL, coalesce(html, ''), NULL) AS page"
+    )
     content_type = "struct<full_text: string, publication_date: string>"
-    copied = [name for name in judged.columns if name not in ("html", "error")]
-    return parse_column(pages, "html", html.main_content, content_type).selectExpr(
-        *copied, "coalesce(html.full_text, '') AS full_text", "html.publication_date", "error"
+    return parse_column(pages, "page", html.main_content, content_type).selectExpr(
+        *copied,
+        "coalesce(page.full_text, '') AS full_text",
+        "page.publication_date",
+        "coalesce(error, IF(page IS NULL, 'unreadable page', NULL)) AS error",
     )

@@ -6,10 +6,10 @@ file, and a task that runs twice writes the same bytes to the same name.
 
 import os
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,19 +24,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # character that Cygwin and WSL put in its place, and read back under its own name.
 COLON_STAND_IN = chr(0xF03A)
 
+SCHEME_AND_HOST = r"[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?+"
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
 def qualify(spark: SparkSession, folder: str) -> str:
     """The full URI of a folder, so that Spark and Python tasks mean the same file system by it."""
-    if urlsplit(folder).scheme:
-        return folder.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first().value
+    if uri := re.fullmatch(rf"({SCHEME_AND_HOST})(/.*)?", folder):
+        return uri[1] + posixpath.normpath("/" + (uri[2] or "").lstrip("/")).rstrip("/")
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
     if default.startswith("file:"):
         return f"file:{os.path.abspath(folder)}"
     if not folder.startswith("/"):
         raise ValueError(f"Give an absolute path or a URI, not {folder!r}")
-    return default.rstrip("/") + posixpath.normpath(folder)
+    return qualify(spark, default + folder)
 
 
 def make_folder(uri: str) -> None:

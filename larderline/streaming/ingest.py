@@ -52,7 +52,7 @@ def stream_retail_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = Backlog.of(
         warehouse, data_dir, "feed_files", lambda rows, to: feeds.land_answers(rows, feeds.RETAIL, to)
     )
-    replay(retail_turnover_writer(warehouse, answers.folder), answers)
+    replay(spark, retail_turnover_writer(warehouse, answers.folder), answers)
     return warehouse.read(LIVE_RETAIL_TURNOVER).drop(BATCH)
 
 
@@ -60,7 +60,7 @@ def stream_food_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived notice files into the silver table, and return that table."""
     warehouse = Warehouse.scratch(spark)
     notices = Backlog.of(warehouse, data_dir, "notice_files", land_notice_files)
-    replay(food_recalls_writer(warehouse, notices.folder), notices)
+    replay(spark, food_recalls_writer(warehouse, notices.folder), notices)
     return warehouse.read(LIVE_FOOD_RECALLS).drop(BATCH)
 
 
@@ -68,7 +68,7 @@ def stream_grocery_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived reports into the table of pages, and return that table."""
     warehouse = Warehouse.scratch(spark)
     reports = Backlog.of(warehouse, data_dir, "report_files", land_report_files)
-    replay(grocery_documents_writer(warehouse, reports.folder), reports)
+    replay(spark, grocery_documents_writer(warehouse, reports.folder), reports)
     return warehouse.read(LIVE_GROCERY_DOCUMENTS).drop(BATCH)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from larderline.operators.batches import split_by_arrival
 from larderline.sources.archive import read_table, stream_table
 from larderline.storage.warehouse import Warehouse
-from larderline.streaming.sink import LiveTable
+from larderline.streaming.sink import LiveTable, catch_up
 
 INSTALMENTS = 3
 
@@ -45,18 +45,13 @@ class Backlog:
         return cls(warehouse.folder(f"inbox/{table}"), instalments, deliver)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, process what has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(writer: DataStreamWriter, *backlogs: Backlog) -> None:
+def replay(spark: SparkSession, writer: DataStreamWriter, *backlogs: Backlog) -> None:
     """Run the backlogs through a stream that watches their folders."""
     for instalments in itertools.zip_longest(*(backlog.instalments for backlog in backlogs)):
         for backlog, rows in zip(backlogs, instalments):
             if rows is not None:
                 backlog.deliver(rows, backlog.folder)
-        catch_up(writer)
+        catch_up(spark, writer)
 
 
 def replay_tables(
@@ -67,5 +62,5 @@ def replay_tables(
     backlogs = {name: Backlog.of(warehouse, data_dir, name) for name in tables}
     streams = [stream_table(spark, backlog.folder, name) for name, backlog in backlogs.items()]
     result = job(warehouse)
-    replay(result.writer(*streams), *backlogs.values())
+    replay(spark, result.writer(*streams), *backlogs.values())
     return result.read()

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from larderline.storage.warehouse import Warehouse
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class LiveTable(Protocol):
     """A stored result that streams keep current."""
@@ -29,3 +31,18 @@ def batch_writer(
     checkpoint = warehouse.folder(f"checkpoints/{name}")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(store)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start a stream from its checkpoint, process what has arrived, and stop.
+
+    Spark would look up each file of a batch in a task of its own, which takes far longer than
+    reading small files does. While the stream runs, it uses one task per core for that.
+    """
+    before = spark.conf.get(_LISTING_TASKS, None)
+    spark.conf.set(_LISTING_TASKS, before or spark.sparkContext.defaultParallelism)
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(_LISTING_TASKS)

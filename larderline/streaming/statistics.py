@@ -171,5 +171,5 @@ def stream_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     figures.start_from(read_clean_turnover(spark, data_dir))
     backlog = Backlog.of(warehouse, data_dir, "retail_revisions")
     revisions = stream_table(spark, backlog.folder, "retail_revisions")
-    replay(revision_writer(warehouse, revisions), backlog)
+    replay(spark, revision_writer(warehouse, revisions), backlog)
     return figures.read()
