@@ -3,84 +3,140 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from larderline.plans.collection import fetching
 from larderline.plans.collection.downloads import collect_reports
 from larderline.plans.collection.scraper import Scraper
+from larderline.plans.medallion.bronze import failed_requests_table, land_feed
 from larderline.plans.medallion.checks import store_expectation_report
 from larderline.plans.medallion.refresh import LandingFolders, Refresh, describe_tables
-from larderline.queries import all_queries
+from larderline.queries import Query, all_queries
 from larderline.session import get_session
-from larderline.sources.archive import read_table
+from larderline.sources.archive import SCHEMAS, read_table
+from larderline.sources.feeds import FEEDS
+from larderline.sources.http import WebClient
 from larderline.sources.web_pages import RecallSite
+from larderline.storage.scratch import temporary_results
 from larderline.storage.warehouse import Table, Warehouse
-from larderline.streaming import ingest
+from larderline.streaming.jobs import STREAM_JOBS
 from larderline.streaming.sink import catch_up
 
-_INGEST_WRITERS = {
-    "retail": ingest.retail_turnover_writer,
-    "notices": ingest.food_recalls_writer,
-    "reports": ingest.grocery_documents_writer,
-}
+_FEEDS = {feed.name: feed for feed in FEEDS}
+_SOURCES = ("retail", "cpi", "notices", "reports")
 
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+
+def main(arguments: Sequence[str] | None = None, client: WebClient = WebClient()) -> None:
+    options = _parser().parse_args(arguments, argparse.Namespace(client=client))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("larderline").setLevel(logging.INFO)
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {_summary(query)}")
-    else:
+        return
+    with temporary_results():
         options.run(get_session(), options)
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Refresh the ten tables from landed files."""
-    refresh = Refresh(_warehouse(spark, options))
-    refresh.run_id = options.resume or refresh.run_id
-    print(f"Run {refresh.run_id}; if it stops, continue it with --resume {refresh.run_id}")
-    folders = LandingFolders(options.retail, options.cpi, options.notices, options.reports)
-    refresh.from_folders(folders)
-    describe_tables(refresh.warehouse).show(truncate=False)
-    store_expectation_report(refresh.warehouse).orderBy("dataset", "expectation").show()
+def _pull(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ask the statistics service for a feed and land its CSV answers."""
+    warehouse, feed = _warehouse(spark, options), _FEEDS[options.feed]
+    requests = fetching.pull_feed(spark, feed, options.url, options.client)
+    land_feed(warehouse, requests, feed, options.folder or warehouse.folder(feed.name))
+    if failures := warehouse.read(failed_requests_table(feed)).count():
+        raise SystemExit(f"{failures} requests failed; their earlier answers stay in place")
 
 
 def _scrape(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land the recall notices found in fetched web pages."""
-    scraper = Scraper.of_archive(spark, options.data_dir, RecallSite(options.site))
+    """Land the notices of the recall site, crawled now or from pages fetched before."""
+    site = RecallSite(options.site)
+    if options.data_dir:
+        scraper = Scraper.of_archive(spark, options.data_dir, site)
+    else:
+        scraper = fetching.crawl(spark, site, options.client, options.max_pages)
     print(f"Landed in {scraper.land(_warehouse(spark, options), options.folder)}")
 
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land the listed reports that were downloaded."""
-    sources = read_table(spark, options.data_dir, "report_sources")
-    delivered = read_table(spark, options.data_dir, "report_files")
+    """Land the listed reports, downloaded now or before."""
+    if options.data_dir:
+        sources = read_table(spark, options.data_dir, "report_sources")
+        delivered = read_table(spark, options.data_dir, "report_files")
+    else:
+        sources = spark.read.json(options.sources, SCHEMAS["report_sources"], mode="FAILFAST")
+        delivered = fetching.download_reports(sources, options.client)
     ledger = collect_reports(_warehouse(spark, options), sources, delivered, options.folder)
     ledger.groupBy("status").count().show()
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append the files that have landed since the last run to a live silver table."""
-    catch_up(spark, _INGEST_WRITERS[options.kind](_warehouse(spark, options), options.folder))
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh the ten tables from landed files."""
+    warehouse = _warehouse(spark, options)
+    refresh = Refresh(warehouse, options.resume) if options.resume else Refresh(warehouse)
+    print(f"Run {refresh.run_id}; if it stops, continue it with --resume {refresh.run_id}")
+    folders = (getattr(options, source) or warehouse.folder(source) for source in _SOURCES)
+    refresh.from_folders(LandingFolders(*folders))
+    describe_tables(warehouse).show(truncate=False)
+    store_expectation_report(warehouse).orderBy("dataset", "expectation").show(truncate=False)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a live table up to date with the files that have arrived since the last run."""
+    job = STREAM_JOBS[options.job]
+    if len(options.folders) != len(job.inputs):
+        raise SystemExit(f"{options.job} needs a folder for each of: {', '.join(job.inputs)}")
+    catch_up(spark, job.writer(_warehouse(spark, options), *options.folders))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query over the raw tables; with a namespace, store its result as a table."""
+    """Run a query over the raw tables. The tables that it writes go to the namespace, if given."""
     query = all_queries()[options.name]
-    result = query(spark, options.data_dir)
-    if options.namespace:
-        result = _warehouse(spark, options).replace(Table(options.name, _summary(query)), result)
+    arguments = _query_arguments(query, options.set)
+    warehouse = _warehouse(spark, options) if options.namespace else None
+    if "warehouse" in inspect.signature(query).parameters:
+        arguments["warehouse"] = warehouse
+    if options.save_as and warehouse is None:
+        raise SystemExit("--save-as needs --namespace")
+    result = query(spark, options.data_dir, **arguments)
+    if options.save_as:
+        result = warehouse.replace(Table(options.save_as, _summary(query)), result)
     result.show()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of earlier table versions, which may be deleted while no job is running."""
+    for folder in _warehouse(spark, options).superseded_folders():
+        print(folder)
+
+
+def _query_arguments(query: Query, settings: Sequence[str]) -> dict[str, object]:
+    """``name=value`` texts as arguments, each of the type of the default that it overrides."""
+    parameters = inspect.signature(query).parameters.values()
+    kinds = {p.name: type(p.default) for p in parameters if p.default not in (p.empty, None)}
+    arguments = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in kinds:
+            raise SystemExit(f"Cannot set {name}; this query has: {', '.join(kinds) or 'nothing'}")
+        arguments[name] = _instant(text) if kinds[name] is datetime else kinds[name](text)
+    return arguments
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given.replace(tzinfo=given.tzinfo or UTC)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.namespace, options.location)
 
 
-def _summary(function: object) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
@@ -89,29 +145,43 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, run: object, needs_namespace: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, needs_namespace: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_summary(run), description=_summary(run))
         added.set_defaults(run=run)
         added.add_argument("--namespace", required=needs_namespace, help="created if missing")
         added.add_argument("--location", help="folder of the namespace, if it has to be created")
         return added
 
-    refresh = command("refresh", _refresh)
-    for source in ("retail", "cpi", "notices", "reports"):
-        refresh.add_argument(f"--{source}", required=True, metavar="FOLDER")
-    refresh.add_argument("--resume", metavar="RUN_ID", help="continue a run that stopped")
+    pull = command("pull", _pull)
+    pull.add_argument("feed", choices=list(_FEEDS))
+    pull.add_argument("--url", required=True, help="the feed's address, up to the request key")
+
+    scrape = command("scrape", _scrape)
+    scrape.add_argument("--site", default=RecallSite.base_url, help="the site's address")
+    scrape.add_argument("--max-pages", type=int, default=fetching.MAX_LISTING_PAGES)
+    scrape.add_argument("--data-dir", help="take the pages from these raw tables; fetch nothing")
 
-    scrape, collect = command("scrape", _scrape), command("collect", _collect)
-    scrape.add_argument("--site", default=RecallSite.base_url, help="put before relative links")
-    for landing in (scrape, collect):
+    collect = command("collect", _collect)
+    origin = collect.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--sources", help="JSON lines that list the reports to download")
+    origin.add_argument("--data-dir", help="take list and files from these raw tables")
+    for landing in (pull, scrape, collect):
         landing.add_argument("--folder", help="where to land the files; default: in the namespace")
 
-    ingest_new = command("ingest", _ingest)
-    ingest_new.add_argument("kind", choices=list(_INGEST_WRITERS))
-    ingest_new.add_argument("--folder", required=True, help="the landing folder")
+    refresh = command("refresh", _refresh)
+    for source in _SOURCES:
+        refresh.add_argument(f"--{source}", metavar="FOLDER", help="default: in the namespace")
+    refresh.add_argument("--resume", metavar="RUN_ID", help="continue a run that stopped")
+
+    follow = command("follow", _follow)
+    follow.add_argument("job", choices=list(STREAM_JOBS))
+    follow.add_argument("folders", nargs="+", metavar="FOLDER", help="where the input arrives")
 
     query = command("query", _query, needs_namespace=False)
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")
-    for reading in (scrape, collect, query):
-        reading.add_argument("--data-dir", required=True, help="folder of the raw tables")
+    query.add_argument("--data-dir", required=True, help="folder of the raw tables")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    query.add_argument("--save-as", metavar="TABLE", help="store the result in the namespace")
+
+    command("superseded", _superseded)
     return parser

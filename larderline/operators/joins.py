@@ -19,16 +19,19 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "left",
     count_keys_in: DataFrame | None = None,
+    rows_are_costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a lookup that has one row per key. ``how`` is left, inner, semi or anti.
 
     A lookup of small measured size is broadcast. A larger one is shuffled, and the rows of each hot
     key are spread over many tasks that each get a copy of its lookup row. Finding the hot keys
     takes a pass over ``rows``, or over ``count_keys_in`` if that has the same keys at less cost.
+    If ``rows_are_costly`` to compute, they are materialized for the two passes.
     """
     keys = list(keys)
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), keys, how)
+    rows = materialize(rows) if rows_are_costly else rows
     hot = F.broadcast(_hot_keys(rows if count_keys_in is None else count_keys_in, keys))
     # The partition number spreads even equal rows, and a task that runs again salts alike.
     salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")

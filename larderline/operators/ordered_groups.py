@@ -30,6 +30,7 @@ class OrderedGroups:
     order: Sequence[str]
     ordinary: DataFrame
     blocks: DataFrame | None = None
+    block_count: int = 0
     blocks_are_stored: bool = True
 
     @classmethod
@@ -40,9 +41,10 @@ class OrderedGroups:
         hot = snapshot(sizes, rows_in_groups=F.sum("_size"))
         if hot.count == 0:
             return cls(keys, order, rows)
-        hot_rows = rows_with_keys(rows, hot, keys)
-        blocks = _cut_into_blocks(hot_rows, [*keys, *order], hot.metrics["rows_in_groups"])
-        return cls(keys, order, rows_without_keys(rows, hot, keys), blocks)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count = max(cores, math.ceil(hot.metrics["rows_in_groups"] / _MAX_BLOCK_ROWS))
+        blocks = _cut_into_blocks(rows_with_keys(rows, hot, keys), [*keys, *order], count)
+        return cls(keys, order, rows_without_keys(rows, hot, keys), blocks, count)
 
     def with_neighbours(
         self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
@@ -61,7 +63,7 @@ class OrderedGroups:
                 if reach
             ]
             window = Window.partitionBy(*self.keys, "_block").orderBy(*ascending)
-            return _with_borrowed_rows(blocks, borrowed, columns(window))
+            return self._with_borrowed_rows(blocks, borrowed, columns(window))
 
         return self._step(columns(self._group_window()), in_blocks)
 
@@ -127,30 +129,29 @@ class OrderedGroups:
             )
             result = {name: aggregate("_value").over(window)}
             own = blocks.withColumn("_value", value)
-            return _with_borrowed_rows(own, [carried], result).drop("_value")
+            return self._with_borrowed_rows(own, [carried], result).drop("_value")
 
         frame = self._group_window().rowsBetween(Window.unboundedPreceding, end)
         return self._step({name: aggregate(value).over(frame)}, in_blocks)
 
+    def _with_borrowed_rows(
+        self, blocks: DataFrame, borrowed: Sequence[DataFrame], columns: Mapping[str, Column]
+    ) -> DataFrame:
+        """Compute window columns with the borrowed rows present, then leave those rows out."""
+        padded = blocks.withColumn("_borrowed", F.lit(False))
+        for rows in borrowed:
+            marked = rows.withColumn("_borrowed", F.lit(True))
+            padded = padded.unionByName(marked, allowMissingColumns=True)
+        # Sorted blocks compress so well that an adaptive shuffle would join them up again.
+        one_task_each = padded.repartitionById(self.block_count, "_block")
+        return one_task_each.withColumns(columns).where("NOT _borrowed").drop("_borrowed")
+
 
-def _cut_into_blocks(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+def _cut_into_blocks(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Number even ranges of ``order`` as ``_block``; ``_tie`` lets a cut fall between equal rows.
 
     Both numbers depend on how tasks ran, so each is stored before anything relies on it.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    count = max(tasks, math.ceil(row_count / _MAX_BLOCK_ROWS))
     distinct = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
     ranges = distinct.repartitionByRange(count, *order, "_tie")
     return materialize(ranges.withColumn("_block", F.spark_partition_id()))
-
-
-def _with_borrowed_rows(
-    blocks: DataFrame, borrowed: Sequence[DataFrame], columns: Mapping[str, Column]
-) -> DataFrame:
-    """Compute window columns with the borrowed rows present, then leave those rows out."""
-    padded = blocks.withColumn("_borrowed", F.lit(False))
-    for rows in borrowed:
-        marked = rows.withColumn("_borrowed", F.lit(True))
-        padded = padded.unionByName(marked, allowMissingColumns=True)
-    return padded.withColumns(columns).where("NOT _borrowed").drop("_borrowed")

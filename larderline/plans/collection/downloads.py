@@ -56,15 +56,24 @@ def publisher_manifests(entries: DataFrame) -> DataFrame:
     )
 
 
-def report_download(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_download(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land the listed reports that arrived, and return the ledger of successes and failures."""
-    return collect_reports(Warehouse.scratch(spark), *_inputs(spark, data_dir)).drop("publisher")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return collect_reports(warehouse, *_inputs(spark, data_dir)).drop("publisher")
 
 
-def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_manifest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Write a manifest per publisher, under a name that report ingest skips, and return them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     manifests = materialize(publisher_manifests(ledger(*_inputs(spark, data_dir))))
-    manifests.write.json(f"{Warehouse.scratch(spark).folder('reports')}/_manifests")
+    named = manifests.selectExpr(
+        "concat('_manifest-', md5(publisher), '.json') AS path", "to_json(struct(*)) AS content"
+    )
+    files.write_files(named, warehouse.folder("reports"))
     return manifests
 
 

@@ -82,9 +82,12 @@ def text_versions(details: DataFrame) -> DataFrame:
     )
 
 
-def notice_slug_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def notice_slug_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Apply the crawls to a slug-keyed store in two batches, and return the store."""
-    store = SlugStore(Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    store = SlugStore(warehouse)
     fetches = read_table(spark, data_dir, "notice_pages")
     for batch_id, crawls in enumerate(split_by_arrival(fetches, F.col("crawl_id"), 2)):
         store.apply(crawls, batch_id)

@@ -60,6 +60,28 @@ def shared_slugs(links: DataFrame) -> DataFrame:
     return slugs.where("size(urls) > 1").selectExpr("slug", "urls", "url AS kept_url")
 
 
+def new_and_known(links: DataFrame) -> DataFrame:
+    """Per crawl that has links: its distinct ``notices``, and how many of them it was first to list.
+
+    Listings run from new to old. A crawl that met few known notices may have stopped before it
+    reached the place where the previous one began.
+    """
+    listed = links.groupBy(*_LISTED_NOTICE).agg(F.expr("min(listed_at) AS listed_at"))
+    sightings = materialize(listed)
+    firsts = sightings.groupBy("url").agg(F.expr("min(struct(listed_at, crawl_id)) AS first"))
+    return (
+        sightings.selectExpr("crawl_id", "listed_at", "false AS is_first")
+        .unionByName(firsts.selectExpr("first.*", "true AS is_first"))
+        .groupBy("crawl_id")
+        .agg(
+            F.expr("min(listed_at) AS started_at"),
+            F.expr("count_if(NOT is_first) AS notices"),
+            F.expr("count_if(is_first) AS new_notices"),
+        )
+        .selectExpr("*", "1 - new_notices / notices AS known_share")
+    )
+
+
 @dataclass(frozen=True)
 class Scraper:
     """Works through the pages that the crawls fetched from one site."""
@@ -126,23 +148,31 @@ def notice_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_details(read_documents(spark, data_dir, "notice_pages"))
 
 
-def recall_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_scrape(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land one JSON notice per slug beside a manifest, and read the notices back."""
-    folder = Scraper.of_archive(spark, data_dir).land(Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    folder = Scraper.of_archive(spark, data_dir).land(warehouse)
     return read_notices(spark, folder).select(slug("url").alias("slug"), *NOTICE_FIELDS)
 
 
-def scraped_recalls_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def scraped_recalls_to_silver(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The whole recall chain: fetched pages, landed JSON, the bronze table, the silver table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     folder = Scraper.of_archive(spark, data_dir).land(warehouse)
     Refresh(warehouse).recalls(read_notices(spark, folder))
     return warehouse.read(tables.FOOD_RECALLS)
 
 
-def scrape_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_manifest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Write a manifest per crawl: pages listed, notices found and notices that failed."""
-    folder = Warehouse.scratch(spark).folder("notices")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    folder = warehouse.folder("notices")
     return Scraper.of_archive(spark, data_dir).write_crawl_manifests(folder)
 
 
@@ -151,6 +181,11 @@ def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_slugs(extract_links(read_documents(spark, data_dir, "listing_pages")))
 
 
+def crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each crawl was new, to find those that may have left a gap."""
+    return new_and_known(extract_links(read_documents(spark, data_dir, "listing_pages")))
+
+
 def _with_last_fetch(links: DataFrame, fetches: DataFrame) -> DataFrame:
     last_fetches = latest_per_key(fetches, _LISTED_NOTICE, FETCH_ORDER)
     reason = F.expr(f"IF(fetch_id IS NULL, '{NOT_FETCHED}', fetch_error)")

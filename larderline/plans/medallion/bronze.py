@@ -10,38 +10,76 @@ from larderline.sources.reports import land_report_files, read_reports
 from larderline.storage.warehouse import Table, Warehouse
 
 
-def retail_trade_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_requests_table(feed: feeds.Feed) -> Table:
+    """Where the requests to a feed that are not ingested are reported."""
+    comment = f"Requests to the {feed.name} feed that brought an error or no answer"
+    return Table(f"{feed.name}_failed_requests", comment)
+
+
+def land_feed(warehouse: Warehouse, requests: DataFrame, feed: feeds.Feed, folder: str) -> None:
+    """Write the answers of a feed's successful requests to a folder, and report the others."""
+    feeds.land_answers(requests, feed, folder)
+    failed = feeds.failed_requests(requests.where(f"feed = '{feed.name}'"))
+    warehouse.replace(failed_requests_table(feed), failed.hint("rebalance"))
+
+
+def land_archived_answers(warehouse: Warehouse, data_dir: str, feed: feeds.Feed) -> str:
+    """Restore a feed's CSV answers from the raw tables to a landing folder, which is returned."""
+    folder = warehouse.folder(f"archived_{feed.name}")
+    land_feed(warehouse, read_documents(warehouse.spark, data_dir, "feed_files"), feed, folder)
+    return folder
+
+
+def land_archived_notices(warehouse: Warehouse, data_dir: str) -> str:
+    """Restore the notice files from the raw tables to a landing folder, which is returned."""
+    folder = warehouse.folder("archived_notices")
+    land_notice_files(read_documents(warehouse.spark, data_dir, "notice_files"), folder)
+    return folder
+
+
+def land_archived_reports(warehouse: Warehouse, data_dir: str) -> str:
+    """Restore the report files from the raw tables to a landing folder, which is returned."""
+    folder = warehouse.folder("archived_reports")
+    land_report_files(read_documents(warehouse.spark, data_dir, "report_files"), folder)
+    return folder
+
+
+def retail_trade_bronze(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land the retail feed's CSV answers and ingest them; returns the table's main columns."""
-    return _ingest_feed(spark, data_dir, feeds.RETAIL, tables.RETAIL_TRADE_BRONZE)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return _ingest_feed(warehouse, data_dir, feeds.RETAIL, tables.RETAIL_TRADE_BRONZE)
 
 
-def cpi_food_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpi_food_bronze(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land the price index feed's CSV answers and ingest them; returns the table's main columns."""
-    return _ingest_feed(spark, data_dir, feeds.CPI, tables.CPI_FOOD_BRONZE)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return _ingest_feed(warehouse, data_dir, feeds.CPI, tables.CPI_FOOD_BRONZE)
 
 
-def recalls_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalls_bronze(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land the notice files and ingest the folder, each notice with the name of its file."""
-    warehouse = Warehouse.scratch(spark)
-    folder = warehouse.folder("notices")
-    land_notice_files(read_documents(spark, data_dir, "notice_files"), folder)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    folder = land_archived_notices(warehouse, data_dir)
     return warehouse.replace(tables.RECALLS_BRONZE, read_notices(spark, folder))
 
 
-def grocery_pdfs_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def grocery_pdfs_bronze(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land the report files and ingest the folder, one binary row per PDF file."""
-    warehouse = Warehouse.scratch(spark)
-    folder = warehouse.folder("reports")
-    land_report_files(read_documents(spark, data_dir, "report_files"), folder)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    folder = land_archived_reports(warehouse, data_dir)
     return warehouse.replace(tables.GROCERY_PDFS_BRONZE, read_reports(spark, folder))
 
 
-def _ingest_feed(spark: SparkSession, data_dir: str, feed: feeds.Feed, table: Table) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    folder = warehouse.folder(feed.name)
-    requests = read_documents(spark, data_dir, "feed_files").where(f"feed = '{feed.name}'")
-    feeds.land_answers(requests, feed, folder)
-    warehouse.replace(tables.FAILED_REQUESTS, feeds.failed_requests(requests).hint("rebalance"))
-    return warehouse.replace(table, feeds.read_answers(spark, folder, feed)).select(
+def _ingest_feed(warehouse: Warehouse, data_dir: str, feed: feeds.Feed, table: Table) -> DataFrame:
+    folder = land_archived_answers(warehouse, data_dir, feed)
+    return warehouse.replace(table, feeds.read_answers(warehouse.spark, folder, feed)).select(
         "file_id", "region", feed.category, "time_period", "obs_value", "obs_status", "obs_comment"
     )

@@ -54,20 +54,40 @@ def coverage(records: DataFrame, feed: feeds.Feed) -> DataFrame:
     )
 
 
+def conflicting_values(records: DataFrame, feed: feeds.Feed) -> DataFrame:
+    """The series and periods for which a feed's records hold more than one number."""
+    keys = ("region", feed.category, "time_period")
+    per_file = (
+        records.groupBy(*keys, "file_id")
+        .agg(F.expr("min(obs_value) AS lowest"), F.expr("max(obs_value) AS highest"))
+        .dropna(subset=[*keys, "lowest"])
+    )
+    return (
+        per_file.groupBy(F.lit(feed.name).alias("feed"), *keys)
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("min(lowest) AS lowest"),
+            F.expr("max(highest) AS highest"),
+        )
+        .where("lowest < highest")
+        .withColumnRenamed(feed.category, "category")
+    )
+
+
 def file_headers(requests: DataFrame) -> DataFrame:
     """The distinct ``columns`` of every answer that has a header, and the ``required`` ones."""
     required = F.coalesce(
         *(F.when(F.col("feed") == feed.name, F.lit(feed.required_headers)) for feed in feeds.FEEDS),
         F.lit(list(feeds.COMMON_HEADERS)),
     )
-    headers = requests.where("http_status = 200").select(
+    answers = requests.where("http_status = 200").where(feeds.has_header("body"))
+    return answers.select(
         "file_id",
         "feed",
         "fetched_at",
         F.array_distinct(feeds.header_names("body")).alias("columns"),
         required.alias("required"),
     )
-    return headers.where("columns IS NOT NULL")
 
 
 def incomplete_files(headers: DataFrame) -> DataFrame:
@@ -138,9 +158,12 @@ def audit_report_files(report_files: DataFrame) -> DataFrame:
     )
 
 
-def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the bronze and silver tables and report how many rows fail each expectation."""
-    refresh = Refresh(Warehouse.scratch(spark), with_gold=False)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    refresh = Refresh(warehouse, with_gold=False)
     side_by_side(
         spark,
         lambda: refresh.retail(feeds.read_archived_answers(spark, data_dir, feeds.RETAIL)),
@@ -159,10 +182,22 @@ def feed_coverage_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.unionByName(prices)
 
 
-def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the observations on which the answers of a feed contradict each other."""
+    retail, prices = (
+        conflicting_values(feeds.read_archived_answers(spark, data_dir, feed), feed)
+        for feed in feeds.FEEDS
+    )
+    return retail.unionByName(prices)
+
+
+def feed_header_drift(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show which columns each feed delivered and when, and store the files that lack one."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     headers = materialize(file_headers(read_table(spark, data_dir, "feed_files")))
-    Warehouse.scratch(spark).replace(INCOMPLETE_FEED_FILES, incomplete_files(headers))
+    warehouse.replace(INCOMPLETE_FEED_FILES, incomplete_files(headers))
     return header_drift(headers)
 
 

@@ -55,17 +55,21 @@ def summarise_prices(prices: DataFrame) -> DataFrame:
     ).rows()
 
 
-def retail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store silver turnover and, from it, the 3- and 12-month averages and yearly growth."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     decoded = decode_retail(read_headline_rows(spark, data_dir, RETAIL))
     turnover = warehouse.replace(tables.RETAIL_TURNOVER, decoded)
     return warehouse.replace(tables.RETAIL_SUMMARY, summarise_retail(turnover))
 
 
-def food_inflation_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def food_inflation_yoy(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the silver price indexes and, from them, yearly inflation by state and category."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     decoded = decode_prices(read_headline_rows(spark, data_dir, CPI))
     prices = warehouse.replace(tables.FOOD_PRICE_INDEX, decoded)
     return warehouse.replace(tables.FOOD_INFLATION_YOY, summarise_prices(prices))

@@ -12,11 +12,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderline.plans.medallion import gold, silver, tables
+from larderline.plans.medallion import bronze, gold, silver, tables
 from larderline.sources import feeds, pdf
 from larderline.sources.archive import read_documents
-from larderline.sources.notices import land_notice_files, read_notices
-from larderline.sources.reports import Extractor, land_report_files, read_reports
+from larderline.sources.notices import read_notices
+from larderline.sources.reports import Extractor, read_reports
+from larderline.storage.scratch import temporary_results
 from larderline.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,28 +76,28 @@ class Refresh:
 
     def retail(self, records: DataFrame) -> None:
         """Refresh the three retail tables from the feed's records."""
-        bronze = self._build(tables.RETAIL_TRADE_BRONZE, lambda: records)
-        turnover = self._build(tables.RETAIL_TURNOVER, lambda: silver.decode_retail(bronze))
+        stored = self._build(tables.RETAIL_TRADE_BRONZE, lambda: records)
+        turnover = self._build(tables.RETAIL_TURNOVER, lambda: silver.decode_retail(stored))
         if self.with_gold:
             self._build(tables.RETAIL_SUMMARY, lambda: gold.summarise_retail(turnover))
 
     def prices(self, records: DataFrame) -> None:
         """Refresh the three price index tables from the feed's records."""
-        bronze = self._build(tables.CPI_FOOD_BRONZE, lambda: records)
-        prices = self._build(tables.FOOD_PRICE_INDEX, lambda: silver.decode_prices(bronze))
+        stored = self._build(tables.CPI_FOOD_BRONZE, lambda: records)
+        prices = self._build(tables.FOOD_PRICE_INDEX, lambda: silver.decode_prices(stored))
         if self.with_gold:
             self._build(tables.FOOD_INFLATION_YOY, lambda: gold.summarise_prices(prices))
 
     def recalls(self, notices: DataFrame) -> None:
         """Refresh the two recall tables."""
-        bronze = self._build(tables.RECALLS_BRONZE, lambda: notices)
-        self._build(tables.FOOD_RECALLS, lambda: silver.enrich_recalls(bronze))
+        stored = self._build(tables.RECALLS_BRONZE, lambda: notices)
+        self._build(tables.FOOD_RECALLS, lambda: silver.enrich_recalls(stored))
 
     def reports(self, files: DataFrame) -> None:
         """Refresh the two report tables."""
-        bronze = self._build(tables.GROCERY_PDFS_BRONZE, lambda: files)
+        stored = self._build(tables.GROCERY_PDFS_BRONZE, lambda: files)
         if not self._is_finished(tables.GROCERY_DOCUMENTS):
-            silver.store_report_pages(self.warehouse, bronze, self.extractor, run_id=self.run_id)
+            silver.store_report_pages(self.warehouse, stored, self.extractor, run_id=self.run_id)
             self.built.append(tables.GROCERY_DOCUMENTS.name)
 
     def _is_finished(self, table: Table) -> bool:
@@ -106,17 +107,17 @@ class Refresh:
         if self._is_finished(table):
             log.info("%s: already finished by run %s", table.name, self.run_id)
             return self.warehouse.read(table)
-        stored = self.warehouse.replace(table, rows(), run_id=self.run_id)
+        with temporary_results():
+            stored = self.warehouse.replace(table, rows(), run_id=self.run_id)
         self.built.append(table.name)
         return stored
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Submit independent jobs together. If one fails, the others finish before the error rises."""
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs together. If one fails, the others finish before the error rises."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in started:
-        job.result()
+    return [job.result() for job in started]
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
@@ -134,22 +135,19 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, described)
 
 
-def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land all raw files, refresh the ten tables from them, and describe what was stored."""
-    warehouse = Warehouse.scratch(spark)
-    folders = LandingFolders(*map(warehouse.folder, ("retail", "cpi", "notices", "reports")))
-    requests, notices, reports = (
-        read_documents(spark, data_dir, name)
-        for name in ("feed_files", "notice_files", "report_files")
-    )
-    side_by_side(
+    warehouse = warehouse or Warehouse.scratch(spark)
+    folders = side_by_side(
         spark,
-        lambda: feeds.land_answers(requests, feeds.RETAIL, folders.retail),
-        lambda: feeds.land_answers(requests, feeds.CPI, folders.cpi),
-        lambda: land_notice_files(notices, folders.notices),
-        lambda: land_report_files(reports, folders.reports),
+        lambda: bronze.land_archived_answers(warehouse, data_dir, feeds.RETAIL),
+        lambda: bronze.land_archived_answers(warehouse, data_dir, feeds.CPI),
+        lambda: bronze.land_archived_notices(warehouse, data_dir),
+        lambda: bronze.land_archived_reports(warehouse, data_dir),
     )
-    Refresh(warehouse).from_folders(folders)
+    Refresh(warehouse).from_folders(LandingFolders(*folders))
     return describe_tables(warehouse)
 
 

@@ -99,26 +99,38 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_pages(read_archived_reports(spark, data_dir))
 
 
-def retail_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_turnover(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store monthly turnover with readable names, parsed months and numeric values."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     rows = decode_retail(read_headline_rows(spark, data_dir, RETAIL))
-    return Warehouse.scratch(spark).replace(tables.RETAIL_TURNOVER, rows)
+    return warehouse.replace(tables.RETAIL_TURNOVER, rows)
 
 
-def food_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def food_price_index(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the quarterly price indexes with readable names and numeric values."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     rows = decode_prices(read_headline_rows(spark, data_dir, CPI))
-    return Warehouse.scratch(spark).replace(tables.FOOD_PRICE_INDEX, rows)
+    return warehouse.replace(tables.FOOD_PRICE_INDEX, rows)
 
 
-def food_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def food_recalls(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store every notice with its recall date, company, product and affected states."""
-    return Warehouse.scratch(spark).replace(tables.FOOD_RECALLS, read_recalls(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return warehouse.replace(tables.FOOD_RECALLS, read_recalls(spark, data_dir))
 
 
-def grocery_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def grocery_documents(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the text of every non-empty page of every readable report."""
-    return store_report_pages(Warehouse.scratch(spark), read_archived_reports(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return store_report_pages(warehouse, read_archived_reports(spark, data_dir))
 
 
 def _observed_value(observations: DataFrame) -> Column:

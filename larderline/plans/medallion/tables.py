@@ -60,7 +60,3 @@ FOOD_INFLATION_YOY = Table(
     "food_inflation_yoy",
     "Quarterly price index of each state and category with its change over the year, in percent",
 )
-
-FAILED_REQUESTS = Table(
-    "failed_requests", "Requests to the statistics service that brought an error or no answer"
-)

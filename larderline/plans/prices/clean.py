@@ -44,6 +44,9 @@ def read_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return PRICE_CLEANING.clean(read_headline_rows(spark, data_dir, CPI))
 
 
-def cpi_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpi_clean(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store one valid index value per series and quarter, and quarantine the unusable rows."""
-    return PRICE_CLEANING.store(Warehouse.scratch(spark), read_headline_rows(spark, data_dir, CPI))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return PRICE_CLEANING.store(warehouse, read_headline_rows(spark, data_dir, CPI))

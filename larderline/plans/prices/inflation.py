@@ -25,6 +25,22 @@ def food_against_headline(prices: DataFrame) -> DataFrame:
     return compared.selectExpr("*", "food_yoy_pct - all_groups_yoy_pct AS gap_points")
 
 
+def breadth(prices: DataFrame, threshold_pct: float) -> DataFrame:
+    """Per region and quarter, how many single goods rose faster than a threshold, or fell."""
+    goods = with_base_index(prices.where(~F.col("index_code").isin(FOOD_INDEX, ALL_GROUPS_INDEX)))
+    change = percent_change(F.col("cpi_index"), F.col("base_index"))
+    counts = (
+        goods.where("base_index IS NOT NULL")
+        .groupBy("region", "quarter")
+        .agg(
+            F.expr("count(*) AS goods"),
+            F.count_if(change > threshold_pct).alias("rising_fast"),
+            F.count_if(change < 0).alias("falling"),
+        )
+    )
+    return counts.selectExpr("*", "rising_fast / goods * 100 AS rising_fast_pct")
+
+
 def rebase(prices: DataFrame, year: int) -> DataFrame:
     """Add ``rebased_index``, which averages 100 over the year; null if the year is incomplete."""
     series = Window.partitionBy(*SERIES)
@@ -38,7 +54,7 @@ def deflate(clean: DataFrame, prices: DataFrame) -> DataFrame:
     deflator = f"IF(industry = '{FOOD_INDUSTRY}', '{FOOD_INDEX}', '{ALL_GROUPS_INDEX}')"
     quarters = complete_quarters(clean).withColumn("index_code", F.expr(deflator))
     indexes = snapshot(with_base_index(_headline_indexes(prices)).drop("quarter"))
-    return join_lookup(quarters, indexes, [*SERIES, "period"]).selectExpr(
+    return join_lookup(quarters, indexes, [*SERIES, "period"], rows_are_costly=True).selectExpr(
         "region",
         "industry",
         "quarter",
@@ -61,7 +77,9 @@ def lagged_correlations(
         .agg(F.expr("collect_list(struct(lag_quarters, cpi_index / base_index AS rise)) AS lags"))
     )
     growth = complete_quarters(clean).where("base > 0")
-    pairs = join_lookup(growth, snapshot(inflation_before), ["region", "period"], "inner")
+    pairs = join_lookup(
+        growth, snapshot(inflation_before), ["region", "period"], "inner", rows_are_costly=True
+    )
     pearson = "try_divide(covar_pop(growth, rise), stddev_pop(growth) * stddev_pop(rise))"
     return (
         pairs.selectExpr("region", "industry", "turnover / base AS growth", "inline(lags)")
@@ -81,6 +99,11 @@ def food_headline_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return food_against_headline(read_clean_prices(spark, data_dir))
 
 
+def inflation_breadth(spark: SparkSession, data_dir: str, threshold_pct: float = 3.0) -> DataFrame:
+    """Tell broad inflation from a few dear goods, by the share that rose fast over the year."""
+    return breadth(read_clean_prices(spark, data_dir), threshold_pct)
+
+
 def cpi_rebase(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Put all price series on one base year, so that regions and goods can be compared."""
     return rebase(read_clean_prices(spark, data_dir), year)

@@ -30,6 +30,9 @@ def compact_notices(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return stored
 
 
-def notice_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def notice_compaction(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Compact the notice files into JSON lines by year of landing, and read them back."""
-    return compact_notices(Warehouse.scratch(spark), read_archived_notice_files(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return compact_notices(warehouse, read_archived_notice_files(spark, data_dir))

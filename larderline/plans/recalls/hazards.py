@@ -62,7 +62,10 @@ def classify_hazards(warehouse: Warehouse, notices: DataFrame, labels: DataFrame
     return classified
 
 
-def recall_hazard_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_hazard_classifier(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn hazard classes from the labelled notices and assign one to every notice with text."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     labels = read_table(spark, data_dir, "notice_labels")
-    return classify_hazards(Warehouse.scratch(spark), read_archived_notices(spark, data_dir), labels)
+    return classify_hazards(warehouse, read_archived_notices(spark, data_dir), labels)

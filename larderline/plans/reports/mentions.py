@@ -45,7 +45,7 @@ def company_mentions(recalls: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy("company", "filename")
         .agg(F.expr("int(count(*)) AS pages"), F.expr("min(page_number) AS first_page"))
     )
-    return join_lookup(per_report, companies, ["company"], "inner")
+    return join_lookup(per_report, companies, ["company"], "inner", rows_are_costly=True)
 
 
 def company_report_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,10 @@ def read_clean_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return RETAIL_CLEANING.clean(read_headline_rows(spark, data_dir, RETAIL))
 
 
-def retail_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_clean(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store one valid turnover per series and month, and quarantine the unusable rows."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     observations = read_headline_rows(spark, data_dir, RETAIL)
-    return RETAIL_CLEANING.store(Warehouse.scratch(spark), observations)
+    return RETAIL_CLEANING.store(warehouse, observations)

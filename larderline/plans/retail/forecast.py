@@ -88,6 +88,9 @@ def store_forecast(warehouse: Warehouse, clean: DataFrame, year: int) -> DataFra
     return forecasts
 
 
-def turnover_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+def turnover_forecast(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, year: int = 2025
+) -> DataFrame:
     """Forecast a year of turnover for every established series, from the years before it."""
-    return store_forecast(Warehouse.scratch(spark), read_clean_turnover(spark, data_dir), year)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return store_forecast(warehouse, read_clean_turnover(spark, data_dir), year)

@@ -61,7 +61,10 @@ def series_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps_and_repeats(read_headline_rows(spark, data_dir, RETAIL))
 
 
-def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_series(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimate how many series reported per month, per year and overall, from stored sketches."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     sketches = monthly_sketches(read_table(spark, data_dir, RETAIL.raw_table))
-    return active_series(Warehouse.scratch(spark).replace(ACTIVE_SERIES_SKETCHES, sketches))
+    return active_series(warehouse.replace(ACTIVE_SERIES_SKETCHES, sketches))

@@ -10,7 +10,7 @@ from larderline.operators.ordered_groups import OrderedGroups
 from larderline.plans.requests import read_code_lists
 from larderline.plans.retail.clean import KEY, SERIES, read_clean_turnover
 from larderline.plans.retail.trends import with_yearly_change
-from larderline.storage.scratch import materialize
+from larderline.storage.scratch import materialize, snapshot
 
 # The column of the wide table for each headline industry code.
 INDUSTRY_COLUMNS = {
@@ -58,6 +58,27 @@ def fastest_growing(clean: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def contributions_to_growth(clean: DataFrame) -> DataFrame:
+    """The percentage points that each industry adds to its region's yearly growth.
+
+    Only industries that reported in both years count, so one that opens or closes is not growth.
+    """
+    compared = materialize(
+        with_yearly_change(clean)
+        .where("base IS NOT NULL")
+        .selectExpr(*KEY, "base", "turnover - base AS change")
+    )
+    regions = compared.groupBy("region", "month").agg(
+        F.expr("sum(base) AS region_base"), F.expr("sum(change) AS region_change")
+    )
+    return join_lookup(compared, snapshot(regions), ["region", "month"]).selectExpr(
+        *KEY,
+        "change",
+        "try_divide(change, region_base) * 100 AS contribution_points",
+        "try_divide(region_change, region_base) * 100 AS region_yoy_pct",
+    )
+
+
 def yearly_totals(clean: DataFrame) -> DataFrame:
     """Each series' ``turnover`` and number of ``observations`` per calendar ``year``."""
     return clean.groupBy(*SERIES, F.expr("year(month) AS year")).agg(
@@ -88,8 +109,9 @@ def industries_as_columns(clean: DataFrame) -> DataFrame:
 def roll_up_regions(clean: DataFrame, codes: DataFrame) -> DataFrame:
     """Yearly turnover of each region together with all regions below it, at any depth."""
     regions = latest_per_key(codes.where("dimension = 'REGION'"), ["code"], ["is_standard"])
-    paths = ancestor_paths(regions.selectExpr("code AS node", "parent_code AS parent"))
-    placed = join_lookup(yearly_totals(clean), paths.select("node AS region", "ancestors"), ["region"])
+    parents = regions.selectExpr("code AS node", "parent_code AS parent")
+    paths = ancestor_paths(parents).select("node AS region", "ancestors")
+    placed = join_lookup(yearly_totals(clean), paths, ["region"], rows_are_costly=True)
     return (
         placed.withColumn("region", F.expr("explode(coalesce(ancestors, array(region)))"))
         .groupBy(*SERIES, "year")
@@ -117,6 +139,11 @@ def growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest_growing(read_clean_turnover(spark, data_dir))
 
 
+def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each region's yearly growth into the points that its industries contribute."""
+    return contributions_to_growth(read_clean_turnover(spark, data_dir))
+
+
 def turnover_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals of turnover for every combination of region, industry and year."""
     return all_subtotals(read_clean_turnover(spark, data_dir))

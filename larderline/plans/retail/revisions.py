@@ -3,11 +3,13 @@
 Of a key's revisions, the one released last decides, whenever and however often it arrives.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larderline.functions.numbers import percent_change
 from larderline.operators.batches import split_by_arrival
 from larderline.operators.expectations import passes, rejects
 from larderline.operators.joins import rows_with_keys
@@ -23,7 +25,7 @@ from larderline.plans.retail.clean import (
 )
 from larderline.sources.archive import read_table
 from larderline.storage.keyed import KeyedTable
-from larderline.storage.scratch import materialize
+from larderline.storage.scratch import materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
 CURRENT_TURNOVER = Table(
@@ -32,6 +34,7 @@ CURRENT_TURNOVER = Table(
 CURRENT_SUMMARY = Table(
     "retail_current_summary", "Revised turnover with 3- and 12-month averages and yearly growth"
 )
+TURNOVER_HISTORY = Table("retail_history", "Every published version of each turnover figure")
 ACCEPTED_REVISIONS = Table(
     "accepted_revisions", "Valid revisions; a null turnover is a delete", partition_column=BATCH
 )
@@ -65,16 +68,26 @@ class RevisedTurnover:
 
     Accepted revisions are logged, and the keys that a batch touches are decided afresh from the
     log. So a late, older revision cannot undo a newer one, not even a delete, and applying a batch
-    again changes nothing.
+    again changes nothing. The names of its three tables begin with ``prefix``.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, prefix: str = ""):
         self._warehouse = warehouse
+        figures, self._accepted, self._rejected = (
+            replace(table, name=prefix + table.name)
+            for table in (CURRENT_TURNOVER, ACCEPTED_REVISIONS, REJECTED_REVISIONS)
+        )
         columns = f"{_FIGURE_COLUMNS}, revision_id bigint, revisions_seen bigint"
-        self._figures = KeyedTable(warehouse, CURRENT_TURNOVER, columns, KEY)
+        self._figures = KeyedTable(warehouse, figures, columns, KEY)
+
+    @property
+    def has_been_revised(self) -> bool:
+        return self._warehouse.exists(self._accepted)
 
     def start_from(self, clean: DataFrame) -> None:
-        """Store the figures as they stand before any revision."""
+        """Store the figures as they stand before any revision, and forget all revisions."""
+        self._warehouse.truncate(self._accepted)
+        self._warehouse.truncate(self._rejected)
         unrevised = ("bigint(NULL) AS revision_id", "0L AS revisions_seen")
         self._figures.load(clean.selectExpr(*KEY, "turnover", *unrevised))
 
@@ -84,9 +97,9 @@ class RevisedTurnover:
 
     def apply(self, revisions: DataFrame, batch_id: int) -> DataFrame:
         """Merge a batch and quarantine its invalid rows. Returns the revisions accepted."""
-        self._warehouse.append(REJECTED_REVISIONS, rejected(revisions), batch_id)
+        self._warehouse.append(self._rejected, rejected(revisions), batch_id)
         changes = accepted(revisions)
-        return self._figures.refresh_from_log(ACCEPTED_REVISIONS, changes, batch_id, self._decide)
+        return self._figures.refresh_from_log(self._accepted, changes, batch_id, self._decide)
 
     @staticmethod
     def _decide(logged: DataFrame) -> DataFrame:
@@ -157,20 +170,53 @@ def release_difference(
     )
 
 
-def retail_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_effects(clean: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per release: how many figures its revisions added, withdrew, raised and lowered, and how far.
+
+    Each revision is compared with the version before it. Only revised keys are put in order.
+    """
+    changes = materialize(accepted(revisions))
+    originals = rows_with_keys(clean, snapshot(changes.select(*KEY).distinct()), KEY)
+    versions = materialize(originals.unionByName(changes, allowMissingColumns=True))
+    compared = OrderedGroups.of(versions, KEY, RELEASE_ORDER).with_neighbours(
+        lambda key: {"before": F.lag("turnover").over(key)}, before=1
+    )
+    size = percent_change(F.col("turnover"), F.col("before"))
+    return (
+        compared.rows()
+        .where("released_at IS NOT NULL")
+        .groupBy("released_at")
+        .agg(
+            F.expr("count(*) AS revisions"),
+            F.expr("count_if(before IS NULL AND turnover IS NOT NULL) AS added"),
+            F.expr("count_if(before IS NOT NULL AND turnover IS NULL) AS withdrawn"),
+            F.expr("count_if(turnover > before) AS raised"),
+            F.expr("count_if(turnover < before) AS lowered"),
+            F.avg(size).alias("mean_change_pct"),
+            F.avg(F.abs(size)).alias("mean_absolute_change_pct"),
+        )
+    )
+
+
+def retail_revision_merge(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the clean figures, merge the revisions in two batches as received, and read back."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     clean, revisions = _inputs(spark, data_dir)
-    figures = RevisedTurnover(Warehouse.scratch(spark))
+    figures = RevisedTurnover(warehouse)
     figures.start_from(clean)
     for batch_id, batch in enumerate(split_by_arrival(revisions, F.unix_micros("received_at"), 2)):
         figures.apply(batch, batch_id)
     return figures.read().drop("revisions_seen")
 
 
-def retail_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_summary_incremental(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a summary of the clean figures, then refresh only the series that were revised."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     clean, revisions = _inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
     figures, summary = RevisedTurnover(warehouse), RevisedSummary(warehouse)
     figures.start_from(clean)
     summary.rebuild(figures.read())
@@ -179,10 +225,12 @@ def retail_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
-def retail_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_revision_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store every published version of each observation with the time span in which it held."""
-    table = Table("retail_history", "Every published version of each turnover figure")
-    return Warehouse.scratch(spark).replace(table, version_history(*_inputs(spark, data_dir)))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return warehouse.replace(TURNOVER_HISTORY, version_history(*_inputs(spark, data_dir)))
 
 
 def retail_release_diff(
@@ -195,6 +243,11 @@ def retail_release_diff(
     return release_difference(*_inputs(spark, data_dir), old, new)
 
 
+def retail_release_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the size and direction of each release's revisions, to see how far to trust a figure."""
+    return release_effects(*_inputs(spark, data_dir))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_clean_turnover(spark, data_dir), read_table(spark, data_dir, "retail_revisions")
 

@@ -7,9 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larderline.functions.numbers import percent_change
 from larderline.operators.joins import join_lookup
-from larderline.plans.retail.clean import SERIES, monthly, on_calendar, read_clean_turnover
-from larderline.storage.scratch import Snapshot, snapshot
+from larderline.operators.series import periods_ago
+from larderline.plans.retail.clean import KEY, SERIES, monthly, on_calendar, read_clean_turnover
+from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import Table, Warehouse
 
 SEASONAL_CLUSTERS = Table(
@@ -44,6 +46,23 @@ def seasonal_factors(clean: DataFrame) -> DataFrame:
     return scaled.where("months = 12").select(*SERIES, "month_of_year", "ratios", "seasonal_index")
 
 
+def adjust_for_season(clean: DataFrame) -> DataFrame:
+    """Stored clean rows with their ``adjusted_turnover`` and its change on the month before.
+
+    Both are null for a series that is too short to have seasonal factors.
+    """
+    factors = seasonal_factors(clean).drop("ratios")
+    months = on_calendar(clean).withColumn("month_of_year", F.month("month"))
+    adjusted = months.join(factors, [*SERIES, "month_of_year"], "left").withColumn(
+        "adjusted_turnover", F.try_divide("turnover", "seasonal_index")
+    )
+    month_before = periods_ago("adjusted_turnover", monthly(), 1)
+    change = percent_change(F.col("adjusted_turnover"), month_before)
+    return adjusted.select(
+        *KEY, "turnover", "seasonal_index", "adjusted_turnover", change.alias("monthly_change_pct")
+    )
+
+
 def seasonal_profiles(factors: DataFrame) -> DataFrame:
     """Each series' twelve factors as one ``profile`` array."""
     profile = "sort_array(collect_list(struct(month_of_year, seasonal_index))).seasonal_index"
@@ -68,10 +87,18 @@ def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_factors(read_clean_turnover(spark, data_dir))
 
 
-def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_seasonally_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover without its seasonal swing, so that one month can be compared with the next."""
+    return adjust_for_season(materialize(read_clean_turnover(spark, data_dir)))
+
+
+def seasonal_profile_clusters(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Sort the series into five segments by the shape of their trading year."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     profiles = seasonal_profiles(seasonal_indices(spark, data_dir))
-    return segment_profiles(Warehouse.scratch(spark), profiles)
+    return segment_profiles(warehouse, profiles)
 
 
 def _assign_clusters(profiles: Snapshot, segments: int) -> DataFrame:

@@ -11,7 +11,7 @@ from larderline import settings
 from larderline.functions.numbers import parse_number
 from larderline.functions.periods import MONTH_PATTERN, QUARTER_PATTERN
 from larderline.sources.archive import read_documents, read_table
-from larderline.sources.folders import pack_small_files, read_folder
+from larderline.sources.folders import read_folder
 from larderline.storage.files import write_files
 
 # The columns that an answer of any feed must have.
@@ -53,6 +53,14 @@ class Feed:
             raise ValueError(f"A {self.name} request key reads {'.'.join(self.dimensions)}")
         return {name: codes.split("+") for name, codes in zip(self.dimensions, positions) if codes}
 
+    def keys_by_region(self) -> list[str]:
+        """The request key cut into one key per region, for answers that can come side by side."""
+        allowed = self.allowed_codes()
+        return [
+            ".".join("+".join((allowed | {"region": [region]}).get(d, [])) for d in self.dimensions)
+            for region in allowed["region"]
+        ]
+
 
 # Each request key asks for the feed's headline series of the eight states.
 RETAIL = Feed(
@@ -127,7 +135,7 @@ def land_answers(requests: DataFrame, feed: Feed, folder: str) -> None:
 
 def read_answers(spark: SparkSession, folder: str, feed: Feed, stream: bool = False) -> DataFrame:
     """The records of the CSV files in a landing folder, as ``parse_answers`` gives them."""
-    return parse_answers(pack_small_files(read_folder(spark, folder, ".csv", stream)), feed)
+    return parse_answers(read_folder(spark, folder, ".csv", stream), feed)
 
 
 def read_archived_answers(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -150,8 +158,8 @@ def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
             "file_id": F.expr("try_cast(regexp_extract(filename, '^(-?[0-9]+).csv$') AS BIGINT)"),
         }
     )
-    records = chunks.withColumn("record", F.explode("records"))
-    fields = records.withColumn("fields", _split_fields(F.col("record")))
+    # Splitting inside the generator keeps Spark from repeating it in every filter that follows.
+    fields = chunks.withColumn("fields", F.explode(F.transform("records", _split_fields)))
     values = [
         F.expr(f"nullif(try_element_at(fields, positions[{index}]), '') AS {name}")
         for index, name in enumerate(feed.headers)
@@ -166,13 +174,21 @@ def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
     ).withColumns({"obs_value_text": F.col("obs_value"), "obs_value": parse_number("obs_value")})
 
 
+def has_header(body: str) -> Column:
+    """Whether a CSV text has a line that is not blank."""
+    return F.regexp_like(body, F.lit(_RECORD))
+
+
 def header_names(body: str) -> Column:
-    """The column names in a CSV text's first record; null if it has only blank lines."""
-    return _split_fields(F.nullif(F.regexp_extract(body, _RECORD, 1), F.lit("")))
+    """The column names in the first record of a CSV text that ``has_header``."""
+    return _split_fields(F.regexp_extract(body, _RECORD, 1))
 
 
 def _record_chunks(files: DataFrame) -> DataFrame:
-    """Arrays of unparsed ``records``, each with its file's ``filename`` and ``header``."""
+    """Arrays of unparsed ``records``, each with its file's ``filename`` and ``header``.
+
+    The records of a large file are dealt out over all cores.
+    """
     limit = settings.LARGE_FILE_BYTES.get(files.sparkSession)
     lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
     whole = files.withColumn("lines", lines).select(
@@ -185,9 +201,10 @@ def _record_chunks(files: DataFrame) -> DataFrame:
         f"explode(transform(sequence(1, size(records) + 1, {_RECORDS_PER_CHUNK}), "
         f"start -> slice(records, start, {_RECORDS_PER_CHUNK})))"
     )
+    chunks = whole.withColumn("records", pieces)
     cores = files.sparkSession.sparkContext.defaultParallelism
-    large = whole.where(f"length > {limit}").withColumn("records", pieces).repartition(cores)
-    return whole.where(f"length <= {limit}").unionByName(large)
+    large = chunks.where(f"length > {limit}").repartition(cores)
+    return chunks.where(f"length <= {limit}").unionByName(large)
 
 
 def _split_fields(record: Column) -> Column:

@@ -13,6 +13,7 @@ ANY_FILE_AGE = "36500d"
 
 # Spark reckons 4 MB for opening a file, which gives tasks of 32 files however tiny they are.
 _SPLITS_PER_TASK = 16
+_SMALL_FILE_BYTES = 16 * 1024
 
 
 def is_taken(path: str, suffix: str) -> Column:
@@ -42,17 +43,24 @@ def read_folder(spark: SparkSession, folder: str, suffix: str, stream: bool = Fa
         recursiveFileLookup=True,
     ).where(F.regexp_like("_metadata.file_path", F.lit(directly_inside)))
     path = F.translate("path", COLON_STAND_IN, ":")
-    return files.select(
+    found = files.select(
         path.alias("path"),
         last_segment(path).alias("filename"),
-        "length",
+        F.expr("_metadata.file_size AS length"),
         F.expr("modificationTime AS modified_at"),
         "content",
     )
+    return _pack_small_files(found)
 
 
-def pack_small_files(rows: DataFrame) -> DataFrame:
-    """Give each task more of a folder's small files, without a shuffle, so it writes fewer."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = 0 if rows.isStreaming else rows.rdd.getNumPartitions()
-    return rows.coalesce(max(cores, splits // _SPLITS_PER_TASK))
+def _pack_small_files(files: DataFrame) -> DataFrame:
+    """Give each task more of the small files, without a shuffle, so that it writes fewer.
+
+    Spark orders files by size, so packing them all would put the largest into one task. The filters
+    on ``length`` choose from the listing and open no file.
+    """
+    small = files.where(F.col("length") <= _SMALL_FILE_BYTES)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    splits = 0 if files.isStreaming else small.rdd.getNumPartitions()
+    packed = small.coalesce(max(cores, splits // _SPLITS_PER_TASK))
+    return files.where(F.col("length") > _SMALL_FILE_BYTES).unionByName(packed)

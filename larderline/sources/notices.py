@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderline.sources.archive import read_documents
-from larderline.sources.folders import is_taken, pack_small_files, read_folder
+from larderline.sources.folders import is_taken, read_folder
 from larderline.storage.files import stays_inside, write_files
 
 SUFFIX = ".json"
@@ -43,7 +43,7 @@ def parse_notices(files: DataFrame, *kept: Column) -> DataFrame:
 
 def read_notices(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """The notices in a landing folder. Manifests and malformed files give none."""
-    return parse_notices(pack_small_files(read_folder(spark, folder, SUFFIX, stream)))
+    return parse_notices(read_folder(spark, folder, SUFFIX, stream))
 
 
 def read_archived_notice_files(spark: SparkSession, data_dir: str) -> DataFrame:

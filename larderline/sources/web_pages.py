@@ -11,11 +11,12 @@ from larderline.sources import html
 
 @dataclass(frozen=True)
 class RecallSite:
-    """Where the notices are published."""
+    """Where the notices are published. A listing page with fewer links than asked for is the last."""
 
     base_url: str = "https://recalls.example"
     listing_path: str = "/food-recalls/recalls"
     notice_path: str = "/food-recalls/recall-alert/"
+    links_per_page: int = 100
 
     @property
     def listing_url(self) -> str:

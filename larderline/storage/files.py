@@ -46,6 +46,12 @@ def make_folder(uri: str) -> None:
     system.create_dir(path)
 
 
+def remove_folder(uri: str) -> None:
+    """Delete a folder with all it holds. Only for folders that the caller has made itself."""
+    system, path = _locate(uri)
+    system.delete_dir(path)
+
+
 def list_names(uri: str) -> list[str]:
     """The names directly in a folder; none if it is missing."""
     system, path = _locate(uri)

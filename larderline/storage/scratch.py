@@ -6,6 +6,9 @@ prune their columns.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -13,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larderline import settings
-from larderline.storage.files import qualify
+from larderline.storage.files import qualify, remove_folder
 
 # What a row costs in a broadcast hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 48
 
+_to_remove: ContextVar[list[str]] = ContextVar("to_remove")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The URI of a new folder that every executor can reach."""
@@ -29,9 +34,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
+    _to_remove.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove, on leaving the block, what this thread has materialized within it."""
+    folders: list[str] = []
+    outer = _to_remove.set(folders)
+    try:
+        yield
+    finally:
+        _to_remove.reset(outer)
+        for folder in folders:
+            remove_folder(folder)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Materialized rows together with what was measured while they were written."""

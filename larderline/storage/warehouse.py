@@ -1,15 +1,16 @@
-"""Commented catalog tables that are replaced without touching their old files.
+"""Commented catalog tables that are replaced without touching the files that readers are using.
 
-Spark writes the new rows to a new folder, and only then is the table pointed at that folder. A
-failed write therefore leaves the table as it was, and a job may read the table that it replaces.
-The current folders are also noted in a small file beside them, from which a session without a
-lasting metastore registers the table again.
+Spark's own overwrite deletes a table before it writes the new rows. Here it writes them to a new
+folder, and only then is the table pointed at that folder. A failed write therefore leaves the table
+as it was, and a job may read the table that it replaces. The current folders are also noted in a
+small file beside them, from which a session without a lasting metastore registers the table again.
 """
 
 import json
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larderline.operators.expectations import Rules, failure_counts
-from larderline.storage import files
+from larderline.storage import catalog, files
 from larderline.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 BATCH = "batch_id"
 _WHOLE_TABLE = ""
+_CURRENT = "_current.json"
 _COUNTS_SCHEMA = "dataset string, batch_id bigint, expectation string, total bigint, failed bigint"
 
 
@@ -48,7 +50,11 @@ class _Layout:
 
 
 class Warehouse:
-    """The tables of one namespace, which is created if it is missing. One writer per table."""
+    """The tables of one namespace, which is created if it is missing. One writer per table.
+
+    A warehouse removes the folders that it wrote itself once they are two versions old, so a stream
+    does not fill the disk. It never removes those of earlier runs; see ``superseded_folders``.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         if not re.fullmatch(r"\w+(\.\w+)?", namespace, re.ASCII):
@@ -60,6 +66,7 @@ class Warehouse:
         self.namespace = namespace
         self.location = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
         self._registered: dict[str, _Layout] = {}
+        self._own_folders: dict[str, set[str]] = defaultdict(set)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -74,15 +81,19 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows."""
-        return self.spark.table(self._attach(table))
+        return self.spark.table(self._register(table))
+
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been written."""
+        return self._layout(table.name) is not None
 
     def comment(self, table: Table) -> str:
         """The description that the catalog holds."""
-        return self.spark.catalog.getTable(self._attach(table)).description
+        return self.spark.catalog.getTable(self._register(table)).description
 
     def notes(self, table: Table) -> Mapping[str, str]:
         """What the writer noted together with the rows; nothing if the table is missing."""
-        layout = self._layout(table)
+        layout = self._layout(table.name)
         return layout.notes if layout else {}
 
     def expectation_counts(self) -> DataFrame:
@@ -92,32 +103,47 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, **notes: str) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         folders = self._write(table, rows)
-        self._publish(table, _Layout(column_definitions(rows), folders, notes))
+        self._publish(table, _Layout(catalog.column_definitions(rows), folders, notes))
         return self.read(table)
 
     def create_if_missing(self, table: Table, columns: str, **notes: str) -> None:
         """Start a partitioned table without rows. ``columns`` leaves out the partition column."""
-        if self._layout(table) is None:
+        if not self.exists(table):
             self._publish(table, _Layout(f"{columns}, {table.partition_column} bigint", {}, notes))
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection[int]) -> None:
         """Make ``rows`` the content of the given partitions; those left without rows go."""
         self._swap(table, self._write(table, rows), values)
 
+    def truncate(self, table: Table) -> None:
+        """Leave a partitioned table without rows, if it exists."""
+        if layout := self._layout(table.name):
+            self._swap(table, {}, layout.folders)
+
     def append(self, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch to a table partitioned by ``BATCH``, and return the batch as stored.
 
         A batch that is written again takes its own place, so a retry doubles nothing.
         """
-        self.create_if_missing(table, column_definitions(rows))
+        self.create_if_missing(table, catalog.column_definitions(rows))
         numbered = rows.withColumn(BATCH, F.lit(batch_id))
         self._swap(table, self._write(table, numbered, batch_id), [batch_id])
         return self.read(table).where(f"{BATCH} = {batch_id}").drop(BATCH)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more. They may be deleted while no job is running."""
+        unused = []
+        for name in files.list_names(f"{self.location}/tables"):
+            layout = self._layout(name)
+            used = {folder.split("/")[0] for folder in layout.folders.values()} if layout else set()
+            versions = set(files.list_names(self._root(name))) - {_CURRENT}
+            unused += [f"{self._root(name)}/{version}" for version in sorted(versions - used)]
+        return unused
+
     def _write(self, table: Table, rows: DataFrame, batch_id: int | None = None) -> dict[str, str]:
         """Write to a new folder; returns each partition's folder relative to the table's own."""
-        name = uuid.uuid4().hex
-        folder = f"{self._root(table)}/{name}"
+        version = uuid.uuid4().hex
+        folder = f"{self._root(table.name)}/{version}"
         observation = Observation()
         if table.expectations:
             rows = rows.observe(observation, *failure_counts(table.expectations))
@@ -125,9 +151,12 @@ class Warehouse:
         if table.expectations:
             self._record_failures(table, batch_id, observation.get)
         if table.partition_column is None:
-            return {_WHOLE_TABLE: name}
-        parts = [part for part in files.list_names(folder) if "=" in part]
-        return {part.partition("=")[2]: f"{name}/{part}" for part in parts}
+            written = {_WHOLE_TABLE: version}
+        else:
+            parts = [part for part in files.list_names(folder) if "=" in part]
+            written = {part.partition("=")[2]: f"{version}/{part}" for part in parts}
+        self._own_folders[table.name].update(written.values())
+        return written
 
     def _record_failures(self, table: Table, batch_id: int | None, seen: Mapping[str, int]) -> None:
         subject = table.name if batch_id is None else f"{table.name}-batch-{batch_id}"
@@ -138,73 +167,52 @@ class Warehouse:
             lines.append(json.dumps({**shared, "expectation": rule, "failed": seen[rule]}))
         files.write_text(f"{self.folder('expectations')}/{subject}.json", "\n".join(lines))
 
-    def _swap(self, table: Table, written: dict[str, str], replaced: Collection[int]) -> None:
-        old = self._layout(table)
+    def _swap(self, table: Table, written: dict[str, str], replaced: Collection) -> None:
+        old = self._layout(table.name)
         gone = set(map(str, replaced))
         kept = {value: folder for value, folder in old.folders.items() if value not in gone}
         self._publish(table, _Layout(old.columns, kept | written, old.notes))
 
     def _publish(self, table: Table, layout: _Layout) -> None:
-        files.write_text(f"{self._root(table)}/_current.json", json.dumps(asdict(layout)))
-        self._attach(table)
-
-    def _layout(self, table: Table) -> _Layout | None:
-        text = files.read_text(f"{self._root(table)}/_current.json")
-        return _Layout(**json.loads(text)) if text else None
-
-    def _attach(self, table: Table) -> str:
+        root, previous = self._root(table.name), self._layout(table.name) or layout
+        files.write_text(f"{root}/{_CURRENT}", json.dumps(asdict(layout)))
+        self._register(table)
+        own = self._own_folders[table.name]
+        for folder in own - {*layout.folders.values(), *previous.folders.values()}:
+            files.remove_folder(f"{root}/{folder}")
+            own.remove(folder)
+
+    def _register(self, table: Table) -> str:
         """Point the catalog at the table's current folders, and return the table's full name."""
         name = f"{self.namespace}.{table.name}"
-        layout, known = self._layout(table), self._registered.get(table.name)
+        layout, known = self._layout(table.name), self._registered.get(table.name)
         if layout is None:
             raise LookupError(f"{name} has not been written yet")
         same_columns = known is not None and known.columns == layout.columns
         if same_columns and known.folders.items() <= layout.folders.items():
-            self._add_partitions(name, table, dict(layout.folders.items() - known.folders.items()))
-        elif not self.spark.catalog.tableExists(name):
-            self._create(name, table, layout)
-        else:
-            self._unregister(f"{name}__next")
+            added = dict(layout.folders.items() - known.folders.items())
+            catalog.add_partitions(self.spark, name, table.partition_column, added)
+        elif self.spark.catalog.tableExists(name):
+            catalog.drop_table(self.spark, f"{name}__next")
             self._create(f"{name}__next", table, layout)
-            self._unregister(name)
-            self.spark.sql(f"ALTER TABLE {name}__next RENAME TO {'.'.join(name.split('.')[-2:])}")
+            catalog.rename_table(self.spark, f"{name}__next", name)
+        else:
+            self._create(name, table, layout)
         self._registered[table.name] = layout
         return name
 
     def _create(self, name: str, table: Table, layout: _Layout) -> None:
-        partitioned = table.partition_column is not None
-        clause = f"PARTITIONED BY ({table.partition_column})" if partitioned else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({layout.columns}) USING {table.format} {clause} "
-            "LOCATION :location COMMENT :comment",
-            {
-                "location": f"{self._root(table)}/{layout.folders.get(_WHOLE_TABLE, '')}",
-                "comment": table.comment,
-            },
+        location = f"{self._root(table.name)}/{layout.folders.get(_WHOLE_TABLE, '')}"
+        column = table.partition_column
+        catalog.create_table(
+            self.spark, name, layout.columns, table.format, location, table.comment, column
         )
-        if partitioned:
-            self._add_partitions(name, table, layout.folders)
-
-    def _add_partitions(self, name: str, table: Table, folders: Mapping[str, str]) -> None:
-        clauses = [
-            f"PARTITION ({table.partition_column} = {int(value)}) LOCATION '{folder}'"
-            for value, folder in folders.items()
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-    def _unregister(self, name: str) -> None:
-        """Drop a catalog entry, unless that would take files with it."""
-        if not self.spark.catalog.tableExists(name):
-            return
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and was not made by this library")
-        self.spark.sql(f"DROP TABLE {name}")
-
-    def _root(self, table: Table) -> str:
-        return f"{self.location}/tables/{table.name}"
-
-
-def column_definitions(rows: DataFrame) -> str:
-    """The rows' columns as in ``CREATE TABLE``."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        if column:
+            catalog.add_partitions(self.spark, name, column, layout.folders)
+
+    def _layout(self, name: str) -> _Layout | None:
+        text = files.read_text(f"{self._root(name)}/{_CURRENT}")
+        return _Layout(**json.loads(text)) if text else None
+
+    def _root(self, name: str) -> str:
+        return f"{self.location}/tables/{name}"

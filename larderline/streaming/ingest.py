@@ -10,7 +10,8 @@ from larderline.plans.medallion import silver, tables
 from larderline.sources import feeds, pdf
 from larderline.sources.notices import land_notice_files, read_notices
 from larderline.sources.reports import Extractor, land_report_files, read_reports
-from larderline.storage.warehouse import BATCH, Table, Warehouse, column_definitions
+from larderline.storage.catalog import column_definitions
+from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.replay import Backlog, replay
 from larderline.streaming.sink import batch_writer
 

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from larderline.storage.scratch import temporary_results
 from larderline.storage.warehouse import Warehouse
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -28,9 +29,14 @@ def batch_writer(
 
     After a failure Spark repeats the last batch under the same id, so ``store`` must be idempotent.
     """
+
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        with temporary_results():
+            store(rows, batch_id)
+
     checkpoint = warehouse.folder(f"checkpoints/{name}")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(store)
+    return writer.foreachBatch(store_batch)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

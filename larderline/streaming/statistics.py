@@ -4,6 +4,8 @@ A month may arrive years late, so there are no watermarks, and what must be reme
 tables rather than in executor state. Each batch recomputes only the keys that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,14 +16,13 @@ from larderline.operators.expectations import count_failures
 from larderline.operators.joins import rows_with_keys
 from larderline.plans.medallion import gold, silver, tables
 from larderline.plans.prices import clean as prices
-from larderline.plans.retail.clean import read_clean_turnover
-from larderline.plans.retail.revisions import CURRENT_TURNOVER, RevisedTurnover
-from larderline.sources.archive import stream_table
+from larderline.plans.retail.clean import RETAIL_CLEANING, read_clean_turnover
+from larderline.plans.retail.revisions import RevisedTurnover
 from larderline.sources.feeds import CPI, RETAIL, headline_rows
 from larderline.storage.keyed import KeyedTable
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.ingest import live
-from larderline.streaming.replay import Backlog, replay, replay_tables
+from larderline.streaming.replay import replay_tables
 from larderline.streaming.sink import batch_writer
 
 OBSERVED_TURNOVER = live(tables.RETAIL_TURNOVER, "live_observed_turnover")
@@ -143,10 +144,24 @@ class ExpectationMonitor:
         return counts.groupBy("region", "expectation").agg(*totals)
 
 
-def revision_writer(warehouse: Warehouse, revisions: DataFrame) -> DataStreamWriter:
-    """Applies repeated and out-of-order revisions to the warehouse's ``RevisedTurnover``."""
-    apply = RevisedTurnover(warehouse).apply
-    return batch_writer(warehouse, CURRENT_TURNOVER.name, revisions, apply)
+class LiveRevisions:
+    """The figures with every revision applied, however late or often it arrives.
+
+    They start from the given ``clean`` rows, by default from the warehouse's stored clean table.
+    """
+
+    def __init__(self, warehouse: Warehouse, clean: DataFrame | None = None):
+        self._warehouse = warehouse
+        self._figures = RevisedTurnover(warehouse, prefix="live_")
+        if not self._figures.has_been_revised:
+            start = warehouse.read(RETAIL_CLEANING.table) if clean is None else clean
+            self._figures.start_from(start)
+
+    def read(self) -> DataFrame:
+        return self._figures.read()
+
+    def writer(self, revisions: DataFrame) -> DataStreamWriter:
+        return batch_writer(self._warehouse, "live_revisions", revisions, self._figures.apply)
 
 
 def stream_retail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,10 +181,5 @@ def stream_expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the revisions into the stored clean figures, and return the revised figures."""
-    warehouse = Warehouse.scratch(spark)
-    figures = RevisedTurnover(warehouse)
-    figures.start_from(read_clean_turnover(spark, data_dir))
-    backlog = Backlog.of(warehouse, data_dir, "retail_revisions")
-    revisions = stream_table(spark, backlog.folder, "retail_revisions")
-    replay(spark, revision_writer(warehouse, revisions), backlog)
-    return figures.read()
+    job = partial(LiveRevisions, clean=read_clean_turnover(spark, data_dir))
+    return replay_tables(spark, data_dir, job, "retail_revisions")

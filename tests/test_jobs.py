@@ -1,11 +1,12 @@
 """What the batch jobs leave behind, and that running them again is safe."""
 
+import inspect
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from larderline.cli import main
 from larderline.plans.collection import downloads, scraper
 from larderline.plans.collection.notice_store import SlugStore
 from larderline.plans.medallion import checks, gold, silver, tables
@@ -13,8 +14,10 @@ from larderline.plans.medallion.refresh import Refresh
 from larderline.plans.recalls.compaction import compact_notices
 from larderline.plans.retail import revisions
 from larderline.plans.retail.clean import RETAIL_CLEANING, read_clean_turnover
+from larderline.queries import all_queries
 from larderline.sources import feeds, notices, reports
 from larderline.sources.archive import read_table
+from larderline.storage.warehouse import Warehouse
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.expected import Expected
@@ -63,27 +66,29 @@ def test_a_crashed_refresh_keeps_the_old_gold_table_and_resumes(spark, warehouse
     assert warehouse.read(tables.RETAIL_SUMMARY).count() == records("true").count()
 
 
-def test_command_line_from_collection_to_gold_twice(spark, raw, awkward_dir, tmp_path, capsys):
-    for feed in feeds.FEEDS:
-        feeds.land_answers(raw("feed_files"), feed, str(tmp_path / feed.name))
-    target = ["--namespace", "from_command_line", "--location", str(tmp_path / "tables")]
-    folders = [f"--{name}={tmp_path / name}" for name in ("retail", "cpi", "notices", "reports")]
-    reports_seen = []
-    for _ in range(2):
-        main(["scrape", *target, "--data-dir", awkward_dir, "--folder", str(tmp_path / "notices")])
-        main(["collect", *target, "--data-dir", awkward_dir, "--folder", str(tmp_path / "reports")])
-        main(["refresh", *target, *folders])
-        reports_seen.append(tuples_of(spark.table("from_command_line.expectation_report")))
-    assert len(reports_seen[0]) == 15 and reports_seen[0] == reports_seen[1]
-    assert all(total > 0 for _, _, total, _ in reports_seen[0])
-
-    main(["ingest", "notices", *target, "--folder", str(tmp_path / "notices")])
-    main(["query", "cpi_slice", *target, "--data-dir", awkward_dir])
-    stored = {table.name: table.description for table in spark.catalog.listTables(target[1])}
-    assert {"retail_summary", "live_food_recalls", "cpi_slice"} <= set(stored)
-    assert all(stored.values())
-    main(["list"])
-    assert "retail_summary: " in capsys.readouterr().out
+STORING_QUERIES = {
+    name: query
+    for name, query in all_queries().items()
+    if "warehouse" in inspect.signature(query).parameters
+}
+
+
+def test_a_rerun_replaces_commented_tables_and_adds_nothing(spark, awkward_dir):
+    def stored_after_each_run(query):
+        warehouse = Warehouse.scratch(spark)
+        for _ in range(2):
+            sizes = {"result": query(spark, awkward_dir, warehouse).count()}
+            for table in spark.catalog.listTables(warehouse.namespace):
+                assert table.description
+                sizes[table.name] = spark.table(f"{warehouse.namespace}.{table.name}").count()
+            landed = Path(warehouse.location.removeprefix("file:"), "files").rglob("*.json")
+            yield sizes, {path for path in landed if "hazard_models" not in path.parts}
+
+    with ThreadPoolExecutor(6) as pool:
+        runs = pool.map(lambda query: list(stored_after_each_run(query)), STORING_QUERIES.values())
+    for name, (first, second) in zip(STORING_QUERIES, runs):
+        assert first == second, name
+        assert len(first[0]) > 1 or first[1], f"{name} stored nothing"
 
 
 def test_unreadable_reports_are_counted(spark, warehouse, awkward_dir, caplog):

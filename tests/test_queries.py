@@ -19,9 +19,6 @@ from tests.support.tables import session_settings, tiny_limits
 
 EXACT = {name: f"FROM {{{name}}}" for name in all_queries() if name in sql_names()} | {
     "grocery_documents": "FROM grocery_documents",
-    "grocery_pdfs_bronze": """
-        SELECT path AS filename, octet_length(content) AS length, content FROM report_files
-        WHERE regexp_full_match(path, '[^_./][^/]*[.]pdf') AND length > 0""",
     "medallion_resume": "FROM {summarised_retail_answers}",
     "notice_detail": "FROM notice_detail",
     "notice_links": "SELECT * EXCLUDE (listed_at) FROM notice_links",

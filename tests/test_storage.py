@@ -5,7 +5,7 @@ import pytest
 
 from larderline.storage import files
 from larderline.storage.keyed import KeyedTable
-from larderline.storage.scratch import materialize, scratch_folder, snapshot
+from larderline.storage.scratch import materialize, scratch_folder, snapshot, temporary_results
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from tests.support.compare import tuples_of
 
@@ -54,6 +54,31 @@ def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
     assert second.notes(NUMBERS) == {"run_id": "r1"}
 
 
+def test_only_a_runs_own_old_versions_are_removed(spark, tmp_path):
+    def versions():
+        return {path for path in (tmp_path / "tables" / "numbers").iterdir() if path.is_dir()}
+
+    Warehouse(spark, "two_runs", str(tmp_path)).replace(NUMBERS, spark.range(1))
+    (earlier_run,) = versions()
+    warehouse = Warehouse(spark, "two_runs")
+    stored = [warehouse.replace(NUMBERS, spark.range(size)) for size in range(2, 7)]
+    assert len(versions()) == 3 and earlier_run in versions()
+    assert [rows.count() for rows in stored[-2:]] == [5, 6]
+
+    superseded = {Path(uri.removeprefix("file:")) for uri in warehouse.superseded_folders()}
+    (current,) = versions() - superseded
+    assert all(str(current) in name for name in stored[-1].inputFiles())
+
+
+def test_a_truncated_log_starts_again(spark, warehouse):
+    warehouse.truncate(LOG)
+    assert not warehouse.exists(LOG)
+    warehouse.append(LOG, spark.range(3), 7)
+    warehouse.truncate(LOG)
+    warehouse.append(LOG, spark.range(1), 0)
+    assert tuples_of(warehouse.read(LOG)) == [(0, 0)]
+
+
 def test_someone_elses_managed_table_is_not_dropped(spark, warehouse):
     name = f"{warehouse.namespace}.numbers"
     spark.range(3).write.saveAsTable(name)
@@ -121,6 +146,21 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in written
 
 
+def test_temporary_results_are_removed_even_after_a_failure(spark):
+    def written():
+        (uri,) = materialize(spark.range(0, 1, numPartitions=1)).inputFiles()
+        return Path(uri.removeprefix("file:"))
+
+    before = written()
+    with temporary_results():
+        outer = written()
+        with pytest.raises(ZeroDivisionError), temporary_results():
+            inner = written()
+            raise ZeroDivisionError
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and not outer.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
