@@ -1,4 +1,4 @@
-"""The command line: ``python -m larderline <command>``, or ``spark-submit`` with ``__main__.py``."""
+"""The command line: ``python -m larderline <command>``, or ``__main__.py`` in spark-submit."""
 
 import argparse
 import inspect

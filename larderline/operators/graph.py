@@ -1,4 +1,4 @@
-"""Following links to any depth, in a number of passes that grows with the logarithm of the depth."""
+"""Following links to any depth, in a number of passes that grows with its logarithm."""
 
 import itertools
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def ancestor_paths(parents: DataFrame) -> Snapshot:
-    """For each ``(node, parent)`` row, the node's ``ancestors``: itself and all above it, once each.
+    """For each ``(node, parent)`` row, its ``ancestors``: the node and all above it, once each.
 
     A null or unlisted parent ends a path, and so does a loop. Each pass extends every open path by
     the path of the node where it ends, which doubles its length.

@@ -23,7 +23,7 @@ def parse_column(rows: DataFrame, column: str, parse: Callable[[Any], Any], kind
     """Replace each value of a column by ``parse(value)``, of SQL type ``kind``.
 
     Null stays null, and a value on which the parser fails becomes null, so that no damaged document
-    stops a job. A missing library or a lack of memory does: taking those for damage would lose data.
+    stops a job. A missing library or a lack of memory does: taking it for damage would lose data.
 
     Rows travel in Arrow batches and the raw values do not travel back. Unlike with a scalar UDF,
     a later filter on the result cannot make Spark run the parser twice.

@@ -1,6 +1,6 @@
 """Batch jobs and reports, by subject.
 
 Each module has two kinds of public function. Transformations and jobs take DataFrames, folders and
-a ``Warehouse``. Queries take ``(spark, data_dir)`` and run them over a folder of raw tables. A query
-that stores tables also takes the ``warehouse`` for them; without one, it uses a scratch namespace.
+a ``Warehouse``. Queries take ``(spark, data_dir)`` and run them on a folder of raw tables. Those
+that store tables also take the ``warehouse`` for them; without one, they use a scratch namespace.
 """

@@ -26,7 +26,7 @@ class Cleaning:
     @property
     def quarantine_table(self) -> Table:
         name = self.table.name
-        return Table(f"{name}_quarantine", f"Raw rows kept out of {name}, with the rules they broke")
+        return Table(f"{name}_quarantine", f"Raw rows kept out of {name}, and the rules they broke")
 
     @property
     def counts_table(self) -> Table:

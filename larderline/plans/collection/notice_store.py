@@ -48,7 +48,9 @@ class SlugStore:
         totals = (
             crawls.distinct()
             .groupBy("slug")
-            .agg(F.min("first_fetched_at").alias("first_fetched_at"), F.sum("writes").alias("writes"))
+            .agg(
+                F.expr("min(first_fetched_at) AS first_fetched_at"), F.expr("sum(writes) AS writes")
+            )
         )
         new = extract_details(latest_per_key(writes.drop("crawl_id"), ["slug"], FETCH_ORDER))
         stored = self._notices.rows_of(touched).select(*new.columns)

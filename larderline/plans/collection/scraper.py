@@ -61,7 +61,7 @@ def shared_slugs(links: DataFrame) -> DataFrame:
 
 
 def new_and_known(links: DataFrame) -> DataFrame:
-    """Per crawl that has links: its distinct ``notices``, and how many of them it was first to list.
+    """Per crawl that has links: its distinct ``notices``, and how many it was the first to list.
 
     Listings run from new to old. A crawl that met few known notices may have stopped before it
     reached the place where the previous one began.

@@ -98,7 +98,7 @@ def incomplete_files(headers: DataFrame) -> DataFrame:
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
-    """Per feed and column of the ``file_headers``: how many files have it, and from when to when."""
+    """Per feed and column of the ``file_headers``: how many files have it, and over what time."""
     file_counts = snapshot(headers.groupBy("feed").agg(F.expr("count(*) AS files")))
     columns = (
         headers.withColumn("column_name", F.explode("columns"))

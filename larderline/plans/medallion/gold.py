@@ -1,6 +1,6 @@
 """Gold: rolling averages and yearly growth per series.
 
-Frames count rows, not calendar periods, so a missing or repeated period shifts them. Because repeats
+Frames count rows, not calendar periods, so a missing or repeated period shifts them. Since repeats
 stay, one series can be any size; its windows go through ``OrderedGroups``.
 """
 

@@ -65,7 +65,7 @@ def report_pages(
     extractor: Extractor = pdf.page_texts,
     observation: Observation | None = None,
 ) -> DataFrame:
-    """One row per non-empty page. An ``observation`` counts the ``files`` and ``unreadable`` ones."""
+    """One row per non-empty page. An ``observation`` counts ``files`` and ``unreadable`` ones."""
     files = reports.selectExpr(
         "filename", "path AS source_path", "length AS file_size_bytes", "content"
     )

@@ -34,9 +34,10 @@ PRICE_CLEANING = Cleaning(
 
 
 def with_base_index(prices: DataFrame) -> DataFrame:
-    """Add the quarter's ``period`` number, and the ``base_index`` of that quarter a year earlier."""
+    """Add the quarter's ``period`` number, and the ``base_index`` of a year earlier."""
     numbered = prices.withColumn("period", quarter_number("quarter"))
-    return numbered.withColumn("base_index", periods_ago("cpi_index", calendar(SERIES, "period"), 4))
+    quarterly = calendar(SERIES, "period")
+    return numbered.withColumn("base_index", periods_ago("cpi_index", quarterly, 4))
 
 
 def read_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:

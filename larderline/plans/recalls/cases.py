@@ -26,7 +26,9 @@ def recall_cases(notices: DataFrame) -> DataFrame:
     )
     links = join_lookup(mentions, known.select("url AS b"), ["b"], "left_semi")
     members = materialize(connected_components(links).toDF("url", "component"))
-    cases = members.groupBy("component").agg(F.expr("min(url) AS least"), F.expr("count(*) AS size"))
+    cases = members.groupBy("component").agg(
+        F.expr("min(url) AS least"), F.expr("count(*) AS size")
+    )
     linked = join_lookup(members, snapshot(cases), ["component"])
     return known.rows.join(linked, "url", "left").selectExpr(
         "url", "coalesce(least, url) AS case_url", "coalesce(size, 1) AS case_size", "is_current"

@@ -43,10 +43,9 @@ def near_spellings(names: DataFrame) -> DataFrame:
     connects them without forming all pairs, and a pattern has at most one name per character of the
     alphabet. Names must not contain the wildcard, which ``fold_punctuation`` ensures.
     """
-    patterns = names.selectExpr("name", "explode(sequence(0, 2 * length(name))) AS slot").selectExpr(
-        "name",
-        "unhex(md5(left(name, slot div 2) || '*' || substr(name, (slot + 1) div 2 + 1))) AS pattern",
-    )
+    slots = names.selectExpr("name", "explode(sequence(0, 2 * length(name))) AS slot")
+    masked = "left(name, slot div 2) || '*' || substr(name, (slot + 1) div 2 + 1)"
+    patterns = slots.selectExpr("name", f"unhex(md5({masked})) AS pattern")
     least = F.min("name").over(Window.partitionBy("pattern"))
     return patterns.select(F.expr("name AS a"), least.alias("b")).where("a != b")
 

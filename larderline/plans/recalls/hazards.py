@@ -14,7 +14,7 @@ from larderline.storage.scratch import snapshot
 from larderline.storage.warehouse import Table, Warehouse
 
 HAZARD_MODEL_ACCURACY = Table(
-    "hazard_model_accuracy", "Where the latest hazard model is saved, and how it does on the test fold"
+    "hazard_model_accuracy", "Where the latest hazard model is saved, and its test accuracy"
 )
 # The end of a text counts as a word, so that the vocabulary is never empty.
 _WORD_OR_END = r"\p{L}+|\z"

@@ -13,10 +13,11 @@ NO_STATE = "NONE"
 
 def retag_by_whole_words(recalls: DataFrame) -> DataFrame:
     """The states that each recall names as whole words, and the tags that were parts of words."""
+    dropped = F.array_except(split_states("affected_states"), "named")
     return recalls.withColumn("named", mentioned_states("description", whole_words=True)).select(
         "source_url",
         join_states("named").alias("affected_states"),
-        join_states(F.array_except(split_states("affected_states"), "named")).alias("dropped_states"),
+        join_states(dropped).alias("dropped_states"),
     )
 
 
@@ -27,8 +28,8 @@ def monthly_counts(recalls: DataFrame) -> DataFrame:
         F.coalesce("state", F.lit(NO_STATE)).alias("state"),
         F.trunc("recall_date", "month").alias("month"),
     ).agg(F.count_distinct("source_url").alias("recalls"))
-    year = trailing(calendar(["state"], month_number("month")), 12)
-    return counts.withColumn("recalls_12m", F.when(F.isnotnull("month"), F.sum("recalls").over(year)))
+    last_year = F.sum("recalls").over(trailing(calendar(["state"], month_number("month")), 12))
+    return counts.withColumn("recalls_12m", F.when(F.isnotnull("month"), last_year))
 
 
 def recall_states_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:

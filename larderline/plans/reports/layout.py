@@ -87,7 +87,8 @@ def _with_sections(cells: DataFrame) -> DataFrame:
     marked = cells.withColumn("spans", widest > page_width * _SPANNING_SHARE)
     onward = page.orderBy("line", "cell")
     far_below = F.lag("y").over(onward) - F.col("y") > F.col("size") * _SECTION_GAP
-    return _number(marked, "section", onward, far_below | (F.lag("spans").over(onward) != F.col("spans")))
+    changes_width = F.lag("spans").over(onward) != F.col("spans")
+    return _number(marked, "section", onward, far_below | changes_width)
 
 
 def _with_columns(cells: DataFrame) -> DataFrame:

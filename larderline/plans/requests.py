@@ -18,7 +18,7 @@ def read_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_codes(observations: DataFrame, codes: DataFrame, **dimensions: str) -> DataFrame:
-    """Add ``<column>_label`` for each ``column=dimension``. A code without a label passes through."""
+    """Add ``<column>_label`` for each ``column=dimension``. Unlabelled codes pass through."""
     labelled = observations
     for column, dimension in dimensions.items():
         label = f"{column}_label"

@@ -10,7 +10,7 @@ from larderline.sources.feeds import RETAIL, read_headline_rows
 from larderline.storage.warehouse import Table, Warehouse
 
 ACTIVE_SERIES_SKETCHES = Table(
-    "active_series_sketches", "Per month, a mergeable HyperLogLog sketch of the series that reported"
+    "active_series_sketches", "Per month, a HyperLogLog sketch of the series that reported"
 )
 # 2^15 registers give a standard error of 0.6%.
 _SKETCH_PRECISION = 15

@@ -1,4 +1,4 @@
-"""Clean series side by side: shares, leaders, totals and benchmarks across regions and industries."""
+"""Clean series side by side: shares, leaders, totals and benchmarks."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,9 +121,9 @@ def roll_up_regions(clean: DataFrame, codes: DataFrame) -> DataFrame:
 
 def turnover_benchmarks(clean: DataFrame) -> DataFrame:
     """Approximate quantiles of monthly turnover across regions, per industry and year."""
+    found = F.percentile_approx("turnover", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     sketched = clean.groupBy("industry", F.expr("year(month) AS year")).agg(
-        F.expr("count(*) AS observations"),
-        F.percentile_approx("turnover", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("found"),
+        F.expr("count(*) AS observations"), found.alias("found")
     )
     quantiles = [f"found[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
     return sketched.selectExpr("industry", "year", "observations", *quantiles)

@@ -52,7 +52,7 @@ _FIGURE_COLUMNS = "region string, industry string, month date, turnover double"
 
 
 def accepted(revisions: DataFrame) -> DataFrame:
-    """The valid revisions, once each, with a ``month`` and a ``turnover`` that is null to delete."""
+    """The valid revisions, once each, with a ``month`` and a ``turnover``, null to delete."""
     valid = revisions.withColumns(parsed_columns()).where(passes(REVISION_RULES))
     turnover = "IF(change_kind = 'upsert', turnover, NULL) AS turnover"
     return valid.selectExpr(*KEY, turnover, *RELEASE_ORDER).distinct()
@@ -112,7 +112,8 @@ class RevisedSummary:
 
     def __init__(self, warehouse: Warehouse):
         measures = "turnover_3m_avg double, turnover_12m_avg double, yoy_growth_pct double"
-        self._rows = KeyedTable(warehouse, CURRENT_SUMMARY, f"{_FIGURE_COLUMNS}, {measures}", SERIES)
+        columns = f"{_FIGURE_COLUMNS}, {measures}"
+        self._rows = KeyedTable(warehouse, CURRENT_SUMMARY, columns, SERIES)
 
     def read(self) -> DataFrame:
         return self._rows.read()
@@ -244,7 +245,7 @@ def retail_release_diff(
 
 
 def retail_release_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the size and direction of each release's revisions, to see how far to trust a figure."""
+    """Measure the size and direction of each release's revisions, to judge first figures by."""
     return release_effects(*_inputs(spark, data_dir))
 
 
@@ -253,5 +254,5 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _versions(clean: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Original figures and accepted revisions. The originals have no release, so they sort first."""
+    """Original figures and accepted revisions. Originals have no release, so they sort first."""
     return clean.unionByName(accepted(revisions), allowMissingColumns=True)

@@ -74,7 +74,9 @@ def segment_profiles(warehouse: Warehouse, profiles: DataFrame, segments: int =
     """Give each series a k-means ``cluster`` and its ``distance`` to that cluster's stored mean."""
     assigned = _assign_clusters(snapshot(profiles), segments)
     mean = F.array([F.expr(f"avg(profile[{month}])") for month in range(12)])
-    summary = assigned.groupBy("cluster").agg(mean.alias("mean_profile"), F.expr("count(*) AS size"))
+    summary = assigned.groupBy("cluster").agg(
+        mean.alias("mean_profile"), F.expr("count(*) AS size")
+    )
     clusters = snapshot(warehouse.replace(SEASONAL_CLUSTERS, summary))
     squares = " + ".join(f"pow(profile[{month}] - mean_profile[{month}], 2)" for month in range(12))
     return join_lookup(assigned, clusters, ["cluster"]).selectExpr(

@@ -11,7 +11,7 @@ from larderline.functions.periods import quarter_of
 from larderline.operators.series import calendar, periods_ago, trailing
 from larderline.plans.retail.clean import KEY, SERIES, monthly, on_calendar, read_clean_turnover
 
-# The 75th percentile of the standard normal distribution; it scales a median deviation to a z-score.
+# The upper quartile of the standard normal distribution; it makes median deviations z-scores.
 _NORMAL_QUARTILE = 0.6745
 
 

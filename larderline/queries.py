@@ -22,8 +22,7 @@ def all_queries() -> dict[str, Query]:
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             members = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
             for name, function in members:
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith(("_", "read_", "replay")):
+                if _is_query(name, function):
                     found[name] = function
     return dict(sorted(found.items()))
 
@@ -47,6 +46,11 @@ def sql_names() -> list[str]:
     return sorted(_sql_files())
 
 
+def _is_query(name: str, function: Callable) -> bool:
+    leading = list(inspect.signature(function).parameters)[:2]
+    return leading == ["spark", "data_dir"] and not name.startswith(("_", "read_", "replay_"))
+
+
 @cache
 def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Landed files are mostly tiny. Spark's usual 4 MB would give every 32 of them a task.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

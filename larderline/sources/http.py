@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from http import HTTPStatus
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
@@ -62,14 +63,15 @@ class WebClient:
         and no lost executor, makes Spark ask for them again.
         """
         answer = DataType.fromDDL(_ANSWER)
-        arrow_answer = to_arrow_schema(answer)
+        arrow_answer, threads = to_arrow_schema(answer), self.threads
+        ask = partial(_ask, self.transport, self.timeout_seconds, self.attempts, self.pause_seconds)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(self.threads) as pool:
+            with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
-                    for start in range(0, len(batch), self.threads):
-                        asked = batch.slice(start, self.threads)
-                        answers = list(pool.map(self._ask, asked["url"].to_pylist()))
+                    for start in range(0, len(batch), threads):
+                        asked = batch.slice(start, threads)
+                        answers = list(pool.map(ask, asked["url"].to_pylist()))
                         added = pa.RecordBatch.from_pylist(answers, arrow_answer)
                         names = asked.schema.names + added.schema.names
                         yield pa.record_batch(asked.columns + added.columns, names)
@@ -77,17 +79,18 @@ class WebClient:
         schema = StructType([*requests.schema, *answer])
         return materialize(requests.repartition(self.tasks).mapInArrow(run, schema))
 
-    def _ask(self, url: str) -> dict:
-        """The last answer to a request that is repeated, ever later, while the site is unwell."""
-        for attempt in range(1, self.attempts + 1):
-            answer = {"fetched_at": datetime.now(UTC)}
-            try:
-                status, body = self.transport(url, self.timeout_seconds)
-                answer |= {"http_status": status, "content": body}
-                if status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
-                    break
-            except Exception as failure:
-                answer["fetch_error"] = f"{type(failure).__name__}: {failure}"
-            if attempt < self.attempts:
-                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-        return answer
+
+def _ask(transport: Transport, timeout: float, attempts: int, pause: float, url: str) -> dict:
+    """The last answer to a request that is repeated, after ever longer pauses, while it fails."""
+    for attempt in range(attempts):
+        time.sleep(pause * (2**attempt - 1))
+        answer = {"fetched_at": datetime.now(UTC)}
+        try:
+            status, body = transport(url, timeout)
+        except Exception as failure:
+            answer["fetch_error"] = f"{type(failure).__name__}: {failure}"
+            continue
+        answer |= {"http_status": status, "content": body}
+        if status < HTTPStatus.INTERNAL_SERVER_ERROR and status != HTTPStatus.TOO_MANY_REQUESTS:
+            break
+    return answer

@@ -11,7 +11,7 @@ from larderline.sources import html
 
 @dataclass(frozen=True)
 class RecallSite:
-    """Where the notices are published. A listing page with fewer links than asked for is the last."""
+    """Where the notices are published. A listing page that is not full is the last."""
 
     base_url: str = "https://recalls.example"
     listing_path: str = "/food-recalls/recalls"
@@ -59,7 +59,7 @@ def extract_details(fetches: DataFrame) -> DataFrame:
 
     A fetch that failed, or whose page cannot be parsed, keeps its row, with empty text.
     """
-    copied = [name for name in fetches.columns if name not in ("http_status", "html", "fetch_error")]
+    copied = fetches.drop("http_status", "html", "fetch_error").columns
     pages = fetches.withColumn("error", fetch_failure()).selectExpr(
         *copied, "error", "IF(error IS NULL, coalesce(html, ''), NULL) AS page"
     )

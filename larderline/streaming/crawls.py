@@ -57,7 +57,8 @@ class LastGoodNotices:
         return batch_writer(self._warehouse, LAST_GOOD_NOTICES.name, fetches, self._apply)
 
     def _apply(self, fetches: DataFrame, batch_id: int) -> None:
-        details = materialize(extract_details(spread(fetches, "fetch_id")).drop("crawl_id", "error"))
+        parsed = extract_details(spread(fetches, "fetch_id"))
+        details = materialize(parsed.drop("crawl_id", "error"))
         bad = details.where("full_text = ''").select("url", *FETCH_ORDER)
         self._warehouse.append(BAD_FETCHES, bad, batch_id)
         touched = self._notices.touched_by(details)
@@ -83,7 +84,9 @@ class HourlyFetchErrors:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         columns = "window_start timestamp, fetches bigint, errors bigint, error_rate double"
-        self._hours = KeyedTable(warehouse, HOURLY_FETCH_ERRORS, columns, ["window_start"], buckets=1)
+        self._hours = KeyedTable(
+            warehouse, HOURLY_FETCH_ERRORS, columns, keys=["window_start"], buckets=1
+        )
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -138,7 +141,7 @@ class LinkFetches:
         self._links.refresh_from_log(CRAWL_EVENTS, events, batch_id, self._match)
 
     def _match(self, events: DataFrame) -> DataFrame:
-        """Newest first, with fetches before the links of the same instant, carry the earliest fetch."""
+        """Go back in time, fetches before links of one instant, and carry the earliest fetch."""
         aged = events.withColumn("age", F.expr("-unix_micros(happened_at)"))
         fetch = F.expr("IF(fetch_id IS NULL, NULL, struct(-age AS micros, fetch_id))")
         timeline = OrderedGroups.of(aged, self._links.keys, ["age", "listing_id"])

@@ -3,6 +3,8 @@
 The failures of each table's expectations are counted per batch (``Warehouse.expectation_counts``).
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,9 +52,11 @@ def grocery_documents_writer(
 def stream_retail_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the retail feed's archived answers into the silver table, and return that table."""
     warehouse = Warehouse.scratch(spark)
-    answers = Backlog.of(
-        warehouse, data_dir, "feed_files", lambda rows, to: feeds.land_answers(rows, feeds.RETAIL, to)
-    )
+
+    def land(requests: DataFrame, folder: str) -> None:
+        feeds.land_answers(requests, feeds.RETAIL, folder)
+
+    answers = Backlog.of(warehouse, data_dir, "feed_files", land)
     replay(spark, retail_turnover_writer(warehouse, answers.folder), answers)
     return warehouse.read(LIVE_RETAIL_TURNOVER).drop(BATCH)
 
@@ -75,6 +79,4 @@ def stream_grocery_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _appender(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:
     warehouse.create_if_missing(table, column_definitions(stream))
-    return batch_writer(
-        warehouse, table.name, stream, lambda rows, batch_id: warehouse.append(table, rows, batch_id)
-    )
+    return batch_writer(warehouse, table.name, stream, partial(warehouse.append, table))

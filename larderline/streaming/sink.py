@@ -1,4 +1,4 @@
-"""How every stream writes: batch by batch into a warehouse, with its checkpoint beside the tables."""
+"""How every stream writes: batch by batch into a warehouse, with its checkpoint kept there."""
 
 from collections.abc import Callable
 from typing import Protocol

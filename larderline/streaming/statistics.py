@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from larderline.functions.numbers import parse_number, percent_change
 from larderline.functions.periods import quarter_number
 from larderline.operators.expectations import count_failures
-from larderline.operators.joins import rows_with_keys
 from larderline.plans.medallion import gold, silver, tables
 from larderline.plans.prices import clean as prices
 from larderline.plans.retail.clean import RETAIL_CLEANING, read_clean_turnover

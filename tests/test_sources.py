@@ -120,7 +120,8 @@ def test_links_of_another_site(spark):
 
 def test_a_page_that_breaks_the_parser_becomes_an_error_row(spark):
     page, time = "<main>&#" + "9" * 5000 + ";</main>", awkward.at("2024-01-01")
-    (row,) = extract_details(raw_table(spark, "notice_pages", [awkward.fetch(1, 1, "a", time, page)])).collect()
+    fetches = raw_table(spark, "notice_pages", [awkward.fetch(1, 1, "a", time, page)])
+    (row,) = extract_details(fetches).collect()
     assert row.full_text == "" and row.error.startswith("unreadable page")
     listings = raw_table(spark, "listing_pages", [awkward.listing(1, 1, time, page)])
     assert extract_links(listings).count() == 0
