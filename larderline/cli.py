@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -13,9 +14,10 @@ from larderline.plans.collection.downloads import collect_reports
 from larderline.plans.collection.scraper import Scraper
 from larderline.plans.medallion.bronze import failed_requests_table, land_feed
 from larderline.plans.medallion.checks import store_expectation_report
-from larderline.plans.medallion.refresh import LandingFolders, Refresh, describe_tables
+from larderline.plans.medallion.refresh import LandingFolders, Refresh, describe_tables, new_run_id
 from larderline.queries import Query, all_queries
 from larderline.session import get_session
+from larderline.sources import pdf
 from larderline.sources.archive import SCHEMAS, read_table
 from larderline.sources.feeds import FEEDS
 from larderline.sources.http import WebClient
@@ -68,8 +70,8 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
         sources = read_table(spark, options.data_dir, "report_sources")
         delivered = read_table(spark, options.data_dir, "report_files")
     else:
-        sources = spark.read.json(options.sources, SCHEMAS["report_sources"], mode="FAILFAST")
-        delivered = fetching.download_reports(sources, options.client)
+        listed = spark.read.json(options.sources, SCHEMAS["report_sources"], mode="FAILFAST")
+        sources, delivered = fetching.download_reports(listed, options.client)
     ledger = collect_reports(_warehouse(spark, options), sources, delivered, options.folder)
     ledger.groupBy("status").count().show()
 
@@ -77,7 +79,7 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the ten tables from landed files."""
     warehouse = _warehouse(spark, options)
-    refresh = Refresh(warehouse, options.resume) if options.resume else Refresh(warehouse)
+    refresh = Refresh(warehouse, options.resume or new_run_id(), extractor=options.extractor)
     print(f"Run {refresh.run_id}; if it stops, continue it with --resume {refresh.run_id}")
     folders = (getattr(options, source) or warehouse.folder(source) for source in _SOURCES)
     refresh.from_folders(LandingFolders(*folders))
@@ -172,6 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     for source in _SOURCES:
         refresh.add_argument(f"--{source}", metavar="FOLDER", help="default: in the namespace")
     refresh.add_argument("--resume", metavar="RUN_ID", help="continue a run that stopped")
+    refresh.add_argument(
+        "--extractor",
+        type=pkgutil.resolve_name,
+        default=pdf.page_texts,
+        metavar="MODULE:FUNCTION",
+        help="takes a PDF file's bytes and gives its page texts; default: the built-in reader",
+    )
 
     follow = command("follow", _follow)
     follow.add_argument("job", choices=list(STREAM_JOBS))

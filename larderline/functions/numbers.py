@@ -16,6 +16,17 @@ def parse_number(text: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(DECIMAL_NUMBER)) & is_finite, number)
 
 
+def round_half_up(number: str, decimals: int) -> Column:
+    """The result of ``F.round`` on a column of doubles, at less cost.
+
+    ``F.round`` works on a number's decimal text, which is slow and matters only near a half.
+    """
+    scaled = f"`{number}` * 1e{decimals}"
+    is_clear = f"abs({scaled}) < 1e9 AND abs({scaled} - rint({scaled})) < 0.499D"
+    nearest = f"bigint(rint({scaled})) / 1e{decimals}"
+    return F.expr(f"IF({is_clear}, {nearest}, round(`{number}`, {decimals}))")
+
+
 def percent_change(value: Column, base: Column) -> Column:
     """How far ``value`` lies above ``base``, in percent; null if one is missing or base is 0."""
     return F.try_divide(value - base, base) * 100

@@ -1,16 +1,17 @@
 """Joins of many rows to one lookup row that do not send a hot key to a single task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderline import settings
+from larderline.operators.skew import HotKeys
 from larderline.storage.scratch import Snapshot, materialize
 
-# Only the commonest keys are salted. Any other key has at most 1/10,000 of the rows, and joins
-# in the ordinary way.
-_SALTED_KEYS = 10_000
+# The most tasks that the rows of one hot key are spread over.
+_MAX_SALTS = 4_096
 
 
 def join_lookup(
@@ -32,13 +33,17 @@ def join_lookup(
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), keys, how)
     rows = materialize(rows) if rows_are_costly else rows
-    hot = F.broadcast(_hot_keys(rows if count_keys_in is None else count_keys_in, keys))
+    hot = HotKeys.of(rows if count_keys_in is None else count_keys_in, keys)
+    # Left to itself, Spark would judge the lookup by its compressed size and might broadcast it.
+    if not hot:
+        return rows.join(lookup.rows.hint("merge"), keys, how)
+    limit = settings.HOT_GROUP_ROWS.get(rows.sparkSession)
+    needed = min(math.ceil(max(hot.sizes.values()) / limit), _MAX_SALTS)
+    salts = F.when(hot.matches(), needed).otherwise(1)
     # The partition number spreads even equal rows, and a task that runs again salts alike.
-    salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copies = lookup.rows.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def rows_with_keys(rows: DataFrame, wanted: Snapshot, keys: Sequence[str]) -> DataFrame:
@@ -54,13 +59,3 @@ def rows_without_keys(rows: DataFrame, unwanted: Snapshot, keys: Sequence[str])
 def _filter_by_keys(rows: DataFrame, listed: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
     key = f"struct({', '.join(f'`{name}`' for name in keys)}) AS _key"
     return join_lookup(rows.selectExpr("*", key), listed.select(key), ["_key"], how).drop("_key")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The commonest hot keys, each with the number of ``_salts`` to spread it over."""
-    spark = rows.sparkSession
-    limit = settings.HOT_GROUP_ROWS.get(spark)
-    tasks = spark.sparkContext.defaultParallelism
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}")
-    salts = F.expr(f"int(least(ceil(_size / {limit}), {tasks})) AS _salts")
-    return materialize(sizes.orderBy(F.desc("_size")).limit(_SALTED_KEYS).select(*keys, salts))

@@ -5,16 +5,15 @@ consecutive blocks that are worked on in parallel, and each block borrows what i
 the others: the few rows next to its ends, or their subtotals. The results are the same.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from larderline import settings
-from larderline.operators.joins import rows_with_keys, rows_without_keys
-from larderline.storage.scratch import materialize, snapshot
+from larderline.concurrency import task_count
+from larderline.operators.skew import HotKeys
+from larderline.storage.scratch import materialize
 
 _MAX_BLOCK_ROWS = 2_000_000
 
@@ -36,15 +35,12 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Look for hot groups. This takes a pass over the keys, so ``rows`` should be stored."""
-        limit = settings.HOT_GROUP_ROWS.get(rows.sparkSession)
-        sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}")
-        hot = snapshot(sizes, rows_in_groups=F.sum("_size"))
-        if hot.count == 0:
+        hot = HotKeys.of(rows, keys)
+        if not hot:
             return cls(keys, order, rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = max(cores, math.ceil(hot.metrics["rows_in_groups"] / _MAX_BLOCK_ROWS))
-        blocks = _cut_into_blocks(rows_with_keys(rows, hot, keys), [*keys, *order], count)
-        return cls(keys, order, rows_without_keys(rows, hot, keys), blocks, count)
+        count = task_count(rows.sparkSession, sum(hot.sizes.values()), _MAX_BLOCK_ROWS)
+        blocks = _cut_into_blocks(rows.where(hot.matches()), [*keys, *order], count)
+        return cls(keys, order, rows.where(~hot.matches()), blocks, count)
 
     def with_neighbours(
         self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from larderline.concurrency import task_count
+
 
 def spread(documents: DataFrame, unique_key: str) -> DataFrame:
     """Deal scanned files or pages out over all cores, if they lie in fewer splits than that.
 
     Parsing costs far more than reading. A scan that already fills the cores is not shuffled.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+    cores = task_count(documents.sparkSession)
     is_narrow = documents.rdd.getNumPartitions() < cores
     return documents.repartition(cores, unique_key) if is_narrow else documents
 
@@ -25,15 +27,15 @@ def parse_column(rows: DataFrame, column: str, parse: Callable[[Any], Any], kind
     Null stays null, and a value on which the parser fails becomes null, so that no damaged document
     stops a job. A missing library or a lack of memory does: taking it for damage would lose data.
 
-    Rows travel in Arrow batches and the raw values do not travel back. Unlike with a scalar UDF,
-    a later filter on the result cannot make Spark run the parser twice.
+    Rows travel in Arrow batches, within which equal values are parsed once, and the raw values do
+    not travel back. Unlike with a scalar UDF, a later filter cannot make the parser run twice.
     """
     result = StructField(column, DataType.fromDDL(kind))
     arrow_type = to_arrow_type(result.dataType)
 
     def parse_or_null(value: pa.Scalar) -> Any:
         try:
-            return parse(value.as_py()) if value.is_valid else None
+            return parse(value.as_py())
         except (ImportError, MemoryError):
             raise
         except Exception:
@@ -41,8 +43,9 @@ def parse_column(rows: DataFrame, column: str, parse: Callable[[Any], Any], kind
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = pa.array([parse_or_null(value) for value in batch[column]], arrow_type)
-            yield batch.drop_columns(column).append_column(column, parsed)
+            values = batch[column].dictionary_encode()
+            parsed = pa.array([parse_or_null(value) for value in values.dictionary], arrow_type)
+            yield batch.drop_columns(column).append_column(column, parsed.take(values.indices))
 
     others = [field for field in rows.schema if field.name != column]
     return rows.mapInArrow(run, StructType([*others, result]))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from larderline.concurrency import side_by_side
 from larderline.operators.expectations import Rules, passes, rejects
 from larderline.storage.warehouse import Table, Warehouse
 
@@ -46,14 +47,15 @@ class Cleaning:
             F.expr("count(*) AS kept"),
             F.expr("coalesce(sum(usable_rows - 1), 0) AS superseded"),
         )
-        clean = warehouse.replace(self.table, reduced.drop("usable_rows"))
-
         counted = parsed.observe(taken, F.expr("count(*) AS taken"))
         quarantined = rejects(counted, self.rules, observations.columns).observe(
             unusable, F.expr("count(*) AS quarantined")
         )
-        warehouse.replace(self.quarantine_table, quarantined)
-
+        clean, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(self.table, reduced.drop("usable_rows")),
+            lambda: warehouse.replace(self.quarantine_table, quarantined),
+        )
         counts = taken.get | usable.get | unusable.get
         columns = ", ".join(f"{count}L AS {name}" for name, count in counts.items())
         warehouse.replace(self.counts_table, warehouse.spark.sql(f"SELECT {columns}"))

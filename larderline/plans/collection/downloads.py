@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderline.operators.joins import join_lookup
+from larderline.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from larderline.sources.archive import read_table
 from larderline.storage import files
 from larderline.storage.scratch import materialize, snapshot
@@ -16,18 +16,22 @@ DOWNLOAD_LEDGER = Table(
 )
 MANIFEST_SOURCE = "Public grocery industry reports"
 MANIFEST_ENTRIES = 20_000
+NOT_DELIVERED = "no file was delivered under this name"
 
 
-def ledger(sources: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each source with its ``status``, and the ``size_bytes`` of its file or an ``error``."""
-    sizes = delivered.where(files.stays_inside("path")).selectExpr(
-        "path AS filename", "bigint(length(content)) AS size_bytes"
-    )
-    return join_lookup(sources, snapshot(sizes), ["filename"]).selectExpr(
-        *sources.columns,
+def ledger(sources: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each source with its ``status``, and the ``size_bytes`` of its file or an ``error``.
+
+    ``arrived`` has each file's ``path`` and ``size_bytes``. Sources that have just been downloaded
+    may bring a ``fetch_error`` that says why their file is missing.
+    """
+    sizes = snapshot(arrived).select("path AS filename", "size_bytes")
+    known_reason = "fetch_error" if "fetch_error" in sources.columns else "NULL"
+    return join_lookup(sources, sizes, ["filename"]).selectExpr(
+        *sources.drop("fetch_error").columns,
         "IF(size_bytes IS NULL, 'error', 'ok') AS status",
         "size_bytes",
-        "IF(size_bytes IS NULL, 'no file was delivered under this name', NULL) AS error",
+        f"IF(size_bytes IS NULL, coalesce({known_reason}, '{NOT_DELIVERED}'), NULL) AS error",
     )
 
 
@@ -36,12 +40,12 @@ def collect_reports(
 ) -> DataFrame:
     """Land each delivered file that a source names, write the manifest, and return the ledger.
 
-    The folder is by default in the namespace. A rerun overwrites the same files.
+    The folder is by default in the namespace. A rerun overwrites the same files. The ledger is made
+    from what was written, so the contents are read once and it never lists a file that isn't there.
     """
     target = folder or warehouse.folder("reports")
-    stored = warehouse.replace(DOWNLOAD_LEDGER, ledger(sources, delivered))
-    arrived = snapshot(stored.where("status = 'ok'").selectExpr("filename AS path").distinct())
-    files.write_files(join_lookup(delivered, arrived, ["path"], "left_semi"), target)
+    landed = files.written_files(_listed_files(delivered, sources), target)
+    stored = warehouse.replace(DOWNLOAD_LEDGER, ledger(sources, landed))
     files.write_files(_manifest_parts(stored), target)
     return stored
 
@@ -69,7 +73,9 @@ def download_manifest(
 ) -> DataFrame:
     """Write a manifest per publisher, under a name that report ingest skips, and return them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    manifests = materialize(publisher_manifests(ledger(*_inputs(spark, data_dir))))
+    sources, delivered = _inputs(spark, data_dir)
+    arrived = delivered.selectExpr("path", "bigint(length(content)) AS size_bytes")
+    manifests = materialize(publisher_manifests(ledger(sources, arrived)))
     named = manifests.selectExpr(
         "concat('_manifest-', md5(publisher), '.json') AS path", "to_json(struct(*)) AS content"
     )
@@ -82,6 +88,17 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return sources, read_table(spark, data_dir, "report_files")
 
 
+def _listed_files(delivered: DataFrame, sources: DataFrame) -> DataFrame:
+    """The delivered files that a source names, if possible without shuffling their contents."""
+    safe = delivered.where(files.stays_inside("path"))
+    listed = snapshot(sources.selectExpr("filename AS path").distinct())
+    if listed.fits_broadcast:
+        return rows_with_keys(safe, listed, ["path"])
+    # However long the list is, the files that are not on it are usually few.
+    unlisted = snapshot(rows_without_keys(safe.select("path"), listed, ["path"]))
+    return rows_without_keys(safe, unlisted, ["path"])
+
+
 def _in_source_order(*fields: str) -> Column:
     entry = f"IF(source_id IS NULL, NULL, struct(source_id, struct({', '.join(fields)}) AS entry))"
     return F.expr(f"sort_array(collect_list({entry})).entry")

@@ -60,17 +60,21 @@ def crawl(
     return Scraper(listings, notices, site)
 
 
-def download_reports(sources: DataFrame, client: WebClient = WebClient()) -> DataFrame:
-    """Download the listed reports; returns rows like ``report_files`` for those that arrived.
+def download_reports(
+    sources: DataFrame, client: WebClient = WebClient()
+) -> tuple[DataFrame, DataFrame]:
+    """Download the listed reports.
 
-    Of several sources for one filename, the one with the greatest id that answers is kept.
+    Returns the sources, each with its ``fetch_error``, and rows like ``report_files`` for what
+    arrived. Of several sources for one filename, the one with the greatest id that answers is kept.
     """
-    answers = client.fetch(sources.select("source_id", "filename", "url"))
-    arrived = answers.where(fetch_failure().isNull()).groupBy(F.expr("filename AS path"))
-    return arrived.agg(
+    answers = client.fetch(sources).withColumn("fetch_error", fetch_failure())
+    arrived = answers.where("fetch_error IS NULL").groupBy(F.expr("filename AS path"))
+    delivered = arrived.agg(
         F.max_by("fetched_at", "source_id").alias("modified_at"),
         F.max_by("content", "source_id").alias("content"),
     )
+    return answers.select(*sources.columns, "fetch_error"), delivered
 
 
 def _listing_pages(

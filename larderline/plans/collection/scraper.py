@@ -1,13 +1,17 @@
 """The recall scraper, from fetched pages to landed JSON notices. It uses no network."""
 
+import json
 import math
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderline.concurrency import task_count
 from larderline.functions.text import slug
+from larderline.operators.joins import join_lookup
 from larderline.operators.latest import latest_per_key
 from larderline.plans.medallion import tables
 from larderline.plans.medallion.refresh import Refresh
@@ -20,32 +24,43 @@ from larderline.storage.warehouse import Warehouse
 
 NOT_FETCHED = "not fetched"
 SHARD_BYTES = 8 * 1024 * 1024
+_PAGES_PER_TASK = 20_000
 
 LINK_ORDER = ("listed_at", "listing_id", "position")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 _LISTED_NOTICE = ["crawl_id", "url"]
 
 
-def scraped_notices(links: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One notice per ``slug``: its last link, with the last fetch of that url in the same crawl.
+def listed_notices(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row per crawl and listed url: its last link, and the outcome of its last fetch.
 
-    Both sides are reduced before they are joined, so a notice that is pinned to every page costs
-    one row, and only the pages that are kept get parsed.
+    ``links`` counts the url's links; ``error`` is null if the fetch with that ``fetch_id`` brought
+    a page. Both sides are reduced before they are joined, so a notice that is pinned to every page
+    costs one row, and the fetched pages themselves are not read.
     """
-    last_links = latest_per_key(links.withColumn("slug", slug("url")), ["slug"], LINK_ORDER)
-    answers = _with_last_fetch(last_links, fetches).select(
-        "slug", "url", "title", "http_status", "html", "fetch_error"
-    )
-    return extract_details(answers).select("slug", *NOTICE_FIELDS)
+    listed = latest_per_key(links, _LISTED_NOTICE, LINK_ORDER, links=F.count("*"))
+    outcomes = fetches.select(*_LISTED_NOTICE, *FETCH_ORDER, fetch_failure().alias("error"))
+    last_outcomes = latest_per_key(outcomes, _LISTED_NOTICE, FETCH_ORDER).drop("fetched_at")
+    error = F.expr(f"IF(fetch_id IS NULL, '{NOT_FETCHED}', error)")
+    return listed.join(last_outcomes, _LISTED_NOTICE, "left").withColumn("error", error)
 
 
-def crawl_totals(links: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per crawl that has links: their number, and how many were not fetched or failed at last."""
-    listed = links.groupBy(*_LISTED_NOTICE).agg(F.expr("count(*) AS links"))
-    judged = _with_last_fetch(listed, fetches.drop("html")).withColumn("error", fetch_failure())
-    return judged.groupBy("crawl_id").agg(
-        F.expr("sum(links) AS total_recalls"), F.expr("sum(IF(error IS NULL, 0, links)) AS errors")
-    )
+def scraped_notices(listed: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One notice per ``slug``, from the last of its ``listed_notices``.
+
+    The notices to keep are chosen first, so that only their pages are looked up and parsed. Those
+    pages are the newest and lie close together, so they are dealt out over the tasks anew.
+    """
+    records = listed.select("url", "title", "fetch_id", "error", *LINK_ORDER)
+    last_records = latest_per_key(records.withColumn("slug", slug("url")), ["slug"], LINK_ORDER)
+    kept = snapshot(last_records.drop(*LINK_ORDER))
+    fetched = kept.where("error IS NULL").select("fetch_id", "slug", "url", "title")
+    answers = fetches.select("fetch_id", "http_status", "html", "fetch_error")
+    pages = join_lookup(answers, fetched, ["fetch_id"], "inner")
+    tasks = task_count(pages.sparkSession, kept.count, _PAGES_PER_TASK)
+    parsed = extract_details(pages.repartition(tasks, "fetch_id"))
+    failed = kept.rows.where("error IS NOT NULL").withColumn("full_text", F.lit(""))
+    return parsed.unionByName(failed, allowMissingColumns=True).select("slug", *NOTICE_FIELDS)
 
 
 def shared_slugs(links: DataFrame) -> DataFrame:
@@ -104,30 +119,28 @@ class Scraper:
         notice would be too many to list. A rerun overwrites these files. Returns the folder.
         """
         target = files.qualify(warehouse.spark, folder) if folder else warehouse.folder("notices")
-        links = materialize(extract_links(self.listing_pages, self.site))
-        notices = snapshot(scraped_notices(links, self.notice_pages))
+        listed = snapshot(self._listed_notices(), **_link_totals())
+        notices = snapshot(scraped_notices(listed.rows, self.notice_pages))
         files.write_files(_shards(notices, target), target)
-        manifest = crawl_totals(links, self.notice_pages).agg(
-            F.lit(self.site.listing_url).alias("source"),
-            F.expr("coalesce(sum(total_recalls), 0) AS total_recalls"),
-            F.expr("coalesce(sum(errors), 0) AS errors"),
-            F.lit(notices.count).alias("landed_notices"),
-            F.expr("current_timestamp() AS scrape_timestamp"),
-        )
-        files.write_text(f"{target}/_manifest.json", manifest.toJSON().first())
+        manifest = {
+            "source": self.site.listing_url,
+            **listed.metrics,
+            "landed_notices": notices.count,
+            "scrape_timestamp": datetime.now(UTC).isoformat(),
+        }
+        files.write_text(f"{target}/_manifest.json", json.dumps(manifest, indent=2))
         return target
 
     def write_crawl_manifests(self, folder: str) -> DataFrame:
         """Write ``_manifest-<crawl_id>.json`` for each crawl, and return the manifests."""
-        pages = self.listing_pages.selectExpr("crawl_id", "1L AS pages")
-        totals = crawl_totals(extract_links(self.listing_pages, self.site), self.notice_pages)
-        counts = ("pages", "total_recalls", "errors")
+        pages = self.listing_pages.select("crawl_id", "page_no")
         manifests = materialize(
-            pages.unionByName(totals, allowMissingColumns=True)
+            pages.unionByName(self._listed_notices(), allowMissingColumns=True)
             .groupBy("crawl_id")
             .agg(
                 F.lit(self.site.listing_url).alias("source"),
-                *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+                F.expr("count(page_no) AS pages"),
+                *(total.alias(name) for name, total in _link_totals().items()),
                 F.expr("current_timestamp() AS scrape_timestamp"),
             )
         )
@@ -137,6 +150,9 @@ class Scraper:
         files.write_files(named, folder)
         return manifests
 
+    def _listed_notices(self) -> DataFrame:
+        return listed_notices(extract_links(self.listing_pages, self.site), self.notice_pages)
+
 
 def notice_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recall links of every listing page with their titles, once per page."""
@@ -186,10 +202,12 @@ def crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_and_known(extract_links(read_documents(spark, data_dir, "listing_pages")))
 
 
-def _with_last_fetch(links: DataFrame, fetches: DataFrame) -> DataFrame:
-    last_fetches = latest_per_key(fetches, _LISTED_NOTICE, FETCH_ORDER)
-    reason = F.expr(f"IF(fetch_id IS NULL, '{NOT_FETCHED}', fetch_error)")
-    return links.join(last_fetches, _LISTED_NOTICE, "left").withColumn("fetch_error", reason)
+def _link_totals() -> dict[str, Column]:
+    """A manifest's counts over ``listed_notices``: all links, and those that brought no page."""
+    return {
+        "total_recalls": F.expr("coalesce(sum(links), 0)"),
+        "errors": F.expr("coalesce(sum(IF(error IS NULL, 0, links)), 0)"),
+    }
 
 
 def _shards(notices: Snapshot, folder: str) -> DataFrame:

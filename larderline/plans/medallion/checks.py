@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderline.concurrency import side_by_side
 from larderline.operators.joins import join_lookup
-from larderline.plans.medallion.refresh import Refresh, side_by_side
+from larderline.plans.medallion.refresh import Refresh
 from larderline.sources import feeds, notices, reports
 from larderline.sources.archive import read_documents, read_table
 from larderline.sources.folders import is_taken

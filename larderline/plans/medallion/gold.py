@@ -7,7 +7,7 @@ stay, one series can be any size; its windows go through ``OrderedGroups``.
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from larderline.functions.numbers import percent_change
+from larderline.functions.numbers import percent_change, round_half_up
 from larderline.operators.ordered_groups import OrderedGroups
 from larderline.plans.medallion import tables
 from larderline.plans.medallion.silver import decode_prices, decode_retail
@@ -17,20 +17,21 @@ from larderline.storage.warehouse import Warehouse
 MONTHS_PER_YEAR = 12
 QUARTERS_PER_YEAR = 4
 DECIMALS = 2
+TURNOVER_MEASURES = ("turnover_3m_avg", "turnover_12m_avg", "yoy_growth_pct")
 
 
 def rolling_average(value: str, series: WindowSpec, width: int) -> Column:
     """The mean of the non-null values in a row and up to ``width - 1`` rows before it."""
-    return F.round(F.avg(value).over(series.rowsBetween(1 - width, 0)), DECIMALS)
+    return F.avg(value).over(series.rowsBetween(1 - width, 0))
 
 
 def growth(value: str, series: WindowSpec, rows_back: int) -> Column:
     """The percent change against the value ``rows_back`` rows earlier."""
-    return F.round(percent_change(F.col(value), F.lag(value, rows_back).over(series)), DECIMALS)
+    return percent_change(F.col(value), F.lag(value, rows_back).over(series))
 
 
 def turnover_measures(value: str, series: WindowSpec) -> dict[str, Column]:
-    """The summary columns of a monthly turnover series."""
+    """The ``TURNOVER_MEASURES`` of a monthly series, not yet ``rounded``."""
     return {
         "turnover_3m_avg": rolling_average(value, series, 3),
         "turnover_12m_avg": rolling_average(value, series, MONTHS_PER_YEAR),
@@ -38,21 +39,28 @@ def turnover_measures(value: str, series: WindowSpec) -> dict[str, Column]:
     }
 
 
+def rounded(rows: DataFrame, *measures: str) -> DataFrame:
+    """The rows with the given columns rounded as they are published."""
+    return rows.withColumns({name: round_half_up(name, DECIMALS) for name in measures})
+
+
 def summarise_retail(turnover: DataFrame) -> DataFrame:
     """Stored silver turnover rows with their rolling averages and growth."""
     groups = OrderedGroups.of(turnover, ["state", "industry"], ["month", "turnover_millions"])
-    return groups.with_neighbours(
+    measured = groups.with_neighbours(
         lambda series: turnover_measures("turnover_millions", series), before=MONTHS_PER_YEAR
-    ).rows()
+    )
+    return rounded(measured.rows(), *TURNOVER_MEASURES)
 
 
 def summarise_prices(prices: DataFrame) -> DataFrame:
     """Stored silver price rows with their change over the year."""
     groups = OrderedGroups.of(prices, ["state", "index_category"], ["quarter", "cpi_index"])
-    return groups.with_neighbours(
+    measured = groups.with_neighbours(
         lambda series: {"yoy_change_pct": growth("cpi_index", series, QUARTERS_PER_YEAR)},
         before=QUARTERS_PER_YEAR,
-    ).rows()
+    )
+    return rounded(measured.rows(), "yoy_change_pct")
 
 
 def retail_summary(

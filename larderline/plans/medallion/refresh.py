@@ -3,15 +3,14 @@
 import logging
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderline.concurrency import side_by_side
 from larderline.plans.medallion import bronze, gold, silver, tables
 from larderline.sources import feeds, pdf
 from larderline.sources.archive import read_documents
@@ -49,6 +48,11 @@ class LandingFolders:
     reports: str
 
 
+def new_run_id() -> str:
+    """An id that tells when the run began."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass
 class Refresh:
     """One run over a namespace. Each table is built from its stored upstream table.
@@ -58,7 +62,7 @@ class Refresh:
     """
 
     warehouse: Warehouse
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     with_gold: bool = True
     extractor: Extractor = pdf.page_texts
     built: list[str] = field(default_factory=list, init=False)
@@ -113,13 +117,6 @@ class Refresh:
         return stored
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """Run independent jobs together. If one fails, the others finish before the error rises."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in started]
-
-
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """One row per stored table: its ``dataset`` name, ``layer``, ``row_count`` and comment."""
     described = [

@@ -9,13 +9,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larderline.concurrency import side_by_side
 from larderline.functions.numbers import percent_change
 from larderline.operators.batches import split_by_arrival
 from larderline.operators.expectations import passes, rejects
 from larderline.operators.joins import rows_with_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
-from larderline.plans.medallion.gold import turnover_measures
+from larderline.plans.medallion.gold import TURNOVER_MEASURES, rounded, turnover_measures
 from larderline.plans.retail.clean import (
     KEY,
     KEY_RULES,
@@ -68,7 +69,8 @@ class RevisedTurnover:
 
     Accepted revisions are logged, and the keys that a batch touches are decided afresh from the
     log. So a late, older revision cannot undo a newer one, not even a delete, and applying a batch
-    again changes nothing. The names of its three tables begin with ``prefix``.
+    again changes nothing. The figures are kept by year, since most revisions concern recent months.
+    The names of the three tables begin with ``prefix``.
     """
 
     def __init__(self, warehouse: Warehouse, prefix: str = ""):
@@ -78,7 +80,7 @@ class RevisedTurnover:
             for table in (CURRENT_TURNOVER, ACCEPTED_REVISIONS, REJECTED_REVISIONS)
         )
         columns = f"{_FIGURE_COLUMNS}, revision_id bigint, revisions_seen bigint"
-        self._figures = KeyedTable(warehouse, figures, columns, KEY)
+        self._figures = KeyedTable(warehouse, figures, columns, KEY, locality=F.year("month"))
 
     @property
     def has_been_revised(self) -> bool:
@@ -97,9 +99,13 @@ class RevisedTurnover:
 
     def apply(self, revisions: DataFrame, batch_id: int) -> DataFrame:
         """Merge a batch and quarantine its invalid rows. Returns the revisions accepted."""
-        self._warehouse.append(self._rejected, rejected(revisions), batch_id)
         changes = accepted(revisions)
-        return self._figures.refresh_from_log(self._accepted, changes, batch_id, self._decide)
+        _, merged = side_by_side(
+            self._warehouse.spark,
+            lambda: self._warehouse.append(self._rejected, rejected(revisions), batch_id),
+            lambda: self._figures.refresh_from_log(self._accepted, changes, batch_id, self._decide),
+        )
+        return merged
 
     @staticmethod
     def _decide(logged: DataFrame) -> DataFrame:
@@ -130,7 +136,8 @@ class RevisedSummary:
     @staticmethod
     def _summarise(figures: DataFrame) -> DataFrame:
         series = Window.partitionBy(*SERIES).orderBy("month")
-        return figures.select(*KEY, "turnover").withColumns(turnover_measures("turnover", series))
+        measures = turnover_measures("turnover", series)
+        return rounded(figures.select(*KEY, "turnover").withColumns(measures), *TURNOVER_MEASURES)
 
 
 def version_history(clean: DataFrame, revisions: DataFrame) -> DataFrame:

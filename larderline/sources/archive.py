@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larderline.operators.parsing import spread
-from larderline.sources.folders import ANY_FILE_AGE
+from larderline.sources.folders import file_stream
 
 _CODE_LIST = "code string, dimension string, label string, parent_code string"
 
@@ -55,5 +55,4 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows like those of a raw table, as Parquet files with them arrive in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
-    return reader.parquet(folder)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(folder)

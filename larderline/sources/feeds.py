@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderline import settings
+from larderline.concurrency import task_count
 from larderline.functions.numbers import parse_number
 from larderline.functions.periods import MONTH_PATTERN, QUARTER_PATTERN
 from larderline.sources.archive import read_documents, read_table
@@ -88,7 +89,10 @@ FEEDS = (RETAIL, CPI)
 # CSV: a field may open with a quoted part, which may hold commas, line breaks and doubled quotes.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
+# Most records are a line without quotes, which is matched at once instead of field by field.
+_PLAIN_LINE = r'[^"\r\n]*+(?=\r?\n|\z)'
+_MARK_AND_BLANK_LINES = r"(?:\A\x{FEFF})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
+_RECORD = rf"\G{_MARK_AND_BLANK_LINES}({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
 _RECORDS_PER_CHUNK = 2_000
 
 
@@ -151,10 +155,12 @@ def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
     a number beside its ``obs_value_text``; undeclared columns are kept in ``other_columns``.
     """
     declared = F.lit(list(feed.headers.values()))
+    undeclared = F.array_except("header", declared)
     chunks = _record_chunks(files).withColumns(
         {
-            "positions": F.transform(declared, lambda name: _position("header", name)),
-            "other_names": F.array_except("header", declared),
+            "positions": F.transform(declared, _position_in_header),
+            "other_names": undeclared,
+            "other_positions": F.transform(undeclared, _position_in_header),
             "file_id": F.expr("try_cast(regexp_extract(filename, '^(-?[0-9]+).csv$') AS BIGINT)"),
         }
     )
@@ -165,8 +171,7 @@ def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
         for index, name in enumerate(feed.headers)
     ]
     other_values = F.transform(
-        "other_names",
-        lambda name: F.nullif(F.try_element_at("fields", _position("header", name)), F.lit("")),
+        "other_positions", lambda at: F.nullif(F.try_element_at("fields", at), F.lit(""))
     )
     others = F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", other_values))
     return fields.select(
@@ -202,8 +207,7 @@ def _record_chunks(files: DataFrame) -> DataFrame:
         f"start -> slice(records, start, {_RECORDS_PER_CHUNK})))"
     )
     chunks = whole.withColumn("records", pieces)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    large = chunks.where(f"length > {limit}").repartition(cores)
+    large = chunks.where(f"length > {limit}").repartition(task_count(files.sparkSession))
     return chunks.where(f"length <= {limit}").unionByName(large)
 
 
@@ -217,5 +221,5 @@ def _split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, unquote)).otherwise(F.split(record, ","))
 
 
-def _position(names: str, name: Column) -> Column:
-    return F.nullif(F.array_position(names, name), F.lit(0)).cast("int")
+def _position_in_header(name: Column) -> Column:
+    return F.nullif(F.array_position("header", name), F.lit(0)).cast("int")

@@ -4,12 +4,15 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from larderline import settings
+from larderline.concurrency import task_count
 from larderline.functions.text import last_segment
 from larderline.storage.files import COLON_STAND_IN, SCHEME_AND_HOST, qualify
 
 # A file stream forgets, and skips, files that are this much older than its newest one.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
 
 # Spark reckons 4 MB for opening a file, which gives tasks of 32 files however tiny they are.
 _SPLITS_PER_TASK = 16
@@ -25,6 +28,12 @@ def is_taken(path: str, suffix: str) -> Column:
     return F.regexp_like(path, F.lit(rf"\A[^_./][^/]*{re.escape(suffix)}\z"))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, however old, and works off a backlog in batches."""
+    batch_bytes = settings.STREAM_BATCH_BYTES.get(spark)
+    return spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+
+
 def read_folder(spark: SparkSession, folder: str, suffix: str, stream: bool = False) -> DataFrame:
     """One row per non-empty file that ingest takes.
 
@@ -33,7 +42,7 @@ def read_folder(spark: SparkSession, folder: str, suffix: str, stream: bool = Fa
     uri = qualify(spark, folder)
     depth = re.sub(SCHEME_AND_HOST, "", uri, count=1).count("/") + 1
     directly_inside = rf"\A{SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}\z"
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if stream else spark.read
+    reader = file_stream(spark) if stream else spark.read
     # Without the recursive lookup, a subfolder named like "year=2024" would pass for a partition.
     files = reader.load(
         uri,
@@ -60,7 +69,6 @@ def _pack_small_files(files: DataFrame) -> DataFrame:
     on ``length`` choose from the listing and open no file.
     """
     small = files.where(F.col("length") <= _SMALL_FILE_BYTES)
-    cores = files.sparkSession.sparkContext.defaultParallelism
     splits = 0 if files.isStreaming else small.rdd.getNumPartitions()
-    packed = small.coalesce(max(cores, splits // _SPLITS_PER_TASK))
+    packed = small.coalesce(task_count(files.sparkSession, splits, _SPLITS_PER_TASK))
     return files.where(F.col("length") > _SMALL_FILE_BYTES).unionByName(packed)

@@ -10,6 +10,11 @@ def column_definitions(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
+def columns(spark: SparkSession, name: str) -> str:
+    """The ``column_definitions`` of a registered table."""
+    return column_definitions(spark.table(name))
+
+
 def create_table(
     spark: SparkSession,
     name: str,
@@ -38,6 +43,13 @@ def add_partitions(spark: SparkSession, name: str, column: str, folders: Mapping
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
+def move_table(spark: SparkSession, name: str, location: str, comment: str) -> None:
+    """Point an unpartitioned table at another folder in one step; grants and properties stay."""
+    _require_external(spark, name)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
+    spark.sql(f"COMMENT ON TABLE {name} IS :comment", {"comment": comment})
+
+
 def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
     """Give a table the name of another in its namespace, which is dropped."""
     drop_table(spark, new_name)
@@ -46,9 +58,13 @@ def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table if it exists. A managed one is refused, since its files would go with it."""
-    if not spark.catalog.tableExists(name):
-        return
+    """Drop a table if it exists."""
+    if spark.catalog.tableExists(name):
+        _require_external(spark, name)
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _require_external(spark: SparkSession, name: str) -> None:
+    """A managed table is someone else's, and dropping it would delete its files."""
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and was not made by this library")
-    spark.sql(f"DROP TABLE {name}")

@@ -85,22 +85,31 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     A path that would leave the folder fails the job; screen untrusted ones with ``stays_inside``.
     """
+    written_files(files, folder).write.format("noop").mode("append").save()
+
+
+def written_files(files: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` and ``size_bytes`` of each file. Computing these rows does ``write_files``."""
     uri = qualify(files.sparkSession, folder)
     make_folder(uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _locate(uri)
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                name = path.replace(":", COLON_STAND_IN)
                 if "/" in name:
                     system.create_dir(f"{root}/{posixpath.dirname(name)}")
                 _put(system, f"{root}/{name}", content.as_buffer())
-            yield batch.select(["path"])
+            yield batch.drop_columns("content")
 
     refusal = F.raise_error(F.concat(F.lit("Path leaves its folder: "), "path"))
-    name = F.when(stays_inside("path"), F.translate("path", ":", COLON_STAND_IN)).otherwise(refusal)
-    checked = files.select(name.alias("path"), F.col("content").cast("binary"))
-    checked.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    checked = files.select(
+        F.when(stays_inside("path"), F.col("path")).otherwise(refusal).alias("path"),
+        F.expr("bigint(octet_length(content)) AS size_bytes"),
+        F.col("content").cast("binary"),
+    )
+    return checked.mapInArrow(write, "path string, size_bytes bigint")
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

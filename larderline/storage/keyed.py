@@ -1,11 +1,12 @@
-"""Upserts and deletes on a Parquet table, by rewriting the hash buckets that they touch."""
+"""Upserts and deletes on a Parquet table, by rewriting the partitions that they touch."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larderline.concurrency import task_count
 from larderline.operators.joins import rows_with_keys, rows_without_keys
 from larderline.storage.scratch import Snapshot, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
@@ -16,7 +17,10 @@ _BUCKET = "bucket"
 class KeyedTable:
     """A table whose rows are replaced key by key. A key may have several rows; nulls are equal.
 
-    The number of ``buckets`` is fixed when the table is created, by default to the number of cores.
+    It is partitioned into ``buckets``, whose number is fixed when the table is created, by default
+    to the number of cores. A key's bucket follows from its ``locality``: a never-null whole number,
+    worked out from the key, that keys which tend to change together have in common, such as their
+    year. A batch then leaves most buckets alone. By default it is the key's hash.
     """
 
     def __init__(
@@ -26,14 +30,16 @@ class KeyedTable:
         columns: str,
         keys: Sequence[str],
         buckets: int | None = None,
+        locality: Column | None = None,
     ):
         self._warehouse = warehouse
         self._table = replace(table, partition_column=_BUCKET)
         self.keys = list(keys)
-        wanted = buckets or warehouse.spark.sparkContext.defaultParallelism
+        wanted = buckets or task_count(warehouse.spark)
         warehouse.create_if_missing(self._table, columns, buckets=str(wanted))
         self._buckets = int(warehouse.notes(self._table)["buckets"])
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self._buckets))
+        locality = F.xxhash64(*keys) if locality is None else locality
+        self._bucket = F.pmod(locality, F.lit(self._buckets))
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -43,9 +49,9 @@ class KeyedTable:
         """Make ``rows`` the table's whole content."""
         self._warehouse.replace_partitions(self._table, self._bucketed(rows), range(self._buckets))
 
-    def touched_by(self, changes: DataFrame) -> Snapshot:
+    def touched_by(self, changes: DataFrame, **metrics: Column) -> Snapshot:
         """The keys that occur in ``changes``, for ``rows_of`` and ``rewrite``."""
-        return self._with_buckets(changes.select(*self.keys).distinct())
+        return self._with_buckets(changes.select(*self.keys).distinct(), **metrics)
 
     def rows_of(self, touched: Snapshot) -> DataFrame:
         """The stored rows of the touched keys. Other buckets are not read."""
@@ -75,21 +81,33 @@ class KeyedTable:
         self.rewrite(touched, rows)
 
     def refresh_from_log(
-        self, log: Table, events: DataFrame, batch_id: int, derive: Callable[[DataFrame], DataFrame]
+        self,
+        log: Table,
+        events: DataFrame,
+        batch_id: int,
+        derive: Callable[[DataFrame], DataFrame],
+        rising_key: str | None = None,
     ) -> DataFrame:
         """Append a batch of events to a log, and rebuild the keys that it touches.
 
         ``derive`` turns all logged events of those keys into their rows. The result depends only on
         the log, not on batch boundaries, order or retries. Returns the events as stored.
+
+        ``rising_key`` may name a never-null number in the key that mostly grows with time. The scan
+        of the log then skips the files that end before the batch's least value.
         """
         stored = self._warehouse.append(log, events, batch_id)
-        touched = self.touched_by(stored)
-        history = rows_with_keys(self._warehouse.read(log).drop(BATCH), touched, self.keys)
-        self.rewrite(touched, derive(history))
+        history = self._warehouse.read(log).drop(BATCH)
+        if rising_key is None:
+            touched = self.touched_by(stored)
+        else:
+            touched = self.touched_by(stored, least=F.coalesce(F.min(rising_key), F.lit(0)))
+            history = history.where(F.col(rising_key) >= touched.metrics["least"])
+        self.rewrite(touched, derive(rows_with_keys(history, touched, self.keys)))
         return stored
 
-    def _with_buckets(self, rows: DataFrame) -> Snapshot:
-        return snapshot(rows, buckets=F.collect_set(self._bucket))
+    def _with_buckets(self, rows: DataFrame, **metrics: Column) -> Snapshot:
+        return snapshot(rows, buckets=F.collect_set(self._bucket), **metrics)
 
     def _buckets_of(self, touched: Snapshot) -> DataFrame:
         wanted = F.col(_BUCKET).isin(touched.metrics["buckets"])

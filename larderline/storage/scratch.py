@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from larderline import settings
 from larderline.storage.files import qualify, remove_folder
@@ -68,15 +69,23 @@ class Snapshot:
         """Pick or rename columns; the measured size remains an upper bound."""
         return replace(self, rows=self.rows.selectExpr(*expressions))
 
+    def where(self, condition: str) -> "Snapshot":
+        """Pick rows; the measured count and size remain upper bounds."""
+        return replace(self, rows=self.rows.where(condition))
+
 
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Materialize the rows and take their number, size and further aggregates in the same pass."""
+    """Materialize the rows and take their number, size and further aggregates in the same pass.
+
+    They are taken in the stage that writes, where Spark counts a task once however often it runs.
+    """
     observation = Observation()
+    row_bytes = " + ".join(map(_value_bytes, rows.schema))
     stored = materialize(
         rows.observe(
             observation,
             F.expr("count(*) AS row_count"),
-            F.expr("coalesce(sum(octet_length(string(struct(*)))), 0) AS value_bytes"),
+            F.expr(f"coalesce(sum({row_bytes}), 0) AS value_bytes"),
             *(metric.alias(name) for name, metric in metrics.items()),
         )
     )
@@ -85,6 +94,15 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(stored, seen["row_count"], size_bytes, {name: seen[name] for name in metrics})
 
 
+def _value_bytes(column: StructField) -> str:
+    """SQL for the size of a value. Arrays, maps and structs are measured as text."""
+    if isinstance(column.dataType, (StringType, BinaryType)):
+        return f"coalesce(octet_length(`{column.name}`), 0L)"
+    if isinstance(column.dataType, AtomicType):
+        return "8L"
+    return f"coalesce(octet_length(string(`{column.name}`)), 0L)"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -192,24 +192,28 @@ class Warehouse:
         if same_columns and known.folders.items() <= layout.folders.items():
             added = dict(layout.folders.items() - known.folders.items())
             catalog.add_partitions(self.spark, name, table.partition_column, added)
-        elif self.spark.catalog.tableExists(name):
+        elif not self.spark.catalog.tableExists(name):
+            self._create(name, table, layout)
+        elif table.partition_column is None and catalog.columns(self.spark, name) == layout.columns:
+            catalog.move_table(self.spark, name, self._location(table, layout), table.comment)
+        else:
             catalog.drop_table(self.spark, f"{name}__next")
             self._create(f"{name}__next", table, layout)
             catalog.rename_table(self.spark, f"{name}__next", name)
-        else:
-            self._create(name, table, layout)
         self._registered[table.name] = layout
         return name
 
     def _create(self, name: str, table: Table, layout: _Layout) -> None:
-        location = f"{self._root(table.name)}/{layout.folders.get(_WHOLE_TABLE, '')}"
-        column = table.partition_column
+        location, column = self._location(table, layout), table.partition_column
         catalog.create_table(
             self.spark, name, layout.columns, table.format, location, table.comment, column
         )
         if column:
             catalog.add_partitions(self.spark, name, column, layout.folders)
 
+    def _location(self, table: Table, layout: _Layout) -> str:
+        return f"{self._root(table.name)}/{layout.folders.get(_WHOLE_TABLE, '')}"
+
     def _layout(self, name: str) -> _Layout | None:
         text = files.read_text(f"{self._root(name)}/{_CURRENT}")
         return _Layout(**json.loads(text)) if text else None

@@ -22,9 +22,7 @@ from larderline.streaming.sink import batch_writer
 LAST_GOOD_NOTICES = Table(
     "last_good_notices", "Each notice's last good text, and how many fetches have failed since"
 )
-BAD_FETCHES = Table(
-    "bad_fetches", "Fetches that failed or brought no text", partition_column=BATCH
-)
+BAD_FETCHES = Table("bad_fetches", "Fetches that failed or brought no text", partition_column=BATCH)
 HOURLY_FETCH_ERRORS = Table("hourly_fetch_errors", "The scraper's fetches and errors per UTC hour")
 CRAWL_EVENTS = Table(
     "crawl_events", "When each crawl saw a notice listed, and fetched it", partition_column=BATCH
@@ -109,7 +107,7 @@ class LinkFetches:
 
     A stream-stream join would pair every link of a url with every fetch of it, and could never
     release the newest unmatched links. Instead both streams become one log of events, in which each
-    link takes the next fetch.
+    link takes the next fetch. A batch reads and rewrites only what lies near its own crawls.
     """
 
     def __init__(
@@ -122,6 +120,7 @@ class LinkFetches:
             "listing_id bigint, url string, listed_at timestamp, fetch_id bigint, "
             "delay_seconds double, crawl_id bigint",
             keys=["crawl_id", "url"],
+            locality=F.xxhash64("crawl_id"),
         )
 
     def read(self) -> DataFrame:
@@ -138,7 +137,9 @@ class LinkFetches:
         return batch_writer(self._warehouse, LINK_FETCHES.name, events, self._apply)
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        self._links.refresh_from_log(CRAWL_EVENTS, events, batch_id, self._match)
+        self._links.refresh_from_log(
+            CRAWL_EVENTS, events, batch_id, self._match, rising_key="crawl_id"
+        )
 
     def _match(self, events: DataFrame) -> DataFrame:
         """Go back in time, fetches before links of one instant, and carry the earliest fetch."""

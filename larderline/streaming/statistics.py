@@ -118,15 +118,22 @@ class LatestInflation:
 
 
 class ExpectationMonitor:
-    """Running failure counts of the retail expectations per region, and a log of each batch's."""
+    """Running failure counts of the retail expectations per region, and a log of each batch's.
+
+    Each total notes the ``last_batch`` that went into it, so a repeated batch is not added twice.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        columns = "region string, expectation string, total bigint, failed bigint"
-        self._totals = KeyedTable(warehouse, REGION_FAILURES, columns, keys=["region"])
+        self._totals = KeyedTable(
+            warehouse,
+            REGION_FAILURES,
+            "region string, expectation string, total bigint, failed bigint, last_batch bigint",
+            keys=["region", "expectation"],
+        )
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read().drop("last_batch")
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
         taken = headline_rows(observations, RETAIL)
@@ -135,12 +142,17 @@ class ExpectationMonitor:
 
     def _apply(self, observations: DataFrame, batch_id: int) -> None:
         counts = count_failures(observations, MONITORED_RULES, by=["region"])
-        self._totals.refresh_from_log(BATCH_FAILURES, counts, batch_id, self._add_up)
+        logged = self._warehouse.append(BATCH_FAILURES, counts, batch_id)
+        self._totals.upsert(logged.selectExpr("*", f"{batch_id}L AS last_batch"), self._add_up)
 
     @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        totals = F.expr("sum(total) AS total"), F.expr("sum(failed) AS failed")
-        return counts.groupBy("region", "expectation").agg(*totals)
+    def _add_up(stored_and_new: DataFrame) -> DataFrame:
+        totals = [
+            F.expr(f"IF(min(last_batch) < max(last_batch), sum({name}), max({name})) AS {name}")
+            for name in ("total", "failed")
+        ]
+        last_batch = F.expr("max(last_batch) AS last_batch")
+        return stored_and_new.groupBy("region", "expectation").agg(*totals, last_batch)
 
 
 class LiveRevisions:

@@ -1,4 +1,4 @@
-"""Small raw tables full of edge cases. Everything here, damaged text too, is made up for the tests."""
+"""Small raw tables full of edge cases. All of it, damaged text too, is made up for the tests."""
 
 import json
 import math
@@ -10,7 +10,9 @@ from tests.support import pdf_files
 ALERTS = "https://recalls.example/food-recalls/recall-alert/"
 ODD_NUMBERS = [None, "", "NaN", "inf", "-Infinity", "1e999", "12d", "0x1p3", "1,204.5", "..", "\t5"]
 ODD_NUMBERS += ["٣", " 88.4 ", "+7.", ".5", "1.25E2", "0", "-41.3"]
-ODD_PERIODS = [None, "", "2024-13", "2024-00", "2023-7", "Mar-2022", "2024-01\n", " 2024-01", "2024"]
+ODD_PERIODS = [
+    None, "", "2024-13", "2024-00", "2023-7", "Mar-2022", "2024-01\n", " 2024-01", "2024"
+]
 ODD_PERIODS += ["2024-01-01", "2024-Q5", "2021-q2", "2019Q3", "2024-Q1\n", "２０２４-01", "😀", "￮"]
 
 
@@ -51,7 +53,9 @@ def link(name, title="Title"):
 
 
 def months(first_year, last_year):
-    return [f"{year}-{month:02d}" for year in range(first_year, last_year + 1) for month in range(1, 13)]
+    return [
+        f"{year}-{month:02d}" for year in range(first_year, last_year + 1) for month in range(1, 13)
+    ]
 
 
 def tables():
@@ -86,7 +90,9 @@ def _retail_obs():
         rows += [retail("4", "41", period, 5), retail("4", "42", period, 9)]
     rows += [retail("5", "20", period, 500 - i) for i, period in enumerate(months(2009, 2010))]
     rows += [retail("6", "20", period, 7 + i) for i, period in enumerate(("1999-12", "2001-08"))]
-    rows += [retail("7", "20", period, value) for period, value in zip(months(2020, 2021), ODD_NUMBERS)]
+    rows += [
+        retail("7", "20", period, value) for period, value in zip(months(2020, 2021), ODD_NUMBERS)
+    ]
     rows += [retail("8", "20", period, 3) for period in ODD_PERIODS]
     rows += [retail("2", "20", "2022-05", 1.005)] * 40
     rows += [retail("2", "20", "2022-06", value) for value in (None, 1, 2, 3, 999, -1)]
@@ -137,39 +143,62 @@ def _retail_revisions():
         revision(100 - i, f"2026-0{1 + i % 6}-10", "upsert", "2", "20", "2024-06", str(i), i % 5)
         for i in range(20)
     ]
-    late_and_older = revision(20, "2026-02-15", "upsert", "1", "20", "2024-01", "44", delay_days=150)
+    late_and_older = revision(
+        20, "2026-02-15", "upsert", "1", "20", "2024-01", "44", delay_days=150
+    )
     return [*rows, *rows[::3], late_and_older]
 
 
 def _feed_files():
     header = "INDUSTRY,REGION,TIME_PERIOD,OBS_VALUE,OBS_STATUS,OBS_COMMENT"
     long = "\n".join(f"20,1,{period},{100 + i}.5,," for i, period in enumerate(months(1850, 2025)))
+    quoted = '41,01,2011-01,"1,204.5",p,"a, ""b""\r\nc"\n\n41,2,2011-02, 3 ,"",\n41'
+    stray_quotes = '42,2,2011-01,1,,5" nails\n42,2,2011-02,2, é ,\\\n42,2,2011-03,3,,""""'
+    renamed = "REF_AREA,INDUSTRY,TIME_PERIOD,OBS_VALUE,X,X"
     bodies = [
         ("retail", 200, f"{header}\n{long}\n"),
-        ("retail", 200, f'{header}\n41,01,2011-01,"1,204.5",p,"a, ""b""\r\nc"\n\n41,2,2011-02, 3 ,"",\n41'),
-        ("retail", 200, '﻿"REGION",OBS_VALUE,X,TIME_PERIOD,INDUSTRY\r\n2,NaN,x,2010-12,20,9,9\r\n'),
-        ("retail", 200, "\r\n\nREF_AREA,INDUSTRY,TIME_PERIOD,OBS_VALUE,X,X\n3,20,2024-13,4,a,b\n,,,\n"),
-        ("retail", 200, f'{header}\n42,2,2011-01,1,,5" nails\n42,2,2011-02,2, é ,\\\n42,2,2011-03,3,,""""'),
+        ("retail", 200, f"{header}\n{quoted}"),
+        (
+            "retail",
+            200,
+            '\ufeff"REGION",OBS_VALUE,X,TIME_PERIOD,INDUSTRY\r\n2,NaN,x,2010-12,20,9,9\r\n',
+        ),
+        ("retail", 200, f"\r\n\n{renamed}\n3,20,2024-13,4,a,b\n,,,\n"),
+        ("retail", 200, f"{header}\n{stray_quotes}"),
         ("retail", 200, header),
-        ("retail", 200, "﻿\n\n"),
+        ("retail", 200, "\ufeff\n\n"),
         ("retail", 200, ""),
         ("retail", 200, None),
         ("retail", 503, f"{header}\n20,1,2024-01,1,,"),
         ("retail", None, None),
-        ("cpi", 200, "INDEX,REGION,TIME_PERIOD,OBS_VALUE\n20001,1,2010-Q4,0\n10001,2,2011-Q1,101\n"),
+        (
+            "cpi",
+            200,
+            "INDEX,REGION,TIME_PERIOD,OBS_VALUE\n20001,1,2010-Q4,0\n10001,2,2011-Q1,101\n",
+        ),
         ("cpi", 200, "index,REGION,TIME_PERIOD,OBS_VALUE\n20001,1,2010-Q5,7\n"),
         ("cpi", 404, "<html>gone</html>"),
     ]
     return [
-        {"file_id": i - 1, "feed": feed, "fetched_at": at("2026-01-03", 12 * i), "http_status": s, "body": b}
+        {
+            "file_id": i - 1,
+            "feed": feed,
+            "fetched_at": at("2026-01-03", 12 * i),
+            "http_status": s,
+            "body": b,
+        }
         for i, (feed, s, b) in enumerate([*bodies, bodies[1]])
     ]
 
 
 def _code_lists():
-    standard = [("0", "REGION", "Country", None), ("1", "REGION", "One", "0"), ("2", "REGION", "Two", "0")]
+    standard = [
+        ("0", "REGION", "Country", None), ("1", "REGION", "One", "0"), ("2", "REGION", "Two", "0")
+    ]
     standard += [("20", "INDUSTRY", "Food", None), ("4", "INDUSTRY", "Not a region", "0")]
-    standard += [("10001", "INDEX", "Milk, MILK and café prices", None), ("20001", "INDEX", "—", None)]
+    standard += [
+        ("10001", "INDEX", "Milk, MILK and café prices", None), ("20001", "INDEX", "—", None)
+    ]
     detail = [(f"A{i}", "REGION", f"Area {i}", f"A{i - 1}" if i else "1") for i in range(10)]
     detail += [(f"loop{i}", "REGION", None, f"loop{i % 3 + 2}") for i in range(1, 5)]
     detail += [("0", "REGION", "Overruled", "2"), ("orphan", "REGION", "", "nowhere")]
@@ -185,7 +214,7 @@ def _listing_pages():
     tricky = (
         link("pinned", "<img src=x.png>")
         + link("pinned", "Second occurrence")
-        + f"<A title='a > b' HREF={ALERTS}soup> Acme <b> &ndash; </b>Soup &amp; more </A>"
+        + f"<A title='a > b' HREF={ALERTS}soup>\xa0Acme <b> &ndash; </b>Soup &amp; more </A>"
         + f"<!-- {link('comment')} --><script>let a = '{link('script')}'</script>"
         + '<a name="top">Top</a><a href="/FOOD-RECALLS/RECALL-ALERT/x">Upper</a>'
         + "".join(link(name) for name in ("_hidden", ".dot", "a:b?c=1&amp;d", "豆腐" * 120, "never"))
@@ -203,7 +232,7 @@ def _notice_pages():
         "soup": "<body><article>No</article><MAIN>Sold in NSW <!-- x -->a < b<main>&nbsp;in</main>"
         "<style>p {}</style>after</MAIN><time datetime='2024-05-03T01:00:00+10:00'>x</time></body>",
         "_hidden": "<body><main></main><article>Unused</article><time> 3 <b>May</b> </time></body>",
-        ".dot": '<article>Cut   "off" \\ caf&eacute;<time datetime="">x</time><p>last',
+        ".dot": '<article>Cut \u2028 "off" \\ caf&eacute;<time datetime="">x</time><p>last',
         "a:b?c=1&d": "<p>Nothing holds this</p>",
         "豆腐" * 120: "",
         "unlisted": None,
@@ -229,12 +258,23 @@ def _notice_pages():
 
 
 def _notices():
-    titles = ["Acme – Soup", "ACME  Foods - Tea", "Acme  Foods-Jam", "Acne – X", "Acnes – Y", "Cnes – Z"]
-    titles += ["Came – Z", "No dash", "- A - B", "Trail - ", "!!! – Q", "Café 😀𠀀 — x - y", None, 7557]
-    dates = ["2024-05-03", "2024-5-3 late", " 2023-06 ", "2024", "2024-02-30", "3 May 2024", "", None]
+    titles = [
+        "Acme – Soup",
+        "ACME\xa0 Foods - Tea",
+        "Acme  Foods-Jam",
+        "Acne – X",
+        "Acnes – Y",
+        "Cnes – Z",
+    ]
+    titles += [
+        "Came – Z", "No dash", "- A - B", "Trail - ", "!!! – Q", "Café 😀𠀀 — x - y", None, 7557
+    ]
+    dates = [
+        "2024-05-03", "2024-5-3 late", " 2023-06 ", "2024", "2024-02-30", "3 May 2024", "", None
+    ]
     dates += ["2023-12-31T23:30:00-10:00", "+2024-01-01", "20240", "2024-05T01", "2024-01-01x"]
     texts = ["NSW/VIC", "CONTACT SALES", "Victorian shops, new  south wales", "éWA 𠀀SA 1NT _ACT_"]
-    texts += ["sold in TASMANIA\nand Queensland.", "nsw", "", None, ' "quoted"\r\n \\ ']
+    texts += ["sold in TASMANIA\nand Queensland.", "nsw", "", None, ' "quoted"\r\n\u2028\\ ']
     notices = [
         {
             "url": f"{ALERTS}n{i % 37}",
@@ -245,15 +285,27 @@ def _notices():
         for i in range(45)
     ]
     replaces = {f"c{i}": [f"c{i + 1}"] for i in range(20)} | {f"s{i}": ["n1"] for i in range(6)}
-    replaces |= {"l1": ["l2"], "l2": ["l1", "l2"], "self": ["self"], "m": ["c5", "s1"], "cr": ["n2\r"]}
+    replaces |= {
+        "l1": ["l2"], "l2": ["l1", "l2"], "self": ["self"], "m": ["c5", "s1"], "cr": ["n2\r"]
+    }
     for name, older in replaces.items():
         lines = [f"Replaces notice {ALERTS}{other}" for other in older]
         notices.append({"url": ALERTS + name, "full_text": "\n".join(["Update", *lines])})
     bodies = {f"n{i}.json": json.dumps(notice, indent=2) for i, notice in enumerate(notices)}
     good = json.dumps({"url": "", "title": {"a": [1, True]}, "error": "failed", "x": {"url": "no"}})
-    names = ["_m.json", ".h.json", "a.JSON", "a.json.tmp", "old/a.json", "year=2024/a.json", "!a b%20+.json"]
+    names = [
+        "_m.json",
+        ".h.json",
+        "a.JSON",
+        "a.json.tmp",
+        "old/a.json",
+        "year=2024/a.json",
+        "!a b%20+.json",
+    ]
     bodies |= dict.fromkeys([*names, "a:b.json", "[é]{*}?.json", "_k=v.json", "../out.json"], good)
-    broken = ["", " ", good[:-4], good + " junk", good + good, "null", '"text"', "{'url': 'a'}", "{}"]
+    broken = [
+        "", " ", good[:-4], good + " junk", good + good, "null", '"text"', "{'url': 'a'}", "{}"
+    ]
     broken += ["[]", f"[{good}, {{}}, {good}]", f"[{good}, null]", f"[{good}, 3]", '{"URL": "a"}']
     bodies |= {f"b{i}.json": body for i, body in enumerate(broken)}
     files = [
@@ -275,7 +327,9 @@ def _reports():
     contents = {
         "a.pdf": report,
         "copy: 100%.pdf": report,
-        "packed.pdf": pdf_files.from_texts(*["prices of milk"] * 12, "%%EOF 9 0 obj", compress=True),
+        "packed.pdf": pdf_files.from_texts(
+            *["prices of milk"] * 12, "%%EOF 9 0 obj", compress=True
+        ),
         "blank.pdf": pdf_files.from_texts("", ""),
         "pageless.pdf": pdf_files.from_texts(),
         "cut.pdf": report[:-30],
@@ -284,14 +338,21 @@ def _reports():
         "empty.pdf": b"",
         **dict.fromkeys(["_a.pdf", ".a.pdf", "a.PDF", "a.pdf.tmp", "old/a.pdf"], report),
     }
-    wanted = ["a.pdf", "A.pdf", "a.pdf", "a.pdf", "empty.pdf", "old/a.pdf", "cut.pdf", "missing.pdf"]
+    wanted = [
+        "a.pdf", "A.pdf", "a.pdf", "a.pdf", "empty.pdf", "old/a.pdf", "cut.pdf", "missing.pdf"
+    ]
     return {
         "report_files": [
             {"path": path, "modified_at": at("2001-01-01", 10_000 * i), "content": content}
             for i, (path, content) in enumerate(contents.items())
         ],
         "report_sources": [
-            {"source_id": 20 - i, "publisher": "Pp/"[i % 3], "filename": name, "url": f"https://x/{i}"}
+            {
+                "source_id": 20 - i,
+                "publisher": "Pp/"[i % 3],
+                "filename": name,
+                "url": f"https://x/{i}",
+            }
             for i, name in enumerate(wanted)
         ],
     }

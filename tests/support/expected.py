@@ -44,7 +44,7 @@ class Expected:
                 self._db.from_arrow(pa.table(values)).insert_into(view)
 
     def table(self, sql):
-        """The result of a statement, in which ``{name}`` stands for the library's SQL of that name."""
+        """The result of a statement in which ``{name}`` stands for the library's SQL file."""
         return self._db.sql(sql.format_map(_Statements())).to_arrow_table()
 
     def rows(self, sql):

@@ -3,10 +3,12 @@
 import zlib
 
 HELVETICA = b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>"
+PAGE = b"<< /Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
 
 
 def stream(data, compress=False, extra=b""):
-    data, extra = (zlib.compress(data), extra + b" /Filter /FlateDecode") if compress else (data, extra)
+    if compress:
+        data, extra = zlib.compress(data), extra + b" /Filter /FlateDecode"
     return b"<< /Length %d%s >>\nstream\n%s\nendstream" % (len(data), extra, data)
 
 
@@ -30,9 +32,8 @@ def from_contents(contents, compress=False):
         b"<< /Type /Pages /Kids [%s] /Count %d >>" % (kids, len(contents)),
         HELVETICA,
     ]
-    page = b"<< /Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
     for content in reversed(contents):
-        objects += [page % (len(objects) + 2), stream(content, compress)]
+        objects += [PAGE % (len(objects) + 2), stream(content, compress)]
     return assemble(objects)
 
 
@@ -49,7 +50,9 @@ def from_texts(*pages, compress=False):
     shown = (
         b" T*\n".join(literal(line) + b" Tj" for line in page.splitlines()) for page in pages
     )
-    return from_contents([b"BT /F1 9 Tf 12 TL 56 790 Td\n%s\nET" % lines for lines in shown], compress)
+    return from_contents(
+        [b"BT /F1 9 Tf 12 TL 56 790 Td\n%s\nET" % lines for lines in shown], compress
+    )
 
 
 def placed(*runs):

@@ -62,7 +62,8 @@ def notice_detail(notice_pages):
             text = "\n".join(holders[0][1])
         for attributes, texts in list(_elements(page, "time"))[:1]:
             date = attributes.get("datetime", "".join(texts))
-        yield fetch["fetch_id"], fetch["crawl_id"], fetch["url"], fetch["fetched_at"], text, date, error
+        copied = [fetch[name] for name in ("fetch_id", "crawl_id", "url", "fetched_at")]
+        yield *copied, text, date, error
 
 
 def pdf_pages(data):

@@ -8,6 +8,7 @@ from urllib.response import addinfourl
 import pytest
 
 from larderline.plans.collection import fetching
+from larderline.plans.collection.downloads import collect_reports
 from larderline.sources import feeds, http
 from larderline.sources.archive import SCHEMAS
 from larderline.sources.notices import read_notices
@@ -119,10 +120,12 @@ def test_a_crawl_that_runs_out_of_pages_says_so(spark, caplog):
     assert "older notices are left out" in caplog.text
 
 
-def test_the_last_source_that_answers_supplies_a_file(spark):
+def test_the_last_source_that_answers_supplies_a_file(spark, warehouse):
     wanted = [("a.pdf", "old"), ("a.pdf", "new"), ("a.pdf", "gone"), ("b.pdf", "dead")]
     rows = [{"source_id": i, "filename": name, "url": url} for i, (name, url) in enumerate(wanted)]
     client = client_for({"old": b"\x01", "new": b"\xff", "dead": None})
-    delivered = fetching.download_reports(raw_table(spark, "report_sources", rows), client)
+    sources, delivered = fetching.download_reports(raw_table(spark, "report_sources", rows), client)
     assert columns_of(delivered) == SCHEMAS["report_files"]
     assert tuples_of(delivered.select("path", "content")) == [("a.pdf", b"\xff")]
+    ledger = collect_reports(warehouse, sources, delivered).select("filename", "error").distinct()
+    assert tuples_of(ledger) == [("a.pdf", None), ("b.pdf", "TimeoutError: no answer")]

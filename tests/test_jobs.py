@@ -143,8 +143,12 @@ def test_collected_reports_and_their_manifest(warehouse, raw, tmp_path, monkeypa
     monkeypatch.setattr(downloads, "MANIFEST_ENTRIES", 3)
     downloads.collect_reports(warehouse, raw("report_sources"), raw("report_files"), str(tmp_path))
     delivered = {file["path"]: file["content"] for file in awkward.tables()["report_files"]}
-    landed = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*.pdf")}
-    assert landed == {name: delivered[name] for name in ("a.pdf", "empty.pdf", "old/a.pdf", "cut.pdf")}
+    landed = {
+        str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*.pdf")
+    }
+    assert landed == {
+        name: delivered[name] for name in ("a.pdf", "empty.pdf", "old/a.pdf", "cut.pdf")
+    }
     manifest = json.loads((tmp_path / "_manifest.json").read_text())
     assert (manifest["total_pdfs"], manifest["successful"], manifest["parts"]) == (8, 6, 3)
     assert manifest["source"] and manifest["download_timestamp"]

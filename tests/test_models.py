@@ -44,7 +44,11 @@ def test_forecasts_do_not_depend_on_the_held_out_year(spark, awkward_dir):
 def test_clusters_find_the_shapes_however_the_rows_are_laid_out(spark, warehouse):
     chance = random.Random(6)
     rows = [
-        (f"peak {peak}", str(copy), [1 + (month == peak) + chance.gauss(0, 0.02) for month in range(12)])
+        (
+            f"peak {peak}",
+            str(copy),
+            [1 + (month == peak) + chance.gauss(0, 0.02) for month in range(12)],
+        )
         for peak in (0, 3, 5, 8, 11)
         for copy in range(20)
     ]
@@ -68,7 +72,9 @@ def test_equal_profiles_share_one_cluster(spark, warehouse, copies):
 
 def classify(spark, warehouse, examples):
     columns = "url string, full_text string, hazard string, fold string"
-    rows = spark.createDataFrame([(str(i), *example) for i, example in enumerate(examples)], columns)
+    rows = spark.createDataFrame(
+        [(str(i), *example) for i, example in enumerate(examples)], columns
+    )
     classified = hazards.classify_hazards(warehouse, rows, rows.dropna())
     return [row.predicted_hazard for row in classified.orderBy("url").collect()]
 
@@ -89,7 +95,9 @@ def test_hazards_are_learned_from_the_training_fold_only_and_the_model_is_saved(
 
 
 def test_hazards_with_one_wordless_example_or_none(spark, warehouse):
-    assert classify(spark, warehouse, [("1 2", "chemical", "train"), ("x", None, None)]) == ["chemical"] * 2
+    assert classify(
+        spark, warehouse, [("1 2", "chemical", "train"), ("x", None, None)]
+    ) == ["chemical"] * 2
     assert classify(spark, warehouse, [("x", "chemical", "test")]) == [None]
 
 
@@ -97,7 +105,9 @@ def test_near_spellings_link_exactly_the_names_one_edit_apart(spark):
     pairs = [("cat", "cut"), ("dog", "dogs"), ("émus", "mus"), ("bird", "bid"), ("x", "y")]
     apart = ["form", "from", "abcde", "bcdea", "long", "longer"]
     names = spark.createDataFrame([(name,) for name in [*sum(pairs, ()), *apart]], "name string")
-    assert {frozenset(edge) for edge in near_spellings(names).collect()} == set(map(frozenset, pairs))
+    assert {
+        frozenset(edge) for edge in near_spellings(names).collect()
+    } == set(map(frozenset, pairs))
 
 
 def test_frequent_terms_when_there_are_more_terms_than_the_sketch_holds(spark):
@@ -111,7 +121,10 @@ def test_frequent_terms_when_there_are_more_terms_than_the_sketch_holds(spark):
 def test_topics_tell_two_themes_apart(spark, warehouse):
     chance = random.Random(7)
     themes = {"farm": "grower harvest orchard freight", "bank": "dividend revenue capital audit"}
-    words = {name: [word + end for word in text.split() for end in "abcde"] for name, text in themes.items()}
+    words = {
+        name: [word + end for word in text.split() for end in "abcde"]
+        for name, text in themes.items()
+    }
     rows = [
         (name, number, " ".join(chance.choices(words[name], k=12)))
         for name in themes
@@ -141,5 +154,7 @@ def test_columns_and_tables_come_out_in_reading_order(spark):
     content = pdf_files.from_contents([pdf_files.placed(*runs)])
     reports = spark.createDataFrame([("a.pdf", content)], "filename string, content binary")
     (page,) = layout.reading_order(layout.positioned_runs(reports)).collect()
-    assert page.page_text.split("\n") == [heading, *left, *right, *map("\t".join, table), "Two words"]
+    assert page.page_text.split("\n") == [
+        heading, *left, *right, *map("\t".join, table), "Two words"
+    ]
     assert (page.columns, page.table_rows) == (2, 2)

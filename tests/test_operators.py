@@ -13,6 +13,7 @@ from larderline.operators.graph import ancestor_paths, connected_components
 from larderline.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
+from larderline.operators.skew import HotKeys
 from larderline.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
 from larderline.storage.scratch import materialize, snapshot
 from tests.support.compare import tuples_of
@@ -74,9 +75,20 @@ def test_a_hot_group_of_equal_rows_is_cut_into_even_blocks(spark):
     assert max(sizes) <= 2 * 3000 / spark.sparkContext.defaultParallelism
 
 
+def test_hot_keys_are_found_from_a_share_of_the_rows(spark):
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN -1 ELSE id % 1000 END AS key"
+    rows = spark.range(900_000).selectExpr(key)
+    hot = HotKeys.of(rows, ["key"])
+    assert list(hot.sizes.values()) == pytest.approx([300_000] * 2, rel=0.2)
+    assert tuples_of(rows.where(hot.matches()).distinct()) == [(None,), (-1,)]
+    assert not HotKeys.of(rows.where(~hot.matches()), ["key"])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, either_limits, how):
-    rows = spark.range(60).selectExpr("CASE WHEN id < 30 THEN 1 WHEN id > 35 THEN id END AS key", "id")
+    rows = spark.range(60).selectExpr(
+        "CASE WHEN id < 30 THEN 1 WHEN id > 35 THEN id END AS key", "id"
+    )
     lookup = spark.range(0, 50).selectExpr("id AS key", "-id AS found")
     joined = join_lookup(rows, snapshot(lookup), ["key"], how)
     assert tuples_of(joined) == tuples_of(rows.join(lookup, "key", how))
@@ -97,8 +109,15 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(tasks.values()) <= 4000
 
 
+def test_salting_loses_no_match_when_the_key_types_differ(spark, either_limits):
+    rows = spark.range(0, 80, numPartitions=8).selectExpr("7 AS key")
+    assert join_lookup(rows, snapshot(spark.range(9).toDF("key")), ["key"], "inner").count() == 80
+
+
 def test_key_filters_treat_nulls_as_equal(spark, either_limits):
-    rows = spark.createDataFrame([("a", None)] * 3 + [(None, "a"), (None, None)], "x string, y string")
+    rows = spark.createDataFrame(
+        [("a", None)] * 3 + [(None, "a"), (None, None)], "x string, y string"
+    )
     listed = snapshot(spark.createDataFrame([("a", None), (None, None)], "x string, y string"))
     assert tuples_of(rows_with_keys(rows, listed, "xy")) == [(None, None)] + [("a", None)] * 3
     assert tuples_of(rows_without_keys(rows, listed, "xy")) == [(None, "a")]

@@ -44,7 +44,9 @@ UNPREDICTABLE = {
     "scrape_manifest": ["scrape_timestamp"],
 }
 
-OTHER_SESSION = {"spark.sql.session.timeZone": "Australia/Adelaide", "spark.sql.ansi.enabled": "false"}
+OTHER_SESSION = {
+    "spark.sql.session.timeZone": "Australia/Adelaide", "spark.sql.ansi.enabled": "false"
+}
 
 
 class Run:
@@ -83,16 +85,7 @@ def test_result_equals_its_sql(run, name):
     assert [(field.name, field.type.id) for field in actual.schema] == [
         (field.name, field.type.id) for field in expected.schema
     ]
-    halves = []
-
-    def same_mean(found, wanted):
-        """The engines sum in different orders, so a mean on a half may round either way."""
-        halves.append(found != wanted)
-        return found == wanted or math.isclose(abs(found - wanted), 0.01, rel_tol=1e-6)
-
-    means = dict.fromkeys(["turnover_3m_avg", "turnover_12m_avg"], same_mean)
-    assert_same_rows(actual.to_pylist(), expected.to_pylist(), means)
-    assert sum(halves) <= 0.05 * len(halves)
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 @pytest.mark.parametrize(
@@ -174,7 +167,9 @@ def test_seasonal_clusters_are_tight_and_nearest(run):
     if len(rows) >= 100:
         assert list(used) == [0, 1, 2, 3, 4]
         by_december = np.array_split(points[points[:, 11].argsort()], 5)
-        assert (own**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in by_december)
+        assert (own**2).sum() <= sum(
+            ((part - part.mean(axis=0)) ** 2).sum() for part in by_december
+        )
 
 
 def test_hazard_classes_come_from_training_and_beat_the_commonest_class(run):

@@ -34,11 +34,14 @@ def test_any_csv_that_python_writes_is_read_back_by_its_own_header(spark, either
     bodies, expected = [], []
     for file_id in range(40):
         order, text = chance.sample(columns, len(columns)), io.StringIO()
-        quoting, line_end = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), chance.choice(pieces[3:5])
+        quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        line_end = chance.choice(["\n", "\r\n"])
         writer = csv.writer(text, quoting=quoting, lineterminator=line_end)
         writer.writerow(name.upper() for name in order)
         for _ in range(chance.randrange(30)):
-            record = {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in columns}
+            record = {
+                name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in columns
+            }
             writer.writerow(record[name] for name in order)
             expected.append({"file_id": file_id} | {k: v or None for k, v in record.items()})
         bodies.append(text.getvalue())
@@ -58,7 +61,9 @@ def test_very_long_fields_and_records_are_read_whole(spark):
 
 
 def test_request_keys_and_start_periods_are_parameters(spark):
-    rows = [awkward.retail("9", code, period, 1) for code in "ab" for period in ("1999-12", "2000-01")]
+    rows = [
+        awkward.retail("9", code, period, 1) for code in "ab" for period in ("1999-12", "2000-01")
+    ]
     observations = raw_table(spark, "retail_obs", rows)
     answer = feeds.answer_request(observations, feeds.RETAIL, "M1.a+c...M", "2000-01")
     assert tuples_of(answer.select("industry", "time_period")) == [("a", "2000-01")]
@@ -70,7 +75,9 @@ def test_request_keys_and_start_periods_are_parameters(spark):
 
 def test_only_visible_files_directly_in_the_folder_are_read(spark, tmp_path):
     folder = tmp_path / "landing 100%"
-    for name in ["a.pdf", "!b.pdf", "_m.pdf", ".h.pdf", "c.PDF", "c.pdf.tmp", "x/d.pdf", "y=1/e.pdf"]:
+    for name in [
+        "a.pdf", "!b.pdf", "_m.pdf", ".h.pdf", "c.PDF", "c.pdf.tmp", "x/d.pdf", "y=1/e.pdf"
+    ]:
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(b"123")
     (folder / "empty.pdf").touch()
@@ -109,8 +116,11 @@ def test_publication_date(page, date):
 
 
 def test_links_of_another_site(spark):
-    page = '<a href="/n/1"> A <b>b</b></a><a href=/x>x</a><a href="https://s/n/1">again</a><a href=/n/2>'
-    listings = raw_table(spark, "listing_pages", [awkward.listing(1, 1, awkward.at("2024-01-01"), page)])
+    page = '<a href="/n/1"> A <b>b</b></a><a href=/x>x</a>'
+    page += '<a href="https://s/n/1">again</a><a href=/n/2>'
+    listings = raw_table(
+        spark, "listing_pages", [awkward.listing(1, 1, awkward.at("2024-01-01"), page)]
+    )
     links = extract_links(listings, RecallSite("https://s", notice_path="/n/"))
     assert tuples_of(links.select("position", "url", "title")) == [
         (1, "https://s/n/1", "Ab"),
@@ -128,7 +138,10 @@ def test_a_page_that_breaks_the_parser_becomes_an_error_row(spark):
 
 
 @settings(database=None, derandomize=True, deadline=None)
-@given(st.lists(st.lists(st.text("a é–()\\%/<>[]€", min_size=1), max_size=3), max_size=4), st.booleans())
+@given(
+    st.lists(st.lists(st.text("a é–()\\%/<>[]€", min_size=1), max_size=3), max_size=4),
+    st.booleans(),
+)
 def test_page_texts_survive_a_trip_through_pdf(pages, compress):
     texts = ["\n".join(lines) for lines in pages]
     assert pdf.page_texts(pdf_files.from_texts(*texts, compress=compress)) == texts
@@ -160,7 +173,9 @@ def test_nested_page_trees_packed_objects_and_embedded_fonts():
         ]
     )
     assert pdf.page_texts(content) == ["", "figh豆"]
-    assert page_runs(content) == [[], [{"x": 25, "y": 40, "width": 18, "size": 20, "text": "figh豆"}]]
+    assert page_runs(content) == [
+        [], [{"x": 25, "y": 40, "width": 18, "size": 20, "text": "figh豆"}]
+    ]
 
 
 def test_damaged_files_have_null_pages_and_stop_nothing(spark):
@@ -172,13 +187,17 @@ def test_damaged_files_have_null_pages_and_stop_nothing(spark):
         sound.replace(b"/Root 1", b"/Root 99"),
         sound.replace(b"/Root", b"/Encrypt 3 0 R /Root"),
     ]
-    files = extract_pages(spark.createDataFrame(enumerate([sound, *damaged]), "id int, content binary"))
+    files = extract_pages(
+        spark.createDataFrame(enumerate([sound, *damaged]), "id int, content binary")
+    )
     assert files.where("pages IS NULL").count() == len(damaged)
     assert tuples_of(explode_pages(files)) == [(0, 1, "one"), (0, 3, "three")]
 
 
 def test_another_extractor_can_be_plugged_in_but_must_be_installed(spark):
     files = spark.createDataFrame([(b"a\fb",)], "content binary")
-    assert tuples_of(extract_pages(files, lambda data: data.decode().split("\f"))) == [(["a", "b"],)]
+    assert tuples_of(
+        extract_pages(files, lambda data: data.decode().split("\f"))
+    ) == [(["a", "b"],)]
     with pytest.raises(Exception, match="no_such_pdf_library"):
         extract_pages(files, lambda data: __import__("no_such_pdf_library")).collect()

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from larderline.storage import files
 from larderline.storage.keyed import KeyedTable
@@ -22,6 +23,16 @@ def test_replace_keeps_failing_rows_and_counts_them(spark, warehouse):
     assert [table.name for table in spark.catalog.listTables(warehouse.namespace)] == ["numbers"]
 
 
+def test_a_replaced_table_keeps_what_others_have_set_on_it(spark, warehouse):
+    name = f"{warehouse.namespace}.numbers"
+    warehouse.replace(NUMBERS, spark.range(1))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (team = 'pricing')")
+    Warehouse(spark, warehouse.namespace).replace(NUMBERS, spark.range(3))
+    assert spark.table(name).count() == 3
+    assert warehouse.comment(NUMBERS) == NUMBERS.comment
+    assert tuples_of(spark.sql(f"SHOW TBLPROPERTIES {name}")) == [("team", "pricing")]
+
+
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     stored = warehouse.replace(NUMBERS, spark.range(2))
     assert tuples_of(warehouse.replace(NUMBERS, stored.selectExpr("id + 5 AS id"))) == [(5,), (6,)]
@@ -30,7 +41,9 @@ def test_a_table_can_be_replaced_from_itself(spark, warehouse):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(2))
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace(NUMBERS, spark.range(50).selectExpr("IF(id < 49, id, raise_error('lost')) id"))
+        warehouse.replace(
+            NUMBERS, spark.range(50).selectExpr("IF(id < 49, id, raise_error('lost')) id")
+        )
     assert tuples_of(warehouse.read(NUMBERS)) == [(0,), (1,)]
 
 
@@ -94,8 +107,12 @@ def test_bad_names_are_refused(spark, warehouse):
         warehouse.read(NUMBERS)
 
 
-def test_rewriting_a_key_leaves_other_buckets_alone(spark, warehouse):
-    table = KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint, value bigint", ["id"], 4)
+@pytest.mark.parametrize(
+    ("locality", "changed"), [(None, range(7, 8)), ("id div 10", range(30, 39))]
+)
+def test_rewriting_keys_leaves_other_buckets_alone(spark, warehouse, locality, changed):
+    layout = {"keys": ["id"], "buckets": 4, "locality": locality and F.expr(locality)}
+    table = KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint, value bigint", **layout)
     table.load(spark.range(40).selectExpr("id", "0L AS value"))
 
     def folders():
@@ -103,9 +120,9 @@ def test_rewriting_a_key_leaves_other_buckets_alone(spark, warehouse):
         return {Path(row[0]).parent for row in paths}
 
     before = folders()
-    table.upsert(spark.range(7, 8).selectExpr("id", "1L AS value"))
+    table.upsert(spark.range(changed.start, changed.stop).selectExpr("id", "1L AS value"))
     assert len(before & folders()) == 3
-    assert tuples_of(table.read()) == [(key, int(key == 7)) for key in range(40)]
+    assert tuples_of(table.read()) == [(key, int(key in changed)) for key in range(40)]
 
 
 def test_keys_without_new_rows_are_deleted_even_if_that_empties_the_table(spark, warehouse):
@@ -122,7 +139,9 @@ def test_files_are_written_unchanged_and_overwritten_in_place(spark, tmp_path):
     for content in (b"first", b"\x00\xff"):
         rows = [("a.gz", content), ("sub/b", b"")]
         files.write_files(spark.createDataFrame(rows, "path string, content binary"), str(tmp_path))
-    found = {str(p.relative_to(tmp_path)): p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()}
+    found = {
+        str(p.relative_to(tmp_path)): p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()
+    }
     assert found == {"a.gz": b"\x00\xff", "sub/b": b"", "other": b"kept"}
 
 

@@ -1,4 +1,4 @@
-"""Streams that crash after storing a batch, but before Spark has noted that, lose and double nothing."""
+"""A stream that crashes between storing a batch and noting it loses and doubles nothing."""
 
 import os
 
@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from larderline.queries import all_queries
+from larderline.settings import STREAM_BATCH_BYTES
 from larderline.streaming import ingest, replay
 from larderline.streaming.sink import catch_up
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.expected import Expected
+from tests.support.tables import session_settings
 from tests.test_queries import EXACT
 
 
@@ -43,11 +45,9 @@ def crash_once(monkeypatch):
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
 def test_a_repeated_batch_changes_nothing(spark, awkward_dir, crash_once, name):
-    means = ["turnover_3m_avg", "turnover_12m_avg"]
-    either_neighbour = dict.fromkeys(means, lambda a, b: a == pytest.approx(b, abs=0.0101))
     result = rows_of(all_queries()[name](spark, awkward_dir))
     assert crash_once == [0, 1, 1]
-    assert_same_rows(result, Expected(awkward_dir).rows(EXACT[name]), either_neighbour)
+    assert_same_rows(result, Expected(awkward_dir).rows(EXACT[name]))
 
 
 def test_very_old_files_are_ingested_and_each_batch_is_counted(spark, warehouse, tmp_path):
@@ -62,3 +62,12 @@ def test_very_old_files_are_ingested_and_each_batch_is_counted(spark, warehouse,
     assert tuples_of(stored) == [("a", "new.json"), ("b", "old.json"), ("c", "old.json")]
     counts = warehouse.expectation_counts().drop("dataset")
     assert tuples_of(counts) == [(0, "valid_date", 1, 0), (1, "valid_date", 2, 2)]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tmp_path):
+    for name in "abcd":
+        (tmp_path / f"{name}.json").write_text(f'{{"url": "{name}"}}')
+    with session_settings(spark, {STREAM_BATCH_BYTES.key: 25}):
+        catch_up(spark, ingest.food_recalls_writer(warehouse, str(tmp_path)))
+    batches = warehouse.read(ingest.LIVE_FOOD_RECALLS).groupBy("batch_id").count()
+    assert tuples_of(batches) == [(0, 2), (1, 2)]
