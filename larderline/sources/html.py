@@ -1,9 +1,13 @@
-"""What the scraper needs from one web page. Runs inside tasks, on the standard library's parser."""
+"""What the scraper needs from one web page. Runs inside tasks.
 
+One regular expression cuts a page into texts and tags. That is several times faster than the
+standard library's parser, which the tests hold it to. No tags are implied.
+"""
+
+import re
 import sys
-from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 from pyspark import cloudpickle
 
@@ -13,20 +17,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The elements that may hold a page's main text, best first.
 MAIN_TEXT_TAGS = ("main", "article", "body")
 
+_VALUE = r"""=++ \s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ )"""
+_INSIDE_TAG = rf"(?: [^=>]++ | {_VALUE} )*+"
+_TEXT_THEN_MARKUP = re.compile(
+    rf"""(?P<text> (?: [^<]++ | < (?![a-z/!?]) | < [^>]*+ \Z )*+ )
+    (?: <!-- .*? (?: --\s*> | \Z )
+      | < (?P<code> script | style ) (?=[\s/>]) {_INSIDE_TAG} (?<!/)> .*? (?: </(?P=code)\s*> | \Z )
+      | < (?P<tag> /? [a-z] [^\s/>]*+ ) (?P<inside> {_INSIDE_TAG} ) >?
+      | < [/!?] [^>]*+ >
+    )?""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=++\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+
 
 def links(html: str) -> list[dict[str, str]]:
     """The ``href`` and ``title`` of every link, in document order."""
-    page = _Page(html, ["a"])
+    page = _Page(html)
     return [
         {"href": link.attributes["href"], "title": page.text(link)}
-        for link in page.elements["a"]
+        for link in page.elements("a")
         if "href" in link.attributes
     ]
 
 
 def main_content(html: str) -> dict[str, str | None]:
     """A page's ``full_text``, a line per text node, and the ``publication_date`` as it is given."""
-    page = _Page(html, [*MAIN_TEXT_TAGS, "time"])
+    page = _Page(html)
     main, time = page.first(*MAIN_TEXT_TAGS), page.first("time")
     return {
         "full_text": page.text(main, "\n") if main else "",
@@ -43,50 +60,35 @@ class _Element:
     end: int | None = None
 
 
-class _Page(HTMLParser):
-    """A page's stripped, non-empty text nodes, and the elements that have one of the given tags."""
+class _Page:
+    """A page's text nodes, each with the tag that follows it."""
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style")
+    def __init__(self, html: str):
+        self._texts, _, tags, self._insides = zip(*_TEXT_THEN_MARKUP.findall(html))
+        self._tags = list(map(str.lower, tags))
 
-    def __init__(self, html: str, tags: list[str]):
-        super().__init__(convert_charrefs=True)
-        self.elements: dict[str, list[_Element]] = {tag: [] for tag in tags}
-        self._open: dict[str, list[_Element]] = defaultdict(list)
-        self._nodes: list[str] = []
-        self._pieces: list[str] = []
-        self._in_code = False
-        self.feed(html)
-        self.close()
-        self._end_node()
+    def elements(self, name: str) -> list[_Element]:
+        found, unclosed, closing = [], [], f"/{name}"
+        for index, tag in enumerate(self._tags):
+            if tag == name:
+                found.append(_open_element(self._insides[index], start=index + 1))
+                if found[-1].end is None:
+                    unclosed.append(found[-1])
+            elif tag == closing and unclosed:
+                unclosed.pop().end = index + 1
+        return found
 
-    def first(self, *tags: str) -> _Element | None:
-        return next((element for tag in tags for element in self.elements[tag]), None)
+    def first(self, *names: str) -> _Element | None:
+        return next((element for name in names for element in self.elements(name)), None)
 
     def text(self, element: _Element, separator: str = "") -> str:
-        return separator.join(self._nodes[element.start : element.end])
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._end_node()
-        self._in_code = tag in self.CDATA_CONTENT_ELEMENTS
-        if tag in self.elements:
-            first_wins = {name: value or "" for name, value in reversed(attrs)}
-            element = _Element(first_wins, len(self._nodes))
-            self.elements[tag].append(element)
-            self._open[tag].append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._end_node()
-        self._in_code = False
-        if self._open.get(tag):
-            self._open[tag].pop().end = len(self._nodes)
-
-    def handle_data(self, data: str) -> None:
-        if not self._in_code:
-            self._pieces.append(data)
-
-    def _end_node(self, _markup: str = "") -> None:
-        if node := "".join(self._pieces).strip():
-            self._nodes.append(node)
-        self._pieces.clear()
-
-    handle_comment = handle_decl = handle_pi = unknown_decl = _end_node
+        nodes = (unescape(text).strip() for text in self._texts[element.start : element.end])
+        return separator.join(filter(None, nodes))
+
+
+def _open_element(inside_tag: str, start: int) -> _Element:
+    """Of attributes with one name the first counts. A tag like ``<a/>`` closes itself."""
+    written = reversed(_ATTRIBUTE.findall(inside_tag))
+    attributes = {name.lower(): unescape("".join(value)) for name, *value in written}
+    is_empty = inside_tag.endswith("/") and _ATTRIBUTE.sub(" ", inside_tag).endswith("/")
+    return _Element(attributes, start, start if is_empty else None)

@@ -3,8 +3,9 @@
 import sys
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
+from typing import NamedTuple
 
-import numpy as np
 from pyspark import cloudpickle
 
 from larderline.sources.pdf import SHOWS_TEXT, Document, Font, shown_parts
@@ -18,6 +19,27 @@ RUN_TYPE = "struct<x: double, y: double, width: double, size: double, text: stri
 _USUAL_WIDTH = 500
 
 
+class _Matrix(NamedTuple):
+    """A change of coordinates, as the six numbers that PDF writes for it."""
+
+    a: float = 1.0
+    b: float = 0.0
+    c: float = 0.0
+    d: float = 1.0
+    x: float = 0.0
+    y: float = 0.0
+
+    def __matmul__(self, then: "_Matrix") -> "_Matrix":
+        return _Matrix(
+            self.a * then.a + self.b * then.c,
+            self.a * then.b + self.b * then.d,
+            self.c * then.a + self.d * then.c,
+            self.c * then.b + self.d * then.d,
+            self.x * then.a + self.y * then.c + then.x,
+            self.x * then.b + self.y * then.d + then.y,
+        )
+
+
 def page_runs(content: bytes) -> list[list[dict]]:
     """For each page, its shown strings as ``RUN_TYPE``, in points from the lower left corner."""
     document = Document(content)
@@ -26,7 +48,7 @@ def page_runs(content: bytes) -> list[list[dict]]:
 
 def _runs(document: Document, page: dict) -> Iterator[dict]:
     widths = cache(lambda font: _glyph_widths(document, font))
-    canvas = line = np.eye(3)
+    canvas = line = _Matrix()
     saved, size, leading, advance = [], 1.0, 0.0, 0.0
     for operator, operands, font in document.drawing_steps(page):
         match operator:
@@ -35,34 +57,29 @@ def _runs(document: Document, page: dict) -> Iterator[dict]:
             case "Q" if saved:
                 canvas = saved.pop()
             case "cm":
-                canvas = _matrix(*operands) @ canvas
+                canvas = _Matrix(*operands) @ canvas
             case "Tf":
                 size = operands[1]
             case "TL":
                 leading = operands[0]
             case "BT" | "Tm":
-                line, advance = _matrix(*operands), 0.0
+                line, advance = _Matrix(*operands), 0.0
             case "Td" | "TD":
                 leading = -operands[1] if operator == "TD" else leading
-                line, advance = _matrix(x=operands[0], y=operands[1]) @ line, 0.0
+                line, advance = _Matrix(x=operands[0], y=operands[1]) @ line, 0.0
             case "T*" | "'" | '"':
-                line, advance = _matrix(y=-leading) @ line, 0.0
+                line, advance = _Matrix(y=-leading) @ line, 0.0
         for part in shown_parts(operands) if operator in SHOWS_TEXT else ():
             if not isinstance(part, bytes):
                 advance -= part * size / 1000
                 continue
-            known = widths(font)
-            width = sum(known.get(code, _USUAL_WIDTH) for code in font.codes(part)) * size / 1000
-            (across, _, _), (_, up, _), (x, y, _) = (line @ canvas).tolist()
+            width = sum(map(widths(font).get, font.codes(part), repeat(_USUAL_WIDTH))) * size / 1000
+            across, _, _, up, x, y = line @ canvas
             place = {"x": x + advance * across, "y": y, "width": width * across}
             yield {**place, "size": abs(size * up), "text": font.text(part)}
             advance += width
 
 
-def _matrix(a=1.0, b=0.0, c=0.0, d=1.0, x=0.0, y=0.0) -> np.ndarray:
-    return np.array([[a, b, 0.0], [c, d, 0.0], [x, y, 1.0]])
-
-
 def _glyph_widths(document: Document, font: Font) -> dict[int, float]:
     follow = document.follow
     if "DescendantFonts" not in font.entry:

@@ -321,9 +321,8 @@ def _notices():
 
 
 def _reports():
-    report = pdf_files.from_texts(
-        "Milk prices (up) – Acme\nFoods, ACME!", "", " ", "Café \\ acmes milk milk", "Acme", "Ends in acme"
-    )
+    opening = ["Milk prices (up) – Acme\nFoods, ACME!", "", " ", "Café \\ acmes milk milk"]
+    report = pdf_files.from_texts(*opening, "Acme", "Ends in acme")
     contents = {
         "a.pdf": report,
         "copy: 100%.pdf": report,

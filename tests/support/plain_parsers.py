@@ -1,34 +1,41 @@
 """Second opinions on HTML and PDF, which SQL cannot parse. They share no code with the library."""
 
 import codecs
-import html
 import re
 import zlib
+from html.parser import HTMLParser
 
-_MARKUP = re.compile(
-    r"""<!--.*?-->|<(script|style)\b.*?</\1\s*>|<![^>]*>"""
-    r"""|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^>])*)>""",
-    re.IGNORECASE | re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+class _Tokens(HTMLParser):
+    """Text nodes as strings, and tags as (name, +1 or -1, attributes), by the standard parser."""
 
-def _tokens(page):
-    """Text nodes as strings, and tags as (name, +1 or -1, attributes)."""
-    position = 0
-    for markup in _MARKUP.finditer(page):
-        yield html.unescape(page[position : markup.start()]).strip()
-        position = markup.end()
-        if markup[3]:
-            found = reversed(_ATTRIBUTE.findall(markup[4]))
-            attributes = {name.lower(): html.unescape("".join(value)) for name, *value in found}
-            yield markup[3].lower(), -1 if markup[2] else 1, attributes
-    yield html.unescape(page[position:]).strip()
+    def __init__(self, page):
+        super().__init__()
+        self.found, self._in_code = [""], False
+        self.feed(page)
+        self.close()
 
+    def handle_starttag(self, tag, attrs):
+        self._in_code = tag in ("script", "style")
+        self.found += [(tag, 1, {name: value or "" for name, value in reversed(attrs)}), ""]
 
-def _elements(page, tag):
+    def handle_endtag(self, tag):
+        self._in_code = False
+        self.found += [(tag, -1, {}), ""]
+
+    def handle_data(self, data):
+        self.found[-1] += "" if self._in_code else data
+
+    def handle_comment(self, data):
+        self.found.append("")
+
+    handle_decl = handle_pi = handle_comment
+
+
+def elements(page, tag):
     """The attributes and text nodes of each element with the tag."""
-    tokens = [token for token in _tokens(page) if token]
+    stripped = (token.strip() if isinstance(token, str) else token for token in _Tokens(page).found)
+    tokens = [token for token in stripped if token]
     for index, token in enumerate(tokens):
         if token[:2] == (tag, 1):
             depth, texts = 1, []
@@ -43,7 +50,7 @@ def _elements(page, tag):
 def notice_links(listing_pages):
     for page in listing_pages:
         titles = {}
-        for attributes, texts in _elements(page["html"] or "", "a"):
+        for attributes, texts in elements(page["html"] or "", "a"):
             if "/food-recalls/recall-alert/" in attributes.get("href", ""):
                 url = re.sub("^/", "https://recalls.example/", attributes["href"])
                 titles.setdefault(url, "".join(texts))
@@ -57,10 +64,10 @@ def notice_detail(notice_pages):
         if error is None and (fetch["http_status"] or 0) >= 400:
             error = f"HTTP {fetch['http_status']}"
         page = fetch["html"] if error is None and fetch["html"] else ""
-        holders = [found for tag in ("main", "article", "body") for found in _elements(page, tag)]
+        holders = [found for tag in ("main", "article", "body") for found in elements(page, tag)]
         if holders:
             text = "\n".join(holders[0][1])
-        for attributes, texts in list(_elements(page, "time"))[:1]:
+        for attributes, texts in list(elements(page, "time"))[:1]:
             date = attributes.get("datetime", "".join(texts))
         copied = [fetch[name] for name in ("fetch_id", "crawl_id", "url", "fetched_at")]
         yield *copied, text, date, error

@@ -95,9 +95,8 @@ def test_hazards_are_learned_from_the_training_fold_only_and_the_model_is_saved(
 
 
 def test_hazards_with_one_wordless_example_or_none(spark, warehouse):
-    assert classify(
-        spark, warehouse, [("1 2", "chemical", "train"), ("x", None, None)]
-    ) == ["chemical"] * 2
+    wordless = [("1 2", "chemical", "train"), ("x", None, None)]
+    assert classify(spark, warehouse, wordless) == ["chemical"] * 2
     assert classify(spark, warehouse, [("x", "chemical", "test")]) == [None]
 
 
@@ -105,9 +104,7 @@ def test_near_spellings_link_exactly_the_names_one_edit_apart(spark):
     pairs = [("cat", "cut"), ("dog", "dogs"), ("émus", "mus"), ("bird", "bid"), ("x", "y")]
     apart = ["form", "from", "abcde", "bcdea", "long", "longer"]
     names = spark.createDataFrame([(name,) for name in [*sum(pairs, ()), *apart]], "name string")
-    assert {
-        frozenset(edge) for edge in near_spellings(names).collect()
-    } == set(map(frozenset, pairs))
+    assert set(map(frozenset, near_spellings(names).collect())) == set(map(frozenset, pairs))
 
 
 def test_frequent_terms_when_there_are_more_terms_than_the_sketch_holds(spark):

@@ -167,9 +167,8 @@ def test_seasonal_clusters_are_tight_and_nearest(run):
     if len(rows) >= 100:
         assert list(used) == [0, 1, 2, 3, 4]
         by_december = np.array_split(points[points[:, 11].argsort()], 5)
-        assert (own**2).sum() <= sum(
-            ((part - part.mean(axis=0)) ** 2).sum() for part in by_december
-        )
+        simple_spread = sum(((part - part.mean(axis=0)) ** 2).sum() for part in by_december)
+        assert (own**2).sum() <= simple_spread
 
 
 def test_hazard_classes_come_from_training_and_beat_the_commonest_class(run):

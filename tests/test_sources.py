@@ -13,7 +13,7 @@ from larderline.sources.folders import read_folder
 from larderline.sources.pdf_positions import page_runs
 from larderline.sources.reports import explode_pages, extract_pages
 from larderline.sources.web_pages import RecallSite, extract_details, extract_links
-from tests.support import awkward, pdf_files
+from tests.support import awkward, pdf_files, plain_parsers
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import raw_table
 
@@ -75,9 +75,8 @@ def test_request_keys_and_start_periods_are_parameters(spark):
 
 def test_only_visible_files_directly_in_the_folder_are_read(spark, tmp_path):
     folder = tmp_path / "landing 100%"
-    for name in [
-        "a.pdf", "!b.pdf", "_m.pdf", ".h.pdf", "c.PDF", "c.pdf.tmp", "x/d.pdf", "y=1/e.pdf"
-    ]:
+    skipped = ["_m.pdf", ".h.pdf", "c.PDF", "c.pdf.tmp", "x/d.pdf", "y=1/e.pdf"]
+    for name in ["a.pdf", "!b.pdf", *skipped]:
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(b"123")
     (folder / "empty.pdf").touch()
@@ -115,6 +114,29 @@ def test_publication_date(page, date):
     assert html.main_content(page)["publication_date"] == date
 
 
+PAGE_PIECES = [
+    *("<main>", "</MAIN >", "<main/>", "<mainly>", "<br/>", "<p title='a > b' hidden>", "</p>"),
+    *("<a href=/x/>", '<A id=1 HREF = "a&amp;b>" href=later>', "<a href>", '<a href="x"/>', "</a>"),
+    *("<!-- <a href=c> -->", "<!DOCTYPE html>", "<?xml ?>", "<script src='a'/>", "<scripted>"),
+    *("<script>a<b '</main>'</SCRIPT>", "<style media=all>a>b {}</style>", "1 < 2 > 0", "<3"),
+    *("text", " ", "\n", "&nbsp;", "&lt;a&gt;", "&copy ", "&#150;", "it's", '"', "é"),
+]
+
+
+@settings(database=None, derandomize=True, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(PAGE_PIECES), min_size=5, max_size=30).map("".join))
+def test_pages_are_read_as_the_standard_parser_reads_them(page):
+    anchors = plain_parsers.elements(page, "a")
+    assert html.links(page) == [{"href": a["href"], "title": "".join(text)} for a, text in anchors]
+    _, nodes = next(plain_parsers.elements(page, "main"), (None, []))
+    assert html.main_content(page)["full_text"] == "\n".join(nodes)
+
+
+@pytest.mark.parametrize("unfinished", ["<a", "<a x='", "<!--", "<script>", "<a x='>' "])
+def test_a_long_page_of_unfinished_markup_is_read_in_one_pass(unfinished):
+    assert html.main_content("<main>kept</main>" + unfinished * 200_000)["full_text"] == "kept"
+
+
 def test_links_of_another_site(spark):
     page = '<a href="/n/1"> A <b>b</b></a><a href=/x>x</a>'
     page += '<a href="https://s/n/1">again</a><a href=/n/2>'
@@ -196,8 +218,7 @@ def test_damaged_files_have_null_pages_and_stop_nothing(spark):
 
 def test_another_extractor_can_be_plugged_in_but_must_be_installed(spark):
     files = spark.createDataFrame([(b"a\fb",)], "content binary")
-    assert tuples_of(
-        extract_pages(files, lambda data: data.decode().split("\f"))
-    ) == [(["a", "b"],)]
+    split_at_form_feeds = extract_pages(files, lambda data: data.decode().split("\f"))
+    assert tuples_of(split_at_form_feeds) == [(["a", "b"],)]
     with pytest.raises(Exception, match="no_such_pdf_library"):
         extract_pages(files, lambda data: __import__("no_such_pdf_library")).collect()
