@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 
 def split_by_arrival(rows: DataFrame, arrival: Column, batches: int) -> list[DataFrame]:
-    """Consecutive ranges of a never-null ``arrival``, of about equal size, that cover all rows."""
-    fractions = [step / batches for step in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0]
-    if not cuts:
+    """The rows in equal, consecutive spans of ``arrival``, a whole number that is never null."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
         return [rows]
-    between = [(arrival > low) & (arrival <= high) for low, high in itertools.pairwise(cuts)]
-    return [rows.where(span) for span in (arrival <= cuts[0], *between, arrival > cuts[-1])]
+    starts = sorted({first + (last - first + 1) * step // batches for step in range(batches + 1)})
+    return [rows.where(arrival.between(low, high - 1)) for low, high in itertools.pairwise(starts)]

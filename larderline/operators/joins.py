@@ -46,16 +46,19 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_null_safe(rows: DataFrame, lookup: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``join_lookup`` in which null keys equal each other."""
+    key = f"struct({', '.join(f'`{name}`' for name in keys)}) AS _key"
+    values = [f"`{name}`" for name in lookup.rows.columns if name not in keys]
+    joined = join_lookup(rows.selectExpr("*", key), lookup.select(key, *values), ["_key"], how)
+    return joined.drop("_key")
+
+
 def rows_with_keys(rows: DataFrame, wanted: Snapshot, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``wanted``. Nulls equal each other."""
-    return _filter_by_keys(rows, wanted, keys, "left_semi")
+    return join_null_safe(rows, wanted, keys, "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, unwanted: Snapshot, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``unwanted``. Nulls equal each other."""
-    return _filter_by_keys(rows, unwanted, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, listed: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
-    key = f"struct({', '.join(f'`{name}`' for name in keys)}) AS _key"
-    return join_lookup(rows.selectExpr("*", key), listed.select(key), ["_key"], how).drop("_key")
+    return join_null_safe(rows, unwanted, keys, "left_anti")

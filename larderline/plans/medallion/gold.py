@@ -4,7 +4,7 @@ Frames count rows, not calendar periods, so a missing or repeated period shifts
 stay, one series can be any size; its windows go through ``OrderedGroups``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larderline.functions.numbers import percent_change, round_half_up
@@ -17,6 +17,7 @@ from larderline.storage.warehouse import Warehouse
 MONTHS_PER_YEAR = 12
 QUARTERS_PER_YEAR = 4
 DECIMALS = 2
+RETAIL_SERIES = ("state", "industry")
 TURNOVER_MEASURES = ("turnover_3m_avg", "turnover_12m_avg", "yoy_growth_pct")
 
 
@@ -46,13 +47,34 @@ def rounded(rows: DataFrame, *measures: str) -> DataFrame:
 
 def summarise_retail(turnover: DataFrame) -> DataFrame:
     """Stored silver turnover rows with their rolling averages and growth."""
-    groups = OrderedGroups.of(turnover, ["state", "industry"], ["month", "turnover_millions"])
+    groups = OrderedGroups.of(turnover, RETAIL_SERIES, ["month", "turnover_millions"])
     measured = groups.with_neighbours(
         lambda series: turnover_measures("turnover_millions", series), before=MONTHS_PER_YEAR
     )
     return rounded(measured.rows(), *TURNOVER_MEASURES)
 
 
+def years_within_reach(turnover: DataFrame, is_new: Column) -> DataFrame:
+    """The years of each series that must be read to summarise it again after rows were added.
+
+    A year ``changes`` if it has a new row or begins less than a frame after a year that has. The
+    other years returned only supply the frames of those.
+    """
+    onward = Window.partitionBy(*RETAIL_SERIES).orderBy("year")
+    backward = Window.partitionBy(*RETAIL_SERIES).orderBy(F.desc("year"))
+    end_of_last_new = F.max(F.expr("IF(has_new, stop, NULL)")).over(onward)
+    start_of_next_new = F.min(F.expr("IF(has_new, stop - size, NULL)")).over(backward)
+    return (
+        turnover.groupBy(*RETAIL_SERIES, "year")
+        .agg(F.expr("count(*) AS size"), F.bool_or(is_new).alias("has_new"))
+        .withColumn("stop", F.sum("size").over(onward))
+        .withColumn("changes", F.expr("stop - size") - end_of_last_new < MONTHS_PER_YEAR)
+        .withColumn("leads_in", start_of_next_new - F.col("stop") < MONTHS_PER_YEAR)
+        .where("changes OR leads_in")
+        .selectExpr(*RETAIL_SERIES, "year", "changes IS TRUE AS changes")
+    )
+
+
 def summarise_prices(prices: DataFrame) -> DataFrame:
     """Stored silver price rows with their change over the year."""
     groups = OrderedGroups.of(prices, ["state", "index_category"], ["quarter", "cpi_index"])

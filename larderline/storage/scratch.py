@@ -6,8 +6,8 @@ prune their columns.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -22,7 +22,7 @@ from larderline.storage.files import qualify, remove_folder
 # What a row costs in a broadcast hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 48
 
-_to_remove: ContextVar[list[str]] = ContextVar("to_remove")
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -35,21 +35,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
-    _to_remove.get([]).append(folder)
+    if_temporary(lambda: remove_folder(folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_results() -> Iterator[None]:
-    """Remove, on leaving the block, what this thread has materialized within it."""
-    folders: list[str] = []
-    outer = _to_remove.set(folders)
-    try:
+    """Remove, on leaving the block, the intermediate results that were made within it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
-    finally:
-        _to_remove.reset(outer)
-        for folder in folders:
-            remove_folder(folder)
+
+
+def if_temporary(remove: Callable[[], object]) -> None:
+    """Have ``remove`` called at the end of the enclosing ``temporary_results``, if there is one."""
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(remove)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larderline.operators.expectations import Rules, failure_counts
 from larderline.storage import catalog, files
-from larderline.storage.scratch import scratch_folder
+from larderline.storage.scratch import if_temporary, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new namespace in the shared scratch folder, for a run that keeps nothing."""
-        return cls(spark, f"larderline_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, f"larderline_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        if_temporary(lambda: spark.sql(f"DROP NAMESPACE {warehouse.namespace} CASCADE"))
+        return warehouse
 
     def folder(self, name: str) -> str:
         """A folder beside the tables, for landed files and stream checkpoints."""

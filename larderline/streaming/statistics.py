@@ -13,12 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from larderline.functions.numbers import parse_number, percent_change
 from larderline.functions.periods import quarter_number
 from larderline.operators.expectations import count_failures
+from larderline.operators.joins import join_null_safe
 from larderline.plans.medallion import gold, silver, tables
 from larderline.plans.prices import clean as prices
 from larderline.plans.retail.clean import RETAIL_CLEANING, read_clean_turnover
 from larderline.plans.retail.revisions import RevisedTurnover
 from larderline.sources.feeds import CPI, RETAIL, headline_rows
 from larderline.storage.keyed import KeyedTable
+from larderline.storage.scratch import snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.ingest import live
 from larderline.streaming.replay import replay_tables
@@ -44,7 +46,10 @@ MONITORED_RULES = {
 
 
 class LiveRetailSummary:
-    """The gold retail summary. A late month corrects the averages and growth after it."""
+    """The gold retail summary. A late month corrects the averages and growth after it.
+
+    A new month touches nearly every series, so they are kept and recomputed year by year.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -53,7 +58,8 @@ class LiveRetailSummary:
             LIVE_RETAIL_SUMMARY,
             "state string, industry string, month date, turnover_millions double, year int, "
             "quarter int, turnover_3m_avg double, turnover_12m_avg double, yoy_growth_pct double",
-            keys=["state", "industry"],
+            keys=[*gold.RETAIL_SERIES, "year"],
+            locality=F.expr("coalesce(year, 0)"),
         )
 
     def read(self) -> DataFrame:
@@ -64,7 +70,14 @@ class LiveRetailSummary:
         return batch_writer(self._warehouse, LIVE_RETAIL_SUMMARY.name, decoded, self._apply)
 
     def _apply(self, turnover: DataFrame, batch_id: int) -> None:
-        self._summary.refresh_from_log(OBSERVED_TURNOVER, turnover, batch_id, gold.summarise_retail)
+        self._warehouse.append(OBSERVED_TURNOVER, turnover, batch_id)
+        history = self._warehouse.read(OBSERVED_TURNOVER)
+        years = snapshot(gold.years_within_reach(history, is_new=F.col(BATCH) == batch_id))
+        needed = join_null_safe(history.drop(BATCH), years, self._summary.keys, "inner")
+        self._summary.rewrite(
+            self._summary.touched_by(years.rows.where("changes")),
+            gold.summarise_retail(needed).where("changes").drop("changes"),
+        )
 
 
 class LatestInflation:

@@ -180,6 +180,15 @@ def test_temporary_results_are_removed_even_after_a_failure(spark):
     assert before.exists() and not outer.exists()
 
 
+def test_a_scratch_namespace_is_temporary_too(spark, warehouse):
+    with temporary_results():
+        short_lived = Warehouse.scratch(spark)
+        short_lived.replace(NUMBERS, warehouse.replace(NUMBERS, spark.range(2)))
+    assert not spark.catalog.databaseExists(short_lived.namespace)
+    assert not Path(short_lived.location.removeprefix("file:")).exists()
+    assert warehouse.read(NUMBERS).count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -4,15 +4,20 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from larderline.plans.medallion import gold, silver
 from larderline.queries import all_queries
 from larderline.settings import STREAM_BATCH_BYTES
+from larderline.sources.archive import stream_table
 from larderline.streaming import ingest, replay
 from larderline.streaming.sink import catch_up
+from larderline.streaming.statistics import LiveRetailSummary
+from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.expected import Expected
-from tests.support.tables import session_settings
+from tests.support.tables import raw_table, session_settings
 from tests.test_queries import EXACT
 
 
@@ -64,6 +69,28 @@ def test_very_old_files_are_ingested_and_each_batch_is_counted(spark, warehouse,
     assert tuples_of(counts) == [(0, "valid_date", 1, 0), (1, "valid_date", 2, 2)]
 
 
+def test_new_rows_reach_twelve_rows_back_and_ahead(spark):
+    sizes = {None: 5, 2010: 12, 2011: 11, 2015: 1, 2016: 11, 2020: 1, 2021: 3}
+    rows = [(None, "20", year) for year, size in sizes.items() for _ in range(size)]
+    columns = "state string, industry string, year int"
+    turnover = spark.createDataFrame([*rows, ("untouched", "20", 2016)], columns)
+    years = gold.years_within_reach(turnover, F.expr("year <=> 2015")).select("year", "changes")
+    assert dict(years.collect()) == {2010: False, 2011: False, 2015: True, 2016: True, 2020: True}
+
+
+def test_late_and_undated_months_correct_the_rows_after_them(spark, warehouse, tmp_path):
+    history = awkward.months(2010, 2012) + awkward.months(2013, 2017)[::5]
+    history += awkward.months(2018, 2023)
+    live = LiveRetailSummary(warehouse)
+    writer = live.writer(stream_table(spark, str(tmp_path), "retail_obs"))
+    for periods in (history, ["2024-01", "2012-12"], [None, "2019-03"]):
+        rows = [awkward.retail("1", None, period, 3 + i * i) for i, period in enumerate(periods)]
+        raw_table(spark, "retail_obs", rows).write.parquet(str(tmp_path), mode="append")
+        catch_up(spark, writer)
+    rebuilt = gold.summarise_retail(silver.decode_retail(spark.read.parquet(str(tmp_path))))
+    assert tuples_of(live.read()) == tuples_of(rebuilt)
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tmp_path):
     for name in "abcd":
         (tmp_path / f"{name}.json").write_text(f'{{"url": "{name}"}}')
