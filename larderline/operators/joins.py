@@ -31,12 +31,11 @@ def join_lookup(
     """
     keys = list(keys)
     if lookup.fits_broadcast:
-        return rows.join(F.broadcast(lookup.rows), keys, how)
+        return rows.join(lookup.for_join(), keys, how)
     rows = materialize(rows) if rows_are_costly else rows
     hot = HotKeys.of(rows if count_keys_in is None else count_keys_in, keys)
-    # Left to itself, Spark would judge the lookup by its compressed size and might broadcast it.
     if not hot:
-        return rows.join(lookup.rows.hint("merge"), keys, how)
+        return rows.join(lookup.for_join(), keys, how)
     limit = settings.HOT_GROUP_ROWS.get(rows.sparkSession)
     needed = min(math.ceil(max(hot.sizes.values()) / limit), _MAX_SALTS)
     salts = F.when(hot.matches(), needed).otherwise(1)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderline.operators.joins import join_lookup, rows_with_keys, rows_without_keys
+from larderline.operators.joins import join_lookup
 from larderline.sources.archive import read_table
 from larderline.storage import files
 from larderline.storage.scratch import materialize, snapshot
@@ -93,10 +93,10 @@ def _listed_files(delivered: DataFrame, sources: DataFrame) -> DataFrame:
     safe = delivered.where(files.stays_inside("path"))
     listed = snapshot(sources.selectExpr("filename AS path").distinct())
     if listed.fits_broadcast:
-        return rows_with_keys(safe, listed, ["path"])
+        return safe.join(listed.for_join(), "path", "left_semi")
     # However long the list is, the files that are not on it are usually few.
-    unlisted = snapshot(rows_without_keys(safe.select("path"), listed, ["path"]))
-    return rows_without_keys(safe, unlisted, ["path"])
+    unlisted = snapshot(safe.select("path").join(listed.for_join(), "path", "left_anti"))
+    return safe.join(unlisted.for_join(), "path", "left_anti")
 
 
 def _in_source_order(*fields: str) -> Column:

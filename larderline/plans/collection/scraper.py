@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from larderline.concurrency import task_count
 from larderline.functions.text import slug
-from larderline.operators.joins import join_lookup
 from larderline.operators.latest import latest_per_key
 from larderline.plans.medallion import tables
 from larderline.plans.medallion.refresh import Refresh
@@ -56,7 +55,7 @@ def scraped_notices(listed: DataFrame, fetches: DataFrame) -> DataFrame:
     kept = snapshot(last_records.drop(*LINK_ORDER))
     fetched = kept.where("error IS NULL").select("fetch_id", "slug", "url", "title")
     answers = fetches.select("fetch_id", "http_status", "html", "fetch_error")
-    pages = join_lookup(answers, fetched, ["fetch_id"], "inner")
+    pages = answers.join(fetched.for_join(), "fetch_id")
     tasks = task_count(pages.sparkSession, kept.count, _PAGES_PER_TASK)
     parsed = extract_details(pages.repartition(tasks, "fetch_id"))
     failed = kept.rows.where("error IS NOT NULL").withColumn("full_text", F.lit(""))

@@ -26,7 +26,7 @@ from larderline.plans.retail.clean import (
 )
 from larderline.sources.archive import read_table
 from larderline.storage.keyed import KeyedTable
-from larderline.storage.scratch import materialize, snapshot
+from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
 CURRENT_TURNOVER = Table(
@@ -141,15 +141,22 @@ class RevisedSummary:
 
 
 def version_history(clean: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Every published version of each figure, numbered, with the span in which it held."""
+    """Every published version of each figure, numbered, with the span in which it held.
+
+    Most figures have only their first version; only the revised ones are put in order.
+    """
+    changes = materialize(accepted(revisions))
+    revised = _keys_of(changes)
+    unrevised = clean.join(revised.for_join(), list(KEY), "left_anti")
     numbered = (
-        OrderedGroups.of(materialize(_versions(clean, revisions)), KEY, RELEASE_ORDER)
+        OrderedGroups.of(materialize(_versions(clean, changes, revised)), KEY, RELEASE_ORDER)
         .with_neighbours(lambda key: {"valid_to": F.lead("released_at").over(key)}, after=1)
         .with_running("version", F.sum, F.lit(1))
     )
-    return numbered.rows().selectExpr(
+    versions = numbered.rows().unionByName(unrevised, allowMissingColumns=True)
+    return versions.selectExpr(
         *KEY,
-        "int(version) AS version",
+        "coalesce(int(version), 1) AS version",
         "turnover",
         "revision_id",
         "released_at AS valid_from",
@@ -161,6 +168,8 @@ def release_difference(
     clean: DataFrame, revisions: DataFrame, old: datetime, new: datetime
 ) -> DataFrame:
     """The figures that differ between what was published before ``old`` and before ``new``."""
+    changes = accepted(revisions)
+    revised = _keys_of(changes.where(F.col("released_at").between(*sorted([old, new]))))
     version = F.struct(*RELEASE_ORDER, "turnover")
     published = [
         F.max(F.when(F.isnull("released_at") | (F.col("released_at") < time), version))
@@ -168,7 +177,8 @@ def release_difference(
         .alias(name)
         for name, time in (("old_turnover", old), ("new_turnover", new))
     ]
-    compared = _versions(clean, revisions).groupBy(*KEY).agg(*published)
+    versions = _versions(clean, rows_with_keys(changes, revised, KEY), revised)
+    compared = versions.groupBy(*KEY).agg(*published)
     return compared.where("old_turnover IS DISTINCT FROM new_turnover").selectExpr(
         *KEY,
         """CASE WHEN old_turnover IS NULL THEN 'added' WHEN new_turnover IS NULL THEN 'removed'
@@ -184,8 +194,7 @@ def release_effects(clean: DataFrame, revisions: DataFrame) -> DataFrame:
     Each revision is compared with the version before it. Only revised keys are put in order.
     """
     changes = materialize(accepted(revisions))
-    originals = rows_with_keys(clean, snapshot(changes.select(*KEY).distinct()), KEY)
-    versions = materialize(originals.unionByName(changes, allowMissingColumns=True))
+    versions = materialize(_versions(clean, changes, _keys_of(changes)))
     compared = OrderedGroups.of(versions, KEY, RELEASE_ORDER).with_neighbours(
         lambda key: {"before": F.lag("turnover").over(key)}, before=1
     )
@@ -260,6 +269,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_clean_turnover(spark, data_dir), read_table(spark, data_dir, "retail_revisions")
 
 
-def _versions(clean: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Original figures and accepted revisions. Originals have no release, so they sort first."""
-    return clean.unionByName(accepted(revisions), allowMissingColumns=True)
+def _keys_of(changes: DataFrame) -> Snapshot:
+    return snapshot(changes.select(*KEY).distinct())
+
+
+def _versions(clean: DataFrame, changes: DataFrame, keys: Snapshot) -> DataFrame:
+    """The changes of some keys, and their original figures: without a release, so sorted first."""
+    originals = clean.join(keys.for_join(), list(KEY), "left_semi")
+    return originals.unionByName(changes, allowMissingColumns=True)

@@ -11,7 +11,12 @@ SUFFIX = ".json"
 NOTICE_FIELDS = ("url", "title", "full_text", "publication_date", "error")
 
 _NOTICE_TYPE = f"struct<{', '.join(f'{name}: string' for name in NOTICE_FIELDS)}>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strict JSON, with texts of any length.
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def notices_in(body: Column) -> Column:
@@ -25,7 +30,7 @@ def notices_in(body: Column) -> Column:
     envelope = F.from_json(
         F.when(body.rlike(r"\A\s*\{"), as_object).otherwise(as_array),
         f"one {_NOTICE_TYPE}, many array<{_NOTICE_TYPE}>, whole boolean",
-        _STRICT_JSON,
+        _JSON_OPTIONS,
     )
 
     def unwrap(parsed: Column) -> Column:

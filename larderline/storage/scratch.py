@@ -66,6 +66,14 @@ class Snapshot:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= settings.BROADCAST_BYTES.get(self.rows.sparkSession)
 
+    def for_join(self) -> DataFrame:
+        """The rows, marked to be broadcast if they fit and else to be shuffled.
+
+        Left to itself, Spark would go by their compressed size. Join to this directly if the other
+        side has each key once, and through ``join_lookup`` if a key may be hot.
+        """
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
     def select(self, *expressions: str) -> "Snapshot":
         """Pick or rename columns; the measured size remains an upper bound."""
         return replace(self, rows=self.rows.selectExpr(*expressions))

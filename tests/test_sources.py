@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from larderline.sources import feeds, html, pdf
 from larderline.sources.folders import read_folder
+from larderline.sources.notices import parse_notices
 from larderline.sources.pdf_positions import page_runs
 from larderline.sources.reports import explode_pages, extract_pages
 from larderline.sources.web_pages import RecallSite, extract_details, extract_links
@@ -60,6 +61,12 @@ def test_very_long_fields_and_records_are_read_whole(spark):
     assert parsed_answers(spark, body).select("obs_comment").first()[0] == comment
 
 
+def test_very_long_notices_are_read_whole(spark):
+    body = """'{"url": "a", "full_text": "' || repeat('x', 21000000 + id) || '"}' AS content"""
+    notices = parse_notices(spark.range(1).selectExpr("'a.json' AS filename", body))
+    assert tuples_of(notices.selectExpr("length(full_text)")) == [(21_000_000,)]
+
+
 def test_request_keys_and_start_periods_are_parameters(spark):
     rows = [
         awkward.retail("9", code, period, 1) for code in "ab" for period in ("1999-12", "2000-01")
