@@ -31,4 +31,4 @@ def last_segment(path: Column | str) -> Column:
 
 def slug(url: Column | str) -> Column:
     """The key under which a notice is kept: the last segment of its URL, trailing slashes aside."""
-    return F.substring(last_segment(F.rtrim(url, F.lit("/"))), 1, SLUG_LENGTH)
+    return F.substring(last_segment(F.btrim(url, F.lit("/"))), 1, SLUG_LENGTH)

@@ -1,8 +1,6 @@
 """The recall scraper, from fetched pages to landed JSON notices. It uses no network."""
 
 import json
-import math
-import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,17 +10,17 @@ from pyspark.sql import functions as F
 from larderline.concurrency import task_count
 from larderline.functions.text import slug
 from larderline.operators.latest import latest_per_key
+from larderline.plans.collection.landing import land_by_slug, read_by_slug
 from larderline.plans.medallion import tables
 from larderline.plans.medallion.refresh import Refresh
 from larderline.sources.archive import read_documents, read_table
 from larderline.sources.notices import NOTICE_FIELDS, read_notices
 from larderline.sources.web_pages import RecallSite, extract_details, extract_links, fetch_failure
 from larderline.storage import files
-from larderline.storage.scratch import Snapshot, materialize, snapshot
+from larderline.storage.scratch import materialize, snapshot
 from larderline.storage.warehouse import Warehouse
 
 NOT_FETCHED = "not fetched"
-SHARD_BYTES = 8 * 1024 * 1024
 _PAGES_PER_TASK = 20_000
 
 LINK_ORDER = ("listed_at", "listing_id", "position")
@@ -114,17 +112,15 @@ class Scraper:
     def land(self, warehouse: Warehouse, folder: str | None = None) -> str:
         """Write the notices and ``_manifest.json`` to a folder, by default in the namespace.
 
-        Notices are spread by slug over files of some megabytes, each a JSON array, since a file per
-        notice would be too many to list. A rerun overwrites these files. Returns the folder.
+        A rerun overwrites the same notices; those no longer listed stay. Returns the folder.
         """
         target = files.qualify(warehouse.spark, folder) if folder else warehouse.folder("notices")
         listed = snapshot(self._listed_notices(), **_link_totals())
-        notices = snapshot(scraped_notices(listed.rows, self.notice_pages))
-        files.write_files(_shards(notices, target), target)
+        landed = land_by_slug(scraped_notices(listed.rows, self.notice_pages), target)
         manifest = {
             "source": self.site.listing_url,
             **listed.metrics,
-            "landed_notices": notices.count,
+            "landed_notices": landed,
             "scrape_timestamp": datetime.now(UTC).isoformat(),
         }
         files.write_text(f"{target}/_manifest.json", json.dumps(manifest, indent=2))
@@ -169,7 +165,7 @@ def recall_scrape(
     """Land one JSON notice per slug beside a manifest, and read the notices back."""
     warehouse = warehouse or Warehouse.scratch(spark)
     folder = Scraper.of_archive(spark, data_dir).land(warehouse)
-    return read_notices(spark, folder).select(slug("url").alias("slug"), *NOTICE_FIELDS)
+    return read_by_slug(spark, folder).drop("source_file")
 
 
 def scraped_recalls_to_silver(
@@ -207,20 +203,3 @@ def _link_totals() -> dict[str, Column]:
         "total_recalls": F.expr("coalesce(sum(links), 0)"),
         "errors": F.expr("coalesce(sum(IF(error IS NULL, 0, links)), 0)"),
     }
-
-
-def _shards(notices: Snapshot, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of the files to land. They cover all of an earlier run's."""
-    earlier = (re.fullmatch(r"notices-(\d+)\.json", name) for name in files.list_names(folder))
-    needed = max(1, math.ceil(notices.size_bytes / SHARD_BYTES))
-    count = max([needed, *(int(found[1]) + 1 for found in earlier if found)])
-    every_shard = notices.rows.sparkSession.range(0, count, numPartitions=1).toDF("shard")
-    records = notices.rows.selectExpr(
-        f"pmod(xxhash64(slug), {count}) AS shard", "to_json(struct(*)) AS record"
-    )
-    return (
-        records.unionByName(every_shard, allowMissingColumns=True)
-        .groupBy(F.format_string("notices-%05d.json", "shard").alias("path"))
-        .agg(F.array_join(F.sort_array(F.collect_list("record")), ",\n").alias("records"))
-        .select("path", F.format_string("[\n%s\n]\n", "records").alias("content"))
-    )

@@ -23,10 +23,11 @@ _PROSE_CHARACTERS = 20
 
 
 def positioned_runs(reports: DataFrame) -> DataFrame:
-    """One row per string shown in a readable report, with its page and place."""
+    """One row per string shown in a readable report, with its place, partitioned by its page."""
     files = extract_pages(reports.select("filename", "content"), page_runs, f"array<{RUN_TYPE}>")
     pages = files.selectExpr("filename", "posexplode(pages) AS (position, runs)")
-    runs = pages.selectExpr("filename", "position + 1 AS page_number", "posexplode(runs)")
+    numbered = pages.selectExpr("filename", "position + 1 AS page_number", "runs")
+    runs = numbered.repartition(*PAGE).selectExpr(*PAGE, "posexplode(runs)")
     return runs.selectExpr(*PAGE, "pos AS drawn", "col.*").where("text != ''")
 
 
@@ -36,7 +37,7 @@ def reading_order(runs: DataFrame) -> DataFrame:
     Sections are read from top to bottom: prose column by column, tables row by row with a tab
     between cells.
     """
-    cells = _with_columns(_with_sections(_cells(runs.repartition(*PAGE))))
+    cells = _with_columns(_with_sections(_cells(runs)))
     section = Window.partitionBy(*PAGE, "section")
     usual_length = F.avg(F.length("text")).over(Window.partitionBy(*PAGE, "section", "column"))
     is_table = (F.max("column").over(section) > 1) & (

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from larderline.plans.collection import downloads, scraper
+from larderline.plans.collection import downloads, landing, scraper
 from larderline.plans.collection.notice_store import SlugStore
 from larderline.plans.medallion import checks, gold, silver, tables
 from larderline.plans.medallion.refresh import Refresh
@@ -123,8 +123,11 @@ def test_cleaning_accounts_for_every_row(spark, warehouse):
     ]
 
 
-def test_a_smaller_scrape_leaves_no_stale_notices(spark, warehouse, raw, tmp_path, monkeypatch):
-    monkeypatch.setattr(scraper, "SHARD_BYTES", 1000)
+def test_a_later_scrape_replaces_only_its_own_slugs(spark, warehouse, raw, tmp_path, monkeypatch):
+    def titles():
+        return tuples_of(landing.read_by_slug(spark, str(tmp_path)).select("slug", "title"))
+
+    monkeypatch.setattr(landing, "FILE_BYTES", 1000)
     scraper.Scraper(raw("listing_pages"), raw("notice_pages")).land(warehouse, str(tmp_path))
     names = sorted(path.name for path in tmp_path.iterdir())
     assert len(names) > 3 and "豆腐" in "".join((tmp_path / name).read_text() for name in names)
@@ -133,10 +136,15 @@ def test_a_smaller_scrape_leaves_no_stale_notices(spark, warehouse, raw, tmp_pat
     source = "https://recalls.example/food-recalls/recalls"
     assert manifest == {"source": source, "total_recalls": 24, "errors": 17, "landed_notices": 8}
 
-    one_page = raw("listing_pages").where("listing_id = 2")
-    scraper.Scraper(one_page, raw("notice_pages")).land(warehouse, str(tmp_path))
-    assert sorted(path.name for path in tmp_path.iterdir()) == names
-    assert notices.read_notices(spark, str(tmp_path)).count() == 1
+    wanted = sorted((dict(titles()) | {"soup": "Corrected", "tea": "New"}).items())
+    page = awkward.link("soup", "Corrected") + awkward.link("tea", "New")
+    later = raw_table(
+        spark, "listing_pages", [awkward.listing(1, 7, awkward.at("2025-01-01"), page)]
+    )
+    for _ in range(2):
+        scraper.Scraper(later, raw("notice_pages")).land(warehouse, str(tmp_path))
+        assert titles() == wanted
+        assert len(list(tmp_path.iterdir())) == len(names) + 1
 
 
 def test_collected_reports_and_their_manifest(warehouse, raw, tmp_path, monkeypatch):

@@ -1,5 +1,6 @@
 """The parsers. All documents here, the damaged ones too, are made up for the tests."""
 
+import base64
 import csv
 import io
 import random
@@ -177,11 +178,11 @@ def test_page_texts_survive_a_trip_through_pdf(pages, compress):
 
 
 def test_all_ways_to_write_and_show_a_string():
-    content = rb"""BT (a (nested) b) Tj <48 6> Tj [(ke) -20 (rn)] TJ (\101\0601\t\q\
+    content = rb"""BT (a (nested) b) Tj <48 6> Tj [(ke) -20 (rn) -300 (it)] TJ (\101\0601\t\q\
 ) ' % (comment) Tj
         1 2 (endstream) " BI /W 1 ID (\xff EI (last) Tj ET"""
     assert pdf.page_texts(pdf_files.from_contents([content])) == [
-        "a (nested) b\nH`\nkern\nA01\tq\nendstream\nlast"
+        "a (nested) b\nH`\nkern it\nA01\tq\nendstream\nlast"
     ]
 
 
@@ -207,6 +208,23 @@ def test_nested_page_trees_packed_objects_and_embedded_fonts():
     ]
 
 
+def test_text_in_a_form_is_read_where_the_page_draws_it():
+    shown = base64.a85encode(pdf_files.placed((10, 20, "in")), adobe=True).removeprefix(b"<~")
+    form = b" /Subtype /Form /Matrix [1 0 0 1 100 0] /Filter [/ASCII85Decode]"
+    content = pdf_files.assemble(
+        [
+            b"<< /Pages 2 0 R >>",
+            b"<< /Kids [3 0 R] >>",
+            b"<< /Resources << /XObject << /Text 5 0 R /Photo 6 0 R >> >> /Contents 4 0 R >>",
+            pdf_files.stream(b"/Photo Do /Text Do " + pdf_files.placed((10, 5, "after"))),
+            pdf_files.stream(shown, extra=form),
+            pdf_files.stream(b"\xff\xd8", extra=b" /Subtype /Image /Filter /DCTDecode"),
+        ]
+    )
+    assert pdf.page_texts(content) == ["in\nafter"]
+    assert [(run["x"], run["y"]) for run in page_runs(content)[0]] == [(110, 20), (10, 5)]
+
+
 def test_damaged_files_have_null_pages_and_stop_nothing(spark):
     sound = pdf_files.from_texts("one", "", "three", compress=True)
     damaged = [
