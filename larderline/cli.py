@@ -13,7 +13,7 @@ from larderline.plans.collection import fetching
 from larderline.plans.collection.downloads import collect_reports
 from larderline.plans.collection.scraper import Scraper
 from larderline.plans.medallion.bronze import failed_requests_table, land_feed
-from larderline.plans.medallion.checks import store_expectation_report
+from larderline.plans.medallion.checks import missing_series, store_expectation_report
 from larderline.plans.medallion.refresh import LandingFolders, Refresh, describe_tables, new_run_id
 from larderline.queries import Query, all_queries
 from larderline.session import get_session
@@ -85,6 +85,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.from_folders(LandingFolders(*folders))
     describe_tables(warehouse).show(truncate=False)
     store_expectation_report(warehouse).orderBy("dataset", "expectation").show(truncate=False)
+    if missing := missing_series(warehouse).count():
+        print(f"Warning: {missing} requested series are missing or do not reach back far enough")
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from larderline.concurrency import side_by_side
 from larderline.operators.joins import join_lookup
+from larderline.plans.medallion import tables
 from larderline.plans.medallion.refresh import Refresh
 from larderline.sources import feeds, notices, reports
 from larderline.sources.archive import read_documents, read_table
@@ -55,6 +56,13 @@ def coverage(records: DataFrame, feed: feeds.Feed) -> DataFrame:
     )
 
 
+def missing_series(warehouse: Warehouse) -> DataFrame:
+    """The requested series whose ``coverage`` in the stored bronze tables falls short."""
+    retail = coverage(warehouse.read(tables.RETAIL_TRADE_BRONZE), feeds.RETAIL)
+    prices = coverage(warehouse.read(tables.CPI_FOOD_BRONZE), feeds.CPI)
+    return retail.unionByName(prices).where("NOT passed").drop("passed")
+
+
 def conflicting_values(records: DataFrame, feed: feeds.Feed) -> DataFrame:
     """The series and periods for which a feed's records hold more than one number."""
     keys = ("region", feed.category, "time_period")

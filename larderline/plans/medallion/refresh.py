@@ -80,41 +80,53 @@ class Refresh:
 
     def retail(self, records: DataFrame) -> None:
         """Refresh the three retail tables from the feed's records."""
-        stored = self._build(tables.RETAIL_TRADE_BRONZE, lambda: records)
-        turnover = self._build(tables.RETAIL_TURNOVER, lambda: silver.decode_retail(stored))
+        self._ingest(tables.RETAIL_TRADE_BRONZE, records)
+        self._derive(tables.RETAIL_TURNOVER, tables.RETAIL_TRADE_BRONZE, silver.decode_retail)
         if self.with_gold:
-            self._build(tables.RETAIL_SUMMARY, lambda: gold.summarise_retail(turnover))
+            self._derive(tables.RETAIL_SUMMARY, tables.RETAIL_TURNOVER, gold.summarise_retail)
 
     def prices(self, records: DataFrame) -> None:
         """Refresh the three price index tables from the feed's records."""
-        stored = self._build(tables.CPI_FOOD_BRONZE, lambda: records)
-        prices = self._build(tables.FOOD_PRICE_INDEX, lambda: silver.decode_prices(stored))
+        self._ingest(tables.CPI_FOOD_BRONZE, records)
+        self._derive(tables.FOOD_PRICE_INDEX, tables.CPI_FOOD_BRONZE, silver.decode_prices)
         if self.with_gold:
-            self._build(tables.FOOD_INFLATION_YOY, lambda: gold.summarise_prices(prices))
+            self._derive(tables.FOOD_INFLATION_YOY, tables.FOOD_PRICE_INDEX, gold.summarise_prices)
 
     def recalls(self, notices: DataFrame) -> None:
         """Refresh the two recall tables."""
-        stored = self._build(tables.RECALLS_BRONZE, lambda: notices)
-        self._build(tables.FOOD_RECALLS, lambda: silver.enrich_recalls(stored))
+        self._ingest(tables.RECALLS_BRONZE, notices)
+        self._derive(tables.FOOD_RECALLS, tables.RECALLS_BRONZE, silver.enrich_recalls)
 
     def reports(self, files: DataFrame) -> None:
         """Refresh the two report tables."""
-        stored = self._build(tables.GROCERY_PDFS_BRONZE, lambda: files)
-        if not self._is_finished(tables.GROCERY_DOCUMENTS):
+        self._ingest(tables.GROCERY_PDFS_BRONZE, files)
+        if self._is_due(tables.GROCERY_DOCUMENTS, tables.GROCERY_PDFS_BRONZE):
+            stored = self.warehouse.read(tables.GROCERY_PDFS_BRONZE)
             silver.store_report_pages(self.warehouse, stored, self.extractor, run_id=self.run_id)
             self.built.append(tables.GROCERY_DOCUMENTS.name)
 
-    def _is_finished(self, table: Table) -> bool:
-        return self.warehouse.notes(table).get("run_id") == self.run_id
-
-    def _build(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
-        if self._is_finished(table):
-            log.info("%s: already finished by run %s", table.name, self.run_id)
-            return self.warehouse.read(table)
-        with temporary_results():
-            stored = self.warehouse.replace(table, rows(), run_id=self.run_id)
+    def _ingest(self, table: Table, rows: DataFrame) -> None:
+        if self._is_due(table):
+            self._store(table, rows)
+
+    def _derive(
+        self, table: Table, upstream: Table, step: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if self._is_due(table, upstream):
+            with temporary_results():
+                self._store(table, step(self.warehouse.read(upstream)))
+
+    def _is_due(self, table: Table, upstream: Table | None = None) -> bool:
+        """Whether this run has not finished the table, or has since had to rebuild its upstream."""
+        is_stale = upstream is not None and upstream.name in self.built
+        if is_stale or self.warehouse.notes(table).get("run_id") != self.run_id:
+            return True
+        log.info("%s: already finished by run %s", table.name, self.run_id)
+        return False
+
+    def _store(self, table: Table, rows: DataFrame) -> None:
+        self.warehouse.replace(table, rows, run_id=self.run_id)
         self.built.append(table.name)
-        return stored
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,6 @@ from larderline.storage.files import COLON_STAND_IN, SCHEME_AND_HOST, qualify
 _ANY_FILE_AGE = "36500d"
 
 # Spark reckons 4 MB for opening a file, which gives tasks of 32 files however tiny they are.
-_SPLITS_PER_TASK = 16
 _SMALL_FILE_BYTES = 16 * 1024
 
 
@@ -63,12 +62,11 @@ def read_folder(spark: SparkSession, folder: str, suffix: str, stream: bool = Fa
 
 
 def _pack_small_files(files: DataFrame) -> DataFrame:
-    """Give each task more of the small files, without a shuffle, so that it writes fewer.
+    """Read the small files in one task per core, without a shuffle, so that fewer are written.
 
     Spark orders files by size, so packing them all would put the largest into one task. The filters
     on ``length`` choose from the listing and open no file.
     """
     small = files.where(F.col("length") <= _SMALL_FILE_BYTES)
-    splits = 0 if files.isStreaming else small.rdd.getNumPartitions()
-    packed = small.coalesce(task_count(files.sparkSession, splits, _SPLITS_PER_TASK))
+    packed = small.coalesce(task_count(files.sparkSession))
     return files.where(F.col("length") > _SMALL_FILE_BYTES).unionByName(packed)

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from larderline.concurrency import task_count
 from larderline.storage.scratch import temporary_results
 from larderline.storage.warehouse import Warehouse
 
@@ -46,7 +47,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     reading small files does. While the stream runs, it uses one task per core for that.
     """
     before = spark.conf.get(_LISTING_TASKS, None)
-    spark.conf.set(_LISTING_TASKS, before or spark.sparkContext.defaultParallelism)
+    spark.conf.set(_LISTING_TASKS, before or task_count(spark))
     try:
         writer.trigger(availableNow=True).start().awaitTermination()
     finally:

@@ -66,6 +66,17 @@ def test_a_crashed_refresh_keeps_the_old_gold_table_and_resumes(spark, warehouse
     assert warehouse.read(tables.RETAIL_SUMMARY).count() == records("true").count()
 
 
+def test_a_resumed_run_rebuilds_what_rests_on_a_table_that_another_run_replaced(spark, warehouse):
+    def landed(count):
+        fields = [f"string(id) AS {name}" for name in notices.NOTICE_FIELDS]
+        return spark.range(count).selectExpr(*fields)
+
+    Refresh(warehouse, "first").recalls(landed(1))
+    warehouse.replace(tables.RECALLS_BRONZE, landed(2), run_id="second")
+    Refresh(warehouse, "first").recalls(landed(3))
+    assert warehouse.read(tables.FOOD_RECALLS).count() == 3
+
+
 STORING_QUERIES = {
     name: query
     for name, query in all_queries().items()
