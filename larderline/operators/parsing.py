@@ -10,15 +10,20 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from larderline.concurrency import task_count
 
+# A scan with this many splits per core keeps all cores busy, even if many of its splits are empty.
+_AMPLE_SPLITS_PER_CORE = 4
+
 
 def spread(documents: DataFrame, unique_key: str) -> DataFrame:
-    """Deal scanned files or pages out over all cores, if they lie in fewer splits than that.
+    """Deal scanned files or pages out over all cores, unless the scan is large.
 
-    Parsing costs far more than reading. A scan that already fills the cores is not shuffled.
+    Parsing costs far more than reading, and a few splits are often uneven: a Parquet row group that
+    spans several of them is read by one task alone.
     """
-    cores = task_count(documents.sparkSession)
-    is_narrow = documents.rdd.getNumPartitions() < cores
-    return documents.repartition(cores, unique_key) if is_narrow else documents
+    cores, splits = task_count(documents.sparkSession), documents.rdd.getNumPartitions()
+    if splits >= _AMPLE_SPLITS_PER_CORE * cores:
+        return documents
+    return documents.repartition(max(cores, splits), unique_key)
 
 
 def parse_column(rows: DataFrame, column: str, parse: Callable[[Any], Any], kind: str) -> DataFrame:

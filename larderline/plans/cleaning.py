@@ -63,8 +63,8 @@ class Cleaning:
 
     def _reduce(self, parsed: DataFrame) -> DataFrame:
         # Filtering first would make Spark parse every row twice: in the filter and in the output.
-        judged = parsed.withColumn(self.value, F.when(passes(self.rules), F.col(self.value)))
-        reduced = judged.groupBy(*self.keys).agg(
+        checked = parsed.withColumn(self.value, F.when(passes(self.rules), F.col(self.value)))
+        reduced = checked.groupBy(*self.keys).agg(
             F.max(self.value).alias(self.value), F.count(self.value).alias("usable_rows")
         )
         return reduced.where(F.isnotnull(self.value))

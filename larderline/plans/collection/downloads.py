@@ -1,7 +1,5 @@
 """The report collector: lands the listed reports that arrived and accounts for the others."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +44,29 @@ def collect_reports(
     target = folder or warehouse.folder("reports")
     landed = files.written_files(_listed_files(delivered, sources), target)
     stored = warehouse.replace(DOWNLOAD_LEDGER, ledger(sources, landed))
-    files.write_files(_manifest_parts(stored), target)
+    source = F.lit(MANIFEST_SOURCE).alias("source")
+    entries, totals = stored.select("*", source), stored.agg(source, *_totals())
+    files.write_files(_manifest_files(entries, totals, F.lit("_manifest")), target)
     return stored
 
 
+def write_publisher_manifests(entries: DataFrame, folder: str) -> None:
+    """Write a manifest for each publisher in a stored ledger, in parts of bounded length."""
+    by_source = entries.withColumnRenamed("publisher", "source")
+    totals = by_source.groupBy("source").agg(*_totals())
+    stem = F.expr("'_manifest-' || md5(source)")
+    files.write_files(_manifest_files(by_source, totals, stem), folder)
+
+
 def publisher_manifests(entries: DataFrame) -> DataFrame:
-    """Per publisher in the ledger: its counts, and the list of its ``files`` by source id."""
+    """Per publisher in the ledger: its counts, and the list of its ``files`` by source id.
+
+    That list is one value. For a publisher of millions of reports, read the ledger instead.
+    """
     return entries.groupBy("publisher").agg(
-        F.expr("count(*) AS total_pdfs"),
-        F.expr("count_if(status = 'ok') AS successful"),
+        *_totals(),
         _in_source_order("filename", "url", "status", "size_bytes").alias("files"),
-        F.expr("current_timestamp() AS download_timestamp"),
+        _download_timestamp(),
     )
 
 
@@ -75,12 +85,9 @@ def download_manifest(
     warehouse = warehouse or Warehouse.scratch(spark)
     sources, delivered = _inputs(spark, data_dir)
     arrived = delivered.selectExpr("path", "bigint(length(content)) AS size_bytes")
-    manifests = materialize(publisher_manifests(ledger(sources, arrived)))
-    named = manifests.selectExpr(
-        "concat('_manifest-', md5(publisher), '.json') AS path", "to_json(struct(*)) AS content"
-    )
-    files.write_files(named, warehouse.folder("reports"))
-    return manifests
+    entries = materialize(ledger(sources, arrived))
+    write_publisher_manifests(entries, warehouse.folder("reports"))
+    return publisher_manifests(entries)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -104,23 +111,29 @@ def _in_source_order(*fields: str) -> Column:
     return F.expr(f"sort_array(collect_list({entry})).entry")
 
 
-def _manifest_parts(entries: DataFrame) -> DataFrame:
-    """``_manifest.json``, continued in ``_manifest-<n>.json`` if one file would be too long."""
-    total, successful = entries.selectExpr("count(*)", "count_if(status = 'ok')").first()
-    parts = max(1, math.ceil(total / MANIFEST_ENTRIES))
-    every_part = entries.sparkSession.range(0, parts, numPartitions=1).toDF("part")
+def _totals() -> list[Column]:
+    return [F.expr("count(*) AS total_pdfs"), F.expr("count_if(status = 'ok') AS successful")]
+
+
+def _manifest_files(entries: DataFrame, totals: DataFrame, stem: Column) -> DataFrame:
+    """A manifest for each ``source`` in ``totals``, which lists the ``entries`` of that source.
+
+    It is named ``<stem>.json``, and goes on in ``<stem>-<n>.json`` if one file would be too long.
+    """
+    parts = f"greatest(1, ceil(total_pdfs / {MANIFEST_ENTRIES})) AS parts"
+    headings = snapshot(totals.selectExpr("*", parts))
+    every_part = headings.rows.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
     listed = _in_source_order("filename", "url", "description", "status", "size_bytes", "error")
-    manifest = F.struct(
-        F.lit(MANIFEST_SOURCE).alias("source"),
-        F.lit(total).alias("total_pdfs"),
-        F.lit(successful).alias("successful"),
-        F.lit(parts).alias("parts"),
-        listed.alias("files"),
-        F.current_timestamp().alias("download_timestamp"),
-    )
+    manifest = F.struct(*headings.rows.columns, listed.alias("files"), _download_timestamp())
     return (
-        entries.withColumn("part", F.expr(f"pmod(xxhash64(source_id), {parts})"))
+        join_lookup(entries, headings, ["source"])
+        .withColumn("part", F.expr("pmod(xxhash64(source_id), parts)"))
         .unionByName(every_part, allowMissingColumns=True)
-        .groupBy(F.expr("concat('_manifest', IF(part = 0, '', '-' || part), '.json') AS path"))
+        .groupBy(*headings.rows.columns, "part")
         .agg(F.to_json(manifest, {"pretty": "true"}).alias("content"))
+        .withColumn("path", F.concat(stem, F.expr("IF(part = 0, '', '-' || part) || '.json'")))
     )
+
+
+def _download_timestamp() -> Column:
+    return F.current_timestamp().alias("download_timestamp")

@@ -261,7 +261,7 @@ def retail_release_diff(
 
 
 def retail_release_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the size and direction of each release's revisions, to judge first figures by."""
+    """Measure the size and direction of each release's revisions: how firm first figures are."""
     return release_effects(*_inputs(spark, data_dir))
 
 

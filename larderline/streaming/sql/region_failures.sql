@@ -1,5 +1,5 @@
 -- uses: retail_observations
-WITH judged AS (
+WITH checked AS (
     SELECT region, unnest([
                {'expectation': 'valid_obs_value', 'met': number IS NOT NULL},
                {'expectation': 'valid_turnover', 'met': number >= 0},
@@ -9,5 +9,5 @@ WITH judged AS (
     FROM retail_observations
 )
 SELECT region, expectation, count(*) AS total, count(*) FILTER (met IS NOT TRUE) AS failed
-FROM judged
+FROM checked
 GROUP BY ALL

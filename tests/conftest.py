@@ -10,8 +10,9 @@ from tests.support.tables import tiny_limits, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session on all cores in which, as on a cluster, a task that fails gets another attempt."""
     session = get_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

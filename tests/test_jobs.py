@@ -175,6 +175,20 @@ def test_collected_reports_and_their_manifest(warehouse, raw, tmp_path, monkeypa
     assert len({entry["url"] for part in parts for entry in part["files"]}) == 8
 
 
+def test_a_large_publishers_manifest_is_written_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(downloads, "MANIFEST_ENTRIES", 20)
+    rows = [
+        {"source_id": i, "publisher": "Large" if i else "A/B", "url": str(i)} for i in range(101)
+    ]
+    nothing = spark.createDataFrame([], "path string, size_bytes bigint")
+    entries = downloads.ledger(raw_table(spark, "report_sources", rows), nothing)
+    downloads.write_publisher_manifests(entries, str(tmp_path))
+    parts = [json.loads(path.read_text()) for path in tmp_path.glob("_manifest-*.json")]
+    totals = sorted((part["source"], part["total_pdfs"]) for part in parts)
+    assert totals == [("A/B", 1)] + [("Large", 100)] * 5
+    assert sorted(int(file["url"]) for part in parts for file in part["files"]) == list(range(101))
+
+
 def test_compaction_gives_one_file_per_year_and_replaces_itself(spark, warehouse, awkward_dir):
     files = notices.read_archived_notice_files(spark, awkward_dir)
     compact_notices(warehouse, files)

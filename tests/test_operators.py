@@ -13,6 +13,7 @@ from larderline.operators.graph import ancestor_paths, connected_components
 from larderline.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
+from larderline.operators.parsing import spread
 from larderline.operators.skew import HotKeys
 from larderline.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
 from larderline.storage.scratch import materialize, snapshot
@@ -123,6 +124,16 @@ def test_key_filters_treat_nulls_as_equal(spark, either_limits):
     assert tuples_of(rows_without_keys(rows, listed, "xy")) == [(None, "a")]
 
 
+def test_one_long_row_group_is_spread_but_a_large_scan_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_group = materialize(spark.range(0, 8000, numPartitions=1).selectExpr("md5(string(id)) key"))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": 0}):
+        tasks = spread(one_group, "key").select(F.spark_partition_id()).distinct()
+        assert tasks.count() >= cores
+    large = spark.range(0, 8000, numPartitions=10 * cores)
+    assert spread(large, "id") is large
+
+
 def test_latest_row_wins_whole_even_with_null_values(spark):
     rows = spark.createDataFrame(
         [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, 1, "x")],
