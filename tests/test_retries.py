@@ -16,6 +16,8 @@ from tests.support.tables import tiny_limits
 @pytest.fixture
 def unreliable(spark):
     """The numbers below 40, from four tasks whose first attempts all fail at their end."""
+    if "," not in spark.sparkContext.master:
+        pytest.skip("a session that was already running gives tasks only one attempt")
 
     def fail_once(batches):
         yield from batches
