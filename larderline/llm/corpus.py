@@ -36,6 +36,11 @@ def salt(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
 
+def uniform(column: str) -> Column:
+    """A draw between 0 and 1 that depends on nothing but the column's value."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 52)) / (1 << 52)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the rows' columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larderline.llm.corpus import uniform
 from larderline.llm.tasks import add_columns, share
 from larderline.operators.joins import join_lookup
 from larderline.storage.scratch import materialize, snapshot
@@ -101,7 +102,7 @@ def fit_language_model(
     """
     known = labelled.where("lang IS NOT NULL").select("lang", "text")
     counts = snapshot(known.groupBy("lang").count())
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
+    place = uniform("text") * F.col("count")
     drawn = (
         join_lookup(known, counts, ["lang"], "inner")
         .select("lang", "text", place.alias("place"))

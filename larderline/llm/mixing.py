@@ -46,7 +46,7 @@ def mix_sources(
     Other columns pass through, no rows give no rows, and the same seed gives the same mix.
     """
     length = F.greatest(F.col(size).cast("long"), F.lit(0))
-    lot = F.xxhash64(F.lit(seed), "doc_id", *(["text"] if "text" in docs.columns else []))
+    lot = F.xxhash64(F.lit(seed), "doc_id", *sorted({"text", "text_hash"} & set(docs.columns)))
     cell, plan = unused_name(docs, "_cell"), unused_name(docs, "_plan")
     placed = docs.withColumn(cell, F.struct("source", length.alias("size"), salt(lot).alias("salt")))
     cells = materialize(placed.groupBy(F.col(cell).alias("cell")).count())

@@ -11,9 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderline.concurrency import task_count
-from larderline.llm import bpe, exact_duplicates, language, mixing, search, url_filter
+from larderline.llm import (
+    bpe,
+    exact_duplicates,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    search,
+    toxicity,
+    url_filter,
+)
 from larderline.llm.corpus import word_count
-from larderline.storage.scratch import materialize
+from larderline.operators.joins import join_lookup
+from larderline.storage.scratch import materialize, snapshot
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -52,6 +64,27 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def token_digests() -> list[Column]:
+    """The number of ``token_ids``, their digest as decimals with commas, and that of ``decoded``."""
+    return [
+        F.expr("bigint(size(token_ids)) AS n_tokens"),
+        F.expr("sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256"),
+        F.expr("sha2(decoded, 256) AS decoded_sha256"),
+    ]
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every copy of any repeated 200 bytes goes, the first too."""
+    docs = read_documents(spark, data_dir)
+    return repeats.remove_repeats(docs, min_bytes=200, keep_first=False).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth are held out of training, to measure it by."""
     docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(0, 5))
@@ -82,6 +115,18 @@ FROM parsed LEFT JOIN LATERAL (
 """
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a third are held out, to measure it by."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~in_fold(1, 3)))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        in_fold(1, 3).alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.7D) AS predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that a mix of the corpus's own size takes."""
     docs = read_documents(spark, data_dir)
@@ -97,6 +142,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    docs = read_documents(spark, data_dir)
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    trusted = join_lookup(docs.select("doc_id", "text"), snapshot(good), ["doc_id"], "left_semi")
+    return quality.judge_quality(docs, trusted, keep_quantile=0.9).drop("text_hash")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -117,18 +170,19 @@ FROM scored QUALIFY rank <= 20
 """
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, a similarity of 0.75 or more."""
+    groups = near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), 5, 0.75)
+    return groups.select("doc_id", "n_shingles", "component_id", "group_size")
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     ranks = read_vocabulary(tokenizer_dir)
     encoded = bpe.encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
-    return bpe.decode_tokens(encoded.drop("text"), ranks).selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    return bpe.decode_tokens(encoded.drop("text"), ranks).select("doc_id", *token_digests())
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

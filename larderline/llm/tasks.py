@@ -1,5 +1,6 @@
 """Running NumPy steps inside Spark tasks, a bounded amount of data at a time."""
 
+import math
 import pickle
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -7,6 +8,7 @@ from itertools import groupby
 from operator import attrgetter
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +55,10 @@ def add_columns(
 
 
 def map_rows(rows: DataFrame, work: RowWork, schema: str) -> DataFrame:
-    """The tuples that ``work`` yields for each partition, which it gets as named tuples."""
+    """The tuples that ``work`` yields for each partition, which it gets as named tuples.
+
+    Arrays of longs arrive as NumPy arrays, and a null one as an empty one.
+    """
     names, result = rows.columns, StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 
@@ -63,7 +68,7 @@ def map_rows(rows: DataFrame, work: RowWork, schema: str) -> DataFrame:
             row
             for batch in batches
             for part in _slices(batch)
-            for row in map(record, *(column.to_pylist() for column in part.columns))
+            for row in map(record, *map(_cells, part.columns))
         )
         for made in chunks(work(records), _row_bytes, _SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(_arrays(zip(*made), fields), schema=fields)
@@ -96,6 +101,20 @@ def chunks(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> It
         yield chunk
 
 
+def shard_count(rows: DataFrame, items: int, items_per_shard: int) -> int:
+    """One shard per shuffle partition of the rows' session, or more if they would be too large."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, math.ceil(items / items_per_shard))
+
+
+def split_by(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Each shard that occurs, with its part of every column in the same order as before."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
+        if len(part):
+            yield int(shards[part[0]]), *(column[part] for column in columns)
+
+
 class _WithCode:
     """Lets a broadcast, which uses plain pickle, carry an object together with its class."""
 
@@ -114,6 +133,13 @@ def _slices(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordB
         yield from _slices(values.slice(len(values) // 2))
 
 
+def _cells(column: pa.Array) -> list:
+    if not (pa.types.is_list(column.type) and pa.types.is_int64(column.type.value_type)):
+        return column.to_pylist()
+    values, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0))
+    return [values[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def _arrays(columns: Iterable, fields: Iterable[pa.Field]) -> list[pa.Array]:
     return [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
 
