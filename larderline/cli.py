@@ -60,7 +60,7 @@ def _scrape(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.data_dir:
         scraper = Scraper.of_archive(spark, options.data_dir, site)
     else:
-        scraper = fetching.crawl(spark, site, options.client, options.max_pages)
+        scraper = fetching.crawl(spark, site, options.client)
     print(f"Landed in {scraper.land(_warehouse(spark, options), options.folder)}")
 
 
@@ -162,7 +162,6 @@ def _parser() -> argparse.ArgumentParser:
 
     scrape = command("scrape", _scrape)
     scrape.add_argument("--site", default=RecallSite.base_url, help="the site's address")
-    scrape.add_argument("--max-pages", type=int, default=fetching.MAX_LISTING_PAGES)
     scrape.add_argument("--data-dir", help="take the pages from these raw tables; fetch nothing")
 
     collect = command("collect", _collect)

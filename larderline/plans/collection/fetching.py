@@ -3,7 +3,7 @@
 Everything downstream therefore works alike on fresh and on archived answers.
 """
 
-import logging
+import itertools
 import time
 from functools import reduce
 from http import HTTPStatus
@@ -16,9 +16,6 @@ from larderline.sources.feeds import Feed
 from larderline.sources.http import WebClient
 from larderline.sources.web_pages import RecallSite, extract_links, fetch_failure
 
-log = logging.getLogger(__name__)
-
-MAX_LISTING_PAGES = 20
 _TEXT = "make_valid_utf8(string(content))"
 
 
@@ -38,15 +35,10 @@ def pull_feed(
     )
 
 
-def crawl(
-    spark: SparkSession,
-    site: RecallSite,
-    client: WebClient = WebClient(),
-    max_pages: int = MAX_LISTING_PAGES,
-) -> Scraper:
-    """Fetch a site's listing pages and, once each, the notices that they link to."""
+def crawl(spark: SparkSession, site: RecallSite, client: WebClient = WebClient()) -> Scraper:
+    """Fetch all of a site's listing pages and, once each, the notices that they link to."""
     crawl_id = time.time_ns() // 1000
-    listings = _listing_pages(spark, site, client, max_pages, crawl_id)
+    listings = _listing_pages(spark, site, client, crawl_id)
     linked = extract_links(listings, site).select("crawl_id", "url").distinct()
     notices = client.fetch(linked).selectExpr(
         "xxhash64(crawl_id, url) AS fetch_id",
@@ -78,35 +70,36 @@ def download_reports(
 
 
 def _listing_pages(
-    spark: SparkSession, site: RecallSite, client: WebClient, max_pages: int, crawl_id: int
+    spark: SparkSession, site: RecallSite, client: WebClient, crawl_id: int
 ) -> DataFrame:
-    """The pages up to the first that is not full, fetched a few at a time.
+    """The pages up to the last, fetched a few at a time.
 
-    A listing page that fails stops the crawl: going on would silently leave out its notices.
+    The last is the first that is not full, or that repeats an earlier one, as some sites answer for
+    pages past their end. A page that fails stops the crawl: going on would leave out its notices.
     """
     address = F.lit(f"{site.listing_url}?items_per_page={site.links_per_page}&page=")
-    fetched = []
-    for first in range(0, max_pages, client.tasks):
-        wanted = spark.range(first, min(first + client.tasks, max_pages)).select(
+    fetched, seen = [], set()
+    for first in itertools.count(0, client.tasks):
+        wanted = spark.range(first, first + client.tasks).select(
             F.expr(f"{crawl_id} + id AS listing_id"),
             F.lit(crawl_id).alias("crawl_id"),
             F.expr("int(id) AS page_no"),
             F.concat(address, "id").alias("url"),
         )
         answers = client.fetch(wanted).withColumn("html", F.expr(_TEXT))
-        pages = answers.select(*wanted.columns, "fetched_at", "html")
-        links = extract_links(pages, site).groupBy("listing_id").count()
-        full = links.where(F.col("count") >= site.links_per_page)
-        others = answers.join(full, "listing_id", "left_anti").orderBy("page_no")
-        last = others.select("page_no", "http_status", fetch_failure().alias("failure")).first()
-        if last is None:
-            fetched.append(pages)
-            continue
-        is_past_the_end = last.http_status == HTTPStatus.NOT_FOUND and last.page_no > 0
-        if last.failure is not None and not is_past_the_end:
-            raise ConnectionError(f"Listing page {last.page_no} failed: {last.failure}")
-        fetched.append(pages.where(F.col("page_no") <= last.page_no))
-        break
-    else:
-        log.warning("All %d listing pages are full; older notices are left out", max_pages)
-    return reduce(DataFrame.unionByName, fetched)
+        fetched.append(answers.select(*wanted.columns, "fetched_at", "html"))
+        links = (
+            extract_links(fetched[-1], site)
+            .groupBy("listing_id")
+            .agg(F.expr("count(*) AS links"), F.expr("bit_xor(xxhash64(url)) AS digest"))
+        )
+        outcomes = answers.join(links, "listing_id", "left").select(
+            "page_no", "http_status", "links", "digest", fetch_failure().alias("failure")
+        )
+        for page in outcomes.orderBy("page_no").take(client.tasks):
+            is_past_the_end = page.http_status == HTTPStatus.NOT_FOUND and page.page_no > 0
+            if page.failure is not None and not is_past_the_end:
+                raise ConnectionError(f"Listing page {page.page_no} failed: {page.failure}")
+            if (page.links or 0) < site.links_per_page or page.digest in seen:
+                return reduce(DataFrame.unionByName, fetched).where(f"page_no <= {page.page_no}")
+            seen.add(page.digest)

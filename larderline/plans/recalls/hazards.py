@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +16,6 @@ from larderline.storage.warehouse import Table, Warehouse
 HAZARD_MODEL_ACCURACY = Table(
     "hazard_model_accuracy", "Where the latest hazard model is saved, and its test accuracy"
 )
-# The end of a text counts as a word, so that the vocabulary is never empty.
-_WORD_OR_END = r"\p{L}+|\z"
 
 
 def labelled_texts(notices: DataFrame, labels: DataFrame) -> DataFrame:
@@ -26,18 +24,16 @@ def labelled_texts(notices: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(labels.selectExpr("url", "fold", "hazard AS label"), "url", "left")
 
 
-def train_hazard_model(examples: DataFrame) -> PipelineModel:
-    """Learn ``predicted_hazard`` from which words a ``text`` has.
+def train_hazard_model(examples: DataFrame, word_cells: int = 1 << 16) -> PipelineModel:
+    """Learn ``predicted_hazard`` from which words a ``text`` has, hashed into ``word_cells``.
 
     Complement naive Bayes (Rennie et al., 2003) copes with uneven classes, and it only counts, so
     training takes a fixed number of passes and does not depend on how rows are partitioned.
     """
     classes = StringIndexer(inputCol="label", outputCol="target").fit(examples)
     stages = [
-        RegexTokenizer(
-            inputCol="text", outputCol="words", pattern=_WORD_OR_END, gaps=False, minTokenLength=0
-        ),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=word_cells, binary=True),
         NaiveBayes(labelCol="target", modelType="complement", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_hazard", labels=classes.labels),
     ]

@@ -1,6 +1,7 @@
 """The network side of collection. Every site and answer here is made up for the tests."""
 
 import io
+from dataclasses import replace
 from email.message import Message
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -114,10 +115,11 @@ def test_a_missing_page_ends_a_crawl_but_a_failed_one_stops_it(spark):
         fetching.crawl(spark, SITE, client_for(listing_answers("ab", 503, "c")))
 
 
-def test_a_crawl_that_runs_out_of_pages_says_so(spark, caplog):
-    scraper = fetching.crawl(spark, SITE, client_for(listing_answers("ab", "cd")), max_pages=1)
-    assert scraper.notice_pages.count() == 2
-    assert "older notices are left out" in caplog.text
+def test_a_crawl_goes_on_until_the_site_only_repeats_its_last_page(spark):
+    pages = [letter + letter.upper() for letter in "abcdefghijklmnopqrstuvw"]
+    client = replace(client_for(listing_answers(*pages, *pages[-1:] * 40)), tasks=13)
+    scraper = fetching.crawl(spark, SITE, client)
+    assert (scraper.listing_pages.count(), scraper.notice_pages.count()) == (24, 46)
 
 
 def test_the_last_source_that_answers_supplies_a_file(spark, warehouse):

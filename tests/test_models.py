@@ -1,10 +1,12 @@
 """The learned and heuristic results, on made-up inputs whose right answer is known."""
 
+import itertools
 import math
 import random
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from larderline.plans.recalls import hazards
@@ -100,6 +102,14 @@ def test_hazards_with_one_wordless_example_or_none(spark, warehouse):
     assert classify(spark, warehouse, [("x", "chemical", "test")]) == [None]
 
 
+def test_the_rarest_word_of_a_huge_vocabulary_still_reaches_the_hazard_model(spark):
+    filler = " ".join(map("".join, itertools.product("abcdefghijklmnopqrstuvw", repeat=4)))
+    examples = [(filler, "chemical"), (f"{filler} peanut", "allergen")]
+    model = hazards.train_hazard_model(spark.createDataFrame(examples, "text string, label string"))
+    notice = model.transform(spark.createDataFrame([("peanut",)], "text string")).first()
+    assert notice.features.numNonzeros() == 1 and notice.words == ["peanut"]
+
+
 def test_near_spellings_link_exactly_the_names_one_edit_apart(spark):
     pairs = [("cat", "cut"), ("dog", "dogs"), ("émus", "mus"), ("bird", "bid"), ("x", "y")]
     apart = ["form", "from", "abcde", "bcdea", "long", "longer"]
@@ -134,6 +144,21 @@ def test_topics_tell_two_themes_apart(spark, warehouse):
     assert warehouse.read(topics.REPORT_TOPICS).count() == 2
 
 
+def test_topics_are_learned_from_every_page_and_every_word(spark, warehouse, monkeypatch):
+    rates, fit = [], LDA.fit
+
+    def recording_fit(lda, rows):
+        rates.append(lda.getSubsamplingRate())
+        return fit(lda, rows)
+
+    monkeypatch.setattr(LDA, "fit", recording_fit)
+    own_word = "'word' || translate(string(id), '0123456789', 'abcdefghij') AS page_text"
+    pages = spark.range(1_200).selectExpr("'a.pdf' AS filename", "id AS page_number", own_word)
+    tagged = topics.tag_topics(warehouse, pages.coalesce(2), topics=2)
+    assert rates == [1.0]
+    assert tagged.where("topic_words LIKE 'word%'").count() == 1_200
+
+
 def test_columns_and_tables_come_out_in_reading_order(spark):
     heading = "A heading that is long enough to run right across both of the columns"
     left = [f"left column, line {number} of prose" for number in range(3)]
