@@ -19,10 +19,13 @@ MAIN_TEXT_TAGS = ("main", "article", "body")
 
 _VALUE = r"""=++ \s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ )"""
 _INSIDE_TAG = rf"(?: [^=>]++ | {_VALUE} )*+"
+# A tag that ends in "/>" has no content, unless that slash belongs to an unquoted value.
+_REST_OF_OPENING_TAG = rf"(?: [^=>/]++ | /(?!>) | {_VALUE} )*+ >"
 _TEXT_THEN_MARKUP = re.compile(
     rf"""(?P<text> (?: [^<]++ | < (?![a-z/!?]) | < [^>]*+ \Z )*+ )
     (?: <!-- .*? (?: --\s*> | \Z )
-      | < (?P<code> script | style ) (?=[\s/>]) {_INSIDE_TAG} (?<!/)> .*? (?: </(?P=code)\s*> | \Z )
+      | < (?P<code> script | style ) (?=[\s/>]) {_REST_OF_OPENING_TAG}
+        .*? (?: </(?P=code)\s*> | \Z )
       | < (?P<tag> /? [a-z] [^\s/>]*+ ) (?P<inside> {_INSIDE_TAG} ) >?
       | < [/!?] [^>]*+ >
     )?""",
@@ -31,13 +34,13 @@ _TEXT_THEN_MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=++\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
-def links(html: str) -> list[dict[str, str]]:
-    """The ``href`` and ``title`` of every link, in document order."""
+def links(html: str, marker: str = "") -> list[dict[str, str]]:
+    """The ``href`` and ``title`` of every link whose address has the marker, in document order."""
     page = _Page(html)
     return [
-        {"href": link.attributes["href"], "title": page.text(link)}
+        {"href": href, "title": page.text(link)}
         for link in page.elements("a")
-        if "href" in link.attributes
+        if (href := link.attributes.get("href")) is not None and marker in href
     ]
 
 

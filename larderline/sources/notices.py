@@ -23,7 +23,8 @@ def notices_in(body: Column) -> Column:
     """The objects in a file's text, by the declared schema; null if the file is malformed.
 
     Spark stops reading after a text's first JSON value. The text is therefore parsed inside an
-    envelope, whose last field is reached only if nothing follows that value.
+    envelope, whose last field is reached only if that value is followed by nothing, or by further
+    fields. To rule those out, the text must also be the only element when put into an array.
     """
     as_object = F.concat(F.lit('{"one":'), body, F.lit(',"whole":true}'))
     as_array = F.concat(F.lit('{"many":'), body, F.lit(',"whole":true}'))
@@ -37,7 +38,8 @@ def notices_in(body: Column) -> Column:
         objects = F.coalesce(parsed["many"], F.array(parsed["one"]))
         return F.when(parsed["whole"] & F.forall(objects, F.isnotnull), objects)
 
-    return F.transform(F.array(envelope), unwrap)[0]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(is_one_value, F.transform(F.array(envelope), unwrap)[0])
 
 
 def parse_notices(files: DataFrame, *kept: Column) -> DataFrame:

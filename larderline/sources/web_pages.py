@@ -1,6 +1,7 @@
 """The recall site's fetched pages: links from listing pages, and text from notice pages."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +37,14 @@ def extract_links(listing_pages: DataFrame, site: RecallSite = RecallSite()) ->
 
     page = ["listing_id", "crawl_id", "listed_at"]
     pages = listing_pages.withColumnRenamed("fetched_at", "listed_at").select(*page, "html")
-    parsed = parse_column(pages, "html", html.links, "array<struct<href: string, title: string>>")
-    notices = F.filter("html", lambda link: link["href"].contains(site.notice_path))
+    notice_links = partial(html.links, marker=site.notice_path)
+    parsed = parse_column(pages, "html", notice_links, "array<struct<href: string, title: string>>")
     first_occurrences = F.expr(
         "inline(transform(array_distinct(urls), (url, i) -> struct("
         "i + 1 AS position, url AS url, links[array_position(urls, url) - 1].title AS title)))"
     )
     return (
-        parsed.withColumn("links", notices)
+        parsed.withColumnRenamed("html", "links")
         .withColumn("urls", F.transform("links", absolute))
         .select(*page, first_occurrences)
     )

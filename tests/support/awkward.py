@@ -15,6 +15,13 @@ ODD_PERIODS = [
 ]
 ODD_PERIODS += ["2024-01-01", "2024-Q5", "2021-q2", "2019Q3", "2024-Q1\n", "２０２４-01", "😀", "￮"]
 
+# Notice files, damaged on purpose, whose text runs on after its first JSON value.
+RUNAWAY_NOTICES = [
+    '{"url":"a"},"title":"x"',
+    '{"url":"g"},"many":[{"url":"other"}]',
+    '{"url":"b"},"whole":true} garbage',
+]
+
 
 def at(day, hours=0.0):
     return datetime.fromisoformat(day).replace(tzinfo=UTC) + timedelta(hours=hours)

@@ -3,12 +3,14 @@
 import base64
 import csv
 import io
+import json
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from larderline.plans.medallion.checks import audit_notice_files
 from larderline.sources import feeds, html, pdf
 from larderline.sources.folders import read_folder
 from larderline.sources.notices import parse_notices
@@ -68,6 +70,25 @@ def test_very_long_notices_are_read_whole(spark):
     assert tuples_of(notices.selectExpr("length(full_text)")) == [(21_000_000,)]
 
 
+def test_a_notice_file_is_malformed_exactly_if_python_finds_it_so(spark):
+    def records_in(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            return None
+        objects = value if isinstance(value, list) else [value]
+        return len(objects) if all(isinstance(item, dict) for item in objects) else None
+
+    chance = random.Random(9)
+    pieces = ['{"url":"a"}', "{}", *"[]{}, ", ',"title":"x"', ',"many":[', ',"whole":true', "null"]
+    bodies = ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(5_000)]
+    files = spark.createDataFrame(enumerate(bodies + awkward.RUNAWAY_NOTICES), "n int, body string")
+    audit = audit_notice_files(files.selectExpr("n || '.json' AS path", "body"))
+    found = dict(audit.selectExpr("path", "IF(outcome = 'malformed', NULL, records)").collect())
+    for n, body in enumerate(bodies + awkward.RUNAWAY_NOTICES):
+        assert found[f"{n}.json"] == records_in(body), body
+
+
 def test_request_keys_and_start_periods_are_parameters(spark):
     rows = [
         awkward.retail("9", code, period, 1) for code in "ab" for period in ("1999-12", "2000-01")
@@ -103,6 +124,7 @@ def test_only_visible_files_directly_in_the_folder_are_read(spark, tmp_path):
         ("<main>a<main>b</main>c</main>d", "a\nb\nc"),
         ("<main>a<!-- x -->b<br>&nbsp;c &amp; d < e", "a\nb\nc & d < e"),
         ("<main><script>if (a < b) '</main>'</script><style>p {}</style>x</main>", "x"),
+        ("<main>A<script src=/js/>var x=1</script>B<style a=b/>p {}</style></main>", "A\nB"),
     ],
 )
 def test_main_text(page, text):
@@ -127,6 +149,7 @@ PAGE_PIECES = [
     *("<a href=/x/>", '<A id=1 HREF = "a&amp;b>" href=later>', "<a href>", '<a href="x"/>', "</a>"),
     *("<!-- <a href=c> -->", "<!DOCTYPE html>", "<?xml ?>", "<script src='a'/>", "<scripted>"),
     *("<script>a<b '</main>'</SCRIPT>", "<style media=all>a>b {}</style>", "1 < 2 > 0", "<3"),
+    *("<script src=/js/><a href=d></script>", "<style a=b />", "<script/>", "<style/ >x</style>"),
     *("text", " ", "\n", "&nbsp;", "&lt;a&gt;", "&copy ", "&#150;", "it's", '"', "é"),
 ]
 
@@ -145,8 +168,14 @@ def test_a_long_page_of_unfinished_markup_is_read_in_one_pass(unfinished):
     assert html.main_content("<main>kept</main>" + unfinished * 200_000)["full_text"] == "kept"
 
 
+def test_only_links_with_the_marker_get_a_title():
+    page = "<a href=/other>unclosed" * 50_000 + "<a href=/n/1>wanted</a>"
+    assert html.links(page, "/n/") == [{"href": "/n/1", "title": "wanted"}]
+
+
 def test_links_of_another_site(spark):
     page = '<a href="/n/1"> A <b>b</b></a><a href=/x>x</a>'
+    page += "<script src=/js/><a href=/n/3>hidden</a></script>"
     page += '<a href="https://s/n/1">again</a><a href=/n/2>'
     listings = raw_table(
         spark, "listing_pages", [awkward.listing(1, 1, awkward.at("2024-01-01"), page)]

@@ -61,6 +61,8 @@ def test_very_old_files_are_ingested_and_each_batch_is_counted(spark, warehouse,
     catch_up(spark, writer)
     (tmp_path / "old.json").write_text('[{"url": "b"}, {"url": "c"}]')
     os.utime(tmp_path / "old.json", (1, 1))
+    for number, body in enumerate(awkward.RUNAWAY_NOTICES):
+        (tmp_path / f"malformed-{number}.json").write_text(body)
     catch_up(spark, writer)
     catch_up(spark, writer)
     stored = warehouse.read(ingest.LIVE_FOOD_RECALLS).select("source_url", "source_file")
