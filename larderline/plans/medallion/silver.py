@@ -1,5 +1,6 @@
 """Silver: readable names and real types. Repeats and bad rows stay, and nothing is shuffled."""
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from larderline.sources.reports import (
     extract_pages,
     read_archived_reports,
 )
+from larderline.storage.files import write_text
 from larderline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,16 +81,23 @@ def report_pages(
 def store_report_pages(
     warehouse: Warehouse, reports: DataFrame, extractor: Extractor = pdf.page_texts, **notes: str
 ) -> DataFrame:
-    """Replace the table of pages, and log how many files could not be read."""
+    """Replace the table of pages, and store how many files could not be read."""
     observation = Observation()
     pages = report_pages(reports, extractor, observation)
     stored = warehouse.replace(tables.GROCERY_DOCUMENTS, pages, **notes)
     counts = observation.get
     level = logging.WARNING if counts["unreadable"] else logging.INFO
     log.log(level, "%(unreadable)d of %(files)d report files are unreadable", counts)
+    write_text(f"{warehouse.folder('extraction')}/report_files.json", json.dumps(counts))
     return stored
 
 
+def extraction_counts(warehouse: Warehouse) -> DataFrame:
+    """How many report ``files`` the stored pages come from, and how many were ``unreadable``."""
+    counts = warehouse.spark.read.schema("files bigint, unreadable bigint")
+    return counts.json(warehouse.folder("extraction"))
+
+
 def read_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver recall rows, straight from the raw tables."""
     return enrich_recalls(read_archived_notices(spark, data_dir))

@@ -6,9 +6,8 @@ HELVETICA = b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /Win
 PAGE = b"<< /Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
 
 
-def stream(data, compress=False, extra=b""):
-    if compress:
-        data, extra = zlib.compress(data), extra + b" /Filter /FlateDecode"
+def stream(data, compress=False):
+    data, extra = (zlib.compress(data), b" /Filter /FlateDecode") if compress else (data, b"")
     return b"<< /Length %d%s >>\nstream\n%s\nendstream" % (len(data), extra, data)
 
 
@@ -53,10 +52,3 @@ def from_texts(*pages, compress=False):
     return from_contents(
         [b"BT /F1 9 Tf 12 TL 56 790 Td\n%s\nET" % lines for lines in shown], compress
     )
-
-
-def placed(*runs):
-    """A content stream that shows each ``(x, y, text)`` in 10-point type."""
-    return b"\n".join(
-        b"BT /F1 10 Tf %d %d Td %s Tj ET" % (x, y, literal(text)) for x, y, text in runs
-    )

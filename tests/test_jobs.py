@@ -105,6 +105,7 @@ def test_a_rerun_replaces_commented_tables_and_adds_nothing(spark, awkward_dir):
 def test_unreadable_reports_are_counted(spark, warehouse, awkward_dir, caplog):
     silver.store_report_pages(warehouse, reports.read_archived_reports(spark, awkward_dir))
     assert "3 of 8 report files are unreadable" in caplog.text
+    assert rows_of(silver.extraction_counts(warehouse)) == [{"files": 8, "unreadable": 3}]
 
 
 def test_failed_requests_and_incomplete_headers_are_listed(raw):

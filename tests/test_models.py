@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from larderline.plans.recalls import hazards
 from larderline.plans.recalls.companies import near_spellings
-from larderline.plans.reports import layout, topics
+from larderline.plans.reports import topics
 from larderline.plans.reports.search import frequent_terms
 from larderline.plans.retail import forecast, seasons
 from larderline.plans.retail.clean import RETAIL_CLEANING, read_clean_turnover
-from tests.support import awkward, pdf_files
+from tests.support import awkward
 from tests.support.compare import tuples_of
 from tests.support.tables import raw_table
 
@@ -157,26 +157,3 @@ def test_topics_are_learned_from_every_page_and_every_word(spark, warehouse, mon
     tagged = topics.tag_topics(warehouse, pages.coalesce(2), topics=2)
     assert rates == [1.0]
     assert tagged.where("topic_words LIKE 'word%'").count() == 1_200
-
-
-def test_columns_and_tables_come_out_in_reading_order(spark):
-    heading = "A heading that is long enough to run right across both of the columns"
-    left = [f"left column, line {number} of prose" for number in range(3)]
-    right = [f"right column, line {number} of prose" for number in range(2)]
-    table = [["State", "Stores", "Sales"], ["NSW", "12", "3.4"]]
-    runs = [(50, 800, heading), (50, 600, "Two"), (68, 601, "wor"), (83, 600, "ds")]
-    runs += [(50, 780 - 12 * row, text) for row, text in enumerate(left)]
-    runs += [(300, 780 - 12 * row, text) for row, text in enumerate(right)]
-    runs += [
-        (50 + 120 * column, 700 - 12 * row, text)
-        for row, cells in enumerate(table)
-        for column, text in enumerate(cells)
-    ]
-    random.Random(8).shuffle(runs)
-    content = pdf_files.from_contents([pdf_files.placed(*runs)])
-    reports = spark.createDataFrame([("a.pdf", content)], "filename string, content binary")
-    (page,) = layout.reading_order(layout.positioned_runs(reports)).collect()
-    assert page.page_text.split("\n") == [
-        heading, *left, *right, *map("\t".join, table), "Two words"
-    ]
-    assert (page.columns, page.table_rows) == (2, 2)

@@ -14,7 +14,6 @@ SHUFFLES = {
     "notice_detail": 0,
     "recall_states_whole_word": 0,
     "report_extraction_audit": 0,
-    "report_layout_text": 1,
     "cpi_rebase": 2,
     "decline_streaks": 2,
     "food_headline_gap": 2,

@@ -196,12 +196,3 @@ def test_every_page_gets_one_topic_or_none(run):
             assert row["topic_share"] is None and row["topic_words"] is None
         else:
             assert 0 < row["topic_share"] <= 1 and row["topic_words"]
-
-
-def test_single_column_pages_are_read_line_by_line(run):
-    expected = []
-    for page in run.expected.rows("SELECT filename, page_number, page_text FROM grocery_documents"):
-        lines = [" ".join(line.split()) for line in page["page_text"].splitlines() if line.strip()]
-        if lines:
-            expected.append({**page, "page_text": "\n".join(lines), "columns": 1, "table_rows": 0})
-    assert_same_rows(run.rows("report_layout_text"), expected)

@@ -1,6 +1,5 @@
 """The parsers. All documents here, the damaged ones too, are made up for the tests."""
 
-import base64
 import csv
 import io
 import json
@@ -14,7 +13,6 @@ from larderline.plans.medallion.checks import audit_notice_files
 from larderline.sources import feeds, html, pdf
 from larderline.sources.folders import read_folder
 from larderline.sources.notices import parse_notices
-from larderline.sources.pdf_positions import page_runs
 from larderline.sources.reports import explode_pages, extract_pages
 from larderline.sources.web_pages import RecallSite, extract_details, extract_links
 from tests.support import awkward, pdf_files, plain_parsers
@@ -215,43 +213,38 @@ def test_all_ways_to_write_and_show_a_string():
     ]
 
 
-def test_nested_page_trees_packed_objects_and_embedded_fonts():
-    to_unicode = b"""1 beginbfchar <0001> <00660069> endbfchar
-        2 beginbfrange <0002> <0003> <0067> <0004> <0004> [<8C46>] endbfrange"""
-    packed = b"20 0 21 44 << /Type /Page /Contents [5 0 R 6 0 R] >>   << /Type /Page >>"
-    font = b"<< /Subtype /Type0 /ToUnicode 4 0 R /DescendantFonts [<< /W [1 [600] 2 4 100] >>] >>"
-    content = pdf_files.assemble(
+def nested_pages(resources):
+    """A file whose second page lies deeper in the tree, inherits resources and has two streams."""
+    return pdf_files.assemble(
         [
             b"<< /Pages 2 0 R >>",
-            b"<< /Kids [21 0 R 3 0 R] /Resources << /Font << /F1 %s >> >> >>" % font,
-            b"<< /Kids [20 0 R] >>",
-            pdf_files.stream(to_unicode, compress=True),
-            pdf_files.stream(b"2 0 0 2 5 0 cm BT /F1 10 Tf 1 0 0 1 10 20 Tm"),
-            pdf_files.stream(b"<0001000200030004> Tj ET"),
-            pdf_files.stream(packed, compress=True, extra=b" /Type /ObjStm /N 2 /First 11"),
+            b"<< /Kids [4 0 R 3 0 R] /Resources << %s >> >>" % resources,
+            b"<< /Kids [5 0 R] >>",
+            b"<< /Type /Page >>",
+            b"<< /Type /Page /Contents [6 0 R 7 0 R] >>",
+            pdf_files.stream(b"BT /F1 10 Tf"),
+            pdf_files.stream(rb"(caf\351) Tj ET", compress=True),
         ]
     )
-    assert pdf.page_texts(content) == ["", "figh豆"]
-    assert page_runs(content) == [
-        [], [{"x": 25, "y": 40, "width": 18, "size": 20, "text": "figh豆"}]
-    ]
 
 
-def test_text_in_a_form_is_read_where_the_page_draws_it():
-    shown = base64.a85encode(pdf_files.placed((10, 20, "in")), adobe=True).removeprefix(b"<~")
-    form = b" /Subtype /Form /Matrix [1 0 0 1 100 0] /Filter [/ASCII85Decode]"
-    content = pdf_files.assemble(
-        [
-            b"<< /Pages 2 0 R >>",
-            b"<< /Kids [3 0 R] >>",
-            b"<< /Resources << /XObject << /Text 5 0 R /Photo 6 0 R >> >> /Contents 4 0 R >>",
-            pdf_files.stream(b"/Photo Do /Text Do " + pdf_files.placed((10, 5, "after"))),
-            pdf_files.stream(shown, extra=form),
-            pdf_files.stream(b"\xff\xd8", extra=b" /Subtype /Image /Filter /DCTDecode"),
-        ]
-    )
-    assert pdf.page_texts(content) == ["in\nafter"]
-    assert [(run["x"], run["y"]) for run in page_runs(content)[0]] == [(110, 20), (10, 5)]
+def test_nested_page_trees_and_images_are_no_obstacle():
+    resources = b"/Font << /F1 %s >> /XObject << /X << /Subtype /Image >> >>" % pdf_files.HELVETICA
+    assert pdf.page_texts(nested_pages(resources)) == ["", "café"]
+
+
+@pytest.mark.parametrize(
+    "resources",
+    [
+        b"/Font << /F1 << /Encoding /MacRomanEncoding >> >>",
+        b"/Font << /F1 << /Encoding << /Differences [1 /F /o /d] >> >> >>",
+        b"/Font << /F1 << /Subtype /Type0 /Encoding /Identity-H >> >>",
+        b"/XObject << /X << /Subtype /Form >> >>",
+    ],
+)
+def test_files_whose_text_would_come_out_wrong_are_unreadable(resources):
+    with pytest.raises(ValueError, match="unsupported"):
+        pdf.page_texts(nested_pages(resources))
 
 
 def test_damaged_files_have_null_pages_and_stop_nothing(spark):
