@@ -3,39 +3,50 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from larderline.concurrency import side_by_side
 from larderline.functions.text import slug
 from larderline.operators.batches import split_by_arrival
-from larderline.operators.joins import rows_with_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
 from larderline.plans.collection.scraper import FETCH_ORDER
 from larderline.sources.archive import read_documents, read_table
 from larderline.sources.web_pages import extract_details
-from larderline.storage.keyed import KeyedTable
+from larderline.storage.keyed import ResolvedTable
 from larderline.storage.scratch import materialize
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
-NOTICES_BY_SLUG = Table("notices_by_slug", "The last fetch of every notice slug, good or failed")
+NOTICES_BY_SLUG = Table(
+    "notices_by_slug",
+    "The last fetch of every notice slug in each batch, good or failed; the latest of them counts",
+    partition_column=BATCH,
+)
 SLUG_WRITES = Table(
     "slug_writes", "How often each crawl fetched each notice slug", partition_column=BATCH
 )
 
 
 class SlugStore:
-    """One row per slug, in which the latest fetch wins whatever order the crawls are applied in."""
+    """One row per slug, in which the latest fetch wins whatever order the crawls are applied in.
+
+    A batch appends only its own winners, so it never copies the texts of earlier ones.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._notices = KeyedTable(
+        self._notices = ResolvedTable(
             warehouse,
             NOTICES_BY_SLUG,
             "slug string, fetch_id bigint, url string, full_text string, publication_date string, "
-            "error string, first_fetched_at timestamp, writes bigint, fetched_at timestamp",
-            keys=["slug"],
+            "error string, fetched_at timestamp",
+            lambda fetches: latest_per_key(fetches, ["slug"], FETCH_ORDER),
         )
+        columns = "slug string, crawl_id bigint, first_fetched_at timestamp, writes bigint"
+        self._writes = ResolvedTable(warehouse, SLUG_WRITES, columns, lambda rows: rows.distinct())
 
     def read(self) -> DataFrame:
-        return self._notices.read().drop("fetched_at")
+        totals = self._writes.read().groupBy("slug").agg(
+            F.expr("min(first_fetched_at) AS first_fetched_at"), F.expr("sum(writes) AS writes")
+        )
+        return self._notices.read().drop("fetched_at").join(totals, "slug")
 
     def apply(self, fetches: DataFrame, batch_id: int) -> None:
         """Upsert the fetches of whole crawls. A crawl counts once, however often it is applied."""
@@ -43,19 +54,12 @@ class SlugStore:
         per_crawl = writes.groupBy("slug", "crawl_id").agg(
             F.expr("min(fetched_at) AS first_fetched_at"), F.expr("count(*) AS writes")
         )
-        touched = self._notices.touched_by(self._warehouse.append(SLUG_WRITES, per_crawl, batch_id))
-        crawls = rows_with_keys(self._warehouse.read(SLUG_WRITES).drop(BATCH), touched, ["slug"])
-        totals = (
-            crawls.distinct()
-            .groupBy("slug")
-            .agg(
-                F.expr("min(first_fetched_at) AS first_fetched_at"), F.expr("sum(writes) AS writes")
-            )
+        winners = extract_details(latest_per_key(writes.drop("crawl_id"), ["slug"], FETCH_ORDER))
+        side_by_side(
+            fetches.sparkSession,
+            lambda: self._writes.append(per_crawl, batch_id),
+            lambda: self._notices.append(winners, batch_id),
         )
-        new = extract_details(latest_per_key(writes.drop("crawl_id"), ["slug"], FETCH_ORDER))
-        stored = self._notices.rows_of(touched).select(*new.columns)
-        winners = latest_per_key(stored.unionByName(new), ["slug"], FETCH_ORDER)
-        self._notices.rewrite(touched, winners.join(totals, "slug"))
 
 
 def text_versions(details: DataFrame) -> DataFrame:

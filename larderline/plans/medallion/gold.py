@@ -54,20 +54,18 @@ def summarise_retail(turnover: DataFrame) -> DataFrame:
     return rounded(measured.rows(), *TURNOVER_MEASURES)
 
 
-def years_within_reach(turnover: DataFrame, is_new: Column) -> DataFrame:
+def years_within_reach(years: DataFrame) -> DataFrame:
     """The years of each series that must be read to summarise it again after rows were added.
 
-    A year ``changes`` if it has a new row or begins less than a frame after a year that has. The
-    other years returned only supply the frames of those.
+    ``years`` has each year's ``size`` in rows and whether it ``has_new`` ones. A year ``changes`` if
+    it has, or begins less than a frame after a year that has. The others returned supply frames.
     """
     onward = Window.partitionBy(*RETAIL_SERIES).orderBy("year")
     backward = Window.partitionBy(*RETAIL_SERIES).orderBy(F.desc("year"))
     end_of_last_new = F.max(F.expr("IF(has_new, stop, NULL)")).over(onward)
     start_of_next_new = F.min(F.expr("IF(has_new, stop - size, NULL)")).over(backward)
     return (
-        turnover.groupBy(*RETAIL_SERIES, "year")
-        .agg(F.expr("count(*) AS size"), F.bool_or(is_new).alias("has_new"))
-        .withColumn("stop", F.sum("size").over(onward))
+        years.withColumn("stop", F.sum("size").over(onward))
         .withColumn("changes", F.expr("stop - size") - end_of_last_new < MONTHS_PER_YEAR)
         .withColumn("leads_in", start_of_next_new - F.col("stop") < MONTHS_PER_YEAR)
         .where("changes OR leads_in")

@@ -13,10 +13,10 @@ from larderline.concurrency import side_by_side
 from larderline.functions.numbers import percent_change
 from larderline.operators.batches import split_by_arrival
 from larderline.operators.expectations import passes, rejects
-from larderline.operators.joins import rows_with_keys
+from larderline.operators.joins import join_lookup, rows_with_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
-from larderline.plans.medallion.gold import TURNOVER_MEASURES, rounded, turnover_measures
+from larderline.plans.medallion import gold
 from larderline.plans.retail.clean import (
     KEY,
     KEY_RULES,
@@ -25,7 +25,7 @@ from larderline.plans.retail.clean import (
     read_clean_turnover,
 )
 from larderline.sources.archive import read_table
-from larderline.storage.keyed import KeyedTable
+from larderline.storage.keyed import KeyedTable, Layout
 from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
@@ -36,9 +36,7 @@ CURRENT_SUMMARY = Table(
     "retail_current_summary", "Revised turnover with 3- and 12-month averages and yearly growth"
 )
 TURNOVER_HISTORY = Table("retail_history", "Every published version of each turnover figure")
-ACCEPTED_REVISIONS = Table(
-    "accepted_revisions", "Valid revisions; a null turnover is a delete", partition_column=BATCH
-)
+ACCEPTED_REVISIONS = Table("accepted_revisions", "Valid revisions; a null turnover is a delete")
 REJECTED_REVISIONS = Table(
     "rejected_revisions", "Revisions as received, with the rules they broke", partition_column=BATCH
 )
@@ -50,6 +48,7 @@ REVISION_RULES = {
 }
 RELEASE_ORDER = ("released_at", "revision_id")
 _FIGURE_COLUMNS = "region string, industry string, month date, turnover double"
+_BY_YEAR_AND_SERIES = Layout(hashed=SERIES, period="year(month)")
 
 
 def accepted(revisions: DataFrame) -> DataFrame:
@@ -69,8 +68,8 @@ class RevisedTurnover:
 
     Accepted revisions are logged, and the keys that a batch touches are decided afresh from the
     log. So a late, older revision cannot undo a newer one, not even a delete, and applying a batch
-    again changes nothing. The figures are kept by year, since most revisions concern recent months.
-    The names of the three tables begin with ``prefix``.
+    again changes nothing. Figures and log are partitioned by year and series, and a batch reads and
+    rewrites only its own partitions. The names of the three tables begin with ``prefix``.
     """
 
     def __init__(self, warehouse: Warehouse, prefix: str = ""):
@@ -80,7 +79,7 @@ class RevisedTurnover:
             for table in (CURRENT_TURNOVER, ACCEPTED_REVISIONS, REJECTED_REVISIONS)
         )
         columns = f"{_FIGURE_COLUMNS}, revision_id bigint, revisions_seen bigint"
-        self._figures = KeyedTable(warehouse, figures, columns, KEY, locality=F.year("month"))
+        self._figures = KeyedTable(warehouse, figures, columns, KEY, _BY_YEAR_AND_SERIES)
 
     @property
     def has_been_revised(self) -> bool:
@@ -97,6 +96,10 @@ class RevisedTurnover:
         """The figures, with the deciding ``revision_id`` and the number of ``revisions_seen``."""
         return self._figures.read()
 
+    def read_beside(self, changes: DataFrame) -> DataFrame:
+        """A part of the figures that has the whole of every series in ``changes``."""
+        return self._figures.read_beside(changes)
+
     def apply(self, revisions: DataFrame, batch_id: int) -> DataFrame:
         """Merge a batch and quarantine its invalid rows. Returns the revisions accepted."""
         changes = accepted(revisions)
@@ -119,25 +122,37 @@ class RevisedSummary:
     def __init__(self, warehouse: Warehouse):
         measures = "turnover_3m_avg double, turnover_12m_avg double, yoy_growth_pct double"
         columns = f"{_FIGURE_COLUMNS}, {measures}"
-        self._rows = KeyedTable(warehouse, CURRENT_SUMMARY, columns, SERIES)
+        self._rows = KeyedTable(warehouse, CURRENT_SUMMARY, columns, KEY, _BY_YEAR_AND_SERIES)
 
     def read(self) -> DataFrame:
         return self._rows.read()
 
     def rebuild(self, figures: DataFrame) -> None:
         """Summarise every series."""
-        self._rows.load(self._summarise(figures))
+        self._rows.load(self._summarise(figures).drop("frame_start"))
 
     def refresh(self, figures: DataFrame, changes: DataFrame) -> None:
-        """Summarise again the series that occur in ``changes``, from the revised ``figures``."""
-        touched = self._rows.touched_by(changes)
-        self._rows.rewrite(touched, self._summarise(rows_with_keys(figures, touched, SERIES)))
+        """Summarise again the series that occur in ``changes``, from the revised ``figures``.
+
+        Only the rows whose frames hold a changed month are rewritten.
+        """
+        months = changes.groupBy(*SERIES).agg(F.collect_set("month").alias("changed"))
+        in_frame = "one -> one BETWEEN coalesce(frame_start, one) AND month"
+        affected = materialize(
+            self._summarise(join_lookup(figures, snapshot(months), SERIES, "inner"), "changed")
+            .where(f"exists(changed, {in_frame})")
+            .drop("changed", "frame_start")
+        )
+        touched = self._rows.touched_by(affected.select(*KEY).union(changes.select(*KEY)))
+        self._rows.rewrite(touched, affected)
 
     @staticmethod
-    def _summarise(figures: DataFrame) -> DataFrame:
+    def _summarise(figures: DataFrame, *kept: str) -> DataFrame:
         series = Window.partitionBy(*SERIES).orderBy("month")
-        measures = turnover_measures("turnover", series)
-        return rounded(figures.select(*KEY, "turnover").withColumns(measures), *TURNOVER_MEASURES)
+        measures = gold.turnover_measures("turnover", series)
+        measures["frame_start"] = F.lag("month", gold.MONTHS_PER_YEAR).over(series)
+        measured = figures.select(*KEY, "turnover", *kept).withColumns(measures)
+        return gold.rounded(measured, *gold.TURNOVER_MEASURES)
 
 
 def version_history(clean: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -238,7 +253,7 @@ def retail_summary_incremental(
     figures.start_from(clean)
     summary.rebuild(figures.read())
     changes = figures.apply(revisions, batch_id=0)
-    summary.refresh(figures.read(), changes)
+    summary.refresh(figures.read_beside(changes), changes)
     return summary.read()
 
 

@@ -25,5 +25,8 @@ HOT_GROUP_ROWS = Setting("spark.larderline.hotGroupRows", 100_000)
 # The records of a CSV file of more bytes than this are dealt out over many tasks.
 LARGE_FILE_BYTES = Setting("spark.larderline.largeFileBytes", 4 * 1024 * 1024)
 
+# A new table that is merged into gets this many hash buckets for each year or other period.
+KEY_BUCKETS = Setting("spark.larderline.keyBuckets", 4)
+
 # A stream takes at most this many bytes of files per batch, so a failure repeats no more than that.
 STREAM_BATCH_BYTES = Setting("spark.larderline.streamBatchBytes", 256 * 1024**3)

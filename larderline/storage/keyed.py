@@ -1,26 +1,40 @@
-"""Upserts and deletes on a Parquet table, by rewriting the partitions that they touch."""
+"""Tables that batches change key by key, at a cost that follows the batch and not the table."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderline.concurrency import task_count
+from larderline import settings
+from larderline.concurrency import side_by_side
 from larderline.operators.joins import rows_with_keys, rows_without_keys
-from larderline.storage.scratch import Snapshot, snapshot
+from larderline.storage.catalog import column_definitions
+from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
-_BUCKET = "bucket"
+_PART = "bucket"
+_COMPACTED = -1
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is partitioned: by ``period``, and within it by a hash of the ``hashed`` keys.
+
+    The period is SQL for a never-null whole number, worked out from the key, that keys which tend
+    to change together have in common, such as their year. The number of hash ``buckets`` is fixed
+    when the table is created, by default from the setting ``KEY_BUCKETS``.
+    """
+
+    hashed: Sequence[str]
+    period: str = "0"
+    buckets: int | None = None
 
 
 class KeyedTable:
-    """A table whose rows are replaced key by key. A key may have several rows; nulls are equal.
+    """A table whose rows are replaced key by key, by rewriting the partitions of those keys.
 
-    It is partitioned into ``buckets``, whose number is fixed when the table is created, by default
-    to the number of cores. A key's bucket follows from its ``locality``: a never-null whole number,
-    worked out from the key, that keys which tend to change together have in common, such as their
-    year. A batch then leaves most buckets alone. By default it is the key's hash.
+    A key may have several rows, and nulls are equal. Without a layout, all keys are hashed.
     """
 
     def __init__(
@@ -29,44 +43,57 @@ class KeyedTable:
         table: Table,
         columns: str,
         keys: Sequence[str],
-        buckets: int | None = None,
-        locality: Column | None = None,
+        layout: Layout | None = None,
     ):
-        self._warehouse = warehouse
-        self._table = replace(table, partition_column=_BUCKET)
-        self.keys = list(keys)
-        wanted = buckets or task_count(warehouse.spark)
-        warehouse.create_if_missing(self._table, columns, buckets=str(wanted))
-        self._buckets = int(warehouse.notes(self._table)["buckets"])
-        locality = F.xxhash64(*keys) if locality is None else locality
-        self._bucket = F.pmod(locality, F.lit(self._buckets))
+        self._warehouse, self._table = warehouse, replace(table, partition_column=_PART)
+        self.keys, layout = list(keys), layout or Layout(keys)
+        rule = ", ".join([layout.period, *layout.hashed])
+        wanted = layout.buckets or settings.KEY_BUCKETS.get(warehouse.spark)
+        warehouse.create_if_missing(self._table, columns, buckets=str(wanted), layout=rule)
+        noted = warehouse.notes(self._table)
+        if noted.get("layout") != rule:
+            raise ValueError(f"{table.name} is partitioned another way; build it in a new namespace")
+        self._layout = replace(layout, buckets=int(noted["buckets"]))
+        self._hash = F.pmod(F.xxhash64(*layout.hashed), F.lit(self._layout.buckets))
+        self._part = F.expr(layout.period).cast("bigint") * self._layout.buckets + self._hash
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._warehouse.read(self._table).drop(_BUCKET)
+        return self._warehouse.read(self._table).drop(_PART)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of all periods in the hash buckets that ``rows`` fall into."""
+        (buckets,) = rows.agg(F.collect_set(self._hash)).first()
+        wanted = F.pmod(_PART, F.lit(self._layout.buckets)).isin(buckets)
+        return self._warehouse.read(self._table).where(wanted).drop(_PART)
 
     def load(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._warehouse.replace_partitions(self._table, self._bucketed(rows), range(self._buckets))
+        stored = self._warehouse.partitions(self._table)
+        self._warehouse.replace_partitions(self._table, self._partitioned(rows), stored)
 
-    def touched_by(self, changes: DataFrame, **metrics: Column) -> Snapshot:
+    def touched_by(self, changes: DataFrame) -> Snapshot:
         """The keys that occur in ``changes``, for ``rows_of`` and ``rewrite``."""
-        return self._with_buckets(changes.select(*self.keys).distinct(), **metrics)
+        return self.with_partitions(changes.select(*self.keys).distinct())
+
+    def with_partitions(self, rows: DataFrame) -> Snapshot:
+        """Like ``touched_by``, for rows that have each key once. They keep their other columns."""
+        return snapshot(rows, parts=F.collect_set(self._part))
 
     def rows_of(self, touched: Snapshot) -> DataFrame:
-        """The stored rows of the touched keys. Other buckets are not read."""
-        return rows_with_keys(self._buckets_of(touched).drop(_BUCKET), touched, self.keys)
+        """The stored rows of the touched keys. Other partitions are not read."""
+        return rows_with_keys(self._partitions_of(touched), touched, self.keys)
 
     def rewrite(self, touched: Snapshot, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all rows of the touched keys; a key without any is deleted.
 
-        The other rows of their buckets are copied, and other buckets are left alone.
+        The other rows of their partitions are copied, and other partitions are left alone.
         """
         if touched.count == 0:
             return
-        kept = rows_without_keys(self._buckets_of(touched), touched, self.keys)
-        content = kept.unionByName(self._bucketed(rows))
-        self._warehouse.replace_partitions(self._table, content, touched.metrics["buckets"])
+        kept = rows_without_keys(self._partitions_of(touched), touched, self.keys)
+        content = self._partitioned(kept.unionByName(rows))
+        self._warehouse.replace_partitions(self._table, content, touched.metrics["parts"])
 
     def upsert(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
@@ -76,43 +103,67 @@ class KeyedTable:
         They replace the rows of their keys. If ``combine`` is given, it gets both the stored and
         the new rows of those keys, and what it returns is stored instead.
         """
-        touched = self._with_buckets(changes)
+        touched = self.with_partitions(changes)
         rows = combine(self.rows_of(touched).unionByName(touched.rows)) if combine else touched.rows
         self.rewrite(touched, rows)
 
     def refresh_from_log(
-        self,
-        log: Table,
-        events: DataFrame,
-        batch_id: int,
-        derive: Callable[[DataFrame], DataFrame],
-        rising_key: str | None = None,
+        self, log: Table, events: DataFrame, batch_id: int, derive: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Append a batch of events to a log, and rebuild the keys that it touches.
-
-        ``derive`` turns all logged events of those keys into their rows. The result depends only on
-        the log, not on batch boundaries, order or retries. Returns the events as stored.
+        """Add a batch of events to a log, and rebuild the keys that it touches.
 
-        ``rising_key`` may name a never-null number in the key that mostly grows with time. The scan
-        of the log then skips the files that end before the batch's least value.
+        The log is partitioned like the table, so only the batch's partitions of either are read.
+        ``derive`` turns all logged events of the touched keys into their rows. The result depends
+        only on the log, not on batch boundaries, order or retries. Returns the events, stored.
         """
-        stored = self._warehouse.append(log, events, batch_id)
-        history = self._warehouse.read(log).drop(BATCH)
-        if rising_key is None:
-            touched = self.touched_by(stored)
-        else:
-            touched = self.touched_by(stored, least=F.coalesce(F.min(rising_key), F.lit(0)))
-            history = history.where(F.col(rising_key) >= touched.metrics["least"])
-        self.rewrite(touched, derive(rows_with_keys(history, touched, self.keys)))
-        return stored
-
-    def _with_buckets(self, rows: DataFrame, **metrics: Column) -> Snapshot:
-        return snapshot(rows, buckets=F.collect_set(self._bucket), **metrics)
-
-    def _buckets_of(self, touched: Snapshot) -> DataFrame:
-        wanted = F.col(_BUCKET).isin(touched.metrics["buckets"])
-        return self._warehouse.read(self._table).where(wanted)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        """Gather each bucket's rows into few files; Spark splits a bucket that is too large."""
-        return rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+        batch = materialize(events.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+        logged = KeyedTable(self._warehouse, log, column_definitions(batch), self.keys, self._layout)
+        touched = self.touched_by(batch)
+        earlier = logged.rows_of(touched).where(F.col(BATCH) != batch_id)
+        history = materialize(earlier.unionByName(batch))
+        side_by_side(
+            self._warehouse.spark,
+            lambda: logged.rewrite(touched, history),
+            lambda: self.rewrite(touched, derive(history.drop(BATCH))),
+        )
+        return batch.drop(BATCH)
+
+    def _partitions_of(self, touched: Snapshot) -> DataFrame:
+        wanted = F.col(_PART).isin(touched.metrics["parts"])
+        return self._warehouse.read(self._table).where(wanted).drop(_PART)
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows into few files; Spark splits one that is too large."""
+        return rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+
+
+@dataclass(frozen=True)
+class ResolvedTable:
+    """A table to which batches only append, and whose rows ``resolve`` reduces when it is read.
+
+    It suits keys such as urls, of which any batch has some in every partition. Once more than
+    ``compact_after`` batches have gathered, the earlier ones are replaced by what they resolve to.
+    ``resolve`` must give the same whether or not some of its rows repeat or were resolved before.
+    """
+
+    warehouse: Warehouse
+    table: Table
+    columns: str
+    resolve: Callable[[DataFrame], DataFrame]
+    compact_after: int = 32
+
+    def __post_init__(self):
+        self.warehouse.create_if_missing(self.table, self.columns)
+
+    def read(self) -> DataFrame:
+        """The resolved rows."""
+        return self.resolve(self.warehouse.read(self.table).drop(BATCH))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. Unless it is time to compact, no stored row is read."""
+        self.warehouse.append(self.table, rows, batch_id)
+        earlier = [batch for batch in self.warehouse.partitions(self.table) if batch != batch_id]
+        if len(earlier) > self.compact_after:
+            stored = self.warehouse.read(self.table).where(F.col(BATCH) != batch_id)
+            compacted = self.resolve(stored.drop(BATCH)).withColumn(BATCH, F.lit(_COMPACTED))
+            self.warehouse.replace_partitions(self.table, compacted, earlier)

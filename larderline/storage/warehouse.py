@@ -98,6 +98,10 @@ class Warehouse:
         layout = self._layout(table.name)
         return layout.notes if layout else {}
 
+    def partitions(self, table: Table) -> list[int]:
+        """The values of a partitioned table's partition column."""
+        return sorted(map(int, self._layout(table.name).folders))
+
     def expectation_counts(self) -> DataFrame:
         """The failures counted when the current rows were written, per table, batch and rule."""
         return self.spark.read.schema(_COUNTS_SCHEMA).json(self.folder("expectations"))

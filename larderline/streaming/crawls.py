@@ -13,20 +13,20 @@ from larderline.operators.ordered_groups import OrderedGroups
 from larderline.operators.parsing import spread
 from larderline.plans.collection.scraper import FETCH_ORDER
 from larderline.sources.web_pages import RecallSite, extract_details, extract_links, fetch_failure
-from larderline.storage.keyed import KeyedTable
+from larderline.storage.keyed import KeyedTable, Layout, ResolvedTable
 from larderline.storage.scratch import materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.replay import replay_tables
 from larderline.streaming.sink import batch_writer
 
 LAST_GOOD_NOTICES = Table(
-    "last_good_notices", "Each notice's last good text, and how many fetches have failed since"
+    "last_good_notices",
+    "Each notice's last good text in each batch, if any; the latest of them counts",
+    partition_column=BATCH,
 )
 BAD_FETCHES = Table("bad_fetches", "Fetches that failed or brought no text", partition_column=BATCH)
 HOURLY_FETCH_ERRORS = Table("hourly_fetch_errors", "The scraper's fetches and errors per UTC hour")
-CRAWL_EVENTS = Table(
-    "crawl_events", "When each crawl saw a notice listed, and fetched it", partition_column=BATCH
-)
+CRAWL_EVENTS = Table("crawl_events", "When each crawl saw a notice listed, and fetched it")
 LINK_FETCHES = Table(
     "link_fetches", "Every listed link with the first fetch that collected it in time, if any"
 )
@@ -35,21 +35,30 @@ LINK_FETCHES = Table(
 class LastGoodNotices:
     """Each notice's last good text, which a failed fetch never erases.
 
-    A late good fetch may fall between failures, so these are logged and counted afresh.
+    A batch appends its own last good texts and its failures, and reads nothing that is stored. A
+    late good fetch may fall between failures, so those since are counted when the result is read.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._notices = KeyedTable(
+        self._notices = ResolvedTable(
             warehouse,
             LAST_GOOD_NOTICES,
             "url string, fetch_id bigint, full_text string, publication_date string, "
-            "bad_since bigint, fetched_at timestamp",
-            keys=["url"],
+            "fetched_at timestamp",
+            lambda fetches: latest_per_key(fetches, ["url"], FETCH_ORDER),
         )
+        warehouse.create_if_missing(BAD_FETCHES, "url string, fetched_at timestamp, fetch_id bigint")
 
     def read(self) -> DataFrame:
-        return self._notices.read().drop("fetched_at")
+        last_good = self._notices.read()
+        marks = snapshot(last_good.selectExpr("url", "struct(fetched_at, fetch_id) AS last_good"))
+        since = (
+            join_lookup(self._warehouse.read(BAD_FETCHES), marks, ["url"], "inner")
+            .groupBy("url")
+            .agg(F.expr("count_if(struct(fetched_at, fetch_id) > last_good) AS bad_since"))
+        )
+        return last_good.join(since, "url", "left").fillna(0, "bad_since").drop("fetched_at")
 
     def writer(self, fetches: DataFrame) -> DataStreamWriter:
         return batch_writer(self._warehouse, LAST_GOOD_NOTICES.name, fetches, self._apply)
@@ -58,22 +67,10 @@ class LastGoodNotices:
         parsed = extract_details(spread(fetches, "fetch_id"))
         details = materialize(parsed.drop("crawl_id", "error"))
         bad = details.where("full_text = ''").select("url", *FETCH_ORDER)
+        good = details.where("full_text != ''")
+        every_url = good.unionByName(bad.select("url"), allowMissingColumns=True)
         self._warehouse.append(BAD_FETCHES, bad, batch_id)
-        touched = self._notices.touched_by(details)
-        candidates = (
-            details.where("full_text != ''")
-            .unionByName(self._notices.rows_of(touched).drop("bad_since"))
-            .unionByName(touched.rows, allowMissingColumns=True)
-        )
-        last_good = snapshot(latest_per_key(candidates, ["url"], FETCH_ORDER))
-        marks = last_good.select("url", "struct(fetched_at, fetch_id) AS last_good")
-        since = (
-            join_lookup(self._warehouse.read(BAD_FETCHES), marks, ["url"], "inner")
-            .groupBy("url")
-            .agg(F.expr("count_if(struct(fetched_at, fetch_id) > last_good) AS bad_since"))
-        )
-        counted = last_good.rows.join(since, "url", "left").fillna(0, "bad_since")
-        self._notices.rewrite(touched, counted)
+        self._notices.append(self._notices.resolve(every_url), batch_id)
 
 
 class HourlyFetchErrors:
@@ -82,9 +79,9 @@ class HourlyFetchErrors:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         columns = "window_start timestamp, fetches bigint, errors bigint, error_rate double"
-        self._hours = KeyedTable(
-            warehouse, HOURLY_FETCH_ERRORS, columns, keys=["window_start"], buckets=1
-        )
+        key = ["window_start"]
+        by_year = Layout(key, period="unix_seconds(window_start) div (365 * 86400)", buckets=1)
+        self._hours = KeyedTable(warehouse, HOURLY_FETCH_ERRORS, columns, key, by_year)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -107,11 +104,16 @@ class LinkFetches:
 
     A stream-stream join would pair every link of a url with every fetch of it, and could never
     release the newest unmatched links. Instead both streams become one log of events, in which each
-    link takes the next fetch. A batch reads and rewrites only what lies near its own crawls.
+    link takes the next fetch. Log and result are partitioned into ranges of ``crawl_span`` crawl
+    ids, and a batch reads and rewrites only those of its own crawls.
     """
 
     def __init__(
-        self, warehouse: Warehouse, site: RecallSite = RecallSite(), limit_seconds: int = 3600
+        self,
+        warehouse: Warehouse,
+        site: RecallSite = RecallSite(),
+        limit_seconds: int = 3600,
+        crawl_span: int = 16,
     ):
         self._warehouse, self._site, self._limit_seconds = warehouse, site, limit_seconds
         self._links = KeyedTable(
@@ -120,7 +122,7 @@ class LinkFetches:
             "listing_id bigint, url string, listed_at timestamp, fetch_id bigint, "
             "delay_seconds double, crawl_id bigint",
             keys=["crawl_id", "url"],
-            locality=F.xxhash64("crawl_id"),
+            layout=Layout(hashed=["url"], period=f"crawl_id div {crawl_span}"),
         )
 
     def read(self) -> DataFrame:
@@ -137,9 +139,7 @@ class LinkFetches:
         return batch_writer(self._warehouse, LINK_FETCHES.name, events, self._apply)
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        self._links.refresh_from_log(
-            CRAWL_EVENTS, events, batch_id, self._match, rising_key="crawl_id"
-        )
+        self._links.refresh_from_log(CRAWL_EVENTS, events, batch_id, self._match)
 
     def _match(self, events: DataFrame) -> DataFrame:
         """Go back in time, fetches before links of one instant, and carry the earliest fetch."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from larderline.concurrency import side_by_side
 from larderline.functions.numbers import parse_number, percent_change
 from larderline.functions.periods import quarter_number
 from larderline.operators.expectations import count_failures
@@ -19,8 +20,8 @@ from larderline.plans.prices import clean as prices
 from larderline.plans.retail.clean import RETAIL_CLEANING, read_clean_turnover
 from larderline.plans.retail.revisions import RevisedTurnover
 from larderline.sources.feeds import CPI, RETAIL, headline_rows
-from larderline.storage.keyed import KeyedTable
-from larderline.storage.scratch import snapshot
+from larderline.storage.keyed import KeyedTable, Layout
+from larderline.storage.scratch import materialize
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.ingest import live
 from larderline.streaming.replay import replay_tables
@@ -28,6 +29,7 @@ from larderline.streaming.sink import batch_writer
 
 OBSERVED_TURNOVER = live(tables.RETAIL_TURNOVER, "live_observed_turnover")
 LIVE_RETAIL_SUMMARY = Table("live_retail_summary", tables.RETAIL_SUMMARY.comment)
+LIVE_YEAR_SIZES = Table("live_retail_year_sizes", "How many rows each series has in each year")
 LATEST_INFLATION = Table(
     "latest_inflation", "The newest index value of each price series, and its change over the year"
 )
@@ -48,7 +50,9 @@ MONITORED_RULES = {
 class LiveRetailSummary:
     """The gold retail summary. A late month corrects the averages and growth after it.
 
-    A new month touches nearly every series, so they are kept and recomputed year by year.
+    A new month touches nearly every series, so they are kept and recomputed year by year. A small
+    table of each year's size says which years a batch reaches, and those are read back from the
+    summary itself. Its rows and the sizes note their batch, so that a repeated one counts once.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -57,26 +61,52 @@ class LiveRetailSummary:
             warehouse,
             LIVE_RETAIL_SUMMARY,
             "state string, industry string, month date, turnover_millions double, year int, "
-            "quarter int, turnover_3m_avg double, turnover_12m_avg double, yoy_growth_pct double",
+            "quarter int, turnover_3m_avg double, turnover_12m_avg double, yoy_growth_pct double, "
+            f"{BATCH} bigint",
             keys=[*gold.RETAIL_SERIES, "year"],
-            locality=F.expr("coalesce(year, 0)"),
+            layout=Layout(hashed=gold.RETAIL_SERIES, period="coalesce(year, 0)"),
+        )
+        self._sizes = KeyedTable(
+            warehouse,
+            LIVE_YEAR_SIZES,
+            "state string, industry string, year int, size bigint, added bigint, last_batch bigint",
+            keys=gold.RETAIL_SERIES,
         )
 
     def read(self) -> DataFrame:
-        return self._summary.read()
+        return self._summary.read().drop(BATCH)
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
         decoded = silver.decode_retail(headline_rows(observations, RETAIL))
         return batch_writer(self._warehouse, LIVE_RETAIL_SUMMARY.name, decoded, self._apply)
 
     def _apply(self, turnover: DataFrame, batch_id: int) -> None:
-        self._warehouse.append(OBSERVED_TURNOVER, turnover, batch_id)
-        history = self._warehouse.read(OBSERVED_TURNOVER)
-        years = snapshot(gold.years_within_reach(history, is_new=F.col(BATCH) == batch_id))
-        needed = join_null_safe(history.drop(BATCH), years, self._summary.keys, "inner")
-        self._summary.rewrite(
-            self._summary.touched_by(years.rows.where("changes")),
-            gold.summarise_retail(needed).where("changes").drop("changes"),
+        stored = self._warehouse.append(OBSERVED_TURNOVER, turnover, batch_id)
+        series = self._sizes.touched_by(stored)
+        sizes = self._sizes_after(self._sizes.rows_of(series), stored, batch_id)
+        reached = gold.years_within_reach(sizes.withColumn("has_new", F.col("added") > 0))
+        years = self._summary.with_partitions(reached)
+        batch = stored.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        earlier = self._summary.rows_of(years).where(F.col(BATCH) != batch_id)
+        needed = earlier.select(*batch.columns).union(batch)
+
+        def summarise() -> None:
+            marked = materialize(join_null_safe(needed, years, self._summary.keys, "inner"))
+            self._summary.rewrite(
+                self._summary.touched_by(years.rows.where("changes")),
+                gold.summarise_retail(marked).where("changes").drop("changes"),
+            )
+
+        side_by_side(self._warehouse.spark, summarise, lambda: self._sizes.rewrite(series, sizes))
+
+    def _sizes_after(self, sizes: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        year = self._summary.keys
+        before = sizes.selectExpr(*year, f"size - IF(last_batch = {batch_id}, added, 0)", "0L")
+        counted = batch.selectExpr(*year, "1L AS size", "1L AS added").union(before)
+        return counted.groupBy(*year).agg(
+            F.expr("sum(size) AS size"),
+            F.expr("sum(added) AS added"),
+            F.expr(f"{batch_id}L AS last_batch"),
         )
 
 

@@ -213,7 +213,7 @@ def test_revisions_may_come_backwards_and_twice(spark, warehouse, raw, awkward_d
     newer = "released_at >= '2026-03-01'"
     for batch_id, condition in [(0, newer), (1, f"NOT {newer}"), (0, newer)]:
         changes = figures.apply(raw("retail_revisions").where(condition), batch_id)
-        summary.refresh(figures.read(), changes)
+        summary.refresh(figures.read_beside(changes), changes)
     assert_same_rows(rows_of(figures.read()), expected.rows("FROM {revised_turnover}"))
 
     refreshed = tuples_of(summary.read())

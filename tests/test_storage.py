@@ -2,10 +2,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from larderline.storage import files
-from larderline.storage.keyed import KeyedTable
+from larderline.storage.keyed import KeyedTable, Layout, ResolvedTable
 from larderline.storage.scratch import materialize, scratch_folder, snapshot, temporary_results
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from tests.support.compare import tuples_of
@@ -108,11 +107,11 @@ def test_bad_names_are_refused(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("locality", "changed"), [(None, range(7, 8)), ("id div 10", range(30, 39))]
+    ("layout", "changed"),
+    [(Layout(["id"], buckets=4), range(7, 8)), (Layout(["id"], "id div 10", 1), range(30, 39))],
 )
-def test_rewriting_keys_leaves_other_buckets_alone(spark, warehouse, locality, changed):
-    layout = {"keys": ["id"], "buckets": 4, "locality": locality and F.expr(locality)}
-    table = KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint, value bigint", **layout)
+def test_rewriting_keys_leaves_other_buckets_alone(spark, warehouse, layout, changed):
+    table = KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint, value bigint", ["id"], layout)
     table.load(spark.range(40).selectExpr("id", "0L AS value"))
 
     def folders():
@@ -125,6 +124,25 @@ def test_rewriting_keys_leaves_other_buckets_alone(spark, warehouse, locality, c
     assert tuples_of(table.read()) == [(key, int(key in changed)) for key in range(40)]
 
 
+def test_a_table_keeps_the_layout_that_it_was_created_with(spark, warehouse):
+    def opened(layout):
+        return KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint", ["id"], layout)
+
+    opened(Layout(["id"], buckets=3)).load(spark.range(30))
+    opened(Layout(["id"], buckets=7)).upsert(spark.range(25, 35))
+    assert tuples_of(opened(None).read()) == tuples_of(spark.range(35))
+    with pytest.raises(ValueError, match="partitioned another way"):
+        opened(Layout(["id"], period="id div 10"))
+
+
+def test_appended_batches_resolve_alike_before_and_after_compaction(spark, warehouse):
+    table = ResolvedTable(warehouse, LOG, "id bigint", lambda rows: rows.distinct(), compact_after=2)
+    for batch_id in (0, 1, 2, 3, 1):
+        table.append(spark.range(batch_id, batch_id + 2), batch_id)
+    assert warehouse.partitions(LOG) == [-1, 1, 3]
+    assert tuples_of(table.read()) == tuples_of(spark.range(5))
+
+
 def test_keys_without_new_rows_are_deleted_even_if_that_empties_the_table(spark, warehouse):
     table = KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint", ["id"])
     table.load(spark.range(10))

@@ -4,7 +4,6 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from larderline.plans.medallion import gold, silver
@@ -73,10 +72,10 @@ def test_very_old_files_are_ingested_and_each_batch_is_counted(spark, warehouse,
 
 def test_new_rows_reach_twelve_rows_back_and_ahead(spark):
     sizes = {None: 5, 2010: 12, 2011: 11, 2015: 1, 2016: 11, 2020: 1, 2021: 3}
-    rows = [(None, "20", year) for year, size in sizes.items() for _ in range(size)]
-    columns = "state string, industry string, year int"
-    turnover = spark.createDataFrame([*rows, ("untouched", "20", 2016)], columns)
-    years = gold.years_within_reach(turnover, F.expr("year <=> 2015")).select("year", "changes")
+    rows = [(None, "20", year, size, year == 2015) for year, size in sizes.items()]
+    columns = "state string, industry string, year int, size int, has_new boolean"
+    counted = spark.createDataFrame([*rows, ("untouched", "20", 2016, 1, False)], columns)
+    years = gold.years_within_reach(counted).select("year", "changes")
     assert dict(years.collect()) == {2010: False, 2011: False, 2015: True, 2016: True, 2020: True}
 
 
