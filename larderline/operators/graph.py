@@ -1,12 +1,16 @@
-"""Following links to any depth, in a number of passes that grows with its logarithm."""
+"""Following links to any depth, in a number of passes that grows with its logarithm.
+
+Each pass is stored, and released as soon as no later one reads it.
+"""
 
 import itertools
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderline.operators.joins import join_lookup
-from larderline.storage.scratch import Snapshot, materialize, snapshot
+from larderline.storage.scratch import Snapshot, snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,37 +21,75 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Neighbours are only ever aggregated, so a node may have any number of them.
     """
     remaining = _simple_edges(edges)
-    labels = remaining.rows.selectExpr("a AS node", "b AS component")
+    labels, read_by_labels = remaining.rows.selectExpr("a AS node", "b AS component"), []
     for step in itertools.count():
         if remaining.count == 0:
             return labels
-        merges = snapshot(_lowest_neighbours(remaining.rows, step))
+        merges, finished = snapshot(_lowest_neighbours(remaining.rows, step)), remaining
         remaining = _simple_edges(_rename(_rename(remaining.rows, "a", merges), "b", merges))
+        finished.release()
         labels = _rename(labels, "component", merges) if step else merges.rows
+        read_by_labels.append(merges)
         if step and not merges.fits_broadcast:
-            labels = materialize(labels)
+            read_by_labels = [_succeed(labels, *read_by_labels)]
+            labels = read_by_labels[0].rows
 
 
-def ancestor_paths(parents: DataFrame) -> Snapshot:
-    """For each ``(node, parent)`` row, its ``ancestors``: the node and all above it, once each.
+def totals_below(values: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum ``values`` over each ``node`` and all nodes below it, once each, by the other ``keys``.
 
-    A null or unlisted parent ends a path, and so does a loop. Each pass extends every open path by
-    the path of the node where it ends, which doubles its length.
+    ``parents`` has each ``node`` once. A null or unlisted ``parent`` ends a path, and the nodes of a
+    loop all lie below each other. Each pass hands the subtotals up twice as far as the one before,
+    so none holds more rows than the result.
     """
-    paths = parents.selectExpr(
-        "node", "array_distinct(array_compact(array(node, parent))) AS ancestors", "parent AS top"
+    links = snapshot(parents.where("parent != node"))
+    loops = snapshot(connected_components(_loop_edges(links)))
+    forest = join_lookup(links.rows, loops, ["node"]).selectExpr(
+        "node", "coalesce(component, parent) AS parent"
     )
-    while True:
-        known = snapshot(paths, open_paths=F.count("top"))
-        if known.metrics["open_paths"] == 0:
-            return known.select("node", "ancestors")
-        above = known.select("node AS top", "ancestors AS further", "top AS next_top")
-        paths = (
-            join_lookup(known.rows, above, ["top"])
-            .withColumn("longer", F.expr("coalesce(array_union(ancestors, further), ancestors)"))
-            .withColumn("top", F.expr("IF(size(longer) > size(ancestors), next_top, NULL)"))
-            .selectExpr("node", "longer AS ancestors", "top")
-        )
+    sums = [F.sum(name).alias(name) for name in values.drop("node", *keys).columns]
+    totals = snapshot(values)
+    for jumps in _doublings(forest.where("parent != node")):
+        lifted = join_lookup(totals.rows, jumps, ["node"], "inner").drop("node")
+        both = totals.rows.unionByName(lifted.withColumnRenamed("parent", "node"))
+        totals = _succeed(both.groupBy("node", *keys).agg(*sums), totals)
+    links.release()
+    # One node of each loop has gathered for all of them.
+    gathered = totals.rows.withColumnRenamed("node", "component")
+    in_loops = gathered.join(loops.for_join(), "component").drop("component")
+    return join_lookup(totals.rows, loops, ["node"], "left_anti").unionByName(in_loops)
+
+
+def _doublings(links: DataFrame) -> Iterator[Snapshot]:
+    """Each node with its ``parent`` 1, 2, 4 ... steps up, for as long as any has one."""
+    jumps = snapshot(links)
+    try:
+        while jumps.count:
+            yield jumps
+            further = jumps.select("node AS parent", "parent AS next")
+            joined = join_lookup(jumps.rows, further, ["parent"], "inner")
+            jumps = _succeed(joined.selectExpr("node", "next AS parent"), jumps)
+    finally:
+        jumps.release()
+
+
+def _loop_edges(links: Snapshot) -> DataFrame:
+    """The links within loops. Ever longer jumps end on ever fewer nodes, until only those remain."""
+    edges, before = links.rows.selectExpr("node AS a", "parent AS b"), None
+    for jumps in _doublings(links.rows):
+        ends = jumps.rows.selectExpr("parent AS a").distinct()
+        if (count := ends.count()) == before:
+            return join_lookup(edges, snapshot(ends), ["a"], "left_semi")
+        before = count
+    return edges.limit(0)
+
+
+def _succeed(rows: DataFrame, *inputs: Snapshot) -> Snapshot:
+    """Store the rows, and release the snapshots that were kept only to compute them."""
+    stored = snapshot(rows)
+    for finished in inputs:
+        finished.release()
+    return stored
 
 
 def _simple_edges(edges: DataFrame) -> Snapshot:

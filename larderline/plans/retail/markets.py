@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larderline.operators.graph import ancestor_paths
+from larderline.operators.graph import totals_below
 from larderline.operators.joins import join_lookup
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
@@ -110,13 +110,10 @@ def roll_up_regions(clean: DataFrame, codes: DataFrame) -> DataFrame:
     """Yearly turnover of each region together with all regions below it, at any depth."""
     regions = latest_per_key(codes.where("dimension = 'REGION'"), ["code"], ["is_standard"])
     parents = regions.selectExpr("code AS node", "parent_code AS parent")
-    paths = ancestor_paths(parents).select("node AS region", "ancestors")
-    placed = join_lookup(yearly_totals(clean), paths, ["region"], rows_are_costly=True)
-    return (
-        placed.withColumn("region", F.expr("explode(coalesce(ancestors, array(region)))"))
-        .groupBy(*SERIES, "year")
-        .agg(F.expr("sum(turnover) AS turnover"), F.expr("count(*) AS regions"))
+    own = yearly_totals(clean).selectExpr(
+        "region AS node", "industry", "year", "turnover", "1L AS regions"
     )
+    return totals_below(own, parents, ["industry", "year"]).withColumnRenamed("node", "region")
 
 
 def turnover_benchmarks(clean: DataFrame) -> DataFrame:

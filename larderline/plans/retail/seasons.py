@@ -17,7 +17,7 @@ from larderline.storage.warehouse import Table, Warehouse
 SEASONAL_CLUSTERS = Table(
     "seasonal_clusters", "The mean seasonal profile, January to December, and size of each segment"
 )
-_PROFILES_PER_TASK = 200_000
+_PROFILES_PER_TASK = 20_000
 _SEED = 12
 
 
@@ -70,9 +70,15 @@ def seasonal_profiles(factors: DataFrame) -> DataFrame:
     return known.groupBy(*SERIES).agg(F.expr(f"{profile} AS profile"))
 
 
-def segment_profiles(warehouse: Warehouse, profiles: DataFrame, segments: int = 5) -> DataFrame:
-    """Give each series a k-means ``cluster`` and its ``distance`` to that cluster's stored mean."""
-    assigned = _assign_clusters(snapshot(profiles), segments)
+def segment_profiles(
+    warehouse: Warehouse, profiles: DataFrame, segments: int = 5, tasks: int = 8
+) -> DataFrame:
+    """Give each series a k-means ``cluster`` and its ``distance`` to that cluster's stored mean.
+
+    The fit runs in ``tasks`` tasks, or more if they would be large. With the same number, reruns
+    agree on any cluster.
+    """
+    assigned = _assign_clusters(snapshot(profiles), segments, tasks)
     mean = F.array([F.expr(f"avg(profile[{month}])") for month in range(12)])
     summary = assigned.groupBy("cluster").agg(
         mean.alias("mean_profile"), F.expr("count(*) AS size")
@@ -95,21 +101,21 @@ def retail_seasonally_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_profile_clusters(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, tasks: int = 8
 ) -> DataFrame:
     """Sort the series into five segments by the shape of their trading year."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    profiles = seasonal_profiles(seasonal_indices(spark, data_dir))
-    return segment_profiles(warehouse, profiles)
+    profiles = seasonal_profiles(seasonal_factors(read_clean_turnover(spark, data_dir)))
+    return segment_profiles(warehouse, profiles, tasks=tasks)
 
 
-def _assign_clusters(profiles: Snapshot, segments: int) -> DataFrame:
+def _assign_clusters(profiles: Snapshot, segments: int, tasks: int) -> DataFrame:
     k = profiles.rows.select("profile").distinct().limit(segments).count()
     if k < 2:
         return profiles.rows.withColumn("cluster", F.lit(0))
     points = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
     # The seeded start samples by position, so the layout must depend on nothing but the data.
-    tasks = math.ceil(profiles.count / _PROFILES_PER_TASK)
+    tasks = max(tasks, math.ceil(profiles.count / _PROFILES_PER_TASK))
     in_fixed_order = points.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES)
     k_means = KMeans(k=k, seed=_SEED, maxIter=100, tol=1e-6, predictionCol="cluster")
     return k_means.fit(in_fixed_order).transform(points).drop("features")

@@ -1,5 +1,7 @@
 """A Spark session set up for the jobs. The jobs also run in any session that the caller brings."""
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,3 +23,19 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("larderline").config(map={**DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, and so see its disk."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session is given one if it has none."""
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="larderline-"))
+    return context.getCheckpointDir()

@@ -10,6 +10,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderline.session import is_local
+
 # Tasks receive this module's code with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,6 +37,8 @@ def qualify(spark: SparkSession, folder: str) -> str:
         return uri[1] + posixpath.normpath("/" + (uri[2] or "").lstrip("/")).rstrip("/")
     default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
     if default.startswith("file:"):
+        if not is_local(spark):
+            raise ValueError(f"Each executor would take {folder!r} for its own disk; give a URI")
         return f"file:{os.path.abspath(folder)}"
     if not folder.startswith("/"):
         raise ValueError(f"Give an absolute path or a URI, not {folder!r}")
@@ -49,7 +54,8 @@ def make_folder(uri: str) -> None:
 def remove_folder(uri: str) -> None:
     """Delete a folder with all it holds. Only for folders that the caller has made itself."""
     system, path = _locate(uri)
-    system.delete_dir(path)
+    with suppress(FileNotFoundError):
+        system.delete_dir(path)
 
 
 def list_names(uri: str) -> list[str]:

@@ -4,7 +4,6 @@ They are written as Parquet rather than cached, so they outlive any executor and
 prune their columns.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from larderline import settings
+from larderline.session import checkpoint_dir
 from larderline.storage.files import qualify, remove_folder
 
 # What a row costs in a broadcast hash table on top of its values.
@@ -27,16 +27,12 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The URI of a new folder that every executor can reach."""
-    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{qualify(spark, checkpoint_dir(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    if_temporary(lambda: remove_folder(folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -58,6 +54,7 @@ class Snapshot:
     """Materialized rows together with what was measured while they were written."""
 
     rows: DataFrame
+    _folder: str
     count: int
     size_bytes: int
     metrics: dict[str, Any] = field(default_factory=dict)
@@ -82,6 +79,10 @@ class Snapshot:
         """Pick rows; the measured count and size remain upper bounds."""
         return replace(self, rows=self.rows.where(condition))
 
+    def release(self) -> None:
+        """Remove the files that ``snapshot`` wrote, once nothing will read the rows again."""
+        remove_folder(self._folder)
+
 
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """Materialize the rows and take their number, size and further aggregates in the same pass.
@@ -90,17 +91,16 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """
     observation = Observation()
     row_bytes = " + ".join(map(_value_bytes, rows.schema))
-    stored = materialize(
-        rows.observe(
-            observation,
-            F.expr("count(*) AS row_count"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS value_bytes"),
-            *(metric.alias(name) for name, metric in metrics.items()),
-        )
+    observed = rows.observe(
+        observation,
+        F.expr("count(*) AS row_count"),
+        F.expr(f"coalesce(sum({row_bytes}), 0) AS value_bytes"),
+        *(metric.alias(name) for name, metric in metrics.items()),
     )
-    seen = observation.get
-    size_bytes = seen["value_bytes"] + seen["row_count"] * _ROW_OVERHEAD_BYTES
-    return Snapshot(stored, seen["row_count"], size_bytes, {name: seen[name] for name in metrics})
+    folder = scratch_folder(rows.sparkSession, "rows")
+    stored, seen = _store(observed, folder), observation.get
+    count, asked = seen["row_count"], {name: seen[name] for name in metrics}
+    return Snapshot(stored, folder, count, seen["value_bytes"] + count * _ROW_OVERHEAD_BYTES, asked)
 
 
 def _value_bytes(column: StructField) -> str:
@@ -112,12 +112,7 @@ def _value_bytes(column: StructField) -> str:
     return f"coalesce(octet_length(string(`{column.name}`)), 0L)"
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return qualify(spark, configured)
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="larderline-"))
-    return context.getCheckpointDir()
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    if_temporary(lambda: remove_folder(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

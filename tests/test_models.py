@@ -6,7 +6,7 @@ import random
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, KMeans
 from pyspark.sql import functions as F
 
 from larderline.plans.recalls import hazards
@@ -43,7 +43,14 @@ def test_forecasts_do_not_depend_on_the_held_out_year(spark, awkward_dir):
     assert with_outcomes and with_outcomes == without
 
 
-def test_clusters_find_the_shapes_however_the_rows_are_laid_out(spark, warehouse):
+def test_clusters_find_the_shapes_however_the_rows_are_laid_out(spark, warehouse, monkeypatch):
+    tasks, fit = [], KMeans.fit
+
+    def recording_fit(k_means, points):
+        tasks.append(points.select(F.spark_partition_id()).distinct().count())
+        return fit(k_means, points)
+
+    monkeypatch.setattr(KMeans, "fit", recording_fit)
     chance = random.Random(6)
     rows = [
         (
@@ -59,7 +66,7 @@ def test_clusters_find_the_shapes_however_the_rows_are_laid_out(spark, warehouse
         tuples_of(seasons.segment_profiles(warehouse, rows).drop("distance"))
         for rows in (profiles, profiles.repartition(3))
     )
-    assert first == second
+    assert first == second and tasks == [8, 8]
     assert len({(region, cluster) for region, _, cluster in first}) == 5
     assert [row.size for row in warehouse.read(seasons.SEASONAL_CLUSTERS).collect()] == [20] * 5
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -7,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from larderline.operators import expectations
+from larderline.operators import expectations, graph
 from larderline.operators.batches import split_by_arrival
-from larderline.operators.graph import ancestor_paths, connected_components
+from larderline.operators.graph import connected_components, totals_below
 from larderline.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
@@ -156,20 +157,29 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     ]
 
 
-def test_ancestors_at_any_depth_and_round_loops(spark):
+def test_totals_at_any_depth_and_round_loops_need_no_large_pass(spark, monkeypatch):
     chance = random.Random(4)
-    parents = {node: node + 1 for node in range(150)} | {500: None, 501: 501}
-    parents |= {node: chance.randrange(200, 260) for node in range(200, 260)}
-
-    def walk(node):
-        path = []
+    parents = {node: node + 1 for node in range(2_000)} | {2_000: 1_990, 5_000: None, 5_001: 5_001}
+    parents |= {node: chance.randrange(3_000, 3_065) for node in range(3_000, 3_060)}
+    expected, passes = Counter(), []
+    for start in parents:
+        path, node = set(), start
         while node is not None and node not in path:
-            path.append(node)
+            path.add(node)
+            expected[node] += start
             node = parents.get(node)
-        return path
 
-    paths = ancestor_paths(spark.createDataFrame(parents.items(), "node int, parent int"))
-    assert dict(paths.rows.collect()) == {node: walk(node) for node in parents}
+    def recording_snapshot(rows):
+        stored = snapshot(rows)
+        passes.append((stored.count, Path(stored.rows.inputFiles()[0].removeprefix("file:"))))
+        return stored
+
+    monkeypatch.setattr(graph, "snapshot", recording_snapshot)
+    links = spark.createDataFrame(parents.items(), "node int, parent int").coalesce(2)
+    totals = totals_below(links.selectExpr("node", "bigint(node) AS value"), links, keys=[])
+    assert tuples_of(totals) == sorted(expected.items())
+    assert max(count for count, _ in passes) <= len(expected)
+    assert sum(file.exists() for _, file in passes) < len(passes) / 4
 
 
 def test_false_and_unknown_both_fail_a_rule(spark):

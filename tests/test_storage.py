@@ -213,3 +213,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "rows")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_whose_default_is_the_local_disk_needs_a_uri(spark, master):
+    cluster = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "/scratch"},
+        sparkContext=SimpleNamespace(master=master, _jsc=spark.sparkContext._jsc),
+    )
+    with pytest.raises(ValueError, match="give a URI"):
+        scratch_folder(cluster, "rows")
+    assert files.qualify(cluster, "file:///shared/mount") == "file:///shared/mount"
