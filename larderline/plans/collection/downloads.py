@@ -3,27 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderline.concurrency import side_by_side
 from larderline.operators.joins import join_lookup
 from larderline.sources.archive import read_table
 from larderline.storage import files
-from larderline.storage.scratch import materialize, snapshot
+from larderline.storage.json_lists import write_json_lists
+from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import Table, Warehouse
 
 DOWNLOAD_LEDGER = Table(
     "download_ledger", "Every listed report with its size, or the reason why it is missing"
 )
+REFUSED_REPORTS = Table(
+    "refused_reports", "Delivered reports that could not be landed under their names, and why"
+)
 MANIFEST_SOURCE = "Public grocery industry reports"
-MANIFEST_ENTRIES = 20_000
 NOT_DELIVERED = "no file was delivered under this name"
 
 
-def ledger(sources: DataFrame, arrived: DataFrame) -> DataFrame:
+def ledger(sources: DataFrame, arrived: Snapshot) -> DataFrame:
     """Each source with its ``status``, and the ``size_bytes`` of its file or an ``error``.
 
     ``arrived`` has each file's ``path`` and ``size_bytes``. Sources that have just been downloaded
     may bring a ``fetch_error`` that says why their file is missing.
     """
-    sizes = snapshot(arrived).select("path AS filename", "size_bytes")
+    sizes = arrived.select("path AS filename", "size_bytes")
     known_reason = "fetch_error" if "fetch_error" in sources.columns else "NULL"
     return join_lookup(sources, sizes, ["filename"]).selectExpr(
         *sources.drop("fetch_error").columns,
@@ -38,24 +42,27 @@ def collect_reports(
 ) -> DataFrame:
     """Land each delivered file that a source names, write the manifest, and return the ledger.
 
-    The folder is by default in the namespace. A rerun overwrites the same files. The ledger is made
-    from what was written, so the contents are read once and it never lists a file that isn't there.
+    The folder is by default in the namespace. A rerun overwrites the same files. The ledger says
+    what was delivered; files that cannot be landed under their names go into ``REFUSED_REPORTS``.
     """
     target = folder or warehouse.folder("reports")
-    landed = files.written_files(_listed_files(delivered, sources), target)
-    stored = warehouse.replace(DOWNLOAD_LEDGER, ledger(sources, landed))
-    source = F.lit(MANIFEST_SOURCE).alias("source")
-    entries, totals = stored.select("*", source), stored.agg(source, *_totals())
-    files.write_files(_manifest_files(entries, totals, F.lit("_manifest")), target)
+    arrived = snapshot(files.written_files(_listed_files(delivered, sources), target))
+    entries = ledger(sources, arrived)
+    source, path = F.lit(MANIFEST_SOURCE).alias("source"), F.lit("_manifest.json")
+    stored, *_ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(DOWNLOAD_LEDGER, entries),
+        lambda: warehouse.replace(REFUSED_REPORTS, arrived.rows.where("refusal IS NOT NULL")),
+        lambda: _write_manifests(entries.agg(source, *_totals()), entries, path, target),
+    )
     return stored
 
 
 def write_publisher_manifests(entries: DataFrame, folder: str) -> None:
-    """Write a manifest for each publisher in a stored ledger, in parts of bounded length."""
+    """Write a manifest for each publisher in a stored ledger, with all of its files."""
     by_source = entries.withColumnRenamed("publisher", "source")
-    totals = by_source.groupBy("source").agg(*_totals())
-    stem = F.expr("'_manifest-' || md5(source)")
-    files.write_files(_manifest_files(by_source, totals, stem), folder)
+    path = F.expr("'_manifest-' || md5(source) || '.json'")
+    _write_manifests(by_source.groupBy("source").agg(*_totals()), by_source, path, folder)
 
 
 def publisher_manifests(entries: DataFrame) -> DataFrame:
@@ -63,9 +70,10 @@ def publisher_manifests(entries: DataFrame) -> DataFrame:
 
     That list is one value. For a publisher of millions of reports, read the ledger instead.
     """
+    entry = "struct(filename, url, status, size_bytes) AS entry"
     return entries.groupBy("publisher").agg(
         *_totals(),
-        _in_source_order("filename", "url", "status", "size_bytes").alias("files"),
+        F.expr(f"sort_array(collect_list(struct(source_id, {entry}))).entry AS files"),
         _download_timestamp(),
     )
 
@@ -85,7 +93,7 @@ def download_manifest(
     warehouse = warehouse or Warehouse.scratch(spark)
     sources, delivered = _inputs(spark, data_dir)
     arrived = delivered.selectExpr("path", "bigint(length(content)) AS size_bytes")
-    entries = materialize(ledger(sources, arrived))
+    entries = materialize(ledger(sources, snapshot(arrived)))
     write_publisher_manifests(entries, warehouse.folder("reports"))
     return publisher_manifests(entries)
 
@@ -97,41 +105,27 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _listed_files(delivered: DataFrame, sources: DataFrame) -> DataFrame:
     """The delivered files that a source names, if possible without shuffling their contents."""
-    safe = delivered.where(files.stays_inside("path"))
     listed = snapshot(sources.selectExpr("filename AS path").distinct())
     if listed.fits_broadcast:
-        return safe.join(listed.for_join(), "path", "left_semi")
+        return delivered.join(listed.for_join(), "path", "left_semi")
     # However long the list is, the files that are not on it are usually few.
-    unlisted = snapshot(safe.select("path").join(listed.for_join(), "path", "left_anti"))
-    return safe.join(unlisted.for_join(), "path", "left_anti")
-
-
-def _in_source_order(*fields: str) -> Column:
-    entry = f"IF(source_id IS NULL, NULL, struct(source_id, struct({', '.join(fields)}) AS entry))"
-    return F.expr(f"sort_array(collect_list({entry})).entry")
+    unlisted = snapshot(delivered.select("path").join(listed.for_join(), "path", "left_anti"))
+    return delivered.join(unlisted.for_join(), "path", "left_anti")
 
 
 def _totals() -> list[Column]:
     return [F.expr("count(*) AS total_pdfs"), F.expr("count_if(status = 'ok') AS successful")]
 
 
-def _manifest_files(entries: DataFrame, totals: DataFrame, stem: Column) -> DataFrame:
-    """A manifest for each ``source`` in ``totals``, which lists the ``entries`` of that source.
-
-    It is named ``<stem>.json``, and goes on in ``<stem>-<n>.json`` if one file would be too long.
-    """
-    parts = f"greatest(1, ceil(total_pdfs / {MANIFEST_ENTRIES})) AS parts"
-    headings = snapshot(totals.selectExpr("*", parts))
-    every_part = headings.rows.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-    listed = _in_source_order("filename", "url", "description", "status", "size_bytes", "error")
-    manifest = F.struct(*headings.rows.columns, listed.alias("files"), _download_timestamp())
-    return (
-        join_lookup(entries, headings, ["source"])
-        .withColumn("part", F.expr("pmod(xxhash64(source_id), parts)"))
-        .unionByName(every_part, allowMissingColumns=True)
-        .groupBy(*headings.rows.columns, "part")
-        .agg(F.to_json(manifest, {"pretty": "true"}).alias("content"))
-        .withColumn("path", F.concat(stem, F.expr("IF(part = 0, '', '-' || part) || '.json'")))
+def _write_manifests(totals: DataFrame, entries: DataFrame, path: Column, folder: str) -> None:
+    """Write each row of ``totals`` to its ``path``, with the entries of that path as ``files``."""
+    heading = F.struct(*totals.columns, _download_timestamp()).alias("fields")
+    entry = F.struct("filename", "url", "description", "status", "size_bytes", "error")
+    write_json_lists(
+        totals.select(path.alias("path"), heading),
+        entries.select(path.alias("path"), F.col("source_id").alias("position"), entry.alias("item")),
+        "files",
+        folder,
     )
 
 

@@ -4,12 +4,13 @@ Every file is written under a hidden name and then moved into place. A reader ne
 file, and a task that runs twice writes the same bytes to the same name.
 """
 
+import errno
 import os
 import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COLON_STAND_IN = chr(0xF03A)
 
 SCHEME_AND_HOST = r"[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?+"
+# The errors with which a file system refuses a name, as opposed to failing.
+_NAME_ERRORS = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EILSEQ}
+_COPY_BYTES = 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
@@ -78,7 +82,20 @@ def write_text(uri: str, text: str) -> None:
     """Create or replace a small file."""
     system, path = _locate(uri)
     system.create_dir(posixpath.dirname(path))
-    _put(system, path, text.encode())
+    _put(system, path, [text.encode()])
+
+
+def read_blocks(uri: str) -> Iterator[bytes]:
+    """The bytes of a file of any size, a megabyte at a time."""
+    system, path = _locate(uri)
+    with system.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_COPY_BYTES):
+            yield block
+
+
+def write_blocks(uri: str, blocks: Iterable[bytes]) -> None:
+    """Create or replace a file of any size, in a folder that exists."""
+    _put(*_locate(uri), blocks)
 
 
 def stays_inside(path: str) -> Column:
@@ -89,33 +106,39 @@ def stays_inside(path: str) -> Column:
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its relative ``path`` in a folder, from the executors.
 
-    A path that would leave the folder fails the job; screen untrusted ones with ``stays_inside``.
+    A path that is refused fails the job; screen untrusted ones with ``stays_inside``.
     """
-    written_files(files, folder).write.format("noop").mode("append").save()
+    written = written_files(files, folder)
+    checked = written.selectExpr("assert_true(refusal IS NULL, path || ': ' || refusal) IS NULL")
+    checked.write.format("noop").mode("append").save()
 
 
 def written_files(files: DataFrame, folder: str) -> DataFrame:
-    """The ``path`` and ``size_bytes`` of each file. Computing these rows does ``write_files``."""
+    """The ``path`` and ``size_bytes`` of each file. Computing these rows writes the files.
+
+    A file whose name would leave the folder, or that the file system cannot hold under its name, is
+    not written, and its ``refusal`` says why. Any other error fails the task.
+    """
     uri = qualify(files.sparkSession, folder)
     make_folder(uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _locate(uri)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                name = path.replace(":", COLON_STAND_IN)
-                if "/" in name:
-                    system.create_dir(f"{root}/{posixpath.dirname(name)}")
-                _put(system, f"{root}/{name}", content.as_buffer())
-            yield batch.drop_columns("content")
-
-    refusal = F.raise_error(F.concat(F.lit("Path leaves its folder: "), "path"))
+            refusals = [
+                _put_named(system, root, path, content.as_buffer()) if path else "leaves its folder"
+                for path, content in zip(batch["inside"].to_pylist(), batch["content"])
+            ]
+            listed = batch.select(["path", "size_bytes"])
+            yield listed.append_column("refusal", pa.array(refusals, pa.string()))
+
     checked = files.select(
-        F.when(stays_inside("path"), F.col("path")).otherwise(refusal).alias("path"),
+        "path",
+        F.when(stays_inside("path"), F.col("path")).alias("inside"),
         F.expr("bigint(octet_length(content)) AS size_bytes"),
         F.col("content").cast("binary"),
     )
-    return checked.mapInArrow(write, "path string, size_bytes bigint")
+    return checked.mapInArrow(write, "path string, size_bytes bigint, refusal string")
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -125,8 +148,27 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
-def _put(system: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+def _put_named(system: fs.FileSystem, root: str, path: str, content: pa.Buffer) -> str | None:
+    """Write a file below ``root``, or say why the file system refuses its name."""
+    name = path.replace(":", COLON_STAND_IN)
+    try:
+        if "/" in name:
+            system.create_dir(f"{root}/{posixpath.dirname(name)}")
+        _put(system, f"{root}/{name}", [content])
+    except OSError as error:
+        if error.errno not in _NAME_ERRORS:
+            raise
+        return os.strerror(error.errno)
+    return None
+
+
+def _put(system: fs.FileSystem, path: str, blocks: Iterable[bytes | pa.Buffer]) -> None:
     unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
     with system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
-    system.move(unfinished, path)
+        for block in blocks:
+            stream.write(block)
+    try:
+        system.move(unfinished, path)
+    except OSError:
+        system.delete_file(unfinished)
+        raise

@@ -21,7 +21,7 @@ from larderline.storage.warehouse import Warehouse
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.expected import Expected
-from tests.support.tables import raw_table
+from tests.support.tables import raw_table, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -159,8 +159,7 @@ def test_a_later_scrape_replaces_only_its_own_slugs(spark, warehouse, raw, tmp_p
         assert len(list(tmp_path.iterdir())) == len(names) + 1
 
 
-def test_collected_reports_and_their_manifest(warehouse, raw, tmp_path, monkeypatch):
-    monkeypatch.setattr(downloads, "MANIFEST_ENTRIES", 3)
+def test_collected_reports_and_their_manifest(warehouse, raw, tmp_path):
     downloads.collect_reports(warehouse, raw("report_sources"), raw("report_files"), str(tmp_path))
     delivered = {file["path"]: file["content"] for file in awkward.tables()["report_files"]}
     landed = {
@@ -170,24 +169,44 @@ def test_collected_reports_and_their_manifest(warehouse, raw, tmp_path, monkeypa
         name: delivered[name] for name in ("a.pdf", "empty.pdf", "old/a.pdf", "cut.pdf")
     }
     manifest = json.loads((tmp_path / "_manifest.json").read_text())
-    assert (manifest["total_pdfs"], manifest["successful"], manifest["parts"]) == (8, 6, 3)
-    assert manifest["source"] and manifest["download_timestamp"]
-    parts = [json.loads(path.read_text()) for path in tmp_path.glob("_manifest*.json")]
-    assert len({entry["url"] for part in parts for entry in part["files"]}) == 8
+    assert list(manifest) == ["source", "total_pdfs", "successful", "download_timestamp", "files"]
+    assert (manifest["total_pdfs"], manifest["successful"]) == (8, 6)
+    assert len({entry["url"] for entry in manifest["files"]}) == 8
 
 
-def test_a_large_publishers_manifest_is_written_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(downloads, "MANIFEST_ENTRIES", 20)
+def test_manifests_list_every_source_however_many_there_are(spark, warehouse, tmp_path):
     rows = [
-        {"source_id": i, "publisher": "Large" if i else "A/B", "url": str(i)} for i in range(101)
+        {"source_id": i, "publisher": "Large" if i else "A/B", "url": str(i)} for i in range(20_002)
     ]
-    nothing = spark.createDataFrame([], "path string, size_bytes bigint")
-    entries = downloads.ledger(raw_table(spark, "report_sources", rows), nothing)
-    downloads.write_publisher_manifests(entries, str(tmp_path))
-    parts = [json.loads(path.read_text()) for path in tmp_path.glob("_manifest-*.json")]
-    totals = sorted((part["source"], part["total_pdfs"]) for part in parts)
-    assert totals == [("A/B", 1)] + [("Large", 100)] * 5
-    assert sorted(int(file["url"]) for part in parts for file in part["files"]) == list(range(101))
+    sources, nothing = raw_table(spark, "report_sources", rows), raw_table(spark, "report_files", [])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        entries = downloads.collect_reports(warehouse, sources, nothing, str(tmp_path))
+        downloads.write_publisher_manifests(entries, str(tmp_path))
+    manifests = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
+    assert {one["source"]: [int(file["url"]) for file in one["files"]] for one in manifests} == {
+        downloads.MANIFEST_SOURCE: list(range(20_002)),
+        "Large": list(range(1, 20_002)),
+        "A/B": [0],
+    }
+    assert sorted(one["total_pdfs"] for one in manifests) == [1, 20_001, 20_002]
+
+
+def test_a_delivered_report_counts_even_if_its_name_is_refused(spark, warehouse, tmp_path):
+    refused = ["../out.pdf", "./a.pdf", "folder", "kept.pdf/b.pdf", "x//b.pdf", "y" * 260 + ".pdf"]
+    (tmp_path / "in" / "folder").mkdir(parents=True)
+    (tmp_path / "in" / "kept.pdf").touch()
+    names = [*refused, "fine.pdf"]
+    sources = [{"source_id": i, "filename": name} for i, name in enumerate(names)]
+    stored = downloads.collect_reports(
+        warehouse,
+        raw_table(spark, "report_sources", sources),
+        raw_table(spark, "report_files", [{"path": name, "content": b"12"} for name in names]),
+        str(tmp_path / "in"),
+    )
+    assert tuples_of(stored.select("status", "size_bytes", "error")) == [("ok", 2, None)] * 7
+    assert sorted(row.path for row in warehouse.read(downloads.REFUSED_REPORTS).collect()) == refused
+    landed = {path.name for path in tmp_path.rglob("*") if path.is_file()}
+    assert landed == {"_manifest.json", "fine.pdf", "kept.pdf"}
 
 
 def test_compaction_gives_one_file_per_year_and_replaces_itself(spark, warehouse, awkward_dir):
