@@ -102,10 +102,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     arguments = _query_arguments(query, options.set)
     warehouse = _warehouse(spark, options) if options.namespace else None
-    if "warehouse" in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if "warehouse" in parameters:
         arguments["warehouse"] = warehouse
-    if options.save_as and warehouse is None:
-        raise SystemExit("--save-as needs --namespace")
+    if options.stored and "upstream" in parameters:
+        arguments["upstream"] = warehouse
+    if (options.save_as or options.stored) and warehouse is None:
+        raise SystemExit("--save-as and --stored need --namespace")
     result = query(spark, options.data_dir, **arguments)
     if options.save_as:
         result = warehouse.replace(Table(options.save_as, _summary(query)), result)
@@ -191,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder of the raw tables")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    query.add_argument(
+        "--stored", action="store_true", help="start from the namespace's clean or silver tables"
+    )
     query.add_argument("--save-as", metavar="TABLE", help="store the result in the namespace")
 
     command("superseded", _superseded)

@@ -3,4 +3,7 @@
 Each module has two kinds of public function. Transformations and jobs take DataFrames, folders and
 a ``Warehouse``. Queries take ``(spark, data_dir)`` and run them on a folder of raw tables. Those
 that store tables also take the ``warehouse`` for them; without one, they use a scratch namespace.
+
+An analysis that is given an ``upstream`` warehouse starts from the clean or silver tables stored
+there, instead of deriving them from the raw tables again.
 """

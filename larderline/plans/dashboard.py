@@ -9,6 +9,7 @@ from larderline.functions.recalls import split_states
 from larderline.plans.medallion.silver import read_recalls
 from larderline.plans.prices.clean import read_clean_prices
 from larderline.plans.retail.clean import read_clean_turnover
+from larderline.storage.warehouse import Warehouse
 
 
 def state_quarters(clean: DataFrame, prices: DataFrame, recalls: DataFrame) -> DataFrame:
@@ -39,10 +40,12 @@ def state_quarters(clean: DataFrame, prices: DataFrame, recalls: DataFrame) -> D
     )
 
 
-def state_quarter_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_quarter_dashboard(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Food turnover, the food price index and the number of recalls per state and quarter."""
     return state_quarters(
-        read_clean_turnover(spark, data_dir),
-        read_clean_prices(spark, data_dir),
-        read_recalls(spark, data_dir),
+        read_clean_turnover(spark, data_dir, upstream),
+        read_clean_prices(spark, data_dir, upstream),
+        read_recalls(spark, data_dir, upstream),
     )

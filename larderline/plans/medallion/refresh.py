@@ -161,14 +161,17 @@ def medallion_refresh(
 
 
 def medallion_resume(
-    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2026, 1, 4, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first_run_at: datetime = datetime(2026, 1, 4, tzinfo=UTC),
 ) -> DataFrame:
     """Rehearse recovery of the retail tables, and return the gold table that it ends with.
 
     A first run sees the answers fetched before ``first_run_at``. A second sees them all, stops
     after the silver table, and is resumed.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     folder = warehouse.folder("retail")
     requests = read_documents(spark, data_dir, "feed_files")
     is_early = F.col("fetched_at") < first_run_at

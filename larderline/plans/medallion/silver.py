@@ -98,13 +98,28 @@ def extraction_counts(warehouse: Warehouse) -> DataFrame:
     return counts.json(warehouse.folder("extraction"))
 
 
-def read_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver recall rows, straight from the raw tables."""
+def read_notices(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
+    """The bronze notices as stored in ``upstream``, or else straight from the raw tables."""
+    if upstream:
+        return upstream.read(tables.RECALLS_BRONZE)
+    return read_archived_notices(spark, data_dir)
+
+
+def read_recalls(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
+    """The silver recall rows as stored in ``upstream``, or else straight from the raw tables."""
+    if upstream:
+        return upstream.read(tables.FOOD_RECALLS)
     return enrich_recalls(read_archived_notices(spark, data_dir))
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver page rows, straight from the raw tables."""
+def read_pages(spark: SparkSession, data_dir: str, upstream: Warehouse | None = None) -> DataFrame:
+    """The silver page rows as stored in ``upstream``, or else straight from the raw tables."""
+    if upstream:
+        return upstream.read(tables.GROCERY_DOCUMENTS)
     return report_pages(read_archived_reports(spark, data_dir))
 
 

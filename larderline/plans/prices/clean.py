@@ -40,8 +40,12 @@ def with_base_index(prices: DataFrame) -> DataFrame:
     return numbered.withColumn("base_index", periods_ago("cpi_index", quarterly, 4))
 
 
-def read_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows, straight from the raw tables."""
+def read_clean_prices(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
+    """The clean rows as stored in ``upstream``, or else straight from the raw tables."""
+    if upstream:
+        return upstream.read(PRICE_CLEANING.table)
     return PRICE_CLEANING.clean(read_headline_rows(spark, data_dir, CPI))
 
 

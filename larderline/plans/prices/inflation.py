@@ -10,6 +10,7 @@ from larderline.plans.prices.clean import SERIES, read_clean_prices, with_base_i
 from larderline.plans.retail.clean import read_clean_turnover
 from larderline.plans.retail.trends import complete_quarters
 from larderline.storage.scratch import snapshot
+from larderline.storage.warehouse import Warehouse
 
 
 def food_against_headline(prices: DataFrame) -> DataFrame:
@@ -94,30 +95,43 @@ def lagged_correlations(
     )
 
 
-def food_headline_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def food_headline_gap(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Compare food inflation with all-groups inflation in every region and quarter."""
-    return food_against_headline(read_clean_prices(spark, data_dir))
+    return food_against_headline(read_clean_prices(spark, data_dir, upstream))
 
 
-def inflation_breadth(spark: SparkSession, data_dir: str, threshold_pct: float = 3.0) -> DataFrame:
+def inflation_breadth(
+    spark: SparkSession,
+    data_dir: str,
+    threshold_pct: float = 3.0,
+    upstream: Warehouse | None = None,
+) -> DataFrame:
     """Tell broad inflation from a few dear goods, by the share that rose fast over the year."""
-    return breadth(read_clean_prices(spark, data_dir), threshold_pct)
+    return breadth(read_clean_prices(spark, data_dir, upstream), threshold_pct)
 
 
-def cpi_rebase(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+def cpi_rebase(
+    spark: SparkSession, data_dir: str, year: int = 2020, upstream: Warehouse | None = None
+) -> DataFrame:
     """Put all price series on one base year, so that regions and goods can be compared."""
-    return rebase(read_clean_prices(spark, data_dir), year)
+    return rebase(read_clean_prices(spark, data_dir, upstream), year)
 
 
-def real_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_turnover(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Quarterly turnover deflated by the region's price index, with its growth in real terms."""
-    return deflate(read_clean_turnover(spark, data_dir), read_clean_prices(spark, data_dir))
+    return deflate(read_clean_turnover(spark, data_dir, upstream), read_clean_prices(spark, data_dir, upstream))
 
 
-def growth_inflation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_inflation_correlation(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Measure how each series' growth follows food inflation, at lags of up to a year."""
-    clean = read_clean_turnover(spark, data_dir)
-    return lagged_correlations(clean, read_clean_prices(spark, data_dir))
+    clean = read_clean_turnover(spark, data_dir, upstream)
+    return lagged_correlations(clean, read_clean_prices(spark, data_dir, upstream))
 
 
 def _headline_indexes(prices: DataFrame) -> DataFrame:

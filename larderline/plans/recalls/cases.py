@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from larderline.operators.graph import connected_components
 from larderline.operators.joins import join_lookup
-from larderline.sources.notices import read_archived_notices
+from larderline.plans.medallion.silver import read_notices
 from larderline.storage.scratch import materialize, snapshot
+from larderline.storage.warehouse import Warehouse
 
 # A whole line, ended only by a line feed, that names the url of an earlier notice.
 REPLACES_PATTERN = r"(?md)^Replaces notice (.*)$"
@@ -35,6 +36,8 @@ def recall_cases(notices: DataFrame) -> DataFrame:
     )
 
 
-def recall_update_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_update_chains(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Group the notices that replace one another into cases, and mark the current ones."""
-    return recall_cases(read_archived_notices(spark, data_dir))
+    return recall_cases(read_notices(spark, data_dir, upstream))

@@ -9,6 +9,7 @@ from larderline.operators.graph import connected_components
 from larderline.operators.joins import join_lookup
 from larderline.plans.medallion.silver import read_recalls
 from larderline.storage.scratch import materialize, snapshot
+from larderline.storage.warehouse import Warehouse
 
 
 def company_records(recalls: DataFrame) -> DataFrame:
@@ -73,11 +74,15 @@ def spelling_groups(recalls: DataFrame) -> DataFrame:
     return join_lookup(with_component(names), snapshot(groups), ["component"]).drop("component")
 
 
-def company_recall_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_recall_profile(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Profile each company's recall record: how many, when, where and how soon repeated."""
-    return company_records(read_recalls(spark, data_dir))
+    return company_records(read_recalls(spark, data_dir, upstream))
 
 
-def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_name_groups(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Unite the spellings of each company, so that its recalls are counted together."""
-    return spelling_groups(read_recalls(spark, data_dir))
+    return spelling_groups(read_recalls(spark, data_dir, upstream))

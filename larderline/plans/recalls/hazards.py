@@ -8,8 +8,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderline.plans.medallion.silver import read_notices
 from larderline.sources.archive import read_table
-from larderline.sources.notices import read_archived_notices
 from larderline.storage.scratch import snapshot
 from larderline.storage.warehouse import Table, Warehouse
 
@@ -59,9 +59,12 @@ def classify_hazards(warehouse: Warehouse, notices: DataFrame, labels: DataFrame
 
 
 def recall_hazard_classifier(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    upstream: Warehouse | None = None,
 ) -> DataFrame:
     """Learn hazard classes from the labelled notices and assign one to every notice with text."""
     warehouse = warehouse or Warehouse.scratch(spark)
     labels = read_table(spark, data_dir, "notice_labels")
-    return classify_hazards(warehouse, read_archived_notices(spark, data_dir), labels)
+    return classify_hazards(warehouse, read_notices(spark, data_dir, upstream), labels)

@@ -7,6 +7,7 @@ from larderline.functions.periods import month_number
 from larderline.functions.recalls import join_states, mentioned_states, split_states
 from larderline.operators.series import calendar, trailing
 from larderline.plans.medallion.silver import read_recalls
+from larderline.storage.warehouse import Warehouse
 
 NO_STATE = "NONE"
 
@@ -32,11 +33,15 @@ def monthly_counts(recalls: DataFrame) -> DataFrame:
     return counts.withColumn("recalls_12m", F.when(F.isnotnull("month"), last_year))
 
 
-def recall_states_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_states_whole_word(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Tag affected states by whole words, and show which substring tags were false matches."""
-    return retag_by_whole_words(read_recalls(spark, data_dir))
+    return retag_by_whole_words(read_recalls(spark, data_dir, upstream))
 
 
-def recalls_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalls_by_state_month(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Count recalls per affected state and month, with a trailing 12-month total."""
-    return monthly_counts(read_recalls(spark, data_dir))
+    return monthly_counts(read_recalls(spark, data_dir, upstream))

@@ -8,6 +8,7 @@ from larderline.operators.joins import join_lookup
 from larderline.plans.medallion.silver import read_pages, read_recalls
 from larderline.plans.reports.search import PAGE
 from larderline.storage.scratch import materialize, snapshot
+from larderline.storage.warehouse import Warehouse
 
 
 def company_mentions(recalls: DataFrame, pages: DataFrame) -> DataFrame:
@@ -48,6 +49,8 @@ def company_mentions(recalls: DataFrame, pages: DataFrame) -> DataFrame:
     return join_lookup(per_report, companies, ["company"], "inner", rows_are_costly=True)
 
 
-def company_report_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_report_mentions(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Find the report pages that mention companies with recalls."""
-    return company_mentions(read_recalls(spark, data_dir), read_pages(spark, data_dir))
+    return company_mentions(read_recalls(spark, data_dir, upstream), read_pages(spark, data_dir, upstream))

@@ -43,8 +43,12 @@ def monthly() -> WindowSpec:
     return calendar(SERIES, "period")
 
 
-def read_clean_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows, straight from the raw tables."""
+def read_clean_turnover(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
+    """The clean rows as stored in ``upstream``, or else straight from the raw tables."""
+    if upstream:
+        return upstream.read(RETAIL_CLEANING.table)
     return RETAIL_CLEANING.clean(read_headline_rows(spark, data_dir, RETAIL))
 
 

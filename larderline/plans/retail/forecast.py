@@ -89,8 +89,12 @@ def store_forecast(warehouse: Warehouse, clean: DataFrame, year: int) -> DataFra
 
 
 def turnover_forecast(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, year: int = 2025
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    year: int = 2025,
+    upstream: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast a year of turnover for every established series, from the years before it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return store_forecast(warehouse, read_clean_turnover(spark, data_dir), year)
+    return store_forecast(warehouse, read_clean_turnover(spark, data_dir, upstream), year)

@@ -11,6 +11,7 @@ from larderline.plans.requests import read_code_lists
 from larderline.plans.retail.clean import KEY, SERIES, read_clean_turnover
 from larderline.plans.retail.trends import with_yearly_change
 from larderline.storage.scratch import materialize, snapshot
+from larderline.storage.warehouse import Warehouse
 
 # The column of the wide table for each headline industry code.
 INDUSTRY_COLUMNS = {
@@ -126,36 +127,50 @@ def turnover_benchmarks(clean: DataFrame) -> DataFrame:
     return sketched.selectExpr("industry", "year", "observations", *quantiles)
 
 
-def industry_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_share(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Each industry's share of, and rank in, its region's monthly turnover."""
-    return market_shares(materialize(read_clean_turnover(spark, data_dir)))
+    return market_shares(materialize(read_clean_turnover(spark, data_dir, upstream)))
 
 
-def growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_leaders(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """The five fastest-growing industries of every region and month."""
-    return fastest_growing(read_clean_turnover(spark, data_dir))
+    return fastest_growing(read_clean_turnover(spark, data_dir, upstream))
 
 
-def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_contributions(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Split each region's yearly growth into the points that its industries contribute."""
-    return contributions_to_growth(read_clean_turnover(spark, data_dir))
+    return contributions_to_growth(read_clean_turnover(spark, data_dir, upstream))
 
 
-def turnover_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_cube(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Dashboard totals of turnover for every combination of region, industry and year."""
-    return all_subtotals(read_clean_turnover(spark, data_dir))
+    return all_subtotals(read_clean_turnover(spark, data_dir, upstream))
 
 
-def industry_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_pivot(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """A wide table of turnover: a row per region and month, a column per headline industry."""
-    return industries_as_columns(read_clean_turnover(spark, data_dir))
+    return industries_as_columns(read_clean_turnover(spark, data_dir, upstream))
 
 
-def region_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_hierarchy_rollup(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Yearly turnover rolled up from areas to states and the country."""
-    return roll_up_regions(read_clean_turnover(spark, data_dir), read_code_lists(spark, data_dir))
+    return roll_up_regions(read_clean_turnover(spark, data_dir, upstream), read_code_lists(spark, data_dir))
 
 
-def approx_turnover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_turnover_quantiles(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Benchmarks of monthly turnover across regions, by industry and year."""
-    return turnover_benchmarks(read_clean_turnover(spark, data_dir))
+    return turnover_benchmarks(read_clean_turnover(spark, data_dir, upstream))

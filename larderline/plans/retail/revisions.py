@@ -231,11 +231,14 @@ def release_effects(clean: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def retail_revision_merge(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    upstream: Warehouse | None = None,
 ) -> DataFrame:
     """Store the clean figures, merge the revisions in two batches as received, and read back."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    clean, revisions = _inputs(spark, data_dir)
+    clean, revisions = _inputs(spark, data_dir, upstream)
     figures = RevisedTurnover(warehouse)
     figures.start_from(clean)
     for batch_id, batch in enumerate(split_by_arrival(revisions, F.unix_micros("received_at"), 2)):
@@ -244,11 +247,14 @@ def retail_revision_merge(
 
 
 def retail_summary_incremental(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    upstream: Warehouse | None = None,
 ) -> DataFrame:
     """Store a summary of the clean figures, then refresh only the series that were revised."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    clean, revisions = _inputs(spark, data_dir)
+    clean, revisions = _inputs(spark, data_dir, upstream)
     figures, summary = RevisedTurnover(warehouse), RevisedSummary(warehouse)
     figures.start_from(clean)
     summary.rebuild(figures.read())
@@ -258,11 +264,14 @@ def retail_summary_incremental(
 
 
 def retail_revision_history(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    upstream: Warehouse | None = None,
 ) -> DataFrame:
     """Store every published version of each observation with the time span in which it held."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace(TURNOVER_HISTORY, version_history(*_inputs(spark, data_dir)))
+    return warehouse.replace(TURNOVER_HISTORY, version_history(*_inputs(spark, data_dir, upstream)))
 
 
 def retail_release_diff(
@@ -270,18 +279,23 @@ def retail_release_diff(
     data_dir: str,
     old: datetime = datetime(2026, 2, 1, tzinfo=UTC),
     new: datetime = datetime(2026, 5, 1, tzinfo=UTC),
+    upstream: Warehouse | None = None,
 ) -> DataFrame:
     """Compare the figures as published on two dates: what was added, removed or changed."""
-    return release_difference(*_inputs(spark, data_dir), old, new)
+    return release_difference(*_inputs(spark, data_dir, upstream), old, new)
 
 
-def retail_release_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_release_effects(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Measure the size and direction of each release's revisions: how firm first figures are."""
-    return release_effects(*_inputs(spark, data_dir))
+    return release_effects(*_inputs(spark, data_dir, upstream))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_clean_turnover(spark, data_dir), read_table(spark, data_dir, "retail_revisions")
+def _inputs(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> tuple[DataFrame, DataFrame]:
+    return read_clean_turnover(spark, data_dir, upstream), read_table(spark, data_dir, "retail_revisions")
 
 
 def _keys_of(changes: DataFrame) -> Snapshot:

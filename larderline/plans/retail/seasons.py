@@ -90,22 +90,30 @@ def segment_profiles(
     )
 
 
-def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_indices(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Monthly seasonal factors for every series."""
-    return seasonal_factors(read_clean_turnover(spark, data_dir))
+    return seasonal_factors(read_clean_turnover(spark, data_dir, upstream))
 
 
-def retail_seasonally_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_seasonally_adjusted(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Turnover without its seasonal swing, so that one month can be compared with the next."""
-    return adjust_for_season(materialize(read_clean_turnover(spark, data_dir)))
+    return adjust_for_season(materialize(read_clean_turnover(spark, data_dir, upstream)))
 
 
 def seasonal_profile_clusters(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, tasks: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    tasks: int = 8,
+    upstream: Warehouse | None = None,
 ) -> DataFrame:
     """Sort the series into five segments by the shape of their trading year."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    profiles = seasonal_profiles(seasonal_factors(read_clean_turnover(spark, data_dir)))
+    profiles = seasonal_profiles(seasonal_factors(read_clean_turnover(spark, data_dir, upstream)))
     return segment_profiles(warehouse, profiles, tasks=tasks)
 
 

@@ -10,6 +10,7 @@ from larderline.functions.numbers import percent_change
 from larderline.functions.periods import quarter_of
 from larderline.operators.series import calendar, periods_ago, trailing
 from larderline.plans.retail.clean import KEY, SERIES, monthly, on_calendar, read_clean_turnover
+from larderline.storage.warehouse import Warehouse
 
 # The upper quartile of the standard normal distribution; it makes median deviations z-scores.
 _NORMAL_QUARTILE = 0.6745
@@ -157,31 +158,43 @@ def fit_growth(clean: DataFrame, min_observations: int = 24) -> DataFrame:
     )
 
 
-def retail_calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_calendar_summary(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Rolling averages and yearly growth of every series, by calendar month."""
-    return calendar_summary(read_clean_turnover(spark, data_dir))
+    return calendar_summary(read_clean_turnover(spark, data_dir, upstream))
 
 
-def retail_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_gap_fill(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Every series on a complete monthly calendar, with missing months interpolated."""
-    return fill_gaps(read_clean_turnover(spark, data_dir))
+    return fill_gaps(read_clean_turnover(spark, data_dir, upstream))
 
 
-def retail_fiscal_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_fiscal_ytd(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Financial-year-to-date turnover of every series, beside the year before."""
-    return fiscal_year_to_date(read_clean_turnover(spark, data_dir))
+    return fiscal_year_to_date(read_clean_turnover(spark, data_dir, upstream))
 
 
-def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_streaks(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Sustained downturns: three or more months in a row below the year before."""
-    return downturns(read_clean_turnover(spark, data_dir))
+    return downturns(read_clean_turnover(spark, data_dir, upstream))
 
 
-def turnover_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_anomalies(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """Observations far outside their series' usual yearly change, such as unit slips and shocks."""
-    return anomalies(read_clean_turnover(spark, data_dir))
+    return anomalies(read_clean_turnover(spark, data_dir, upstream))
 
 
-def turnover_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_trend_fit(
+    spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
+) -> DataFrame:
     """The long-run growth rate of every series with two years of positive turnover."""
-    return fit_growth(read_clean_turnover(spark, data_dir))
+    return fit_growth(read_clean_turnover(spark, data_dir, upstream))

@@ -54,5 +54,5 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Rows like those of a raw table, as Parquet files with them arrive in a folder."""
-    return file_stream(spark).schema(SCHEMAS[name]).parquet(folder)
+    """Rows like those of a raw table, as Parquet files with them arrive in or below a folder."""
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)

@@ -158,16 +158,25 @@ class LinkFetches:
         )
 
 
-def stream_notice_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_notice_last_good(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the fetches, and return each notice's last good text and the failures since."""
-    return replay_tables(spark, data_dir, LastGoodNotices, "notice_pages")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return replay_tables(warehouse, data_dir, LastGoodNotices, "notice_pages")
 
 
-def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_error_windows(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the fetches, and return the scraper's error rate per hour."""
-    return replay_tables(spark, data_dir, HourlyFetchErrors, "notice_pages")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return replay_tables(warehouse, data_dir, HourlyFetchErrors, "notice_pages")
 
 
-def stream_link_fetch_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_fetch_join(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream listings and fetches, and return each link with the fetch that came within an hour."""
-    return replay_tables(spark, data_dir, LinkFetches, "listing_pages", "notice_pages")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return replay_tables(warehouse, data_dir, LinkFetches, "listing_pages", "notice_pages")

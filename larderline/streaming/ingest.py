@@ -49,9 +49,11 @@ def grocery_documents_writer(
     return _appender(warehouse, LIVE_GROCERY_DOCUMENTS, pages.drop("source_path"))
 
 
-def stream_retail_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retail_turnover(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the retail feed's archived answers into the silver table, and return that table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
 
     def land(requests: DataFrame, folder: str) -> None:
         feeds.land_answers(requests, feeds.RETAIL, folder)
@@ -61,17 +63,21 @@ def stream_retail_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LIVE_RETAIL_TURNOVER).drop(BATCH)
 
 
-def stream_food_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_food_recalls(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the archived notice files into the silver table, and return that table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     notices = Backlog.of(warehouse, data_dir, "notice_files", land_notice_files)
     replay(spark, food_recalls_writer(warehouse, notices.folder), notices)
     return warehouse.read(LIVE_FOOD_RECALLS).drop(BATCH)
 
 
-def stream_grocery_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_grocery_documents(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the archived reports into the table of pages, and return that table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     reports = Backlog.of(warehouse, data_dir, "report_files", land_report_files)
     replay(spark, grocery_documents_writer(warehouse, reports.folder), reports)
     return warehouse.read(LIVE_GROCERY_DOCUMENTS).drop(BATCH)

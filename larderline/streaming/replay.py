@@ -1,9 +1,9 @@
 """Backfilling a stream from the raw tables: deliver an instalment, let the stream catch up, stop.
 
 Every instalment after the first restarts the stream from its checkpoint, as a scheduled run would.
+A backfill that is run again in the same namespace delivers nothing twice.
 """
 
-import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,23 +13,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larderline.operators.batches import split_by_arrival
 from larderline.sources.archive import read_table, stream_table
+from larderline.storage.files import list_names
 from larderline.storage.warehouse import Warehouse
 from larderline.streaming.sink import LiveTable, catch_up
 
 INSTALMENTS = 3
 
 
-def _append_rows(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder, mode="append")
-
-
 @dataclass(frozen=True)
 class Backlog:
     """A raw table's rows, waiting to be delivered to the ``folder`` that a stream watches."""
 
     folder: str
     instalments: Sequence[DataFrame]
-    deliver: Callable[[DataFrame, str], None]
+    land: Callable[[DataFrame, str], None] | None
 
     @classmethod
     def of(
@@ -37,28 +34,36 @@ class Backlog:
         warehouse: Warehouse,
         data_dir: str,
         table: str,
-        deliver: Callable[[DataFrame, str], None] = _append_rows,
+        land: Callable[[DataFrame, str], None] | None = None,
     ) -> "Backlog":
-        """All rows in the order in which they were logged; by default delivered as Parquet."""
+        """All rows in the order in which they were logged."""
         rows = read_table(warehouse.spark, data_dir, table)
         instalments = split_by_arrival(rows, F.col("_metadata.row_index"), INSTALMENTS)
-        return cls(warehouse.folder(f"inbox/{table}"), instalments, deliver)
+        return cls(warehouse.folder(f"inbox/{table}"), instalments, land)
+
+    def deliver(self, number: int) -> None:
+        """Hand over an instalment: as named files if there is a way to ``land`` it, or as rows."""
+        place = f"{self.folder}/instalment-{number}"
+        if self.land:
+            self.land(self.instalments[number], self.folder)
+        elif "_SUCCESS" not in list_names(place):
+            self.instalments[number].write.parquet(place, mode="append")
 
 
 def replay(spark: SparkSession, writer: DataStreamWriter, *backlogs: Backlog) -> None:
     """Run the backlogs through a stream that watches their folders."""
-    for instalments in itertools.zip_longest(*(backlog.instalments for backlog in backlogs)):
-        for backlog, rows in zip(backlogs, instalments):
-            if rows is not None:
-                backlog.deliver(rows, backlog.folder)
+    for number in range(max(len(backlog.instalments) for backlog in backlogs)):
+        for backlog in backlogs:
+            if number < len(backlog.instalments):
+                backlog.deliver(number)
         catch_up(spark, writer)
 
 
 def replay_tables(
-    spark: SparkSession, data_dir: str, job: Callable[[Warehouse], LiveTable], *tables: str
+    warehouse: Warehouse, data_dir: str, job: Callable[[Warehouse], LiveTable], *tables: str
 ) -> DataFrame:
-    """Stream whole raw tables through a job in a scratch warehouse, and return its final table."""
-    warehouse = Warehouse.scratch(spark)
+    """Stream whole raw tables through a job, and return its final table."""
+    spark = warehouse.spark
     backlogs = {name: Backlog.of(warehouse, data_dir, name) for name in tables}
     streams = [stream_table(spark, backlog.folder, name) for name, backlog in backlogs.items()]
     result = job(warehouse)

@@ -1,6 +1,9 @@
 """How every stream writes: batch by batch into a warehouse, with its checkpoint kept there."""
 
-from collections.abc import Callable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from larderline.storage.scratch import temporary_results
 from larderline.storage.warehouse import Warehouse
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_streams_running: Counter[SparkSession] = Counter()
+_counting = threading.Lock()
 
 
 class LiveTable(Protocol):
@@ -41,15 +46,29 @@ def batch_writer(
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, process what has arrived, and stop.
+    """Start a stream from its checkpoint, process what has arrived, and stop."""
+    with few_listing_tasks(spark):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
 
-    Spark would look up each file of a batch in a task of its own, which takes far longer than
-    reading small files does. While the stream runs, it uses one task per core for that.
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Look up a batch's files in one task per core, unless the user has chosen a number.
+
+    Spark would give each file a task, which takes far longer than reading small files does. The
+    setting belongs to the session, so it lasts until the last of its streams has ended.
     """
-    before = spark.conf.get(_LISTING_TASKS, None)
-    spark.conf.set(_LISTING_TASKS, before or task_count(spark))
+    with _counting:
+        is_ours = spark in _streams_running or spark.conf.get(_LISTING_TASKS, None) is None
+        if is_ours:
+            _streams_running[spark] += 1
+            spark.conf.set(_LISTING_TASKS, task_count(spark))
     try:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        yield
     finally:
-        if before is None:
-            spark.conf.unset(_LISTING_TASKS)
+        if is_ours:
+            with _counting:
+                _streams_running[spark] -= 1
+                if not _streams_running[spark]:
+                    del _streams_running[spark]
+                    spark.conf.unset(_LISTING_TASKS)

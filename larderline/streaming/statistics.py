@@ -218,22 +218,34 @@ class LiveRevisions:
         return batch_writer(self._warehouse, "live_revisions", revisions, self._figures.apply)
 
 
-def stream_retail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retail_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the retail observations through silver and gold, and return the gold table."""
-    return replay_tables(spark, data_dir, LiveRetailSummary, RETAIL.raw_table)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return replay_tables(warehouse, data_dir, LiveRetailSummary, RETAIL.raw_table)
 
 
-def stream_food_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_food_inflation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the price observations, and return each series' newest value and yearly inflation."""
-    return replay_tables(spark, data_dir, LatestInflation, CPI.raw_table)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return replay_tables(warehouse, data_dir, LatestInflation, CPI.raw_table)
 
 
-def stream_expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_expectation_counts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the retail observations, and return the expectations' failures per region."""
-    return replay_tables(spark, data_dir, ExpectationMonitor, RETAIL.raw_table)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return replay_tables(warehouse, data_dir, ExpectationMonitor, RETAIL.raw_table)
 
 
-def stream_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_merge(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the revisions into the stored clean figures, and return the revised figures."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     job = partial(LiveRevisions, clean=read_clean_turnover(spark, data_dir))
-    return replay_tables(spark, data_dir, job, "retail_revisions")
+    return replay_tables(warehouse, data_dir, job, "retail_revisions")

@@ -1,6 +1,7 @@
 """A stream that crashes between storing a batch and noting it loses and doubles nothing."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from larderline.queries import all_queries
 from larderline.settings import STREAM_BATCH_BYTES
 from larderline.sources.archive import stream_table
 from larderline.streaming import ingest, replay
-from larderline.streaming.sink import catch_up
+from larderline.streaming.sink import catch_up, few_listing_tasks
 from larderline.streaming.statistics import LiveRetailSummary
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -99,3 +100,16 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tm
         catch_up(spark, ingest.food_recalls_writer(warehouse, str(tmp_path)))
     batches = warehouse.read(ingest.LIVE_FOOD_RECALLS).groupBy("batch_id").count()
     assert tuples_of(batches) == [(0, 2), (1, 2)]
+
+
+def test_streams_side_by_side_do_not_undo_each_others_setting(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with ExitStack() as longer:
+        with few_listing_tasks(spark):
+            longer.enter_context(few_listing_tasks(spark))
+        assert spark.conf.get(key, None) is not None
+    assert spark.conf.get(key, None) is None
+    with session_settings(spark, {key: 3}):
+        with few_listing_tasks(spark):
+            assert spark.conf.get(key) == "3"
+        assert spark.conf.get(key) == "3"
