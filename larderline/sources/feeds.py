@@ -11,7 +11,7 @@ from larderline import settings
 from larderline.concurrency import task_count
 from larderline.functions.numbers import parse_number
 from larderline.functions.periods import MONTH_PATTERN, QUARTER_PATTERN
-from larderline.sources.archive import read_documents, read_table
+from larderline.sources.archive import read_table
 from larderline.sources.folders import read_folder
 from larderline.storage.files import write_files
 
@@ -138,13 +138,19 @@ def land_answers(requests: DataFrame, feed: Feed, folder: str) -> None:
 
 
 def read_answers(spark: SparkSession, folder: str, feed: Feed, stream: bool = False) -> DataFrame:
-    """The records of the CSV files in a landing folder, as ``parse_answers`` gives them."""
-    return parse_answers(read_folder(spark, folder, ".csv", stream), feed)
+    """The records of the CSV files in a landing folder, as ``parse_answers`` gives them.
+
+    The listing tells the files' sizes without opening them, so only large ones are shuffled.
+    """
+    chunks = _record_chunks(read_folder(spark, folder, ".csv", stream))
+    is_large = F.col("length") > settings.LARGE_FILE_BYTES.get(spark)
+    dealt = chunks.where(is_large).repartition(task_count(spark))
+    return _parse_chunks(chunks.where(~is_large).unionByName(dealt), feed)
 
 
 def read_archived_answers(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The records of the feed's answers kept in ``feed_files``, without landing them."""
-    return parse_answers(answer_files(read_documents(spark, data_dir, "feed_files"), feed), feed)
+    return parse_answers(answer_files(read_table(spark, data_dir, "feed_files"), feed), feed)
 
 
 def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
@@ -152,31 +158,10 @@ def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
 
     Spark's CSV reader assigns fields by position, but the service reorders, adds and drops columns,
     so every file is read by its own header. Empty and absent fields are null. ``obs_value`` becomes
-    a number beside its ``obs_value_text``; undeclared columns are kept in ``other_columns``.
+    a number beside its ``obs_value_text``; undeclared columns are kept in ``other_columns``. The files
+    are scanned once, and their records are dealt out in chunks to be parsed.
     """
-    declared = F.lit(list(feed.headers.values()))
-    undeclared = F.array_except("header", declared)
-    chunks = _record_chunks(files).withColumns(
-        {
-            "positions": F.transform(declared, _position_in_header),
-            "other_names": undeclared,
-            "other_positions": F.transform(undeclared, _position_in_header),
-            "file_id": F.expr("try_cast(regexp_extract(filename, '^(-?[0-9]+).csv$') AS BIGINT)"),
-        }
-    )
-    # Splitting inside the generator keeps Spark from repeating it in every filter that follows.
-    fields = chunks.withColumn("fields", F.explode(F.transform("records", _split_fields)))
-    values = [
-        F.expr(f"nullif(try_element_at(fields, positions[{index}]), '') AS {name}")
-        for index, name in enumerate(feed.headers)
-    ]
-    other_values = F.transform(
-        "other_positions", lambda at: F.nullif(F.try_element_at("fields", at), F.lit(""))
-    )
-    others = F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", other_values))
-    return fields.select(
-        "file_id", *values, others.alias("other_columns"), F.expr("filename AS source_file")
-    ).withColumns({"obs_value_text": F.col("obs_value"), "obs_value": parse_number("obs_value")})
+    return _parse_chunks(_record_chunks(files).hint("rebalance"), feed)
 
 
 def has_header(body: str) -> Column:
@@ -190,11 +175,7 @@ def header_names(body: str) -> Column:
 
 
 def _record_chunks(files: DataFrame) -> DataFrame:
-    """Arrays of unparsed ``records``, each with its file's ``filename`` and ``header``.
-
-    The records of a large file are dealt out over all cores.
-    """
-    limit = settings.LARGE_FILE_BYTES.get(files.sparkSession)
+    """Arrays of unparsed ``records``, each with its file's name, length and ``header``."""
     lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
     whole = files.withColumn("lines", lines).select(
         "filename",
@@ -206,9 +187,33 @@ def _record_chunks(files: DataFrame) -> DataFrame:
         f"explode(transform(sequence(1, size(records) + 1, {_RECORDS_PER_CHUNK}), "
         f"start -> slice(records, start, {_RECORDS_PER_CHUNK})))"
     )
-    chunks = whole.withColumn("records", pieces)
-    large = chunks.where(f"length > {limit}").repartition(task_count(files.sparkSession))
-    return chunks.where(f"length <= {limit}").unionByName(large)
+    return whole.withColumn("records", pieces)
+
+
+def _parse_chunks(records: DataFrame, feed: Feed) -> DataFrame:
+    declared = F.lit(list(feed.headers.values()))
+    undeclared = F.array_except("header", declared)
+    chunks = records.withColumns(
+        {
+            "positions": F.transform(declared, _position_in_header),
+            "other_names": undeclared,
+            "other_positions": F.transform(undeclared, _position_in_header),
+            "file_id": F.expr("try_cast(regexp_extract(filename, '^(-?[0-9]+).csv$') AS BIGINT)"),
+        }
+    )
+    # Splitting inside the generator keeps Spark from repeating it in every filter that follows.
+    fields = chunks.withColumn("fields", F.explode(F.transform("records", _split_fields)))
+    values = [
+        F.expr(f"nullif(try_element_at(fields, positions[{index}]), '') AS {name}")
+        for index, name in enumerate(feed.headers)
+    ]
+    other_values = F.transform(
+        "other_positions", lambda at: F.nullif(F.try_element_at("fields", at), F.lit(""))
+    )
+    others = F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", other_values))
+    return fields.select(
+        "file_id", *values, others.alias("other_columns"), F.expr("filename AS source_file")
+    ).withColumns({"obs_value_text": F.col("obs_value"), "obs_value": parse_number("obs_value")})
 
 
 def _split_fields(record: Column) -> Column:

@@ -62,3 +62,8 @@ def test_leaders_are_picked_within_each_task_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("name", ["feed_coverage_gates", "notice_file_audit"])
 def test_csv_and_json_are_parsed_without_python(plan_of, name):
     assert not re.search("Arrow|Python", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["feed_coverage_gates", "feed_value_conflicts"])
+def test_the_answers_of_each_of_the_two_feeds_are_scanned_once(plan_of, name):
+    assert plan_of(name).count("FileScan") == 2
