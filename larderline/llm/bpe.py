@@ -7,6 +7,7 @@ bytes cost only their own entries, and an edit keeps all entries before it.
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -25,6 +26,21 @@ from larderline.llm.tasks import add_columns, share
 # The usual split of byte-level vocabularies: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that came after Unicode 16, in hexadecimal. The ``regex`` package knows
+# them, but tiktoken splits them off as signs, and ids must agree with it.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.compile(
+    "[%s]" % re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+)
+_PAST_CYRILLIC = re.compile("[^\0-\u052f]")
+
 _MEMO_BYTES = 64 * 1024 * 1024
 _MEMO_ENTRY_BYTES = 128
 
@@ -80,8 +96,14 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        pieces = self.pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self.split(text))), np.int32)
+
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern."""
+        if text.isascii() or not (_PAST_CYRILLIC.search(text) and _NEWER.search(text)):
+            return self.pattern.findall(text, concurrent=False)
+        as_signs = _NEWER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[piece.start() : piece.end()] for piece in self.pattern.finditer(as_signs)]
 
     @cached_property
     def tokens(self) -> dict[int, bytes]:
