@@ -21,7 +21,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 
 # Weights are given source by source, so a mix of more sources than this is refused as a mistake.
 MAX_SOURCES = 100_000
-# So many tokens of a budget are left to the knapsack; the others go evenly to all lengths.
+# The knapsack gets so many tokens of a budget, and room for the longest document besides.
 _KNAPSACK_TOKENS = 32_768
 
 
@@ -84,10 +84,11 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed:
     """How many documents to take of each length so that their tokens come nearest to ``budget``.
 
     All but the last tokens go to the lengths in proportion, which keeps the distribution of
-    lengths and bounds the knapsack's table by a constant plus the longest document.
+    lengths and makes the knapsack's table follow the longest document, not the budget.
     """
     total = sum(length * count for length, count in zip(lengths, counts))
-    even_part, owed, taken = max(0, budget - _KNAPSACK_TOKENS), 0, [0] * len(lengths)
+    even_part = max(0, budget - _KNAPSACK_TOKENS - max(lengths, default=0))
+    owed, taken = 0, [0] * len(lengths)
     for index in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
         if length := lengths[index]:
             owed += length * counts[index] * even_part
