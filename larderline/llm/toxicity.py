@@ -31,6 +31,9 @@ from larderline.storage.scratch import materialize, snapshot
 
 _FRAGMENT_BYTES = 6
 _WINDOW_BYTES = 192
+# Zstandard stores input that would not shrink as it is, which hides small savings, and it gives
+# short input an index so small that matches are lost in it. Padding each window prevents both.
+_WINDOW_PADDING = b"\1" * 4_096
 _DICTIONARY_FRAGMENTS = 1_000
 # A fragment sets a class apart if it is so many times as common there as in the other class, and
 # the G-test of that difference is so high. Cross-validation chooses among these criteria.
@@ -49,13 +52,14 @@ class Dictionaries:
         self.contents = [_overlap(ordinary), _overlap(toxic)]
 
     def savings(self, text: str | None) -> np.ndarray:
-        """How many windows the toxic dictionary makes shorter by 0 (or less), 1, 2 ... bytes."""
-        data, step = _plain(text), _WINDOW_BYTES - _FRAGMENT_BYTES + 1
+        """How many windows the toxic dictionary makes shorter by 0 (or less), 1, 2 ... bytes.
+
+        Zstandard's search is greedy and hashed, so now and then it overlooks a lone fragment.
+        """
+        data = _plain(text)
+        starts = range(0, len(data), _WINDOW_BYTES - _FRAGMENT_BYTES + 1)
+        windows = (data[start : start + _WINDOW_BYTES] + _WINDOW_PADDING for start in starts)
         ordinary, toxic = (compressor.compress for compressor in self._compressors)
-        # A window that would not shrink is stored as it is, which hides small savings. With a run
-        # of one byte after it, it always shrinks.
-        run = b"\1" * 48
-        windows = (data[start : start + _WINDOW_BYTES] + run for start in range(0, len(data), step))
         saved = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows])
         return np.bincount(saved.clip(0, _MAX_SAVING), minlength=_MAX_SAVING + 1)
 
@@ -220,16 +224,26 @@ def _contrasts(examples: DataFrame) -> DataFrame:
 
 
 def _plain(text: str | None) -> bytes:
-    return b" %b " % (text or "").lower().encode().translate(_SIGNS_TO_SPACES)
+    """The words in lower case, each with a capital letter before it and a space after it.
+
+    The capital follows from the word's first byte. A mark that all words shared would be used up by
+    any match that ends just before it, and the word's first fragment would then go unnoticed.
+    """
+    words = (text or "").lower().encode().translate(_SIGNS_TO_SPACES).replace(b" ", b"  ")
+    marked = np.frombuffer(b" %b " % words, np.uint8).copy()
+    is_space = marked == ord(" ")
+    starts = np.flatnonzero(is_space[:-1] & ~is_space[1:])
+    marked[starts] = ord("A") + marked[starts + 1] % 26
+    return marked.tobytes()
 
 
 def _fragments(text: str | None) -> np.ndarray:
-    """The distinct fragments of a text's words, with the spaces around them, as numbers."""
+    """The distinct fragments of a text's words, with the marks around them, as numbers."""
     data = _plain(text)
     count = max(0, len(data) - _FRAGMENT_BYTES + 1)
     numbers = np.ndarray(count, "<i8", data + bytes(8), strides=(1,)) & (256**_FRAGMENT_BYTES - 1)
-    spaces = np.cumsum(np.frombuffer(data, np.uint8) == ord(" "))
-    return sorted_distinct(numbers[spaces[_FRAGMENT_BYTES - 2 :][:count] == spaces[:count]])
+    spaces = np.append(0, np.cumsum(np.frombuffer(data, np.uint8) == ord(" ")))
+    return sorted_distinct(numbers[spaces[_FRAGMENT_BYTES - 1 :][:count] == spaces[:count]])
 
 
 def _overlap(fragments: Sequence[bytes]) -> bytes:
