@@ -5,9 +5,10 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import pyarrow as pa
 
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
@@ -75,6 +76,15 @@ def by_id(frame):
     return {row["doc_id"]: row for row in rows_of(frame)}
 
 
+def assert_equals_sql(frame, sql, **tables):
+    """The frame has the rows that DuckDB gives for a statement, in that statement's columns."""
+    db = duckdb.connect()
+    for name, table in tables.items():
+        db.register(name, table.toArrow())
+    expected = db.sql(sql).to_arrow_table()
+    assert_same_rows(rows_of(frame.select(*expected.column_names)), expected.to_pylist())
+
+
 def plain_removal(texts, width, keep_first):
     """The bytes that stay of each text, given in corpus order, by counting every window."""
     data = [(text or "").encode() for text in texts]
