@@ -1,6 +1,5 @@
 """A Spark session set up for the jobs. The jobs also run in any session that the caller brings."""
 
-import re
 import tempfile
 from collections.abc import Mapping
 
@@ -26,8 +25,8 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this process, and so see its disk."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    """Whether all tasks run on this machine, and so see its disk."""
+    return spark.sparkContext.master.startswith(("local", "spark://localhost:", "spark://127."))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

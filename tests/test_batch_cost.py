@@ -43,9 +43,10 @@ def only_readable(warehouse, periods):
         file.write_bytes(bytes(len(content)))
     written = []
     yield written
-    written += sorted((table_of(file), period_of(file)) for file in stored_files(warehouse) - before)
-    for file, content in spoiled.items():
-        file.write_bytes(content)
+    after = stored_files(warehouse)
+    written += sorted((table_of(file), period_of(file)) for file in after - before)
+    for file in spoiled.keys() & after:
+        file.write_bytes(spoiled[file])
 
 
 def history():

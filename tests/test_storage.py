@@ -215,7 +215,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster, "rows")
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077"])
 def test_a_cluster_whose_default_is_the_local_disk_needs_a_uri(spark, master):
     cluster = SimpleNamespace(
         conf={"spark.checkpoint.dir": "/scratch"},
