@@ -38,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def totals_below(values: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum ``values`` over each ``node`` and all nodes below it, once each, by the other ``keys``.
 
-    ``parents`` has each ``node`` once. A null or unlisted ``parent`` ends a path, and the nodes of a
-    loop all lie below each other. Each pass hands the subtotals up twice as far as the one before,
-    so none holds more rows than the result.
+    ``parents`` has each ``node`` once. A null or unlisted ``parent`` ends a path, and the nodes of
+    a loop all lie below each other. Each pass hands the subtotals up twice as far as the one
+    before, so none holds more rows than the result.
     """
     links = snapshot(parents.where("parent != node"))
     loops = snapshot(connected_components(_loop_edges(links)))
@@ -74,7 +74,7 @@ def _doublings(links: DataFrame) -> Iterator[Snapshot]:
 
 
 def _loop_edges(links: Snapshot) -> DataFrame:
-    """The links within loops. Ever longer jumps end on ever fewer nodes, until only those remain."""
+    """The links within loops. Ever longer jumps end on ever fewer nodes, finally on those."""
     edges, before = links.rows.selectExpr("node AS a", "parent AS b"), None
     for jumps in _doublings(links.rows):
         ends = jumps.rows.selectExpr("parent AS a").distinct()

@@ -121,12 +121,9 @@ def _write_manifests(totals: DataFrame, entries: DataFrame, path: Column, folder
     """Write each row of ``totals`` to its ``path``, with the entries of that path as ``files``."""
     heading = F.struct(*totals.columns, _download_timestamp()).alias("fields")
     entry = F.struct("filename", "url", "description", "status", "size_bytes", "error")
-    write_json_lists(
-        totals.select(path.alias("path"), heading),
-        entries.select(path.alias("path"), F.col("source_id").alias("position"), entry.alias("item")),
-        "files",
-        folder,
-    )
+    objects = totals.select(path.alias("path"), heading)
+    items = entries.select(path, "source_id", entry).toDF("path", "position", "item")
+    write_json_lists(objects, items, "files", folder)
 
 
 def _download_timestamp() -> Column:

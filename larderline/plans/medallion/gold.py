@@ -57,8 +57,8 @@ def summarise_retail(turnover: DataFrame) -> DataFrame:
 def years_within_reach(years: DataFrame) -> DataFrame:
     """The years of each series that must be read to summarise it again after rows were added.
 
-    ``years`` has each year's ``size`` in rows and whether it ``has_new`` ones. A year ``changes`` if
-    it has, or begins less than a frame after a year that has. The others returned supply frames.
+    ``years`` has each year's ``size`` in rows and whether it ``has_new`` ones. A year ``changes``
+    if it has, or begins less than a frame after a year that has. The others returned supply frames.
     """
     onward = Window.partitionBy(*RETAIL_SERIES).orderBy("year")
     backward = Window.partitionBy(*RETAIL_SERIES).orderBy(F.desc("year"))

@@ -123,7 +123,8 @@ def real_turnover(
     spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
 ) -> DataFrame:
     """Quarterly turnover deflated by the region's price index, with its growth in real terms."""
-    return deflate(read_clean_turnover(spark, data_dir, upstream), read_clean_prices(spark, data_dir, upstream))
+    clean = read_clean_turnover(spark, data_dir, upstream)
+    return deflate(clean, read_clean_prices(spark, data_dir, upstream))
 
 
 def growth_inflation_correlation(

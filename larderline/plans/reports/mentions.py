@@ -53,4 +53,5 @@ def company_report_mentions(
     spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
 ) -> DataFrame:
     """Find the report pages that mention companies with recalls."""
-    return company_mentions(read_recalls(spark, data_dir, upstream), read_pages(spark, data_dir, upstream))
+    recalls = read_recalls(spark, data_dir, upstream)
+    return company_mentions(recalls, read_pages(spark, data_dir, upstream))

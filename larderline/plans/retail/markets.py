@@ -166,7 +166,8 @@ def region_hierarchy_rollup(
     spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
 ) -> DataFrame:
     """Yearly turnover rolled up from areas to states and the country."""
-    return roll_up_regions(read_clean_turnover(spark, data_dir, upstream), read_code_lists(spark, data_dir))
+    clean = read_clean_turnover(spark, data_dir, upstream)
+    return roll_up_regions(clean, read_code_lists(spark, data_dir))
 
 
 def approx_turnover_quantiles(

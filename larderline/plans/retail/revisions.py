@@ -295,7 +295,8 @@ def retail_release_effects(
 def _inputs(
     spark: SparkSession, data_dir: str, upstream: Warehouse | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    return read_clean_turnover(spark, data_dir, upstream), read_table(spark, data_dir, "retail_revisions")
+    clean = read_clean_turnover(spark, data_dir, upstream)
+    return clean, read_table(spark, data_dir, "retail_revisions")
 
 
 def _keys_of(changes: DataFrame) -> Snapshot:

@@ -158,8 +158,8 @@ def parse_answers(files: DataFrame, feed: Feed) -> DataFrame:
 
     Spark's CSV reader assigns fields by position, but the service reorders, adds and drops columns,
     so every file is read by its own header. Empty and absent fields are null. ``obs_value`` becomes
-    a number beside its ``obs_value_text``; undeclared columns are kept in ``other_columns``. The files
-    are scanned once, and their records are dealt out in chunks to be parsed.
+    a number beside its ``obs_value_text``; undeclared columns are kept in ``other_columns``.
+    The files are scanned once, and their records are dealt out in chunks to be parsed.
     """
     return _parse_chunks(_record_chunks(files).hint("rebalance"), feed)
 

@@ -41,7 +41,8 @@ def write_json_lists(objects: DataFrame, items: DataFrame, name: str, folder: st
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             opening = f"{row['heading'].removesuffix('}')},{json.dumps(name)}:[".encode()
-            write_blocks(f"{target}/{row['path']}", chain([opening], _joined(row["parts"]), [b"\n]}"]))
+            blocks = chain([opening], _joined(row["parts"]), [b"\n]}"])
+            write_blocks(f"{target}/{row['path']}", blocks)
         return iter(())
 
     texts = items.selectExpr("path", "bigint(position) AS position", "to_json(item) AS text")

@@ -52,7 +52,7 @@ class KeyedTable:
         warehouse.create_if_missing(self._table, columns, buckets=str(wanted), layout=rule)
         noted = warehouse.notes(self._table)
         if noted.get("layout") != rule:
-            raise ValueError(f"{table.name} is partitioned another way; build it in a new namespace")
+            raise ValueError(f"{table.name} is partitioned another way; use a new namespace")
         self._layout = replace(layout, buckets=int(noted["buckets"]))
         self._hash = F.pmod(F.xxhash64(*layout.hashed), F.lit(self._layout.buckets))
         self._part = F.expr(layout.period).cast("bigint") * self._layout.buckets + self._hash
@@ -117,7 +117,8 @@ class KeyedTable:
         only on the log, not on batch boundaries, order or retries. Returns the events, stored.
         """
         batch = materialize(events.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        logged = KeyedTable(self._warehouse, log, column_definitions(batch), self.keys, self._layout)
+        columns = column_definitions(batch)
+        logged = KeyedTable(self._warehouse, log, columns, self.keys, self._layout)
         touched = self.touched_by(batch)
         earlier = logged.rows_of(touched).where(F.col(BATCH) != batch_id)
         history = materialize(earlier.unionByName(batch))

@@ -7,7 +7,7 @@ prune their columns.
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -35,6 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_from(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate results that it made."""
+    outside = copy_context()
+    with temporary_results():
+        return outside.run(materialize, build())
+
+
 @contextmanager
 def temporary_results() -> Iterator[None]:
     """Remove, on leaving the block, the intermediate results that were made within it."""

@@ -48,7 +48,8 @@ class LastGoodNotices:
             "fetched_at timestamp",
             lambda fetches: latest_per_key(fetches, ["url"], FETCH_ORDER),
         )
-        warehouse.create_if_missing(BAD_FETCHES, "url string, fetched_at timestamp, fetch_id bigint")
+        columns = "url string, fetched_at timestamp, fetch_id bigint"
+        warehouse.create_if_missing(BAD_FETCHES, columns)
 
     def read(self) -> DataFrame:
         last_good = self._notices.read()

@@ -147,7 +147,8 @@ def test_breadth_counts_single_goods_that_have_a_base(prices):
     later = {"30001": 150, "30002": 125, "30003": 90, "30004": 100, "20001": 200}
     indexes = {code: {"2023-Q1": 100, "2024-Q1": value} for code, value in later.items()}
     found = inflation.breadth(prices(indexes | {"30005": {"2023-Q2": 1, "2024-Q1": 9}}), 25)
-    check(found, "quarter, goods, rising_fast, falling, rising_fast_pct", ("2024-Q1", 4, 1, 1, 25.0))
+    columns = "quarter, goods, rising_fast, falling, rising_fast_pct"
+    check(found, columns, ("2024-Q1", 4, 1, 1, 25.0))
 
 
 def test_calendar_frames_skip_gaps_and_zero_bases(turnover):
@@ -199,7 +200,8 @@ def test_an_anomaly_is_far_from_the_median_ratio_unless_ratios_do_not_vary(turno
 
 
 def test_growth_is_fitted_across_gaps_and_without_zeros(turnover):
-    clean = turnover(a={"2020-01": 10, "2021-01": 20, "2022-01": 0, "2023-01": 80}, b={"2020-01": 1})
+    doubling = {"2020-01": 10, "2021-01": 20, "2022-01": 0, "2023-01": 80}
+    clean = turnover(a=doubling, b={"2020-01": 1})
     columns = "observations, annual_factor, fitted_last, residual_factor"
     check(trends.fit_growth(clean, min_observations=3), columns, (3, 2.0, 80.0, 1.0))
 
@@ -273,7 +275,8 @@ def test_growth_that_follows_inflation_by_a_quarter_correlates_at_that_lag(turno
 def test_rebasing_needs_the_whole_base_year(prices):
     whole = {"2020-Q1": 40, "2020-Q2": 50, "2020-Q3": 50, "2020-Q4": 60, "2021-Q1": 75}
     found = inflation.rebase(prices({"a": whole, "b": {"2020-Q1": 1, "2021-Q1": 2}}), 2020)
-    check(found.where("quarter = '2021-Q1'"), "index_code, rebased_index", ("a", 150.0), ("b", None))
+    later = found.where("quarter = '2021-Q1'")
+    check(later, "index_code, rebased_index", ("a", 150.0), ("b", None))
 
 
 def test_a_release_on_the_first_date_is_new_and_one_on_the_second_is_not(revised):

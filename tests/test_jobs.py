@@ -178,7 +178,8 @@ def test_manifests_list_every_source_however_many_there_are(spark, warehouse, tm
     rows = [
         {"source_id": i, "publisher": "Large" if i else "A/B", "url": str(i)} for i in range(20_002)
     ]
-    sources, nothing = raw_table(spark, "report_sources", rows), raw_table(spark, "report_files", [])
+    sources = raw_table(spark, "report_sources", rows)
+    nothing = raw_table(spark, "report_files", [])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         entries = downloads.collect_reports(warehouse, sources, nothing, str(tmp_path))
         downloads.write_publisher_manifests(entries, str(tmp_path))
@@ -204,7 +205,7 @@ def test_a_delivered_report_counts_even_if_its_name_is_refused(spark, warehouse,
         str(tmp_path / "in"),
     )
     assert tuples_of(stored.select("status", "size_bytes", "error")) == [("ok", 2, None)] * 7
-    assert sorted(row.path for row in warehouse.read(downloads.REFUSED_REPORTS).collect()) == refused
+    assert tuples_of(warehouse.read(downloads.REFUSED_REPORTS).select("path")) == list(zip(refused))
     landed = {path.name for path in tmp_path.rglob("*") if path.is_file()}
     assert landed == {"_manifest.json", "fine.pdf", "kept.pdf"}
 

@@ -5,11 +5,18 @@ import pytest
 
 from larderline.storage import files
 from larderline.storage.keyed import KeyedTable, Layout, ResolvedTable
-from larderline.storage.scratch import materialize, scratch_folder, snapshot, temporary_results
+from larderline.storage.scratch import (
+    materialize,
+    materialize_from,
+    scratch_folder,
+    snapshot,
+    temporary_results,
+)
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from tests.support.compare import tuples_of
 
 NUMBERS = Table("numbers", "It's a table of \\ numbers", {"small": "id < 2"})
+KEYED = Table("keyed", "Rows by key")
 LOG = Table("log", "Numbers by batch", {"small": "id < 2"}, partition_column=BATCH)
 
 
@@ -111,7 +118,7 @@ def test_bad_names_are_refused(spark, warehouse):
     [(Layout(["id"], buckets=4), range(7, 8)), (Layout(["id"], "id div 10", 1), range(30, 39))],
 )
 def test_rewriting_keys_leaves_other_buckets_alone(spark, warehouse, layout, changed):
-    table = KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint, value bigint", ["id"], layout)
+    table = KeyedTable(warehouse, KEYED, "id bigint, value bigint", ["id"], layout)
     table.load(spark.range(40).selectExpr("id", "0L AS value"))
 
     def folders():
@@ -126,7 +133,7 @@ def test_rewriting_keys_leaves_other_buckets_alone(spark, warehouse, layout, cha
 
 def test_a_table_keeps_the_layout_that_it_was_created_with(spark, warehouse):
     def opened(layout):
-        return KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint", ["id"], layout)
+        return KeyedTable(warehouse, KEYED, "id bigint", ["id"], layout)
 
     opened(Layout(["id"], buckets=3)).load(spark.range(30))
     opened(Layout(["id"], buckets=7)).upsert(spark.range(25, 35))
@@ -136,7 +143,7 @@ def test_a_table_keeps_the_layout_that_it_was_created_with(spark, warehouse):
 
 
 def test_appended_batches_resolve_alike_before_and_after_compaction(spark, warehouse):
-    table = ResolvedTable(warehouse, LOG, "id bigint", lambda rows: rows.distinct(), compact_after=2)
+    table = ResolvedTable(warehouse, LOG, "id bigint", lambda ids: ids.distinct(), compact_after=2)
     for batch_id in (0, 1, 2, 3, 1):
         table.append(spark.range(batch_id, batch_id + 2), batch_id)
     assert warehouse.partitions(LOG) == [-1, 1, 3]
@@ -144,7 +151,7 @@ def test_appended_batches_resolve_alike_before_and_after_compaction(spark, wareh
 
 
 def test_keys_without_new_rows_are_deleted_even_if_that_empties_the_table(spark, warehouse):
-    table = KeyedTable(warehouse, Table("keyed", "Keyed"), "id bigint", ["id"])
+    table = KeyedTable(warehouse, KEYED, "id bigint", ["id"])
     table.load(spark.range(10))
     table.rewrite(table.touched_by(spark.range(1, 10)), spark.range(5, 6))
     assert tuples_of(table.read()) == [(0,), (5,)]
@@ -198,6 +205,18 @@ def test_temporary_results_are_removed_even_after_a_failure(spark):
     assert before.exists() and not outer.exists()
 
 
+def test_a_result_can_outlive_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        step = materialize(spark.range(3))
+        steps.extend(Path(uri.removeprefix("file:")) for uri in step.inputFiles())
+        return step.where("id > 0")
+
+    assert tuples_of(materialize_from(build)) == [(1,), (2,)]
+    assert steps and not any(file.exists() for file in steps)
+
+
 def test_a_scratch_namespace_is_temporary_too(spark, warehouse):
     with temporary_results():
         short_lived = Warehouse.scratch(spark)
