@@ -24,13 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderline.llm.corpus import text_bytes, text_hash
+from larderline.llm.corpus import document_key, text_bytes
 from larderline.llm.hashing import Commonness, run_starts, string_hashes
-from larderline.llm.tasks import chunks, map_rows, share
+from larderline.llm.tasks import chunks, map_rows, share, split_by
 
 _ANCHOR_BYTES = 32
-# Long texts are hashed, and segments sorted, about this many windows at a time.
+# Windows are hashed and sorted in steps of at most about this many.
 _STEP_WINDOWS = 1 << 16
+# The windows of small anchors are sorted together, at least this many at a time.
 _SORT_WINDOWS = 1 << 11
 _DOCUMENT = "doc struct<doc_id: long, text_hash: long>"
 
@@ -52,19 +53,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     width = min(_ANCHOR_BYTES, (min_bytes + 1) // 2)
     commonness = Commonness.estimate(docs, lambda data: string_hashes(data, width))
     anchoring = share(docs.sparkSession, Anchoring(min_bytes, width, commonness))
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
-    texts = docs.select(identity.alias("doc"), text_bytes().alias("data"))
-
+    texts = docs.select(document_key().alias("doc"), text_bytes().alias("data"))
+    lone = _ranges_by_document(_lone_segments(texts, anchoring), "lone")
     # Both uses of these rows read the same shuffle files, so the texts are moved once.
-    screened = texts.join(_ranges_by_document(_lone_segments(texts, anchoring), "lone"), "doc", "left")
+    screened = texts.join(lone, "doc", "left")
     cleared = _unrepeated_windows(_shared_segments(screened, anchoring), min_bytes, keep_first)
 
     def cut(rows: Iterator) -> Iterator[tuple]:
-        for doc, data, lone, clear in rows:
-            repeated = _gaps(lone.tolist() + clear.tolist(), len(data) - min_bytes + 1)
-            kept = _gaps([_pack(start, stop + min_bytes - 1) for start, stop in repeated], len(data))
-            spans = _gaps([_pack(*part) for part in kept], len(data))
-            yield *doc.values(), len(data), spans, b"".join(data[start:stop] for start, stop in kept)
+        for doc, data, *staying in rows:
+            repeated = _gaps(np.concatenate(staying).tolist(), len(data) - min_bytes + 1)
+            covered = [_pack(start, stop + min_bytes - 1) for start, stop in repeated]
+            parts = _gaps(covered, len(data))
+            spans = _gaps([_pack(*part) for part in parts], len(data))
+            yield *doc.values(), len(data), spans, b"".join(data[slice(*part)] for part in parts)
 
     return map_rows(
         screened.join(_ranges_by_document(cleared, "cleared"), "doc", "left"),
@@ -97,7 +98,8 @@ class Anchoring:
             # An anchor that leaves the window and yet remains the lowest must occur in it again.
             stays = (ranks[: len(anchors) - 1] == anchors[:-1]) & (anchors[1:] == anchors[:-1])
             recurs = np.logical_or.reduceat(np.append(stays, False), starts)
-            yield anchors[starts], starts + first, np.append(starts[1:], len(anchors)) + first, recurs
+            stops = np.append(starts[1:], len(anchors))
+            yield anchors[starts], starts + first, stops + first, recurs
 
 
 def longest_previous_factors(
@@ -110,7 +112,7 @@ def longest_previous_factors(
     Matches shorter than ``at_least`` are reported as 0.
     """
     before, previous = _previous_smaller(positions, common, at_least)
-    after, following = (found[::-1] for found in _previous_smaller(positions[::-1], common[::-1], at_least))
+    after, following = np.flip(_previous_smaller(positions[::-1], common[::-1], at_least), axis=1)
     sources = np.where(before >= after, previous, len(positions) - 1 - following)
     return np.maximum(before, after), sources
 
@@ -159,12 +161,13 @@ def _shared_segments(screened: DataFrame, anchoring: Broadcast) -> DataFrame:
         rule = anchoring.value
         for doc, data, lone in rows:
             for gap in _gaps(lone.tolist(), len(data) - rule.min_bytes + 1):
-                for anchors, starts, stops, _ in rule.segments(data, *gap):
-                    for anchor, start, stop in zip(anchors.tolist(), starts.tolist(), stops.tolist()):
+                for *segments, _ in rule.segments(data, *gap):
+                    for anchor, start, stop in np.column_stack(segments).tolist():
                         yield anchor, data[start : stop + rule.min_bytes - 1], *doc.values(), start
 
+    schema = "anchor long, data binary, doc_id long, text_hash long, start int"
     return (
-        map_rows(screened, cut_out, "anchor long, data binary, doc_id long, text_hash long, start int")
+        map_rows(screened, cut_out, schema)
         .groupBy("anchor", "data")
         .agg(F.expr("count(*) AS copies"), F.expr("min(struct(doc_id, text_hash, start)) AS first"))
         .select("anchor", "data", "copies", "first.*")
@@ -190,23 +193,37 @@ def _judge_segments(segments: Sequence, min_bytes: int, keep_first: bool) -> Ite
     """The runs of windows that stay, for segments in corpus order that hold whole anchors."""
     sizes = np.array([len(segment.data) - min_bytes + 1 for segment in segments])
     owners = np.repeat(np.arange(len(segments)), sizes)
-    text = np.frombuffer(b"".join(segment.data for segment in segments), np.uint8)
-    order, common = _suffix_array(text, np.arange(len(owners)) + owners * (min_bytes - 1), min_bytes)
-    factors, sources = longest_previous_factors(order, common, at_least=min_bytes)
-
-    repeated = np.zeros(len(owners), bool)
-    repeated[order[factors > 0]] = True
-    if not keep_first:
-        repeated[order[sources[factors > 0]]] = True
-        repeated |= np.repeat([segment.copies > 1 for segment in segments], sizes)
-    runs, firsts = run_starts(2 * owners + repeated), (sizes.cumsum() - sizes).tolist()
-    for start, stop in np.stack([runs, np.append(runs[1:], len(owners))], 1)[~repeated[runs]].tolist():
+    text = b"".join(segment.data for segment in segments)
+    later, copied = _copies(text, np.arange(len(owners)) + owners * (min_bytes - 1), min_bytes)
+    copied |= np.repeat([segment.copies > 1 for segment in segments], sizes)
+    repeated = later if keep_first else later | copied
+
+    starts, firsts = run_starts(2 * owners + repeated), (sizes.cumsum() - sizes).tolist()
+    runs = np.column_stack([starts, np.append(starts[1:], len(owners))])
+    for start, stop in runs[~repeated[starts]].tolist():
         segment = segments[owners[start]]
         shift = segment.start - firsts[owners[start]]
         yield (segment.doc_id, segment.text_hash), _pack(start + shift, stop + shift)
 
 
-def _suffix_array(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _copies(text: bytes, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the windows at ``starts`` are later copies, and which have been copied.
+
+    If they are too many to sort at once, they are first divided by the hash of their bytes.
+    """
+    later, copied = np.zeros((2, len(starts)), bool)
+    parts = [(0, np.arange(len(starts)))]
+    if (count := len(starts) // _STEP_WINDOWS) > 1:
+        parts = split_by(string_hashes(text, width)[starts] % count, np.arange(len(starts)))
+    for _, part in parts:
+        order, common = _suffix_array(np.frombuffer(text, np.uint8), starts[part], width)
+        factors, sources = longest_previous_factors(order, common, at_least=width)
+        later[part[order[factors > 0]]] = True
+        copied[part[order[sources[factors > 0]]]] = True
+    return later, copied
+
+
+def _suffix_array(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """The order of the given suffixes by ``depth`` bytes, and what neighbours have in common."""
     windows = sliding_window_view(text, depth)[starts]
     keys = pa.Array.from_buffers(pa.binary(depth), len(starts), [None, pa.py_buffer(windows)])

@@ -31,7 +31,8 @@ def test_longest_previous_factors_equal_their_definition(text):
 def test_later_copies_go_and_the_first_stays(spark):
     rows = [(2, "one, shared text; two"), (1, "a shared text."), (3, "abcdefghij-abcdefghij")]
     found = by_id(remove_repeats(documents(spark, rows), min_bytes=10))
-    assert [found[i]["kept"] for i in (1, 2, 3)] == [b"a shared text.", b"one,; two", b"abcdefghij-"]
+    kept = [found[key]["kept"] for key in (1, 2, 3)]
+    assert kept == [b"a shared text.", b"one,; two", b"abcdefghij-"]
     assert found[2]["spans"] == [{"start": 4, "stop": 16}]
 
 
@@ -40,9 +41,11 @@ def test_passages_equal_a_count_of_all_windows(spark, keep_first):
     passage, exact = prose("passage", 70, "fr"), prose("exact", 50)[:200]
     texts = [f"{prose(i, 30)} {passage} {prose(-i, 30)}" for i in range(1, 40)]
     texts += [f"<{exact}>", f"[{exact}]", f"({exact[::-1][:199]})", f"/{exact[::-1][:199]}/"]
-    texts += ["a" * 200, "b" * 201, "xyz" * 30_000, passage[:150], passage[150:], None, ""]
+    texts += ["a" * 200, "b" * 201, "xyz" * 50_000, passage[:150], passage[150:], None, ""]
     # The passage lies across the point at which a long text is cut for hashing.
     texts += [prose("long", 12_000)[:65_400] + passage, prose("twice", 50) * 2]
+    # One anchor has more windows than are sorted at once.
+    texts += ["zxy" * 15_000, "yzx" * 12_000]
     found = by_id(remove_repeats(documents(spark, list(enumerate(texts))), keep_first=keep_first))
     assert [found[i]["kept"] for i in range(len(texts))] == plain_removal(texts, 200, keep_first)
 
