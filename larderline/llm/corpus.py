@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larderline.operators.joins import join_lookup
+from larderline.storage.scratch import snapshot
+
 # The number of parts into which a group of any size is divided among tasks.
 SALTS = 4_096
 
@@ -31,6 +34,11 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def document_key() -> Column:
+    """A document's ``doc_id`` and ``text_hash`` as one value, which is never null."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+
+
 def salt(*columns: str | Column) -> Column:
     """A number below ``SALTS`` that is the same whenever the row is computed."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
@@ -58,28 +66,31 @@ def with_group_totals(
     occurs in them. Null keys form a group. The rows are read twice, so materialize costly ones.
     """
     salted = rows.withColumns({"_group": F.struct(*keys), "_salt": salt(spread_by)})
-    groups = salted.groupBy("_group").agg(
-        F.collect_set("_salt").alias("_salt"), *(total.alias(name) for name, total in totals.items())
-    )
+    named = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy("_group").agg(F.collect_set("_salt").alias("_salt"), *named)
     copies = groups.withColumn("_salt", F.explode("_salt"))
     return salted.join(copies.hint("merge"), ["_group", "_salt"]).drop("_group", "_salt")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``(doc_id, text_hash)`` in ``kept``.
+def keep_documents(docs: DataFrame, decisions: DataFrame, kept: str) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for which the column ``kept`` is true.
 
-    Of rows that agree in id and text, the one whose other columns come first as JSON stays.
+    ``decisions`` has a row for each, with its ``doc_id`` and ``text_hash``. Of rows that agree in
+    both, only the one whose other columns come first as JSON stays. Only the exceptions are joined,
+    so if they are few no text is shuffled.
     """
     key, rank = unused_name(docs, "_key"), unused_name(docs, "_rank")
-    wanted = kept.select(F.struct("doc_id", "text_hash").alias(key))
+    by_key = decisions.groupBy(F.struct("doc_id", "text_hash").alias(key))
+    counted = by_key.agg(F.bool_or(kept).alias("kept"), F.count("*").alias("repeats"))
+    exceptions = snapshot(counted.where("NOT kept OR repeats > 1"), repeated=F.count_if("kept"))
+    keyed = docs.withColumn(key, document_key())
+    single = join_lookup(keyed, exceptions.select(key), [key], "left_anti").drop(key)
+    if not exceptions.metrics["repeated"]:
+        return single
+    repeated = join_lookup(keyed, exceptions.where("kept").select(key), [key], "left_semi")
     others = F.to_json(F.struct(*(_column(name) for name in docs.columns if name != "text")))
-    return (
-        docs.withColumn(key, F.struct("doc_id", text_hash()))
-        .join(wanted.hint("merge"), key, "left_semi")
-        .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-        .where(F.col(rank) == 1)
-        .drop(key, rank)
-    )
+    ranked = repeated.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+    return single.union(ranked.where(F.col(rank) == 1).drop(key, rank))
 
 
 def _column(name: str) -> Column:

@@ -118,8 +118,8 @@ def perplexities(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
                 pairs = shards.open(row.shard, row.packed)
                 at = np.searchsorted(keys, pair_keys(pairs)).clip(max=len(keys) - 1)
                 seen = keys[at] == pair_keys(pairs)
-                gains, owners = words.value.log_gain(pairs[:, seen], counts[at[seen]]), pairs[2, seen]
-                starts = run_starts(owners)
+                gains = words.value.log_gain(pairs[:, seen], counts[at[seen]])
+                starts = run_starts(owners := pairs[2, seen])
                 yield row.block, pack(owners[starts], np.add.reduceat(gains, starts)), None
 
     def add_up(rows: Iterator) -> Iterator[tuple]:
@@ -191,8 +191,10 @@ def _word_figures(pairs: np.ndarray) -> np.ndarray:
     """
     before, after, counts = pairs
     ones = np.ones_like(counts)
-    parts = [0 * ones, after, ones], [np.minimum(counts, 5), before, ones], [6 * ones, before, counts]
-    return np.concatenate(parts, axis=1)
+    preceders = [0 * ones, after, ones]
+    followers = [np.minimum(counts, 5), before, ones]
+    totals = [6 * ones, before, counts]
+    return np.concatenate([preceders, followers, totals], axis=1)
 
 
 def _smooth(ids: np.ndarray, figures: np.ndarray, common_counts: np.ndarray) -> WordTables:
@@ -204,8 +206,8 @@ def _smooth(ids: np.ndarray, figures: np.ndarray, common_counts: np.ndarray) ->
     freed = sum(discounts[min(count, 3)] * words for count, words in enumerate(followers, 1))
     # After a word that nothing has followed, the lower order is all there is.
     freed[totals == 0] = 1
-    tables = freed, freed / np.maximum(totals, 1), unigram / unigram.sum()
-    return WordTables(ids, discounts, *(table.astype(np.float32) for table in tables), common_counts)
+    tables = np.array([freed, freed / np.maximum(totals, 1), unigram / unigram.sum()], np.float32)
+    return WordTables(ids, discounts, *tables, common_counts)
 
 
 def _in_units(logs: np.ndarray) -> np.ndarray:

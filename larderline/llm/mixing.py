@@ -48,7 +48,8 @@ def mix_sources(
     length = F.greatest(F.col(size).cast("long"), F.lit(0))
     lot = F.xxhash64(F.lit(seed), "doc_id", *sorted({"text", "text_hash"} & set(docs.columns)))
     cell, plan = unused_name(docs, "_cell"), unused_name(docs, "_plan")
-    placed = docs.withColumn(cell, F.struct("source", length.alias("size"), salt(lot).alias("salt")))
+    place = F.struct("source", length.alias("size"), salt(lot).alias("salt"))
+    placed = docs.withColumn(cell, place)
     cells = materialize(placed.groupBy(F.col(cell).alias("cell")).count())
 
     totals = cells.groupBy("cell.source").agg(F.expr("sum(cell.size * count)"))
@@ -69,7 +70,7 @@ def mix_sources(
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: Fraction, max_repeats: int
 ) -> dict[Source, Fraction]:
-    """Divide a budget by weight. What a source cannot supply goes to the others, again by weight."""
+    """Divide a budget by weight. What a source cannot supply goes to the others, likewise."""
     wanted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     targets, weight_left = dict.fromkeys(sizes, Fraction(0)), sum(wanted.values())
     for source in sorted(wanted, key=lambda source: sizes[source] / wanted[source]):
@@ -135,7 +136,7 @@ def _nearest_subset(
 def _cell_plans(cells: DataFrame, targets: Mapping[Source, Fraction], seed: int) -> DataFrame:
     """Per cell, the whole ``passes`` over its source and the ``quota`` that is taken once more.
 
-    A cell is one salt of the documents of a source and length. Their quota fills the salts in order.
+    A cell is one salt of the documents of a source and length. Their quota fills salt by salt.
     """
 
     def fit_source(histogram: Iterator) -> Iterator[tuple]:

@@ -1,6 +1,6 @@
 """A quality filter: documents that surprise a model of trusted text far more than others go."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderline.llm import kneser_ney
@@ -25,12 +25,13 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, keep_quantile: float = 0.
     """
     scored = materialize(kneser_ney.perplexities(docs, kneser_ney.train(trusted)))
     stepped = scored.withColumn("step", F.ceil(F.log("perplexity") * _STEPS))
-    share = "sum(count) OVER (PARTITION BY lang ORDER BY step) / sum(count) OVER (PARTITION BY lang)"
+    language = Window.partitionBy("lang")
+    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
     cuts = (
         stepped.where("step IS NOT NULL")
         .groupBy("lang", "step")
         .count()
-        .withColumn("share", F.expr(share))
+        .withColumn("share", share)
         .where(F.col("share") >= keep_quantile)
         .groupBy("lang")
         .agg(F.min("step").alias("cut"))

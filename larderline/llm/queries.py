@@ -65,7 +65,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def token_digests() -> list[Column]:
-    """The number of ``token_ids``, their digest as decimals with commas, and that of ``decoded``."""
+    """The number of ``token_ids``, their digest as a list of decimals, and that of ``decoded``."""
     return [
         F.expr("bigint(size(token_ids)) AS n_tokens"),
         F.expr("sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256"),
@@ -118,7 +118,8 @@ FROM parsed LEFT JOIN LATERAL (
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. The labels of a third are held out, to measure it by."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~in_fold(1, 3)))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(1, 3))
+    model = toxicity.fit_toxicity_model(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         in_fold(1, 3).alias("held_out"),

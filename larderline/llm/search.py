@@ -87,7 +87,8 @@ def _best_of_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Array:
     found = [np.empty((3, 0), np.int64)]
     strip = max(1, _STRIP_SCORES // max(1, len(ids)))
     for start in range(0, len(query_ids) if len(ids) else 0, strip):
-        scores = (left[start : start + strip] @ right.T).clip(-_LONG_MAX, _LONG_MAX).astype(np.int64)
+        products = left[start : start + strip] @ right.T
+        scores = products.clip(-_LONG_MAX, _LONG_MAX).astype(np.int64)
         own = query_ids[start : start + strip, None] == ids
         scores[own] = -_LONG_MAX - 1
         rows, columns = np.nonzero(_among_highest(scores, min(k, len(ids))) & ~own)

@@ -33,7 +33,8 @@ class Shards:
     def deal(self, pairs: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """Each shard with its part of the pairs, packed in their order."""
         first, second, value = pairs
-        for shard, *part in split_by((first + second) % self.count, first, second // self.count, value):
+        shards = (first + second) % self.count
+        for shard, *part in split_by(shards, first, second // self.count, value):
             yield shard, pack(*part)
 
     def open(self, shard: int, packed: bytes) -> np.ndarray:

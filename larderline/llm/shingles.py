@@ -114,7 +114,8 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
     entries = sets.select("lot", "overlap", F.explode("prefix").alias("shingle"))
     pivots = entries.groupBy("shingle").agg(F.min("lot").alias("pivot"), F.count("*").alias("sets"))
     shared = snapshot(pivots.where("sets > 1").drop("sets"))
-    ties = join_lookup(entries, shared, ["shingle"], "inner").groupBy("lot", "overlap", "pivot").count()
+    offers = join_lookup(entries, shared, ["shingle"], "inner")
+    ties = offers.groupBy("lot", "overlap", "pivot").count()
     weaker = F.expr("sum(count) OVER (PARTITION BY lot ORDER BY count, pivot DESC)")
     kept = ties.withColumn("weaker", weaker).where("2 * weaker >= overlap")
     return kept.selectExpr("string(pivot) AS region", "lot")

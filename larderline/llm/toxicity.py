@@ -193,7 +193,7 @@ def _train_dictionaries(examples: DataFrame) -> list[list[Dictionaries]]:
 def _contrasts(examples: DataFrame) -> DataFrame:
     """For each fold ``left_out`` and ``fragment``: the ``counts`` of texts with it, by class.
 
-    Beside them are the classes' ``sizes``, whether it leans ``toxic``, and the test statistic ``g``.
+    Beside them are the classes' ``sizes``, whether it leans ``toxic``, and the statistic ``g``.
     """
 
     def count_fragments(rows: Iterator) -> Iterator[tuple]:
@@ -264,7 +264,7 @@ def _overlap(fragments: Sequence[bytes]) -> bytes:
 
 
 def _evidence(savings: np.ndarray, least: int) -> np.ndarray:
-    """Per text: a constant, and the logs of its toxic windows, their savings and all its windows."""
+    """Per text: a 1, and the logs of its toxic windows, their savings and all its windows."""
     counted = savings[:, least:]
     totals = counted.sum(axis=1), counted @ np.arange(least, _MAX_SAVING + 1), savings.sum(axis=1)
     return np.column_stack([np.ones(len(savings)), *np.log1p(totals)])

@@ -79,13 +79,10 @@ def _rules_by_prefix(rules: DataFrame, prefix_bytes: int) -> Snapshot:
         "struct(length(host || path) AS length, length(host) AS host_length, "
         "verdict = 'block' AS blocks, host || path AS rule, verdict)"
     )
-    return snapshot(
-        rules.withColumn("digest", _digest(F.col("host"), F.col("path")))
-        .groupBy(_prefix(prefix_bytes).alias("prefix"))
-        .agg(
-            F.expr(f"collect_set(struct(digest AS rule_digest, {precedence} AS precedence)) AS rules")
-        )
-    )
+    listed = F.expr(f"collect_set(struct(digest AS rule_digest, {precedence} AS precedence))")
+    digested = rules.withColumn("digest", _digest(F.col("host"), F.col("path")))
+    by_prefix = digested.groupBy(_prefix(prefix_bytes).alias("prefix"))
+    return snapshot(by_prefix.agg(listed.alias("rules")))
 
 
 def _digest(host: Column, path: Column) -> Column:

@@ -56,7 +56,8 @@ def test_equal_documents_are_drawn_by_the_seed_whatever_the_layout(spark):
 def test_odd_rows(spark):
     rows = [(1, None, 5), (1, None, 5), (None, None, 5), (2, "b", None), (3, "b", 0)]
     rows += [(4, "é", 10**6), (5, "é", 15), (6, "Z", 10)]
-    docs = spark.createDataFrame(rows, SIZED).selectExpr("*", "1 _cell", "2 _plan", "3 mix", "4 count")
+    clashing = ["1 AS _cell", "2 AS _plan", "3 AS mix", "4 AS count"]
+    docs = spark.createDataFrame(rows, SIZED).selectExpr("*", *clashing)
     mixed = mix_sources(docs, queries.source_weights)
     assert tuples_of(mixed.select("_cell", "_plan", "count")) == [(1, 2, 4)] * len(rows)
     expected = [(None, 45, 45), ("Z", 30, 30), ("b", 0, 0), ("é", 999_965, 10**6)]

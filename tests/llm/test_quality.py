@@ -30,7 +30,8 @@ def plain_perplexities(trusted, texts):
         own = counts[word] - discounts[min(counts[word], 3)]
         return (own + freed * lower) / counts.total() if counts else lower
 
-    pairs, after = Counter(pair for text in trusted for pair in pairs_of(text)), defaultdict(Counter)
+    pairs = Counter(pair for text in trusted for pair in pairs_of(text))
+    after = defaultdict(Counter)
     for (before, word), count in pairs.items():
         after[before][word] = count
     contexts = Counter(word for _, word in pairs)

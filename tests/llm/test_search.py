@@ -48,7 +48,8 @@ def test_components_are_rounded_down_and_must_be_finite(spark):
 
 def test_no_rows_on_either_side(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert top_inner_products(some, none, 3).count() == top_inner_products(none, some, 3).count() == 0
+    assert top_inner_products(some, none, 3).count() == 0
+    assert top_inner_products(none, some, 3).count() == 0
 
 
 def test_the_query_on_the_sample(spark, sample_dir):

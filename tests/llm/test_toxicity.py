@@ -44,7 +44,8 @@ def test_a_repeat_within_the_window_seldom_hides_a_fragment():
 
 def test_unseen_texts_are_told_apart(spark, model):
     docs = documents(spark, [(key, example(key, key % 2)) for key in range(300, 360)])
-    assert all((row["score"] >= 0.7) == key % 2 for key, row in by_id(score_toxicity(docs, model)).items())
+    found = by_id(score_toxicity(docs, model))
+    assert all((row["score"] >= 0.7) == key % 2 for key, row in found.items())
 
 
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):

@@ -41,7 +41,7 @@ def test_odd_urls_get_the_longest_rule_that_fits(spark, either_limits):
 
 @pytest.mark.parametrize("prefix_bytes", [1, 4])
 def test_a_shared_hash_prefix_is_no_match(spark, prefix_bytes):
-    rules = spark.range(0, 2_000, 2).selectExpr("id || '.example' host", "'/' path", "'block' verdict")
+    rules = spark.createDataFrame([(f"{i}.example", "/", "block") for i in range(0, 999, 2)], RULES)
     urls = pages(spark, ((i, f"https://{i}.example/") for i in range(300)))
     blocked = judge_urls(urls, rules, prefix_bytes=prefix_bytes).where("verdict = 'block'")
     assert tuples_of(blocked.select("page_id")) == [(i,) for i in range(0, 300, 2)]
