@@ -5,12 +5,14 @@ All but the last return the columns that they were given, extra ones included. E
 texts of any length whole, and gives no rows for no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderline.llm import bpe, exact_duplicates, language, mixing, near_duplicates, queries
 from larderline.llm.corpus import keep_documents, text_bytes, text_hash, word_count
-from larderline.storage.scratch import materialize
+from larderline.storage.scratch import materialize_from
 
 # Below this score, the family or the language within it was close to a toss-up.
 MIN_LANGUAGE_SCORE = 0.5
@@ -34,16 +36,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null counts as the empty text, a null id as the smallest, and of repeated rows one stays.
     """
-    return keep_documents(docs, exact_duplicates.find_exact_duplicates(docs).where("kept"))
+    return keep_documents(docs, exact_duplicates.find_exact_duplicates(docs), "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep one row: that with the smallest id.
 
-    A text without words is a group of its own, a null id comes last, and of repeated rows one stays.
+    A text without words is a group of its own. A null id comes last. Of repeated rows one stays.
     """
     groups = near_duplicates.near_duplicate_groups(docs, width=5, threshold=0.75)
-    return keep_documents(docs, groups.where("first"))
+    return keep_documents(docs, groups, "first")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens. Of the other columns, ``doc_id``, ``lang`` and ``source`` remain.
     """
     ranks = queries.read_vocabulary()
-    texts = docs.select("doc_id", "lang", "source", "text", F.sha2(text_bytes(), 256).alias("digest"))
+    digest = F.sha2(text_bytes(), 256).alias("digest")
+    texts = docs.select("doc_id", "lang", "source", "text", digest)
     decoded = bpe.decode_tokens(bpe.encode_texts(texts, ranks).drop("text"), ranks)
     return decoded.select(
         "doc_id",
@@ -88,5 +91,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in a folder, storing what each hands to the next."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_from(partial(stage, spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
