@@ -29,19 +29,29 @@ def join_lookup(
     takes a pass over ``rows``, or over ``count_keys_in`` if that has the same keys at less cost.
     If ``rows_are_costly`` to compute, they are materialized for the two passes.
     """
-    keys = list(keys)
     if lookup.fits_broadcast:
-        return rows.join(lookup.for_join(), keys, how)
+        return rows.join(lookup.for_join(), list(keys), how)
     rows = materialize(rows) if rows_are_costly else rows
+    return join_salted(rows, lookup.rows, keys, how, count_keys_in)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    count_keys_in: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of ``join_lookup``, for a lookup that is known to grow with the rows."""
     hot = HotKeys.of(rows if count_keys_in is None else count_keys_in, keys)
     if not hot:
-        return rows.join(lookup.for_join(), keys, how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
     limit = settings.HOT_GROUP_ROWS.get(rows.sparkSession)
     needed = min(math.ceil(max(hot.sizes.values()) / limit), _MAX_SALTS)
     salts = F.when(hot.matches(), needed).otherwise(1)
     # The partition number spreads even equal rows, and a task that runs again salts alike.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
