@@ -17,7 +17,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from larderline import settings
 from larderline.session import checkpoint_dir
-from larderline.storage.files import qualify, remove_folder
+from larderline.storage.files import qualify
 
 # What a row costs in a broadcast hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 48
@@ -88,7 +88,7 @@ class Snapshot:
 
     def release(self) -> None:
         """Remove the files that ``snapshot`` wrote, once nothing will read the rows again."""
-        remove_folder(self._folder)
+        _remove(self.rows.sparkSession, self._folder)
 
 
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
@@ -121,5 +121,11 @@ def _value_bytes(column: StructField) -> str:
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    if_temporary(lambda: remove_folder(folder))
+    if_temporary(lambda: _remove(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``_store`` wrote, through the file system with which Spark wrote it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
