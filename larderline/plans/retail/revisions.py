@@ -25,7 +25,7 @@ from larderline.plans.retail.clean import (
     read_clean_turnover,
 )
 from larderline.sources.archive import read_table
-from larderline.storage.keyed import KeyedTable, Layout
+from larderline.storage.keyed import BUCKET, KeyedTable, Layout
 from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
@@ -36,7 +36,9 @@ CURRENT_SUMMARY = Table(
     "retail_current_summary", "Revised turnover with 3- and 12-month averages and yearly growth"
 )
 TURNOVER_HISTORY = Table("retail_history", "Every published version of each turnover figure")
-ACCEPTED_REVISIONS = Table("accepted_revisions", "Valid revisions; a null turnover is a delete")
+ACCEPTED_REVISIONS = Table(
+    "accepted_revisions", "Valid revisions; a null turnover is a delete", partition_column=BUCKET
+)
 REJECTED_REVISIONS = Table(
     "rejected_revisions", "Revisions as received, with the rules they broke", partition_column=BATCH
 )

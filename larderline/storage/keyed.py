@@ -13,7 +13,7 @@ from larderline.storage.catalog import column_definitions
 from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
-_PART = "bucket"
+BUCKET = "bucket"
 _COMPACTED = -1
 
 
@@ -45,7 +45,7 @@ class KeyedTable:
         keys: Sequence[str],
         layout: Layout | None = None,
     ):
-        self._warehouse, self._table = warehouse, replace(table, partition_column=_PART)
+        self._warehouse, self._table = warehouse, replace(table, partition_column=BUCKET)
         self.keys, layout = list(keys), layout or Layout(keys)
         rule = ", ".join([layout.period, *layout.hashed])
         wanted = layout.buckets or settings.KEY_BUCKETS.get(warehouse.spark)
@@ -59,13 +59,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._warehouse.read(self._table).drop(_PART)
+        return self._warehouse.read(self._table).drop(BUCKET)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of all periods in the hash buckets that ``rows`` fall into."""
         (buckets,) = rows.agg(F.collect_set(self._hash)).first()
-        wanted = F.pmod(_PART, F.lit(self._layout.buckets)).isin(buckets)
-        return self._warehouse.read(self._table).where(wanted).drop(_PART)
+        wanted = F.pmod(BUCKET, F.lit(self._layout.buckets)).isin(buckets)
+        return self._warehouse.read(self._table).where(wanted).drop(BUCKET)
 
     def load(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -130,12 +130,12 @@ class KeyedTable:
         return batch.drop(BATCH)
 
     def _partitions_of(self, touched: Snapshot) -> DataFrame:
-        wanted = F.col(_PART).isin(touched.metrics["parts"])
-        return self._warehouse.read(self._table).where(wanted).drop(_PART)
+        wanted = F.col(BUCKET).isin(touched.metrics["parts"])
+        return self._warehouse.read(self._table).where(wanted).drop(BUCKET)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; Spark splits one that is too large."""
-        return rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+        return rows.withColumn(BUCKET, self._part).hint("rebalance", BUCKET)
 
 
 @dataclass(frozen=True)

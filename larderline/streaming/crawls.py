@@ -13,7 +13,7 @@ from larderline.operators.ordered_groups import OrderedGroups
 from larderline.operators.parsing import spread
 from larderline.plans.collection.scraper import FETCH_ORDER
 from larderline.sources.web_pages import RecallSite, extract_details, extract_links, fetch_failure
-from larderline.storage.keyed import KeyedTable, Layout, ResolvedTable
+from larderline.storage.keyed import BUCKET, KeyedTable, Layout, ResolvedTable
 from larderline.storage.scratch import materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.replay import replay_tables
@@ -26,7 +26,9 @@ LAST_GOOD_NOTICES = Table(
 )
 BAD_FETCHES = Table("bad_fetches", "Fetches that failed or brought no text", partition_column=BATCH)
 HOURLY_FETCH_ERRORS = Table("hourly_fetch_errors", "The scraper's fetches and errors per UTC hour")
-CRAWL_EVENTS = Table("crawl_events", "When each crawl saw a notice listed, and fetched it")
+CRAWL_EVENTS = Table(
+    "crawl_events", "When each crawl saw a notice listed, and fetched it", partition_column=BUCKET
+)
 LINK_FETCHES = Table(
     "link_fetches", "Every listed link with the first fetch that collected it in time, if any"
 )
