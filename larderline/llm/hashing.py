@@ -12,7 +12,7 @@ from larderline.llm.corpus import text_bytes
 
 _PIECES = 4_096
 _PIECE_BYTES = 2_048
-_CELL_BITS = 22
+_CELL_BITS = 20
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -60,7 +60,7 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Commonness:
-    """How common each hash is in a corpus, from 0 to 15, in a table of a fixed 4 MB.
+    """How common each hash is in a corpus, from 0 to 15, in a table of a fixed 1 MB.
 
     Operators that send text to the task of its rarest hash use it to keep boilerplate from filling
     one task. Any table gives them the same results, so it is estimated from 8 MB of text.

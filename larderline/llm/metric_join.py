@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from larderline.llm.corpus import with_group_totals
 from larderline.llm.hashing import sorted_distinct
 from larderline.llm.tasks import chunks, map_groups
-from larderline.storage.scratch import materialize
+from larderline.operators.joins import join_lookup
+from larderline.storage.scratch import materialize, snapshot
 
 _PIVOTS = 4
 _LEAF_MEMBERS = 8
@@ -43,29 +44,43 @@ class LinkRule:
     every_link: bool
 
 
-def join_regions(members: DataFrame, rule: LinkRule, task_shingles: int) -> DataFrame:
-    """The linked nodes ``a`` and ``b`` among rows of ``region``, ``node`` and ``shingles``.
+def join_regions(
+    members: DataFrame, sets: DataFrame, rule: LinkRule, task_shingles: int
+) -> DataFrame:
+    """The linked nodes ``a`` and ``b`` among members with ``region``, ``node`` and ``n_shingles``.
 
-    A task gets about ``task_shingles`` shingles at a time, or two sets if those have more.
+    Regions are planned on those narrow rows. The ``shingles`` of each node in the stored ``sets``
+    move only to the tasks that compare them: ``task_shingles`` at a time, or two sets if larger.
     """
     members, found = members.withColumn("guest", F.lit(False)), []
-    weight = F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)))
+    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     blocks = F.least(F.ceil(2 * weight / task_shingles), F.count("*"))
     while True:
         measured = with_group_totals(members, ["region"], "node", blocks=blocks, size=F.count("*"))
-        sized = materialize(measured.where("size > 1"))
+        sized = materialize(measured.where("size > 1").drop("size"))
         small, large = sized.where("blocks <= 2"), sized.where("blocks > 2")
-        found.append(_join_in_tasks(small, rule))
+        found.append(_join_in_tasks(_with_sets(small, sets), rule))
         if large.count() == 0:
-            return reduce(DataFrame.union, found)
-        placed = _place(large, rule)
+            break
+        placed = _place(materialize(_with_sets(large, sets)), rule)
         found.append(placed.selectExpr("node AS a", "explode(linked_pivots) AS b"))
         judged = _with_progress(placed)
-        found.append(_join_in_tasks(_tiles(judged.where("NOT splits")), rule))
+        found.append(materialize(_join_in_tasks(_tiles(judged.where("NOT splits")), rule)))
         cells = judged.where("splits").withColumn("cell", F.explode("cells"))
         members = cells.selectExpr(
-            "concat_ws('.', region, cell) AS region", "node", "shingles", "cell != home AS guest"
+            "concat_ws('.', region, cell) AS region", "node", "n_shingles", "cell != home AS guest"
         )
+        if members.count() == 0:
+            break
+    links = reduce(DataFrame.union, found).where("a != b")
+    return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    places = F.collect_list(F.struct(*members.drop("node").columns)).alias("places")
+    wanted = snapshot(members.groupBy("node").agg(places))
+    joined = join_lookup(sets.select("node", "shingles"), wanted, ["node"], "inner")
+    return joined.select("node", "shingles", F.inline("places"))
 
 
 def _join_in_tasks(members: DataFrame, rule: LinkRule) -> DataFrame:
@@ -91,7 +106,7 @@ def _place(large: DataFrame, rule: LinkRule) -> DataFrame:
         core = linked[:, linked[linked[pivots].sum(axis=1).argmax()]].any(axis=1)
         for index, member in enumerate(region.members[len(pivots) :], len(pivots)):
             yield (
-                *(member.region, member.node, member.shingles, member.blocks),
+                *(member.region, member.node, member.shingles, len(member.shingles), member.blocks),
                 homes[index],
                 np.flatnonzero(cells[index]),
                 [region.members[pivot].node for pivot in pivots[linked[index]]],
@@ -109,7 +124,7 @@ def _place(large: DataFrame, rule: LinkRule) -> DataFrame:
         "*", "true AS measured", "pmod(xxhash64(node), blocks) AS block"
     )
     schema = (
-        "region string, node binary, shingles array<long>, blocks long, "
+        "region string, node binary, shingles array<long>, n_shingles long, blocks long, "
         "home long, cells array<long>, linked_pivots array<binary>, core boolean"
     )
     keys, order = ["region", "block"], ["measured", "node"]
@@ -119,17 +134,15 @@ def _place(large: DataFrame, rule: LinkRule) -> DataFrame:
 def _with_progress(placed: DataFrame) -> DataFrame:
     """Add whether a member's region ``splits`` well, and the region's share outside the core."""
     pairs = " + ".join(f"pow(count_if(array_contains(cells, {i})), 2)" for i in range(_PIVOTS))
-    return with_group_totals(
-        placed,
-        ["region"],
-        "node",
-        splits=F.expr(f"{pairs} <= {_PROGRESS} * pow(count(*), 2)"),
-        outer_share=F.expr("count_if(NOT core) / count(*)"),
+    regions = placed.groupBy("region").agg(
+        F.expr(f"{pairs} <= {_PROGRESS} * pow(count(*), 2) AS splits"),
+        F.expr("count_if(NOT core) / count(*) AS outer_share"),
     )
+    return join_lookup(placed, snapshot(regions), ["region"], "inner")
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """Regions that pair each block of members outside the core with itself and every other block."""
+    """Regions that pair each block of members outside the core with itself and every other one."""
     block = "IF(core, outers + pmod(xxhash64(node), cores), pmod(xxhash64(node), outers))"
     partners = "sequence(0, outers + IF(core, 0, cores) - 1)"
     return (

@@ -17,16 +17,17 @@ from larderline.llm.hashing import Commonness
 from larderline.llm.metric_join import LinkRule, join_regions
 from larderline.llm.shingles import (
     Prefixes,
+    describe_sets,
     neighbourhoods,
     set_digest,
     set_lot,
-    sets_with_neighbours,
     shingle_set,
 )
 from larderline.llm.tasks import map_rows, share
 from larderline.operators.graph import connected_components
 from larderline.operators.joins import join_lookup, rows_with_keys
-from larderline.storage.scratch import materialize, snapshot
+from larderline.operators.latest import latest_per_key
+from larderline.storage.scratch import materialize, materialize_from, snapshot
 
 
 @dataclass(frozen=True)
@@ -65,40 +66,30 @@ def jaccard_join(
     commonness = Commonness.estimate(docs, lambda data: shingle_set(data, width))
     prefixes = share(docs.sparkSession, Prefixes(width, exact, commonness))
 
-    def describe(rows: Iterator) -> Iterator[tuple]:
-        for *identity, data in rows:
-            found = shingle_set(data, width)
-            node, size = set_digest(found), len(found)
-            bounds = prefixes.value.length(size), prefixes.value.overlap(size)
-            yield *identity, size, node if size else None, set_lot(node), *bounds
-
     def expand(rows: Iterator) -> Iterator[tuple]:
+        rule, seen = prefixes.value, set()
         for row in rows:
             found = shingle_set(row.data, width)
-            node, prefix = set_digest(found), prefixes.value.of(found)
-            overlap = prefixes.value.overlap(len(found))
-            yield node, set_lot(node), overlap, prefix, found.view(np.int64)
+            if (node := set_digest(found)) not in seen:
+                seen.add(node)
+                sizes = len(found), rule.overlap(len(found))
+                yield node, set_lot(node), *sizes, rule.of(found), found.view(np.int64)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), text_bytes().alias("data"))
-    described = "n_shingles long, node binary, lot long, prefix_length long, overlap long"
-    members = materialize(map_rows(texts, describe, f"doc_id long, text_hash long, {described}"))
-    sets = (
-        members.where("node IS NOT NULL")
-        .groupBy("node", "lot", "prefix_length", "overlap")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("example"))
-    )
-    examples = snapshot(sets_with_neighbours(docs, sets, prefixes).select("example.*"))
+    members = materialize(describe_sets(texts, prefixes))
+    hopeful = members.where("may_link AND node IS NOT NULL").select("node", "doc_id", "text_hash")
+    examples = snapshot(latest_per_key(hopeful, ["node"], ["doc_id", "text_hash"]).drop("node"))
     candidates = materialize(
         map_rows(
             rows_with_keys(texts, examples, ["doc_id", "text_hash"]),
             expand,
-            "node binary, lot long, overlap long, prefix array<long>, shingles array<long>",
+            "node binary, lot long, n_shingles long, overlap long, "
+            "prefix array<long>, shingles array<long>",
         )
     )
-    regions = neighbourhoods(candidates).join(candidates.hint("merge"), "lot")
-    placed = regions.select("region", "lot", "node", "shingles").dropDuplicates(["lot", "node", "region"])
-    found = join_regions(placed.drop("lot"), LinkRule(exact, every_link), task_shingles)
-    links = found.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    nodes = candidates.select("lot", "node", "n_shingles").repartition("lot").distinct()
+    regions = materialize(neighbourhoods(candidates).join(nodes.hint("merge"), "lot").drop("lot"))
+    links = join_regions(regions, candidates, LinkRule(exact, every_link), task_shingles)
     return SimilarityJoin(members.select("doc_id", "text_hash", "n_shingles", "node"), links)
 
 
@@ -111,10 +102,13 @@ def near_duplicate_groups(
     ``component_id`` is its smallest id, null only if it has none, and ``group_size`` its number of
     rows. ``first`` marks the document with that id, or its repeats; of several, that of least hash.
     """
-    joined = jaccard_join(docs, width, threshold, every_link=False, task_shingles=task_shingles)
-    components = snapshot(connected_components(joined.links))
+
+    def label() -> DataFrame:
+        joined = jaccard_join(docs, width, threshold, every_link=False, task_shingles=task_shingles)
+        return join_lookup(joined.members, snapshot(connected_components(joined.links)), ["node"])
+
     identity = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, text_hash)")
-    labelled = join_lookup(joined.members, components, ["node"]).withColumns(
+    labelled = materialize_from(label).withColumns(
         {"component": F.coalesce("component", "node"), "alone": F.when(F.isnull("node"), identity)}
     )
     grouped = with_group_totals(

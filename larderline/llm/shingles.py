@@ -9,7 +9,7 @@ as its pivot, and a pivot's neighbourhood holds the sets with such a shingle.
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,16 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderline.llm.corpus import text_bytes
 from larderline.llm.hashing import Commonness, run_starts, sorted_distinct, widen, word_hashes
+from larderline.llm.sharded_counts import pack, unpack
 from larderline.llm.tasks import chunks, map_groups, map_rows, shard_count, split_by
-from larderline.operators.joins import join_lookup
-from larderline.storage.scratch import snapshot
+from larderline.operators.joins import join_salted
+from larderline.storage.scratch import materialize
 
 # Prefixes are longer than needed by this share of a set, so that a chance overlap is not enough.
 _SLACK = Fraction(1, 16)
-_BLOCK_SHINGLES = 1 << 19
-_SHARD_SHINGLES = 1 << 20
+_BLOCK_TEXT_BYTES = 8 * 1024 * 1024
+_SHARD_TEXT_BYTES = 16 * 1024 * 1024
 
 
 def shingle_set(data: bytes, width: int) -> np.ndarray:
@@ -43,7 +43,7 @@ def set_digest(shingles: np.ndarray) -> bytes:
 
 def set_lot(digest: bytes) -> int:
     """A short form of a set's name. Two sets with one lot cost time but change no result."""
-    return int.from_bytes(digest[:8], signed=True) | 1
+    return int.from_bytes(digest[:8], signed=True)
 
 
 @dataclass(frozen=True)
@@ -69,39 +69,49 @@ class Prefixes:
         return math.ceil(min(_SLACK, self.threshold) * size)
 
 
-def sets_with_neighbours(docs: DataFrame, sets: DataFrame, prefixes: Broadcast) -> DataFrame:
-    """The ``sets`` that have enough of their prefix in other prefixes to be similar to any.
+def describe_sets(texts: DataFrame, prefixes: Broadcast) -> DataFrame:
+    """Each text's ``doc_id``, ``text_hash``, ``n_shingles`` and ``node``, and if it ``may_link``.
 
-    Prefix shingles travel in arrays to the shard of their hash, each with the lot of its set. One
-    that several sets have is reduced to a single entry of lot 0, both before and after the shuffle.
+    That says whether enough of its prefix is in other prefixes for it to be similar to any. Texts
+    are taken in blocks, whose prefix shingles go to the shard of their hash, each one once. The
+    shards answer with how many of them each text has to itself.
     """
-    shards = shard_count(docs, sets.agg(F.sum("prefix_length")).first()[0] or 0, _SHARD_SHINGLES)
-
-    def owned_prefix(row: tuple) -> np.ndarray:
-        shingles = shingle_set(row.data, prefixes.value.width)
-        prefix = prefixes.value.of(shingles)
-        return np.stack([prefix, np.full_like(prefix, set_lot(set_digest(shingles)))])
-
-    def deal(rows: Iterator) -> Iterator[tuple]:
-        for block in chunks(map(owned_prefix, rows), lambda own: own.shape[1], _BLOCK_SHINGLES):
-            shingles, lots = _sole_owners(*np.concatenate(block, axis=1))
-            yield from split_by(shingles % shards, shingles, lots)
-
-    def count_own(parts: Iterator) -> Iterator[tuple]:
-        _, shingles, lots = zip(*parts)
-        _, lots = _sole_owners(np.concatenate(shingles), np.concatenate(lots))
-        yield np.unique(lots[lots != 0], return_counts=True)
-
-    texts = docs.select(text_bytes().alias("data"))
-    dealt = map_rows(texts, deal, "shard long, shingles array<long>, lots array<long>")
-    own = (
-        map_groups(dealt, ["shard"], count_own, "lot array<long>, own array<long>")
-        .selectExpr("inline(arrays_zip(lot, own))")
-        .unionByName(sets.selectExpr("lot", "1 AS sets"), allowMissingColumns=True)
-        .groupBy("lot")
-        .agg(F.expr("IF(sum(sets) = 1, coalesce(sum(own), 0), 0) AS own"))
-    )
-    return sets.join(own.hint("merge"), "lot").where("prefix_length - own >= overlap").drop("own")
+    size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
+    shards = shard_count(texts, size, _SHARD_TEXT_BYTES)
+
+    def ask(rows: Iterator) -> Iterator[tuple]:
+        for block in chunks(rows, lambda row: len(row.data) + 256, _BLOCK_TEXT_BYTES):
+            yield from _questions(block, prefixes.value, shards)
+
+    def answer(rows: Iterator) -> Iterator[tuple]:
+        rows = list(rows)
+        first, alone = _first_entries(np.concatenate([row.shingles for row in rows]))
+        unshared = np.zeros(sum(len(row.shingles) for row in rows), bool)
+        unshared[first] = alone
+        for row, own in zip(rows, np.split(unshared, np.cumsum([len(r.shingles) for r in rows]))):
+            if row.documents is not None:
+                yield row.block, None, row.documents
+            else:
+                (owners,) = unpack(row.packed)
+                yield row.block, pack(*np.unique(owners[own], return_counts=True)), None
+
+    def add_up(rows: Iterator) -> Iterator[tuple]:
+        documents = next(rows).documents
+        spare = np.array([*(document.pop("spare") for document in documents), 0])
+        for row in rows:
+            owners, counts = unpack(row.packed)
+            spare[owners] -= counts
+        for document, left in zip(documents, spare.tolist()):
+            yield *document.values(), left >= 0
+
+    # Sorted, so that a task which runs again forms the same blocks.
+    ordered = texts.sortWithinPartitions("doc_id", "text_hash")
+    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+    fields = "doc_id long, text_hash long, n_shingles long, node binary"
+    message = f"block long, packed binary, documents array<struct<{fields}, spare long>>"
+    questions = map_rows(numbered, ask, f"shard long, shingles array<long>, {message}")
+    answers = map_groups(questions, ["shard"], answer, message)
+    return map_groups(answers, ["block"], add_up, f"{fields}, may_link boolean", order=["packed"])
 
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:
@@ -113,18 +123,38 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
     """
     entries = sets.select("lot", "overlap", F.explode("prefix").alias("shingle"))
     pivots = entries.groupBy("shingle").agg(F.min("lot").alias("pivot"), F.count("*").alias("sets"))
-    shared = snapshot(pivots.where("sets > 1").drop("sets"))
-    offers = join_lookup(entries, shared, ["shingle"], "inner")
+    shared = materialize(pivots.where("sets > 1").drop("sets"))
+    offers = join_salted(entries, shared, ["shingle"], "inner")
     ties = offers.groupBy("lot", "overlap", "pivot").count()
     weaker = F.expr("sum(count) OVER (PARTITION BY lot ORDER BY count, pivot DESC)")
     kept = ties.withColumn("weaker", weaker).where("2 * weaker >= overlap")
     return kept.selectExpr("string(pivot) AS region", "lot")
 
 
-def _sole_owners(shingles: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle once, with the lot that all its entries have or else with 0."""
+def _questions(block: Sequence, rule: Prefixes, shards: int) -> Iterator[tuple]:
+    """A block's documents with how much of its prefix each can spare, and its shingles by shard."""
+    documents, prefixes, name = [], [], block[0].number
+    for row in block:
+        found = shingle_set(row.data, rule.width)
+        prefixes.append(rule.of(found))
+        node = set_digest(found) if len(found) else None
+        spare = len(prefixes[-1]) - rule.overlap(len(found))
+        documents.append((row.doc_id, row.text_hash, len(found), node, spare))
+    yield hash((name,)) % shards, None, name, None, documents
+
+    shingles = np.concatenate(prefixes)
+    first, alone = _first_entries(shingles)
+    owners = np.repeat(np.arange(len(block)), [len(prefix) for prefix in prefixes])
+    # A shingle that several documents of the block have belongs to none of them.
+    owners = np.where(alone, owners[first], len(block))
+    order = np.argsort(owners)
+    sent = shingles[first[order]]
+    for shard, part, its_owners in split_by(sent % shards, sent, owners[order]):
+        yield shard, part, name, pack(its_owners), None
+
+
+def _first_entries(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one entry of each distinct shingle, and whether it is the only one."""
     order = np.argsort(shingles)
-    shingles, lots = shingles[order], lots[order]
-    starts = run_starts(shingles)
-    lowest, highest = np.minimum.reduceat(lots, starts), np.maximum.reduceat(lots, starts)
-    return shingles[starts], np.where(lowest == highest, lowest, 0)
+    starts = run_starts(shingles[order])
+    return order[starts], np.diff(starts, append=len(order)) == 1

@@ -25,7 +25,7 @@ Member = namedtuple("Member", "node shingles")
 
 
 def families():
-    """Groups of loose near copies, a chain of small edits, and texts that share most of a passage."""
+    """Loose near copies, a chain of small edits, and texts that share most of a passage."""
     texts = [edited(prose(i % 4, 120), i, i % 5) for i in range(60)]
     texts += [prose("chain", 100)]
     for step in range(15):
@@ -38,7 +38,7 @@ def clustered_sets():
     """Overlapping ranges of numbers in six clusters, so that pivots can tell them apart."""
     draw = random.Random(1)
     starts = [1_000 * (i % 6) + draw.randrange(50) for i in range(90)]
-    return {bytes([i]): frozenset(range(start, start + 20 + i % 3)) for i, start in enumerate(starts)}
+    return {bytes([i]): frozenset(range(at, at + 20 + i % 3)) for i, at in enumerate(starts)}
 
 
 def test_a_member_near_a_boundary_visits_the_earlier_cell():
@@ -61,10 +61,11 @@ def test_recursion_within_a_task_loses_no_link(every_link):
 
 def test_recursion_across_tasks_loses_no_link(spark):
     sets = clustered_sets()
-    rows = [("all", node, sorted(own)) for node, own in sets.items()]
-    members = spark.createDataFrame(rows, "region string, node binary, shingles array<long>")
-    found = join_regions(members.coalesce(2), LinkRule(Fraction(3, 4), True), task_shingles=32_000)
-    assert {tuple(sorted(link)) for link in found.collect()} == plain_links(sets)
+    rows = [(node, sorted(own)) for node, own in sets.items()]
+    stored = spark.createDataFrame(rows, "node binary, shingles array<long>").coalesce(2)
+    members = stored.selectExpr("'all' AS region", "node", "size(shingles) AS n_shingles")
+    found = join_regions(members, stored, LinkRule(Fraction(3, 4), True), task_shingles=32_000)
+    assert tuples_of(found) == sorted(plain_links(sets))
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.75), (2, 0.4)])
