@@ -144,18 +144,31 @@ def _cell_plans(cells: DataFrame, targets: Mapping[Source, Fraction], seed: int)
         total = sum(length * count for length, count in zip(lengths, counts))
         passes, rest = divmod(round(targets[source]), max(total, 1))
         for length, quota in zip(lengths, fit_budget(lengths, counts, rest, seed)):
-            yield source, length, total, float(targets[source]), passes if length else 0, quota
+            yield (source, length), total, float(targets[source]), passes if length else 0, quota
 
+    lengths = cells.groupBy("cell.source", "cell.size").agg(
+        F.expr("sum(count) AS documents"),
+        F.expr("sort_array(collect_list(struct(cell.salt, count))) AS salts"),
+    )
     quotas = map_groups(
-        cells.groupBy("cell.source", "cell.size").agg(F.sum("count").alias("documents")),
+        lengths.drop("salts"),
         ["source"],
         fit_source,
-        "source string, size long, source_size long, target double, passes int, quota long",
+        "fitted struct<source: string, size: long>, "
+        "source_size long, target double, passes int, quota long",
         order=["size"],
     )
-    earlier = "sum(count) OVER (PARTITION BY source, size ORDER BY cell.salt) - count"
+    last_salt = """aggregate(
+        salts,
+        struct(-1L AS salt, 0L AS taken, quota AS owed),
+        (last, next) -> IF(last.owed > 0,
+            struct(next.salt, last.owed AS taken, last.owed - next.count AS owed), last))"""
+    quota = "CASE WHEN salt < last.salt THEN count WHEN salt = last.salt THEN last.taken ELSE 0 END"
     return (
-        cells.join(quotas.hint("merge"), F.expr("cell.source <=> source AND cell.size = size"))
-        .withColumn("quota", F.expr(f"quota - ({earlier})"))
-        .select("cell", F.struct("source_size", "target", "passes", "quota"))
+        lengths.join(quotas.hint("merge"), F.expr("struct(source, size) = fitted"))
+        .withColumn("last", F.expr(last_salt))
+        .selectExpr("*", "inline(salts)")
+        .selectExpr(
+            "struct(source, size, salt)", f"struct(source_size, target, passes, {quota} AS quota)"
+        )
     )
