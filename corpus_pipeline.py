@@ -64,17 +64,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Of the other columns, ``doc_id``, ``lang`` and ``source`` remain.
     """
-    ranks = queries.read_vocabulary()
-    digest = F.sha2(text_bytes(), 256).alias("digest")
-    texts = docs.select("doc_id", "lang", "source", "text", digest)
-    decoded = bpe.decode_tokens(bpe.encode_texts(texts, ranks).drop("text"), ranks)
-    return decoded.select(
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return bpe.encode_and_decode(texts, queries.read_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
         *queries.token_digests(),
-        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"),
+        (F.col("decoded") == text_bytes()).alias("round_trip"),
     )
 
 

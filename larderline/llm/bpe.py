@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderline.llm.tasks import add_columns, share
+from larderline.llm.tasks import add_columns, add_large_columns, share
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,26 +63,51 @@ def encode_texts(
     encoder = share(docs.sparkSession, Encoder(ranks, pattern))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        encoded = [encoder.value.encode(text or "") for text in texts.to_pylist()]
-        return [pa.array(encoded, pa.list_(pa.int32()))]
+        return [_encoded(texts, encoder.value)]
 
     return add_columns(docs, F.col("text"), encode, "token_ids array<int>")
 
 
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; null if the list or an id is null or unknown."""
-    by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = share(rows.sparkSession, pa.array(map(by_rank.get, range(max(by_rank) + 2))))
+    tokens = share(rows.sparkSession, _tokens_by_rank(ranks))
 
     def decode(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
-        parts = tokens.value.take(np.minimum(ids, len(tokens.value) - 1))
-        offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
-        return [pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")]
+        return [_decoded(lists, tokens.value)]
 
     return add_columns(rows, F.col("token_ids"), decode, "decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Both steps in one, which takes a single Python worker per task and far less memory."""
+    shared = share(docs.sparkSession, (Encoder(ranks), _tokens_by_rank(ranks)))
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        encoder, tokens = shared.value
+        lists = _encoded(texts, encoder)
+        return [lists, _decoded(lists, tokens)]
+
+    return add_large_columns(docs, "text", both, "token_ids array<int>, decoded binary")
+
+
+def _encoded(texts: pa.Array, encoder: "Encoder") -> pa.Array:
+    encoded = [encoder.encode(text or "") for text in texts.to_pylist()]
+    return pa.array(encoded, pa.list_(pa.int32()))
+
+
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
+    parts = tokens.take(np.minimum(ids, len(tokens) - 1))
+    offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+
+
+def _tokens_by_rank(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The tokens in the order of their ranks, and last a null for ids that are none."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_rank.get, range(max(by_rank) + 2)))
+
+
 class Encoder:
     """A vocabulary with what the prefix tables ask of it. Lookups are built where they are used."""
 

@@ -54,6 +54,26 @@ def add_columns(
     return computed.withColumns({name: F.col(result)[name] for name in added.names}).drop(result)
 
 
+def add_large_columns(
+    rows: DataFrame, source: str, work: Callable[[pa.Array], Sequence], schema: str
+) -> DataFrame:
+    """Like ``add_columns``, for results that are as large as their source.
+
+    Whole rows travel to Python, so that each slice can go back at once, not with its whole batch.
+    """
+    added = StructType.fromDDL(schema)
+    kept, fields = rows.drop(*added.names), to_arrow_schema(added)
+    result = StructType([*kept.schema, *added])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch):
+                columns = part.columns + _arrays(work(part[source]), fields)
+                yield pa.record_batch(columns, result.names)
+
+    return kept.mapInArrow(run, result)
+
+
 def map_rows(rows: DataFrame, work: RowWork, schema: str) -> DataFrame:
     """The tuples that ``work`` yields for each partition, which it gets as named tuples.
 

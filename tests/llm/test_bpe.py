@@ -65,9 +65,13 @@ def test_an_edit_encodes_again_only_what_is_near_it(encoder, monkeypatch):
     assert len(appended) < 4 * encoder.longest
 
 
-def test_odd_rows_make_the_round_trip(spark, encoder, expected_ids):
-    encoded = bpe.encode_texts(documents(spark, odd_rows(), clashing=True), encoder.ranks)
-    rows = rows_of(bpe.decode_tokens(encoded, encoder.ranks))
+@pytest.mark.parametrize("in_one_step", [False, True])
+def test_odd_rows_make_the_round_trip(spark, encoder, expected_ids, in_one_step):
+    docs, ranks = documents(spark, odd_rows(), clashing=True), encoder.ranks
+    if in_one_step:
+        rows = rows_of(bpe.encode_and_decode(docs, ranks))
+    else:
+        rows = rows_of(bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks))
     assert len(rows) == len(odd_rows())
     for row in rows:
         assert row["token_ids"] == expected_ids(row["text"] or "")
