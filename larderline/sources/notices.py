@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderline.sources.archive import read_documents
+from larderline.sources.arrivals import stream_arrivals
 from larderline.sources.folders import is_taken, read_folder
 from larderline.storage.files import stays_inside, write_files
 
@@ -48,8 +49,15 @@ def parse_notices(files: DataFrame, *kept: Column) -> DataFrame:
     return files.select(notices, F.expr("filename AS source_file"), *kept).where("url IS NOT NULL")
 
 
-def read_notices(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """The notices in a landing folder. Manifests and malformed files give none."""
+def read_notices(
+    spark: SparkSession, folder: str, stream: bool = False, ledger: str | None = None
+) -> DataFrame:
+    """The notices in a landing folder. Manifests and malformed files give none.
+
+    A stream that is given a ``ledger`` for ``stream_arrivals`` takes many files much faster.
+    """
+    if stream and ledger:
+        return parse_notices(stream_arrivals(spark, folder, SUFFIX, ledger))
     return parse_notices(read_folder(spark, folder, SUFFIX, stream))
 
 

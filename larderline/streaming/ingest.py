@@ -13,9 +13,10 @@ from larderline.sources import feeds, pdf
 from larderline.sources.notices import land_notice_files, read_notices
 from larderline.sources.reports import Extractor, land_report_files, read_reports
 from larderline.storage.catalog import column_definitions
+from larderline.storage.files import list_names, qualify
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.replay import Backlog, replay
-from larderline.streaming.sink import batch_writer
+from larderline.streaming.sink import batch_writer, checkpoint_folder
 
 
 def live(table: Table, name: str | None = None) -> Table:
@@ -37,7 +38,8 @@ def retail_turnover_writer(warehouse: Warehouse, folder: str) -> DataStreamWrite
 
 def food_recalls_writer(warehouse: Warehouse, folder: str) -> DataStreamWriter:
     """Enriches JSON notices as they land in a folder."""
-    notices = read_notices(warehouse.spark, folder, stream=True)
+    ledger = _ledger(warehouse, LIVE_FOOD_RECALLS, folder)
+    notices = read_notices(warehouse.spark, folder, stream=True, ledger=ledger)
     return _appender(warehouse, LIVE_FOOD_RECALLS, silver.enrich_recalls(notices, "source_file"))
 
 
@@ -83,6 +85,19 @@ def stream_grocery_documents(
     return warehouse.read(LIVE_GROCERY_DOCUMENTS).drop(BATCH)
 
 
+def _ledger(warehouse: Warehouse, table: Table, folder: str) -> str | None:
+    """Where to note the files that arrive; None if Spark's own file stream must follow them.
+
+    It must if it began the checkpoint, or if the folder is in another kind of store than the
+    warehouse, which Python may not be able to open.
+    """
+    checkpoint = checkpoint_folder(warehouse, table.name)
+    schemes = {uri.partition(":")[0] for uri in (checkpoint, qualify(warehouse.spark, folder))}
+    if len(schemes) > 1 or list_names(f"{checkpoint}/sources/0"):
+        return None
+    return f"{checkpoint}/arrivals"
+
+
 def _appender(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:
     warehouse.create_if_missing(table, column_definitions(stream))
     return batch_writer(warehouse, table.name, stream, partial(warehouse.append, table))

@@ -1,7 +1,8 @@
 """A stream that crashes between storing a batch and noting it loses and doubles nothing."""
 
 import os
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from larderline.plans.medallion import gold, silver
 from larderline.queries import all_queries
 from larderline.settings import STREAM_BATCH_BYTES
 from larderline.sources.archive import stream_table
+from larderline.storage.files import COLON_STAND_IN
 from larderline.streaming import ingest, replay
 from larderline.streaming.sink import catch_up, few_listing_tasks
 from larderline.streaming.statistics import LiveRetailSummary
@@ -71,6 +73,45 @@ def test_very_old_files_are_ingested_and_each_batch_is_counted(spark, warehouse,
     assert tuples_of(counts) == [(0, "valid_date", 1, 0), (1, "valid_date", 2, 2)]
 
 
+def test_the_checkpoint_holds_lists_of_notices_and_no_entry_for_each(spark, warehouse, tmp_path):
+    taken = [f"{number}.json" for number in range(300)] + ["100% [a]*.json", "a:b.json"]
+    for name in [*taken, "_m.json", ".h.json", "c.JSON", "c.json.tmp", "d.json/e.json"]:
+        file = tmp_path / name.replace(":", COLON_STAND_IN)
+        file.parent.mkdir(exist_ok=True)
+        file.write_text('{"url": "a"}')
+    catch_up(spark, ingest.food_recalls_writer(warehouse, str(tmp_path)))
+    (tmp_path / "late.json").write_text('{"url": "a"}')
+    catch_up(spark, ingest.food_recalls_writer(warehouse, str(tmp_path)))
+    stored = warehouse.read(ingest.LIVE_FOOD_RECALLS).select("source_file")
+    assert tuples_of(stored) == sorted((name,) for name in [*taken, "late.json"])
+    noted = Path(warehouse.folder("checkpoints").removeprefix("file:")).rglob("[!.]*")
+    assert sum(len(file.read_bytes().splitlines()) for file in noted if file.is_file()) < len(taken)
+
+
+def test_a_restart_repeats_the_failed_batch_and_takes_later_files(
+    spark, warehouse, tmp_path, crash_once
+):
+    writer = ingest.food_recalls_writer(warehouse, str(tmp_path))
+    for name in "abc":
+        (tmp_path / f"{name}.json").write_text(f'{{"url": "{name}"}}')
+        with suppress(StreamingQueryException):
+            catch_up(spark, writer)
+    assert crash_once == [0, 1, 1, 2]
+    stored = warehouse.read(ingest.LIVE_FOOD_RECALLS).select("source_url", "batch_id")
+    assert tuples_of(stored) == [("a", 0), ("b", 1), ("c", 2)]
+
+
+def test_a_checkpoint_of_sparks_own_file_stream_is_carried_on(spark, warehouse, tmp_path):
+    (tmp_path / "a.json").write_text('{"url": "a"}')
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ingest, "_ledger", lambda *_: None)
+        catch_up(spark, ingest.food_recalls_writer(warehouse, str(tmp_path)))
+    (tmp_path / "b.json").write_text('{"url": "b"}')
+    catch_up(spark, ingest.food_recalls_writer(warehouse, str(tmp_path)))
+    stored = warehouse.read(ingest.LIVE_FOOD_RECALLS).select("source_url", "batch_id")
+    assert tuples_of(stored) == [("a", 0), ("b", 1)]
+
+
 def test_new_rows_reach_twelve_rows_back_and_ahead(spark):
     sizes = {None: 5, 2010: 12, 2011: 11, 2015: 1, 2016: 11, 2020: 1, 2021: 3}
     rows = [(None, "20", year, size, year == 2015) for year, size in sizes.items()]
