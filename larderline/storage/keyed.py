@@ -1,20 +1,23 @@
 """Tables that batches change key by key, at a cost that follows the batch and not the table."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderline import settings
-from larderline.concurrency import side_by_side
+from larderline.concurrency import side_by_side, task_count
 from larderline.operators.joins import rows_with_keys, rows_without_keys
+from larderline.operators.skew import HotKeys
 from larderline.storage.catalog import column_definitions
 from larderline.storage.scratch import Snapshot, materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 
 BUCKET = "bucket"
 _COMPACTED = -1
+_TOUCHED, _STORED, _NEW = range(3)
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,9 @@ class KeyedTable:
     """A table whose rows are replaced key by key, by rewriting the partitions of those keys.
 
     A key may have several rows, and nulls are equal. Without a layout, all keys are hashed.
+
+    Buckets go by the hash with which Spark shuffles, so rows that are dealt out by the hashed keys
+    can be written as they lie, in few files. A table that notes no hash was made with ``xxhash64``.
     """
 
     def __init__(
@@ -49,12 +55,14 @@ class KeyedTable:
         self.keys, layout = list(keys), layout or Layout(keys)
         rule = ", ".join([layout.period, *layout.hashed])
         wanted = layout.buckets or settings.KEY_BUCKETS.get(warehouse.spark)
-        warehouse.create_if_missing(self._table, columns, buckets=str(wanted), layout=rule)
+        notes = {"buckets": str(wanted), "layout": rule, "hash": "murmur3"}
+        warehouse.create_if_missing(self._table, columns, **notes)
         noted = warehouse.notes(self._table)
         if noted.get("layout") != rule:
             raise ValueError(f"{table.name} is partitioned another way; use a new namespace")
         self._layout = replace(layout, buckets=int(noted["buckets"]))
-        self._hash = F.pmod(F.xxhash64(*layout.hashed), F.lit(self._layout.buckets))
+        hash_of = F.hash if "hash" in noted else F.xxhash64
+        self._hash = F.pmod(hash_of(*layout.hashed), F.lit(self._layout.buckets))
         self._part = F.expr(layout.period).cast("bigint") * self._layout.buckets + self._hash
 
     def read(self) -> DataFrame:
@@ -69,8 +77,34 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        stored = self._warehouse.partitions(self._table)
-        self._warehouse.replace_partitions(self._table, self._partitioned(rows), stored)
+        # In the order of their keys, rows take far less room in files and in a shuffle.
+        new = snapshot(rows.sortWithinPartitions(*self.keys))
+        if self._fits_a_task(new.count):
+            self.overwrite(self._gathered(new.rows))
+            return
+        hot = HotKeys.of(new.rows, self._layout.hashed)
+        content = self._dealt(new.rows.where(~hot.matches()), self.tasks_for(new.count))
+        content = content.sortWithinPartitions(BUCKET, *self.keys)
+        if hot:
+            content = content.unionByName(self._gathered(new.rows.where(hot.matches())))
+        self.overwrite(content)
+
+    def overwrite(self, rows: DataFrame, parts: Sequence[int] | None = None) -> None:
+        """Make ``rows`` the content of some partitions, or of all, without shuffling them.
+
+        Each task writes a file for every partition that it has rows of; see ``tasks_for``.
+        """
+        parts = self._warehouse.partitions(self._table) if parts is None else parts
+        placed = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, self._part)
+        self._warehouse.replace_partitions(self._table, placed, parts)
+
+    def tasks_for(self, row_count: int) -> int:
+        """Among how many tasks to deal rows by the hashed keys, so that each has one bucket."""
+        spark, buckets = self._warehouse.spark, self._layout.buckets
+        if self._fits_a_task(row_count):
+            return buckets
+        tasks = task_count(spark, row_count, settings.TASK_ROWS.get(spark))
+        return math.ceil(tasks / buckets) * buckets
 
     def touched_by(self, changes: DataFrame) -> Snapshot:
         """The keys that occur in ``changes``, for ``rows_of`` and ``rewrite``."""
@@ -91,9 +125,13 @@ class KeyedTable:
         """
         if touched.count == 0:
             return
-        kept = rows_without_keys(self._partitions_of(touched), touched, self.keys)
-        content = self._partitioned(kept.unionByName(rows))
-        self._warehouse.replace_partitions(self._table, content, touched.metrics["parts"])
+        stored = self._partitions_of(touched)
+        row_count = stored.count() + touched.count
+        if self._fits_a_task(row_count):
+            content = self._joined(stored, touched, rows)
+        else:
+            content = self._merged(stored, touched, materialize(rows), self.tasks_for(row_count))
+        self.overwrite(content, touched.metrics["parts"])
 
     def upsert(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
@@ -133,7 +171,43 @@ class KeyedTable:
         wanted = F.col(BUCKET).isin(touched.metrics["parts"])
         return self._warehouse.read(self._table).where(wanted).drop(BUCKET)
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
+    def _fits_a_task(self, row_count: int) -> bool:
+        return row_count <= settings.TASK_ROWS.get(self._warehouse.spark)
+
+    def _joined(self, stored: DataFrame, touched: Snapshot, new: DataFrame) -> DataFrame:
+        """The new rows, and the stored ones whose keys are not touched."""
+        return self._gathered(rows_without_keys(stored, touched, self.keys).unionByName(new))
+
+    def _merged(
+        self, stored: DataFrame, touched: Snapshot, new: DataFrame, tasks: int
+    ) -> DataFrame:
+        """The same rows as ``_joined``, from one shuffle however many keys are touched.
+
+        The touched keys travel with the rows, and meet them in the sort that orders the files.
+        Hot keys would overfill a task, so they are joined instead.
+        """
+        hot = HotKeys.of(stored.unionByName(new), self._layout.hashed)
+        keys = touched.rows.select(*self.keys)
+        marked = (
+            stored.withColumn("_role", F.lit(_STORED))
+            .unionByName(new.withColumn("_role", F.lit(_NEW)))
+            .unionByName(keys.withColumn("_role", F.lit(_TOUCHED)), allowMissingColumns=True)
+        )
+        merged = (
+            self._dealt(marked.where(~hot.matches()), tasks)
+            .withColumn("_first", F.min("_role").over(Window.partitionBy(BUCKET, *self.keys)))
+            .where(f"_role = {_NEW} OR _first = {_STORED}")
+            .drop("_role", "_first")
+        )
+        if not hot:
+            return merged
+        stored, keys, new = (rows.where(hot.matches()) for rows in (stored, keys, new))
+        return merged.unionByName(self._joined(stored, snapshot(keys), new))
+
+    def _dealt(self, rows: DataFrame, tasks: int) -> DataFrame:
+        return rows.repartition(tasks, *self._layout.hashed).withColumn(BUCKET, self._part)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; Spark splits one that is too large."""
         return rows.withColumn(BUCKET, self._part).hint("rebalance", BUCKET)
 

@@ -1,8 +1,10 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from larderline.settings import TASK_ROWS
 from larderline.storage import files
 from larderline.storage.keyed import KeyedTable, Layout, ResolvedTable
 from larderline.storage.scratch import (
@@ -14,6 +16,7 @@ from larderline.storage.scratch import (
 )
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from tests.support.compare import tuples_of
+from tests.support.tables import session_settings
 
 NUMBERS = Table("numbers", "It's a table of \\ numbers", {"small": "id < 2"})
 KEYED = Table("keyed", "Rows by key")
@@ -142,6 +145,28 @@ def test_a_table_keeps_the_layout_that_it_was_created_with(spark, warehouse):
         opened(Layout(["id"], period="id div 10"))
 
 
+def test_a_table_that_notes_no_hash_keeps_its_buckets(spark, warehouse):
+    stored = Table(KEYED.name, KEYED.comment, partition_column="bucket")
+    warehouse.create_if_missing(stored, "id bigint", buckets="4", layout="0, id")
+    rows = spark.range(30).selectExpr("id", "pmod(xxhash64(id), 4) AS bucket")
+    warehouse.replace_partitions(stored, rows, [])
+    KeyedTable(warehouse, KEYED, "id bigint", ["id"]).upsert(spark.range(5, 15))
+    assert tuples_of(warehouse.read(stored)) == tuples_of(rows)
+
+
+def test_a_large_rewrite_handles_null_repeated_and_hot_keys(spark, warehouse, either_limits):
+    columns = "id bigint, value bigint"
+    kept = [(1, 0), (2, 0), (2, 0)] + [(3, 0)] * 5
+    replaced = [(None, 0), (4, 0), (5, 0)] + [(6, 0)] * 5
+    new = [(None, 1), (4, None), (6, 1), (7, 1), (7, 1)]
+    table = KeyedTable(warehouse, KEYED, columns, ["id"])
+    with session_settings(spark, {TASK_ROWS.key: 5}):
+        table.load(spark.createDataFrame(kept + replaced, columns))
+        touched = table.touched_by(spark.createDataFrame(replaced + new, columns))
+        table.rewrite(touched, spark.createDataFrame(new, columns))
+    assert Counter(tuples_of(table.read())) == Counter(kept + new)
+
+
 def test_appended_batches_resolve_alike_before_and_after_compaction(spark, warehouse):
     table = ResolvedTable(warehouse, LOG, "id bigint", lambda ids: ids.distinct(), compact_after=2)
     for batch_id in (0, 1, 2, 3, 1):
