@@ -13,7 +13,7 @@ from larderline.concurrency import side_by_side
 from larderline.functions.numbers import percent_change
 from larderline.operators.batches import split_by_arrival
 from larderline.operators.expectations import passes, rejects
-from larderline.operators.joins import join_lookup, rows_with_keys
+from larderline.operators.joins import rows_with_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
 from larderline.plans.medallion import gold
@@ -130,24 +130,32 @@ class RevisedSummary:
         return self._rows.read()
 
     def rebuild(self, figures: DataFrame) -> None:
-        """Summarise every series."""
-        self._rows.load(self._summarise(figures).drop("frame_start"))
+        """Summarise every series. The ``figures`` are counted first, so they should be stored."""
+        self._rows.overwrite(self._summarise(self._by_series(figures)).drop("frame_start"))
 
     def refresh(self, figures: DataFrame, changes: DataFrame) -> None:
         """Summarise again the series that occur in ``changes``, from the revised ``figures``.
 
         Only the rows whose frames hold a changed month are rewritten.
         """
-        months = changes.groupBy(*SERIES).agg(F.collect_set("month").alias("changed"))
+        months = snapshot(changes.groupBy(*SERIES).agg(F.collect_set("month").alias("changed")))
+        if months.fits_broadcast:
+            revised = self._by_series(figures.join(months.for_join(), list(SERIES)))
+        else:
+            revised = self._by_series(figures).join(months.for_join(), list(SERIES))
         in_frame = "one -> one BETWEEN coalesce(frame_start, one) AND month"
         affected = materialize(
-            self._summarise(join_lookup(figures, snapshot(months), SERIES, "inner"), "changed")
+            self._summarise(revised, "changed")
             .where(f"exists(changed, {in_frame})")
             .drop("changed", "frame_start")
         )
         touched = self._rows.touched_by(affected.select(*KEY).union(changes.select(*KEY)))
         self._rows.rewrite(touched, affected)
 
+    def _by_series(self, figures: DataFrame) -> DataFrame:
+        """One shuffle that serves join, windows and files. The calendar bounds each series."""
+        return figures.repartition(self._rows.tasks_for(figures.count()), *SERIES)
+
     @staticmethod
     def _summarise(figures: DataFrame, *kept: str) -> DataFrame:
         series = Window.partitionBy(*SERIES).orderBy("month")

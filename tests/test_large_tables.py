@@ -44,3 +44,7 @@ def shuffles_of(spark, awkward_dir, monkeypatch, capsys):
 
 def test_streamed_revisions_shuffle_the_figures_once_per_batch(shuffles_of):
     assert set(shuffles_of("stream_revision_merge")["live_retail_current"]) == {1}
+
+
+def test_the_revised_summary_is_built_and_refreshed_in_one_shuffle_each(shuffles_of):
+    assert shuffles_of("retail_summary_incremental")["retail_current_summary"] == [1, 1]
