@@ -42,6 +42,10 @@ class OrderedGroups:
         blocks = _cut_into_blocks(rows.where(hot.matches()), [*keys, *order], count)
         return cls(keys, order, rows.where(~hot.matches()), blocks, count)
 
+    def in_tasks(self, count: int) -> "OrderedGroups":
+        """Deal the ordinary groups out to that many tasks, rather than leave that to Spark."""
+        return replace(self, ordinary=self.ordinary.repartition(count, *self.keys))
+
     def with_neighbours(
         self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
     ) -> "OrderedGroups":

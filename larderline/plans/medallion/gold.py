@@ -45,9 +45,10 @@ def rounded(rows: DataFrame, *measures: str) -> DataFrame:
     return rows.withColumns({name: round_half_up(name, DECIMALS) for name in measures})
 
 
-def summarise_retail(turnover: DataFrame) -> DataFrame:
+def summarise_retail(turnover: DataFrame, tasks: int | None = None) -> DataFrame:
     """Stored silver turnover rows with their rolling averages and growth."""
     groups = OrderedGroups.of(turnover, RETAIL_SERIES, ["month", "turnover_millions"])
+    groups = groups.in_tasks(tasks) if tasks else groups
     measured = groups.with_neighbours(
         lambda series: turnover_measures("turnover_millions", series), before=MONTHS_PER_YEAR
     )
@@ -73,6 +74,19 @@ def years_within_reach(years: DataFrame) -> DataFrame:
     )
 
 
+def years_in_frames(years: DataFrame, is_wanted: Column) -> DataFrame:
+    """The wanted years of each series and those that their frames reach back to, with ``size``."""
+    onward = Window.partitionBy(*RETAIL_SERIES).orderBy("year")
+    backward = Window.partitionBy(*RETAIL_SERIES).orderBy(F.desc("year"))
+    start_of_next_wanted = F.min(F.when(is_wanted, F.expr("stop - size"))).over(backward)
+    return (
+        years.withColumn("stop", F.sum("size").over(onward))
+        .withColumn("distance", start_of_next_wanted - F.col("stop"))
+        .where(F.col("distance") < MONTHS_PER_YEAR)
+        .select(*RETAIL_SERIES, "year", "size")
+    )
+
+
 def summarise_prices(prices: DataFrame) -> DataFrame:
     """Stored silver price rows with their change over the year."""
     groups = OrderedGroups.of(prices, ["state", "index_category"], ["quarter", "cpi_index"])

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderline import settings
@@ -75,6 +75,18 @@ class KeyedTable:
         wanted = F.pmod(BUCKET, F.lit(self._layout.buckets)).isin(buckets)
         return self._warehouse.read(self._table).where(wanted).drop(BUCKET)
 
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` fall into."""
+        return rows.agg(F.collect_set(self._part)).first()[0]
+
+    def falls_into(self, parts: Sequence[int]) -> Column:
+        """Whether a row's key belongs to one of the partitions."""
+        return self._part.isin(parts)
+
+    def read_parts(self, parts: Sequence[int]) -> DataFrame:
+        """The stored rows of some partitions."""
+        return self._warehouse.read(self._table).where(F.col(BUCKET).isin(parts)).drop(BUCKET)
+
     def load(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         # In the order of their keys, rows take far less room in files and in a shuffle.
@@ -168,8 +180,7 @@ class KeyedTable:
         return batch.drop(BATCH)
 
     def _partitions_of(self, touched: Snapshot) -> DataFrame:
-        wanted = F.col(BUCKET).isin(touched.metrics["parts"])
-        return self._warehouse.read(self._table).where(wanted).drop(BUCKET)
+        return self.read_parts(touched.metrics["parts"])
 
     def _fits_a_task(self, row_count: int) -> bool:
         return row_count <= settings.TASK_ROWS.get(self._warehouse.spark)

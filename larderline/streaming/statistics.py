@@ -4,6 +4,7 @@ A month may arrive years late, so there are no watermarks, and what must be reme
 tables rather than in executor state. Each batch recomputes only the keys that it touches.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,14 +15,13 @@ from larderline.concurrency import side_by_side
 from larderline.functions.numbers import parse_number, percent_change
 from larderline.functions.periods import quarter_number
 from larderline.operators.expectations import count_failures
-from larderline.operators.joins import join_null_safe
 from larderline.plans.medallion import gold, silver, tables
 from larderline.plans.prices import clean as prices
 from larderline.plans.retail.clean import RETAIL_CLEANING, read_clean_turnover
 from larderline.plans.retail.revisions import RevisedTurnover
 from larderline.sources.feeds import CPI, RETAIL, headline_rows
 from larderline.storage.keyed import KeyedTable, Layout
-from larderline.storage.scratch import materialize
+from larderline.storage.scratch import materialize, snapshot
 from larderline.storage.warehouse import BATCH, Table, Warehouse
 from larderline.streaming.ingest import live
 from larderline.streaming.replay import replay_tables
@@ -51,8 +51,9 @@ class LiveRetailSummary:
     """The gold retail summary. A late month corrects the averages and growth after it.
 
     A new month touches nearly every series, so they are kept and recomputed year by year. A small
-    table of each year's size says which years a batch reaches, and those are read back from the
-    summary itself. Its rows and the sizes note their batch, so that a repeated one counts once.
+    table of each year's size says which years a batch reaches. Their partitions have to be written
+    anew, so they are read back and summarised whole, in one shuffle, with the years that supply
+    their frames. The rows and the sizes note their batch, so that a repeated one counts once.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -83,21 +84,26 @@ class LiveRetailSummary:
     def _apply(self, turnover: DataFrame, batch_id: int) -> None:
         stored = self._warehouse.append(OBSERVED_TURNOVER, turnover, batch_id)
         series = self._sizes.touched_by(stored)
-        sizes = self._sizes_after(self._sizes.rows_of(series), stored, batch_id)
+        sizes = materialize(self._sizes_after(self._sizes.rows_of(series), stored, batch_id))
         reached = gold.years_within_reach(sizes.withColumn("has_new", F.col("added") > 0))
-        years = self._summary.with_partitions(reached)
-        batch = stored.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        earlier = self._summary.rows_of(years).where(F.col(BATCH) != batch_id)
-        needed = earlier.select(*batch.columns).union(batch)
-
-        def summarise() -> None:
-            marked = materialize(join_null_safe(needed, years, self._summary.keys, "inner"))
-            self._summary.rewrite(
-                self._summary.touched_by(years.rows.where("changes")),
-                gold.summarise_retail(marked).where("changes").drop("changes"),
-            )
-
-        side_by_side(self._warehouse.spark, summarise, lambda: self._sizes.rewrite(series, sizes))
+        parts, _ = side_by_side(
+            self._warehouse.spark,
+            lambda: self._summary.parts_of(reached.where("changes")),
+            lambda: self._sizes.rewrite(series, sizes),
+        )
+        if parts:
+            self._summarise(parts, stored, batch_id)
+
+    def _summarise(self, parts: Sequence[int], new: DataFrame, batch_id: int) -> None:
+        is_rewritten = self._summary.falls_into(parts)
+        years = gold.years_in_frames(self._sizes.read(), is_rewritten)
+        needed = snapshot(years, size=F.sum("size"))
+        leading_in = self._summary.with_partitions(needed.rows.where(~is_rewritten))
+        stored = self._summary.read_parts(parts).unionByName(self._summary.rows_of(leading_in))
+        batch = new.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        rows = stored.where(F.col(BATCH) != batch_id).select(*batch.columns).union(batch)
+        summary = gold.summarise_retail(rows, self._summary.tasks_for(needed.metrics["size"]))
+        self._summary.overwrite(summary.where(is_rewritten), parts)
 
     def _sizes_after(self, sizes: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         year = self._summary.keys

@@ -48,3 +48,7 @@ def test_streamed_revisions_shuffle_the_figures_once_per_batch(shuffles_of):
 
 def test_the_revised_summary_is_built_and_refreshed_in_one_shuffle_each(shuffles_of):
     assert shuffles_of("retail_summary_incremental")["retail_current_summary"] == [1, 1]
+
+
+def test_the_live_summary_is_computed_and_written_in_one_shuffle(shuffles_of):
+    assert shuffles_of("stream_retail_summary")["live_retail_summary"][0] == 1
