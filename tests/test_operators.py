@@ -1,4 +1,5 @@
 import random
+import weakref
 from collections import Counter
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from larderline.operators.graph import connected_components, totals_below
 from larderline.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
-from larderline.operators.parsing import spread
+from larderline.operators.parsing import parse_column, spread
 from larderline.operators.skew import HotKeys
 from larderline.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
 from larderline.storage.scratch import materialize, snapshot
@@ -135,6 +136,26 @@ def test_one_long_row_group_is_spread_but_a_large_scan_is_left_alone(spark):
     assert spread(large, "id") is large
 
 
+def test_a_large_batch_is_parsed_without_holding_all_its_results(spark):
+    class Parsed(list):
+        pass
+
+    held = []
+
+    def parse(text):
+        result = Parsed([int(text)])
+        held[:] = [earlier for earlier in held if earlier() is not None] + [weakref.ref(result)]
+        result.append(len(held))
+        return result
+
+    text = "IF(id % 7 = 0, NULL, lpad(string(id), 20000, ' ')) AS text"
+    rows = spark.range(0, 500, numPartitions=1).selectExpr("id", text)
+    parsed = parse_column(rows, "text", parse, "array<int>")
+    found = tuples_of(parsed.selectExpr("id", "text[0]", "coalesce(text[1], 0)"))
+    assert [row[:2] for row in found] == [(n, n if n % 7 else None) for n in range(500)]
+    assert max(row[2] for row in found) < 100
+
+
 def test_latest_row_wins_whole_even_with_null_values(spark):
     rows = spark.createDataFrame(
         [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, 1, "x")],
