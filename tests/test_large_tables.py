@@ -52,3 +52,7 @@ def test_the_revised_summary_is_built_and_refreshed_in_one_shuffle_each(shuffles
 
 def test_the_live_summary_is_computed_and_written_in_one_shuffle(shuffles_of):
     assert shuffles_of("stream_retail_summary")["live_retail_summary"][0] == 1
+
+
+def test_merged_revisions_shuffle_the_figures_once_per_batch(shuffles_of):
+    assert set(shuffles_of("retail_revision_merge")["retail_current"]) == {1}
