@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larderline.concurrency import side_by_side
+from larderline import settings
+from larderline.concurrency import side_by_side, task_count
 from larderline.operators.expectations import Rules, passes, rejects
+from larderline.operators.skew import HotKeys
 from larderline.storage.warehouse import Table, Warehouse
 
 
@@ -15,7 +17,8 @@ from larderline.storage.warehouse import Table, Warehouse
 class Cleaning:
     """How one feed is cleaned. Of a key's rows that meet all ``rules``, the greatest value wins.
 
-    The rules, ``keys`` and ``value`` may name raw columns and those that ``parsed`` adds.
+    The rules, ``keys`` and ``value`` may name raw columns and those that ``parsed`` adds. The last
+    key is the period, and the others make up the series.
     """
 
     table: Table
@@ -35,14 +38,14 @@ class Cleaning:
         return Table(f"{name}_counts", f"What became of the raw rows that were taken for {name}")
 
     def clean(self, observations: DataFrame) -> DataFrame:
-        """The keys and values. Repeats are reduced in each task, before the shuffle."""
-        return self._reduce(observations.withColumns(self.parsed())).drop("usable_rows")
+        """The keys and values. The observations are counted first, so they should be stored."""
+        return self._reduce(observations).drop("usable_rows")
 
     def store(self, warehouse: Warehouse, observations: DataFrame) -> DataFrame:
         """Store the clean rows, the quarantined rows, and counts that add up to the rows taken."""
         parsed = observations.withColumns(self.parsed())
         taken, usable, unusable = Observation(), Observation(), Observation()
-        reduced = self._reduce(parsed).observe(
+        reduced = self._reduce(observations).observe(
             usable,
             F.expr("count(*) AS kept"),
             F.expr("coalesce(sum(usable_rows - 1), 0) AS superseded"),
@@ -61,10 +64,31 @@ class Cleaning:
         warehouse.replace(self.counts_table, warehouse.spark.sql(f"SELECT {columns}"))
         return clean
 
-    def _reduce(self, parsed: DataFrame) -> DataFrame:
+    def _reduce(self, observations: DataFrame) -> DataFrame:
+        """Each key's greatest value and number of ``usable_rows``."""
+        parsed = observations.withColumns(self.parsed())
         # Filtering first would make Spark parse every row twice: in the filter and in the output.
         checked = parsed.withColumn(self.value, F.when(passes(self.rules), F.col(self.value)))
-        reduced = checked.groupBy(*self.keys).agg(
-            F.max(self.value).alias(self.value), F.count(self.value).alias("usable_rows")
+        usable = F.isnotnull(self.value).cast("bigint").alias("usable_rows")
+        rows = self._in_bounded_tasks(checked.select(*self.keys, self.value, usable))
+        return self._greatest(rows).where(F.isnotnull(self.value))
+
+    def _in_bounded_tasks(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows out by series, if they are too many for one task.
+
+        Few keys repeat, and one split of a compressed file can hold tens of millions, so reducing
+        them as they are read would fill a task's memory to no purpose. Only hot series are reduced
+        first, to a row per period. Windows over the series then need no shuffle of their own.
+        """
+        spark, series = rows.sparkSession, self.keys[:-1]
+        count, limit = rows.count(), settings.TASK_ROWS.get(spark)
+        if count <= limit:
+            return rows
+        if hot := HotKeys.of(rows, series):
+            rows = rows.where(~hot.matches()).union(self._greatest(rows.where(hot.matches())))
+        return rows.repartition(task_count(spark, count, limit), *series)
+
+    def _greatest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(
+            F.max(self.value).alias(self.value), F.sum("usable_rows").alias("usable_rows")
         )
-        return reduced.where(F.isnotnull(self.value))
