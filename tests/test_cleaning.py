@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderline import settings
+from larderline.plans.retail import markets
 from larderline.plans.retail.clean import RETAIL_CLEANING, retail_clean
 from larderline.storage.scratch import materialize
 from tests.support import awkward
@@ -47,3 +48,9 @@ def test_rows_and_counts_do_not_depend_on_the_tasks(spark, warehouse, awkward_di
     expected = stored()
     with session_settings(spark, {settings.TASK_ROWS.key: 50}):
         assert stored() == expected
+
+
+def test_benchmarks_are_sketched_in_the_tasks_that_clean(clean, stages_of):
+    reading, cleaning, _ = stages_of(markets.turnover_benchmarks(clean))
+    assert "Aggregate" not in reading
+    assert "partial_percentile_approx" in cleaning
