@@ -54,3 +54,8 @@ def test_benchmarks_are_sketched_in_the_tasks_that_clean(clean, stages_of):
     reading, cleaning, _ = stages_of(markets.turnover_benchmarks(clean))
     assert "Aggregate" not in reading
     assert "partial_percentile_approx" in cleaning
+
+
+def test_rows_to_rank_are_stored_by_bounded_tasks(clean):
+    files = materialize(clean).groupBy("_metadata.file_path").count()
+    assert max(size for _, size in tuples_of(files)) <= 2 * TASK_ROWS
