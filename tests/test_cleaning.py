@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderline import settings
-from larderline.plans.retail import markets
+from larderline.plans.retail import markets, trends
 from larderline.plans.retail.clean import RETAIL_CLEANING, retail_clean
 from larderline.storage.scratch import materialize
 from tests.support import awkward
@@ -59,3 +59,7 @@ def test_benchmarks_are_sketched_in_the_tasks_that_clean(clean, stages_of):
 def test_rows_to_rank_are_stored_by_bounded_tasks(clean):
     files = materialize(clean).groupBy("_metadata.file_path").count()
     assert max(size for _, size in tuples_of(files)) <= 2 * TASK_ROWS
+
+
+def test_quarters_are_summed_in_the_tasks_that_clean(clean, stages_of):
+    assert len(stages_of(trends.complete_quarters(clean))) == 2
