@@ -63,3 +63,7 @@ def test_rows_to_rank_are_stored_by_bounded_tasks(clean):
 
 def test_quarters_are_summed_in_the_tasks_that_clean(clean, stages_of):
     assert len(stages_of(trends.complete_quarters(clean))) == 2
+
+
+def test_averages_are_taken_in_the_tasks_that_clean(clean, stages_of):
+    assert len(stages_of(trends.calendar_summary(clean))) == 2
