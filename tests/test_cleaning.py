@@ -67,3 +67,7 @@ def test_quarters_are_summed_in_the_tasks_that_clean(clean, stages_of):
 
 def test_averages_are_taken_in_the_tasks_that_clean(clean, stages_of):
     assert len(stages_of(trends.calendar_summary(clean))) == 2
+
+
+def test_gaps_are_filled_in_the_tasks_that_clean(clean, stages_of):
+    assert len(stages_of(trends.fill_gaps(clean))) == 2
