@@ -71,3 +71,7 @@ def test_averages_are_taken_in_the_tasks_that_clean(clean, stages_of):
 
 def test_gaps_are_filled_in_the_tasks_that_clean(clean, stages_of):
     assert len(stages_of(trends.fill_gaps(clean))) == 2
+
+
+def test_anomalies_are_scored_in_the_tasks_that_clean(clean, stages_of):
+    assert len(stages_of(trends.anomalies(clean))) == 2
