@@ -75,3 +75,7 @@ def test_gaps_are_filled_in_the_tasks_that_clean(clean, stages_of):
 
 def test_anomalies_are_scored_in_the_tasks_that_clean(clean, stages_of):
     assert len(stages_of(trends.anomalies(clean))) == 2
+
+
+def test_yearly_change_is_found_in_the_tasks_that_clean(clean, stages_of):
+    assert len(stages_of(trends.with_yearly_change(clean))) == 2
