@@ -8,9 +8,9 @@ bytes cost only their own entries, and an edit keeps all entries before it.
 
 import base64
 import re
-from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderline.llm.tasks import add_columns, add_large_columns, share
+from larderline.llm.tasks import add_columns, add_large_columns, chunks, share
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,8 +41,13 @@ _NEWER = re.compile(
 )
 _PAST_CYRILLIC = re.compile("[^\0-\u052f]")
 
-_MEMO_BYTES = 64 * 1024 * 1024
-_MEMO_ENTRY_BYTES = 128
+_IDS = pa.list_(pa.int32())
+# A worker remembers about half a million pieces, and pairs of tokens that take about as much room.
+_KNOWN_PIECE_BYTES = 16 * 1024 * 1024
+_KNOWN_PAIRS = 340_000
+_MAX_CHUNKS = 256
+# Pieces are moved from Python strings into Arrow about this many at a time.
+_PIECES_AT_ONCE = 20_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -91,8 +96,7 @@ def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 def _encoded(texts: pa.Array, encoder: "Encoder") -> pa.Array:
-    encoded = [encoder.encode(text or "") for text in texts.to_pylist()]
-    return pa.array(encoded, pa.list_(pa.int32()))
+    return encoder.encode_all(text.as_py() or "" for text in texts)
 
 
 def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -118,10 +122,21 @@ class Encoder:
         self.longest = max(map(len, ranks))
         # The last token of the empty prefix.
         self.nothing = max(ranks.values()) + 1
+        # In Arrow, a piece and its ids take a sixth of the room that they would in a dictionary.
+        self._known = pa.schema({"piece": pa.string(), "ids": _IDS}).empty_table()
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self.split(text))), np.int32)
+        return self.encode_all([text]).flatten().to_numpy()
+
+    def encode_all(self, texts: Iterable[str]) -> pa.ListArray:
+        """The token ids of each text. Their pieces are looked up together."""
+        counts, parts = [0], []
+        for splits in chunks(map(self.split, texts), len, _PIECES_AT_ONCE):
+            counts += map(len, splits)
+            parts.append(pa.array(chain.from_iterable(splits), pa.string()))
+        ids = self._ids_of(pa.chunked_array(parts, pa.string()).combine_chunks())
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum(counts)), ids.values)
 
     def split(self, text: str) -> list[str]:
         """The matches of the pattern."""
@@ -146,25 +161,24 @@ class Encoder:
     @cached_property
     def fits(self) -> Mapping[int, bool]:
         """By ``left << 32 | right``, whether merging the bytes of two tokens gives those two."""
-        return _Memo(self._merges_into_itself, lambda _: 0)
-
-    @cached_property
-    def _pieces(self) -> Mapping[str, bytes]:
-        return _Memo(self._encode_piece, lambda ids: 2 * len(ids))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", PrefixTable(self, piece.encode()).token_ids()).tobytes()
-
-    def _merges_into_itself(self, pair: int) -> bool:
-        wanted = [self.tokens[rank] for rank in divmod(pair, 1 << 32) if rank != self.nothing]
-        parts = [bytes([byte]) for token in wanted for byte in token]
-        while len(parts) > 1:
-            merges = [self.ranks.get(a + b, self.nothing) for a, b in zip(parts, parts[1:])]
-            if (lowest := min(merges)) == self.nothing:
-                break
-            at = merges.index(lowest)
-            parts[at : at + 2] = [self.tokens[lowest]]
-        return parts == wanted
+        return _Fits(self.ranks, self.tokens, self.nothing)
+
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """Only new pieces are encoded. Once too many are known, all but these are forgotten."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary
+        met = self._known.filter(pc.is_in(self._known["piece"], distinct))
+        unmet = distinct.filter(pc.invert(pc.is_in(distinct, met["piece"])))
+        ids = [PrefixTable(self, piece.encode()).token_ids() for piece in unmet.to_pylist()]
+        new = pa.table({"piece": unmet, "ids": pa.array(ids, _IDS)})
+        wanted = pa.concat_tables([met, new]).combine_chunks()
+        self._known = pa.concat_tables([self._known, new])
+        if self._known.nbytes > _KNOWN_PIECE_BYTES:
+            self._known = wanted
+        elif self._known["piece"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        places = pc.index_in(distinct, wanted["piece"]).take(coded.indices)
+        return wanted["ids"].combine_chunks().take(places)
 
 
 class PrefixTable:
@@ -212,16 +226,28 @@ class PrefixTable:
         return ids[::-1]
 
 
-class _Memo(dict):
-    """The results of a function by argument. They are forgotten when they take too much memory."""
+class _Fits(dict):
+    """The answers of ``Encoder.fits``, worked out when asked for and forgotten when too many.
+
+    It has no link to its encoder, so both are freed as soon as a worker lets go of that.
+    """
 
-    def __init__(self, compute: Callable, extra_bytes: Callable):
-        self.compute, self.extra_bytes, self.used = compute, extra_bytes, 0
+    def __init__(self, ranks: Mapping[bytes, int], tokens: Mapping[int, bytes], nothing: int):
+        self.ranks, self.tokens, self.nothing = ranks, tokens, nothing
 
-    def __missing__(self, key):
-        if self.used > _MEMO_BYTES:
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _KNOWN_PAIRS:
             self.clear()
-            self.used = 0
-        value = self[key] = self.compute(key)
-        self.used += _MEMO_ENTRY_BYTES + self.extra_bytes(value)
-        return value
+        answer = self[pair] = self._merges_into_itself(pair)
+        return answer
+
+    def _merges_into_itself(self, pair: int) -> bool:
+        wanted = [self.tokens[rank] for rank in divmod(pair, 1 << 32) if rank != self.nothing]
+        parts = [bytes([byte]) for token in wanted for byte in token]
+        while len(parts) > 1:
+            merges = [self.ranks.get(a + b, self.nothing) for a, b in zip(parts, parts[1:])]
+            if (lowest := min(merges)) == self.nothing:
+                break
+            at = merges.index(lowest)
+            parts[at : at + 2] = [self.tokens[lowest]]
+        return parts == wanted

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larderline.llm.corpus import unused_name
+from larderline.session import bound_arrow_batches
 
 _SLICE_BYTES = 2 * 1024 * 1024
 _CELL_BYTES = 32
@@ -37,6 +38,7 @@ def add_columns(
 
     Only the source travels to Python, and ``work`` sees about two megabytes of it at a time.
     """
+    bound_arrow_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
@@ -71,7 +73,7 @@ def add_large_columns(
                 columns = part.columns + _arrays(work(part[source]), fields)
                 yield pa.record_batch(columns, result.names)
 
-    return kept.mapInArrow(run, result)
+    return _map_batches(kept, run, result)
 
 
 def map_rows(rows: DataFrame, work: RowWork, schema: str) -> DataFrame:
@@ -93,7 +95,7 @@ def map_rows(rows: DataFrame, work: RowWork, schema: str) -> DataFrame:
         for made in chunks(work(records), _row_bytes, _SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(_arrays(zip(*made), fields), schema=fields)
 
-    return rows.mapInArrow(run, result)
+    return _map_batches(rows, run, result)
 
 
 def map_groups(
@@ -145,6 +147,20 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def _map_batches(rows: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+    """A worker outlives its task, so it hands back the memory that its allocators hold unused."""
+    bound_arrow_batches(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in work(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+        # NumPy shares this one.
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def _slices(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
     if len(values) <= 1 or values.nbytes <= _SLICE_BYTES:
         yield values

@@ -1,6 +1,9 @@
 import hashlib
 import sys
+import tracemalloc
+import weakref
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -65,6 +68,36 @@ def test_an_edit_encodes_again_only_what_is_near_it(encoder, monkeypatch):
     assert len(appended) < 4 * encoder.longest
 
 
+def test_a_remembered_piece_takes_few_bytes():
+    encoder = bpe.Encoder({bytes([byte]): byte for byte in range(256)})
+    encoder.encode("first use")
+    text, before = " ".join(map(str, range(20_000))), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(text)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * 20_000
+
+
+def test_an_encoder_is_freed_as_soon_as_it_is_let_go():
+    encoder = bpe.Encoder({bytes([byte]): byte for byte in range(256)})
+    encoder.encode("some words")
+    watched = weakref.ref(encoder)
+    del encoder
+    assert watched() is None
+
+
+@pytest.mark.parametrize("limit", ["_KNOWN_PIECE_BYTES", "_KNOWN_PAIRS", "_MAX_CHUNKS"])
+def test_ids_do_not_depend_on_what_is_remembered(encoder, expected_ids, monkeypatch, limit):
+    monkeypatch.setattr(bpe, limit, 2)
+    monkeypatch.setattr(bpe, "_PIECES_AT_ONCE", 50)
+    fresh = bpe.Encoder(encoder.ranks)
+    for texts in ([], [""], *([prose(seed, 80), "", prose(seed + 1, 30), ""] for seed in range(4))):
+        assert fresh.encode_all(texts).to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("in_one_step", [False, True])
 def test_odd_rows_make_the_round_trip(spark, encoder, expected_ids, in_one_step):
     docs, ranks = documents(spark, odd_rows(), clashing=True), encoder.ranks
