@@ -3,6 +3,9 @@
 import pytest
 
 from larderline.llm.tasks import add_large_columns
+from larderline.queries import all_queries
+from tests.support import awkward
+from tests.support.tables import write_tables
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 MEGABYTE = 1024 * 1024
@@ -29,3 +32,38 @@ def test_texts_reach_python_in_small_batches(texts):
 def test_a_session_keeps_its_own_batch_limit(texts):
     texts.sparkSession.conf.set(BATCH_BYTES, "10m")
     assert 9 * MEGABYTE < largest_batch(texts) < 11 * MEGABYTE
+
+
+@pytest.fixture(scope="module")
+def large_reports_dir(tmp_path_factory):
+    # Made up for the test: files of zeros, which are unreadable but fill the batches.
+    filler = [{"path": f"scan_{number}.pdf", "content": bytes(500_000)} for number in range(40)]
+    tables = dict(awkward.tables())
+    tables["report_files"] = [*tables["report_files"], *filler]
+    return write_tables(tmp_path_factory.mktemp("large_reports"), tables)
+
+
+@pytest.fixture
+def batches_of(spark, large_reports_dir, monkeypatch, tmp_path):
+    """Runs a query with all reports in one task. Gives the bytes of each batch sent to Python."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def recording(rows, work, schema):
+        def noted(batch):
+            (tmp_path / str(batch.nbytes)).touch()
+            return batch
+
+        return map_in_arrow(rows, lambda batches: work(map(noted, batches)), schema)
+
+    def batches_of(name):
+        all_queries()[name](spark.newSession(), large_reports_dir).collect()
+        return [int(note.name) for note in tmp_path.iterdir()]
+
+    monkeypatch.setattr(frame, "mapInArrow", recording)
+    monkeypatch.setattr("larderline.operators.parsing.task_count", lambda _: 1)
+    return batches_of
+
+
+def test_mentions_are_found_in_a_few_reports_at_a_time(batches_of):
+    assert max(batches_of("company_report_mentions")) < 4 * MEGABYTE
