@@ -67,3 +67,7 @@ def batches_of(spark, large_reports_dir, monkeypatch, tmp_path):
 
 def test_mentions_are_found_in_a_few_reports_at_a_time(batches_of):
     assert max(batches_of("company_report_mentions")) < 4 * MEGABYTE
+
+
+def test_terms_are_indexed_from_a_few_reports_at_a_time(batches_of):
+    assert max(batches_of("page_term_index")) < 4 * MEGABYTE
