@@ -71,3 +71,7 @@ def test_mentions_are_found_in_a_few_reports_at_a_time(batches_of):
 
 def test_terms_are_indexed_from_a_few_reports_at_a_time(batches_of):
     assert max(batches_of("page_term_index")) < 4 * MEGABYTE
+
+
+def test_pages_are_searched_in_a_few_reports_at_a_time(batches_of):
+    assert max(batches_of("page_search")) < 4 * MEGABYTE
