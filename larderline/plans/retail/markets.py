@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larderline.concurrency import tasks_for_rows
 from larderline.operators.graph import totals_below
 from larderline.operators.joins import join_lookup
 from larderline.operators.latest import latest_per_key
@@ -33,9 +34,11 @@ def market_shares(clean: DataFrame) -> DataFrame:
     A region may report any number of product lines, so its rows go through ``OrderedGroups``.
     """
     largest_first = clean.withColumn("standing", F.expr("-turnover"))
+    markets = OrderedGroups.of(largest_first, ["region", "month"], ["standing"])
+    if tasks := tasks_for_rows(clean.sparkSession, clean.count()):
+        markets = markets.in_tasks(tasks)
     ranked = (
-        OrderedGroups.of(largest_first, ["region", "month"], ["standing"])
-        .with_neighbours(lambda market: {"above": F.lag("turnover").over(market)}, before=1)
+        markets.with_neighbours(lambda market: {"above": F.lag("turnover").over(market)}, before=1)
         .with_total("region_total", F.sum, F.col("turnover"))
         .with_running("row", F.sum, F.lit(1))
         .with_running("share_rank", F.max, F.expr("IF(above = turnover, NULL, int(row))"))

@@ -1,5 +1,7 @@
 """Cleaning more rows than one task should hold."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,17 @@ def test_anomalies_are_scored_in_the_tasks_that_clean(clean, stages_of):
 
 def test_yearly_change_is_found_in_the_tasks_that_clean(clean, stages_of):
     assert len(stages_of(trends.with_yearly_change(clean))) == 2
+
+
+def assert_same_rows_from_bounded_tasks(spark, build):
+    expected = Counter(map(tuple, build().collect()))
+    limits = {settings.TASK_ROWS.key: TASK_ROWS, settings.BROADCAST_BYTES.key: 0}
+    with session_settings(spark, limits):
+        rows = build().withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) <= 2 * TASK_ROWS
+
+
+def test_shares_are_ranked_in_bounded_tasks(spark, clean):
+    stored = materialize(clean)
+    assert_same_rows_from_bounded_tasks(spark, lambda: markets.market_shares(stored))
