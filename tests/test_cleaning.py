@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderline import settings
+from larderline.operators.joins import join_lookup
 from larderline.plans.retail import markets, trends
 from larderline.plans.retail.clean import RETAIL_CLEANING, retail_clean
-from larderline.storage.scratch import materialize
+from larderline.storage.scratch import materialize, snapshot
 from tests.support import awkward
 from tests.support.compare import tuples_of
 from tests.support.tables import raw_table, session_settings
@@ -95,3 +96,11 @@ def assert_same_rows_from_bounded_tasks(spark, build):
 def test_shares_are_ranked_in_bounded_tasks(spark, clean):
     stored = materialize(clean)
     assert_same_rows_from_bounded_tasks(spark, lambda: markets.market_shares(stored))
+
+
+def test_quarters_meet_a_large_lookup_in_bounded_tasks(spark, clean):
+    quarters, keys = trends.complete_quarters(clean), ["region", "period"]
+    indexes = snapshot(quarters.selectExpr(*keys, "period / 2 AS cpi_index"))
+    assert_same_rows_from_bounded_tasks(
+        spark, lambda: join_lookup(quarters, indexes, keys, rows_are_costly=True)
+    )
