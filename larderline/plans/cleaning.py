@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larderline import settings
-from larderline.concurrency import side_by_side, task_count
+from larderline.concurrency import side_by_side
 from larderline.operators.expectations import Rules, passes, rejects
-from larderline.operators.skew import HotKeys
+from larderline.operators.skew import reduce_in_bounded_tasks
 from larderline.storage.warehouse import Table, Warehouse
 
 
@@ -70,23 +69,10 @@ class Cleaning:
         # Filtering first would make Spark parse every row twice: in the filter and in the output.
         checked = parsed.withColumn(self.value, F.when(passes(self.rules), F.col(self.value)))
         usable = F.isnotnull(self.value).cast("bigint").alias("usable_rows")
-        rows = self._in_bounded_tasks(checked.select(*self.keys, self.value, usable))
-        return self._greatest(rows).where(F.isnotnull(self.value))
-
-    def _in_bounded_tasks(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows out by series, if they are too many for one task.
-
-        Few keys repeat, and one split of a compressed file can hold tens of millions, so reducing
-        them as they are read would fill a task's memory to no purpose. Only hot series are reduced
-        first, to a row per period. Windows over the series then need no shuffle of their own.
-        """
-        spark, series = rows.sparkSession, self.keys[:-1]
-        count, limit = rows.count(), settings.TASK_ROWS.get(spark)
-        if count <= limit:
-            return rows
-        if hot := HotKeys.of(rows, series):
-            rows = rows.where(~hot.matches()).union(self._greatest(rows.where(hot.matches())))
-        return rows.repartition(task_count(spark, count, limit), *series)
+        rows = checked.select(*self.keys, self.value, usable)
+        # Dealt out by series, the rows need no further shuffle for windows over a series.
+        reduced = reduce_in_bounded_tasks(rows, self.keys[:-1], self._greatest)
+        return reduced.where(F.isnotnull(self.value))
 
     def _greatest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(

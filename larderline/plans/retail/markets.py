@@ -8,6 +8,7 @@ from larderline.operators.graph import totals_below
 from larderline.operators.joins import join_lookup
 from larderline.operators.latest import latest_per_key
 from larderline.operators.ordered_groups import OrderedGroups
+from larderline.operators.skew import reduce_in_bounded_tasks
 from larderline.plans.requests import read_code_lists
 from larderline.plans.retail.clean import KEY, SERIES, read_clean_turnover
 from larderline.plans.retail.trends import with_yearly_change
@@ -72,10 +73,16 @@ def contributions_to_growth(clean: DataFrame) -> DataFrame:
         .where("base IS NOT NULL")
         .selectExpr(*KEY, "base", "turnover - base AS change")
     )
-    regions = compared.groupBy("region", "month").agg(
-        F.expr("sum(base) AS region_base"), F.expr("sum(change) AS region_change")
-    )
-    return join_lookup(compared, snapshot(regions), ["region", "month"]).selectExpr(
+    market = ["region", "month"]
+
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*market).agg(
+            F.expr("sum(region_base) AS region_base"), F.expr("sum(region_change) AS region_change")
+        )
+
+    parts = compared.selectExpr(*market, "base AS region_base", "change AS region_change")
+    regions = snapshot(reduce_in_bounded_tasks(parts, market, summed))
+    return join_lookup(compared, regions, market, rows_are_stored=True).selectExpr(
         *KEY,
         "change",
         "try_divide(change, region_base) * 100 AS contribution_points",

@@ -104,3 +104,9 @@ def test_quarters_meet_a_large_lookup_in_bounded_tasks(spark, clean):
     assert_same_rows_from_bounded_tasks(
         spark, lambda: join_lookup(quarters, indexes, keys, rows_are_costly=True)
     )
+
+
+def test_contributions_meet_their_regions_totals_in_bounded_tasks(spark, clean):
+    later = clean.withColumns({"month": F.add_months("month", 12), "turnover": F.lit(3.0)})
+    years = materialize(clean.union(later))
+    assert_same_rows_from_bounded_tasks(spark, lambda: markets.contributions_to_growth(years))
